@@ -10,6 +10,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A run of any other characters. Java matches the category Z several times faster than a list of its members.
+TOKEN = r"[^\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]+"
+
 # What lies between the quotes of a quoted field. Possessive, so long fields need no backtracking stack.
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 
@@ -21,7 +24,7 @@ def strip(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The runs of characters between white space; an empty array for a blank line."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

@@ -1,7 +1,6 @@
 """The stored movie collection: loading it, looking movies up, and merging later deliveries into it."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from reelrank.operators.catalog.model import FIELDS, RELATIONS, Catalog
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import snapshot
-from reelrank.sources.catalog_files import read_catalog_folder
+from reelrank.sources.catalog_files import STANDARD_FORMAT, CatalogFormat, read_catalog_folder
 from reelrank.sources.versioned import Layout, VersionedTable, content_label
 
 log = logging.getLogger(__name__)
@@ -120,14 +119,10 @@ def require_movies(catalog: Catalog) -> None:
 
 
 def load_collection(
-    spark: SparkSession,
-    input_folder: str,
-    collection_path: str,
-    file_names: Mapping[str, str] | None = None,
-    separator: str = ",",
+    spark: SparkSession, input_folder: str, collection_path: str, file_format: CatalogFormat = STANDARD_FORMAT
 ) -> int:
     """Replace the collection by the documents of five delimited files and return their number."""
-    catalog = read_catalog_folder(spark, input_folder, file_names, separator)
+    catalog = read_catalog_folder(spark, input_folder, file_format)
     require_movies(catalog)
     count = MovieCollection(spark, collection_path).replace(catalog)
     log.info("stored %d movie documents in %s", count, collection_path)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.errors import MissingInputError
 from reelrank.operators.catalog.model import FIELDS, Catalog
 from reelrank.operators.catalog.quality import judge_rows
 from reelrank.operators.relational import stack
@@ -44,6 +45,8 @@ def validate_text_inputs(quarantine_path: str, **inputs: DataFrame) -> Findings:
 
     ``inputs`` are tables of (``line_no``, ``line``), passed as ``edge_lines``, ``rank_lines`` or ``name_lines``.
     """
+    if not inputs:
+        raise MissingInputError("no file to check")
     bad = stack(
         rejected(PARSERS[name](lines), F.lit(name).alias("table_name"), "line_no") for name, lines in inputs.items()
     )

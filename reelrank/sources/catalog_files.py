@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,34 @@ from reelrank.operators.catalog.model import FIELDS, Catalog
 from reelrank.plans.lineage import evaluated_once
 from reelrank.sources.filesystem import entry_names
 from reelrank.sources.lines import PLACE_TYPE, number_lines, read_lines
+from reelrank.sources.multiline import join_continued_lines
 from reelrank.sources.tables import SCHEMAS, empty_table, read_table
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CatalogFormat:
+    """How the five files are named and delimited.
+
+    A table is found under its own name with any extension (``movies.txt``, ``movies.csv.gz``), as a folder
+    of part files (``movies/``, ``file_name=movies/``), or under the name that ``file_names`` gives it.
+    ``multiline`` lets quoted fields span lines; it costs extra passes, and one stray quote swallows lines.
+    """
+
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    separator: str = ","
+    multiline: bool = False
+
+    def holds(self, entry: str, table: str) -> bool:
+        if table in self.file_names:
+            return entry == self.file_names[table]
+        return entry.removeprefix("file_name=").partition(".")[0] == table
+
+
+STANDARD_FORMAT = CatalogFormat()
+
+
 def split_records(lines: DataFrame, separator: str = ",") -> DataFrame:
     """Replace ``line`` by ``fields``, an array as long as the record is."""
     return lines.withColumn("fields", evaluated_once(delimited_fields(F.col("line"), separator))).drop("line")
@@ -37,32 +61,30 @@ def scan_records(spark: SparkSession, path: str, within: Sequence[str] = (), sep
 
 
 def read_catalog_folder(
-    spark: SparkSession,
-    folder: str,
-    file_names: Mapping[str, str] | None = None,
-    separator: str = ",",
-    numbered: bool = False,
+    spark: SparkSession, folder: str, file_format: CatalogFormat = STANDARD_FORMAT, numbered: bool = False
 ) -> Catalog:
     """Read a folder of five delimited files. Only the movies are required; another missing file is empty.
 
-    A table is found under its own name with any extension (``movies.txt``, ``movies.csv.gz``), as a folder
-    of part files (``movies/``, ``file_name=movies/``), or under the name that ``file_names`` gives it.
     ``line_no`` only orders the records, unless ``numbered`` asks for true numbers at the cost of a pass.
     """
     entries = entry_names(spark, folder)
-    tables = {}
-    for table, fields in FIELDS.items():
-        paths = [f"{folder}/{entry}" for entry in entries if _holds(entry, table, file_names or {})]
-        if paths:
-            lines = read_lines(spark, paths)
-            lines = number_lines(lines) if numbered else lines.withColumnRenamed("place", "line_no")
-        elif table == "movies":
-            raise MissingInputError(f"no movies file in {folder}")
-        else:
+    paths = {table: [f"{folder}/{entry}" for entry in entries if file_format.holds(entry, table)] for table in FIELDS}
+    if not paths["movies"]:
+        raise MissingInputError(f"no movies file in {folder}")
+    for table in FIELDS:
+        if not paths[table]:
             log.warning("no %s file in %s; going on without it", table, folder)
-            lines = empty_table(spark, f"line_no {'BIGINT' if numbered else PLACE_TYPE}, line STRING")
-        tables[table] = name_fields(split_records(lines, separator), fields)
-    return Catalog(tables.get)
+
+    def read(table: str) -> DataFrame:
+        if not paths[table]:
+            return empty_table(spark, SCHEMAS[table].replace("BIGINT", "BIGINT" if numbered else PLACE_TYPE))
+        lines = read_lines(spark, paths[table])
+        lines = number_lines(lines) if numbered else lines.withColumnRenamed("place", "line_no")
+        if file_format.multiline:
+            lines = join_continued_lines(lines, file_format.separator)
+        return name_fields(split_records(lines, file_format.separator), FIELDS[table])
+
+    return Catalog(read)
 
 
 def parse_catalog_lines(lines: DataFrame) -> Catalog:
@@ -74,9 +96,3 @@ def parse_catalog_lines(lines: DataFrame) -> Catalog:
 def read_catalog_tables(spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(FIELDS)) -> Catalog:
     """Read the Parquet tables of a data folder, already split into fields. Those not in ``tables`` are empty."""
     return Catalog(lambda name: read_table(spark, data_dir, name) if name in tables else empty_table(spark, SCHEMAS[name]))
-
-
-def _holds(entry: str, table: str, file_names: Mapping[str, str]) -> bool:
-    if table in file_names:
-        return entry == file_names[table]
-    return entry.removeprefix("file_name=").partition(".")[0] == table

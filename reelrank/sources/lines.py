@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.errors import MissingInputError
 from reelrank.plans.lineage import materialize
+from reelrank.sources.tables import empty_table
 
 PLACE_TYPE = "STRUCT<file: STRING, split: BIGINT, serial: BIGINT>"
 
@@ -25,6 +26,8 @@ def read_lines(spark: SparkSession, path: str | list[str], folder_columns: Seque
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInputError(f"no such file or folder: {path}") from error
         raise
+    if folder_columns and not text.inputFiles():
+        return empty_table(spark, f"{schema}, place {PLACE_TYPE}").withColumnRenamed("value", "line")
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

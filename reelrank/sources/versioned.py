@@ -6,8 +6,9 @@ batch sees that its work is already done. One writer at a time; any number of re
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from enum import StrEnum, auto
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +23,17 @@ from reelrank.sources.tables import empty_table
 UPSERTS_BEFORE_COMPACTION = 16
 
 
+class Kind(StrEnum):
+    """A replacement and a compaction both hold the whole table, but only a replacement forgets earlier labels."""
+
+    REPLACEMENT = auto()
+    CHANGE = auto()
+    COMPACTION = auto()
+
+
 class Commit(NamedTuple):
     number: int
-    whole: bool
+    kind: Kind
     label: str
 
 
@@ -34,7 +43,6 @@ class Layout:
 
     partition_by: Sequence[str] = ()
     arrange: Callable[[DataFrame], DataFrame] | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
 
 
 def content_label(rows: DataFrame) -> str:
@@ -60,9 +68,10 @@ class VersionedTable:
         return StructType.fromDDL(self.schema).names
 
     def commits(self) -> list[Commit]:
-        """All finished commits, oldest first."""
+        """The finished commits since the table was last replaced, oldest first."""
         markers = (name.split("-", 2) for name in entry_names(self.spark, f"{self.path}/_commits"))
-        return sorted(Commit(int(number), kind == "whole", label) for number, kind, label in markers)
+        commits = sorted(Commit(int(number), Kind(kind), label) for number, kind, label in markers)
+        return _from_last(Kind.REPLACEMENT, commits)
 
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
@@ -88,7 +97,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str = "load", **metrics: Column) -> dict[str, Any]:
         """Make ``rows`` the whole table. Returns their ``count`` and the further aggregates asked for."""
-        return self._commit(rows, label, whole=True, metrics=metrics)
+        return self._commit(rows, Kind.REPLACEMENT, label, **metrics)
 
     def add(self, rows: DataFrame, label: str) -> bool:
         """Append the rows, or upsert them if the table has a key. Returns False if ``label`` is already in.
@@ -97,9 +106,9 @@ class VersionedTable:
         """
         if self.has(label):
             return False
-        self._commit(rows, label, whole=False, metrics={})
+        self._commit(rows, Kind.CHANGE, label)
         if self.key and len(self._live_commits()) > UPSERTS_BEFORE_COMPACTION:
-            self.replace(self.read(), label)
+            self._commit(self.read(), Kind.COMPACTION, label)
         return True
 
     def unused_folders(self) -> list[str]:
@@ -108,8 +117,7 @@ class VersionedTable:
         return [self._folder(n) for n in self._folder_numbers() if n not in live and n < max(live, default=0)]
 
     def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((index for index, commit in enumerate(commits) if commit.whole), default=0) :]
+        return _from_last(Kind.COMPACTION, self.commits())
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
@@ -118,12 +126,16 @@ class VersionedTable:
         found = (re.fullmatch("commit=([0-9]+)", name) for name in entry_names(self.spark, self.path))
         return sorted(int(match[1]) for match in found if match)
 
-    def _commit(self, rows: DataFrame, label: str, whole: bool, metrics: Mapping[str, Column]) -> dict[str, Any]:
+    def _commit(self, rows: DataFrame, kind: Kind, label: str, **metrics: Column) -> dict[str, Any]:
         if not re.fullmatch("[A-Za-z0-9_.-]+", label):
             raise ValueError(f"{label!r} cannot be part of a file name")
         number = max(self._folder_numbers(), default=0) + 1
         rows = rows.select(*self.columns)
         observed, observation = measured(self.layout.arrange(rows) if self.layout.arrange else rows, **metrics)
-        observed.write.options(**self.layout.options).partitionBy(*self.layout.partition_by).parquet(self._folder(number))
-        create_marker(self.spark, f"{self.path}/_commits/{number:08d}-{'whole' if whole else 'change'}-{label}")
+        observed.write.partitionBy(*self.layout.partition_by).parquet(self._folder(number))
+        create_marker(self.spark, f"{self.path}/_commits/{number:08d}-{kind}-{label}")
         return observation.get
+
+
+def _from_last(kind: Kind, commits: list[Commit]) -> list[Commit]:
+    return commits[max((index for index, commit in enumerate(commits) if commit.kind == kind), default=0) :]

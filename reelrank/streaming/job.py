@@ -59,4 +59,10 @@ def upsert_changes(
     """A writer and a reader for a table that follows a streaming aggregate. A batch writes only the keys it changed."""
     schema = ", ".join(f"{column} {sql_type}" for column, sql_type in aggregated.dtypes)
     table = VersionedTable(aggregated.sparkSession, f"{folder}/{name}", schema, key)
-    return for_each_batch(aggregated, folder, table.add).outputMode("update"), table.read
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        if not table.add(batch, label):
+            # The table has this batch already, but Spark commits the aggregate's state only by computing it.
+            batch.write.format("noop").mode("append").save()
+
+    return for_each_batch(aggregated, folder, upsert).outputMode("update"), table.read

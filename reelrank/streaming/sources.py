@@ -4,6 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
@@ -11,10 +12,13 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder`` or below it, read with a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the UTF-8 text files that arrive in ``folder`` or below it, as (``file_name``, ``line``)."""
+    text = _reader(spark, files_per_batch).text(folder, lineSep="\n")
+    return text.selectExpr("_metadata.file_name", "make_valid_utf8(value) AS line")
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
@@ -27,3 +31,8 @@ def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     dealt.write.partitionBy("arrival").parquet(folder)
     files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     return watch_folder(spark, folder, table.schema, ceil(len(files) / batches))
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

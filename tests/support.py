@@ -3,9 +3,11 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.operators.catalog.model import Catalog
+from reelrank.sources.filesystem import create_marker
 from reelrank.sources.tables import SCHEMAS
 
 
@@ -51,6 +54,17 @@ def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Sequence[Any]]
     return str(folder)
 
 
+def stop_before_commit(marker_part: str) -> AbstractContextManager:
+    """Make a job die when it has written its data and is about to create a commit marker with this in its path."""
+
+    def create_or_stop(spark: SparkSession, path: str) -> None:
+        if marker_part in path:
+            raise InterruptedError(path)
+        create_marker(spark, path)
+
+    return patch("reelrank.sources.versioned.create_marker", create_or_stop)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as nested tuples and lists, in a fixed order."""
     return _sorted_rows(result.toArrow())
