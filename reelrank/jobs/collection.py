@@ -102,7 +102,11 @@ def _bucketed(documents: DataFrame) -> DataFrame:
 
 def _as_catalog(archived: DataFrame, same_files: bool) -> Catalog:
     order = "line_no" if same_files else "struct(commit, line_no) AS line_no"
-    return Catalog(lambda table: archived.where(F.col("table_name") == table).selectExpr(order, *FIELDS[table]))
+
+    def records(table: str) -> DataFrame:
+        return archived.where(F.col("table_name") == table).selectExpr(order, *FIELDS[table])
+
+    return Catalog(records, already_clean=True)
 
 
 def _touched_movies(everything: Catalog, new: Catalog) -> DataFrame:

@@ -8,7 +8,7 @@ from reelrank.errors import StateMismatchError
 from reelrank.jobs.ranking import run_label
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Walk, Weights, normalize
-from reelrank.operators.graph.structure import weighted_links
+from reelrank.operators.graph.structure import vertex_type, weighted_links
 from reelrank.plans.lineage import Snapshot, fixed_partitioning
 from reelrank.sources.versioned import VersionedTable
 
@@ -29,7 +29,7 @@ def rank_resumably(
     close of a maintenance window. Progress saved for other edges or parameters is refused.
     """
     spark = edges.sparkSession
-    vertex = f"id {edges.schema['src'].dataType.simpleString()}"
+    vertex = f"id {vertex_type(edges)}"
     progress = VersionedTable(spark, progress_path, f"{vertex}, out_degree BIGINT, home DOUBLE, rank DOUBLE")
     with LinkGraph(weighted_links(edges)) as graph:
         run = run_label(graph.links, iterations, weights)

@@ -7,64 +7,96 @@ whom the most directors of their circle have cast.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.models.shortlists import Recommendations, leading_entries, pick_and_evaluate
+from reelrank.models.shortlists import Recommendations, Shortlister
 from reelrank.operators.catalog.model import ACTING, DIRECTING, Catalog
 from reelrank.operators.relational import stack
-from reelrank.plans.joins import lookup, tiled_join
+from reelrank.plans.joins import lookup, pair_counts, tiled_join
 from reelrank.plans.lineage import materialize
 
 HOLD_OUT_EVERY = 5
-EVERYONE = "everyone"
+
+
+class WorkHistory:
+    """Who has worked with whom, in the movies to learn from and in the held-out fifth.
+
+    The *epic*, the movie with the most directors times cast, is never expanded into pairs. Its people carry
+    the flags ``led_epic`` and ``in_epic`` instead, and a pair with both flags has met there.
+    """
+
+    def __init__(self, catalog: Catalog):
+        movies = catalog.entities("movies").selectExpr("mid", f"line_no % {HOLD_OUT_EVERY} = 0 AS held_out")
+        directed = materialize(lookup(catalog.memberships(DIRECTING), movies, "mid"))
+        cast = materialize(catalog.memberships(ACTING))
+        epic = pair_counts(directed, cast, "mid").orderBy(F.desc("pairs"), "mid").take(1)
+        is_epic = F.col("mid").isin([movie.mid for movie in epic])
+        self._epic_crew = directed.where(is_epic).selectExpr("did", "held_out", "true AS led_epic")
+        self.epic_cast = cast.where(is_epic).selectExpr("pid", "true AS in_epic")
+        self._pairs = materialize(
+            tiled_join(directed.where(~is_epic), cast, "mid")
+            .groupBy("did", "pid")
+            .agg(F.expr("count_if(NOT held_out) AS movies"), F.expr("bool_or(held_out) AS met_later"))
+        )
+        self.known = self._pairs.where("movies > 0").drop("met_later")
+        with_cast = lookup(directed.where("NOT held_out"), cast.select("mid").distinct(), "mid", "semi")
+        self.directors = materialize(with_cast.groupBy("did").agg(F.bool_or(is_epic).alias("led_epic")))
+
+    def with_popularity(self, persons: DataFrame) -> DataFrame:
+        """Add ``in_epic`` and the number of directors who know the person."""
+        epic_directors = self.directors.where("led_epic").count()
+        counted = lookup(self.known, self.directors, "did").groupBy("pid").agg(
+            F.expr("count(*) AS directors"), F.expr("count_if(NOT led_epic) AS other_directors")
+        )
+        popularity = f"if(in_epic, {epic_directors} + zeroifnull(other_directors), zeroifnull(directors))"
+        flagged = persons.join(counted, "pid", "left").join(self.epic_cast, "pid", "left")
+        return flagged.selectExpr("pid", "in_epic IS TRUE AS in_epic", f"{popularity} AS popularity")
+
+    def with_hits(self, candidates: DataFrame) -> DataFrame:
+        """Add ``hit``, which is true for a pair that shares a held-out movie."""
+        crew = self._epic_crew.where("held_out").drop("held_out")
+        flagged = lookup(lookup(candidates, crew, "did", "left"), self.epic_cast, "pid", "left")
+        judged = flagged.join(self._pairs.where("met_later"), ["did", "pid"], "left")
+        return judged.selectExpr(*candidates.columns, "met_later OR (led_epic AND in_epic) AS hit")
 
 
 def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 3) -> Recommendations:
     """For each director with a past cast, ``count`` persons they have not worked with, best first.
 
-    A fifth of the movies is held out to count hits. ``score`` is the number of directors in the circle who
-    have cast the person, plus a fraction below 1 that grows with the person's overall popularity.
+    ``score`` is the number of directors in the circle who have cast the person, plus a fraction below 1 that
+    grows with the person's overall popularity.
     """
-    pairs = materialize(_worked_together(catalog))
-    known = pairs.where("movies > 0").select("did", "pid", "movies")
-    counted = known.groupBy("pid").agg(F.count("*").alias("popularity"))
-    persons = materialize(catalog.ids("persons").join(counted, "pid", "left").fillna(0))
-    circles = _learn_circles(known, persons, sweeps).selectExpr("did", "string(circle) AS list")
-
-    in_circles = lookup(known, circles, "did").groupBy("list", "pid").agg(F.count("*").alias("backers"))
-    lists = stack([lookup(in_circles, persons, "pid"), persons.withColumn("list", F.lit(EVERYONE))]).selectExpr(
-        "list", "pid", "popularity", "zeroifnull(backers) + popularity / (popularity + 1) AS merit"
-    )
-    depths = known.groupBy("did").agg((F.count("*") + count).alias("depth"))
-    readers = depths.join(circles, "did").withColumn("list", F.explode(F.array("list", F.lit(EVERYONE))))
-    eligible = (
-        leading_entries(readers, lists, "pid")
-        .join(known, ["did", "pid"], "anti")
-        .groupBy("did", "pid")
-        .agg(F.max("merit").alias("score"), F.max("popularity").alias("popularity"))
-    )
-    return pick_and_evaluate(eligible, pairs.where("held_out"), "did", "pid", count)
+    history = WorkHistory(catalog)
+    persons = materialize(history.with_popularity(catalog.ids("persons")))
+    circles = _learn_circles(history.known, persons, sweeps)
 
-
-def _worked_together(catalog: Catalog) -> DataFrame:
-    """Per director and person: their joint ``movies`` to learn from, and whether they share a held-out one."""
-    movies = catalog.entities("movies").selectExpr("mid", f"line_no % {HOLD_OUT_EVERY} = 0 AS held_out")
-    directed = materialize(lookup(catalog.memberships(DIRECTING), movies, "mid"))
-    together = tiled_join(directed, materialize(catalog.memberships(ACTING)), "mid")
-    return together.groupBy("did", "pid").agg(
-        F.expr("count_if(NOT held_out) AS movies"), F.expr("bool_or(held_out) AS held_out")
+    # There is a list per circle and one of everyone, each also in an edition without the cast of the epic.
+    list_name = "concat_ws('/', string(circle), string(led_epic)) AS list"
+    backed = lookup(history.known, circles, "did").groupBy("circle", "pid").agg(F.count("*").alias("backers"))
+    lists = (
+        stack([lookup(backed, persons, "pid"), persons])
+        .selectExpr("*", "explode(if(in_epic, array(false), array(false, true))) AS led_epic")
+        .selectExpr(list_name, "pid", "popularity", "zeroifnull(backers) + popularity / (popularity + 1) AS merit")
+    )
+    directors = history.directors.join(history.known.groupBy("did").count(), "did", "left").join(circles, "did", "left")
+    readers = directors.withColumn("circle", F.expr("explode(array_distinct(array(circle, NULL)))")).selectExpr(
+        "did", list_name, "zeroifnull(count) AS knows"
     )
+    shortlister = Shortlister("did", "pid", count)
+    offered = shortlister.first_unknown(materialize(readers), lists, history.known.select("did", "pid"))
+    eligible = offered.groupBy("did", "pid").agg(F.max("merit").alias("score"), F.max("popularity").alias("popularity"))
+    return shortlister.pick_and_evaluate(history.with_hits(eligible))
 
 
 def _learn_circles(known: DataFrame, persons: DataFrame, sweeps: int) -> DataFrame:
     """Persons take the circle of most of their directors, then directors that of most of their persons."""
     # Someone with a single director could only echo that director's own circle.
-    ties = lookup(known, persons.where("popularity > 1"), "pid", "semi")
-    circles = known.selectExpr("did", "xxhash64(did) AS circle").distinct()
-    own = circles
+    ties = materialize(lookup(known, persons.where("popularity > 1"), "pid", "semi"))
+    circles = ties.selectExpr("did", "xxhash64(did) AS circle").distinct()
     for _ in range(sweeps):
-        circles = materialize(_majority(ties, _majority(ties, circles, "did", "pid"), "pid", "did"))
-    return materialize(circles.union(own.join(circles, "did", "anti")))
+        circles = _majority(ties, _majority(ties, circles, "did", "pid"), "pid", "did")
+    return materialize(circles)
 
 
 def _majority(ties: DataFrame, circles: DataFrame, voter: str, elected: str) -> DataFrame:
     votes = lookup(ties, circles, voter).groupBy(elected, "circle").agg(F.sum("movies").alias("votes"))
-    return votes.groupBy(elected).agg(F.expr("max_by(circle, votes + circle * 1e-20) AS circle"))
+    tie_break = "circle * 1e-20"
+    return votes.groupBy(elected).agg(F.expr(f"max_by(circle, votes + {tie_break}) AS circle"))

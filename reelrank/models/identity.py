@@ -30,9 +30,8 @@ def resolve_identities(catalog: Catalog, max_chance: float = 0.02) -> DataFrame:
             for each in RELATIONS
         ).withColumns({"record": F.concat_ws(":", "kind", "id"), "folded": fold(F.concat("fname", "lname"))})
     )
-    settings = materialize(_settings(catalog))
-    crowds = settings.groupBy("setting").agg(F.count("*").alias("crowd"))
-    sightings = lookup(lookup(settings, _shared_spellings(records.rows), "record"), crowds, "setting")
+    spellings = materialize(_shared_spellings(records.rows))
+    sightings = lookup(_settings(catalog, spellings.select("record").distinct()), spellings, "record")
     chance = F.expr(f"(holders - 1) * ((crowd - 1) / {max(records.count, MIN_POPULATION)})")
     telling = materialize(sightings.where(chance <= max_chance).select("spelling", "setting", "record"))
     anchors = telling.groupBy("spelling", "setting").agg(F.min("record").alias("dst"))
@@ -54,15 +53,22 @@ def _shared_spellings(records: DataFrame) -> DataFrame:
     positions = f"sequence(if(length(folded) < {MIN_LETTERS_FOR_TYPO}, length(folded) + 1, 1), length(folded) + 1)"
     forms = F.array_distinct(F.transform(F.expr(positions), lambda at: F.xxhash64(without_letter("folded", at))))
     spellings = records.where("folded != ''").select("record", F.explode(forms).alias("spelling"))
-    shared = spellings.groupBy("spelling").agg(F.count("*").alias("holders")).where("holders > 1")
-    return lookup(spellings, materialize(shared), "spelling")
+    shared = spellings.groupBy("spelling").agg(
+        F.expr("count(*) AS holders"), F.expr("min(record) AS first"), F.expr("bit_xor(xxhash64(record)) AS digest")
+    )
+    # Equal names share all their forms; one form per set of holders is enough.
+    telling = shared.where("holders > 1").groupBy("holders", "first", "digest").agg(F.min("spelling").alias("spelling"))
+    return lookup(spellings, materialize(telling.select("spelling", "holders")), "spelling")
 
 
-def _settings(catalog: Catalog) -> DataFrame:
-    """The distinct (``record``, ``setting``): each of its movies, and the work of that movie's lead director."""
+def _settings(catalog: Catalog, records: DataFrame) -> DataFrame:
+    """For these records: each of their movies and the work of its first director, with the ``crowd`` of credits there."""
     appearances = stack(
-        catalog.memberships(each).selectExpr("mid", f"concat('{each.noun}:', {each.key}) AS record") for each in RELATIONS
+        catalog.valid_links(each).selectExpr("mid", f"concat('{each.noun}:', {each.key}) AS record") for each in RELATIONS
     )
     leads = catalog.valid_links(DIRECTING).groupBy("mid").agg(F.min_by("did", "line_no").alias("lead"))
     setting = F.expr("explode(array(concat('movie:', mid), concat('director:', lead))) AS setting")
-    return lookup(appearances, leads, "mid", "left").select("record", setting).dropna().distinct()
+    of_movies = materialize(appearances.groupBy("mid").count().join(leads, "mid", "left").select("mid", "count", setting))
+    crowds = of_movies.groupBy("setting").agg(F.sum("count").alias("crowd"))
+    placed = lookup(lookup(appearances, records, "record", "semi"), of_movies, "mid")
+    return lookup(placed.select("record", "setting").distinct(), crowds, "setting")

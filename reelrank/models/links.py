@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.models.shortlists import Recommendations, leading_entries, pick_and_evaluate
+from reelrank.models.shortlists import Recommendations, Shortlister
 from reelrank.operators.graph.structure import both_ways
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
@@ -30,6 +30,7 @@ def predict_links(edges: DataFrame, cutoff: datetime, count: int = 10) -> Recomm
     pairs = materialize(_histories(dated.where(is_past)))
     habits = snapshot(
         pairs.groupBy(F.col("src").alias("id")).agg(
+            F.expr("count(*) AS partners"),
             F.expr("count_if(sent) AS targets"),
             F.expr("count_if(received) AS popularity"),
             F.expr("count_if(sent AND NOT answer) AS openings"),
@@ -43,7 +44,7 @@ def predict_links(edges: DataFrame, cutoff: datetime, count: int = 10) -> Recomm
     prior_answers = PRIOR_LINKS * (links - openings) / openings
     sources = habits.rows.where("targets > 0").selectExpr(
         "id AS src",
-        "targets",
+        "partners",
         f"(openings + 1) / {links} AS activity",
         f"(answers_given + {prior_answers}D) / (popularity - answers_won + {PRIOR_LINKS}) AS answering",
     )
@@ -51,21 +52,18 @@ def predict_links(edges: DataFrame, cutoff: datetime, count: int = 10) -> Recomm
         "id AS dst", "popularity", f"(answers_won + {prior_answers}D) / (openings + {PRIOR_LINKS}) AS appeal"
     )
     # Apart from those who await an answer, a source's score only grows with popularity.
-    popular = leading_entries(
-        sources.selectExpr("src", "0 AS list", f"targets + {count + 1} AS depth"),
+    shortlister = Shortlister("src", "dst", count)
+    popular = shortlister.first_unknown(
+        sources.selectExpr("src", "0 AS list", "partners + 1 AS knows"),
         targets.selectExpr("dst", "0 AS list", "popularity AS merit"),
-        "dst",
-    )
-    candidates = (
-        stack([popular.where("src != dst"), pairs])
-        .groupBy("src", "dst")
-        .agg(F.expr("count_if(sent) > 0 AS known"), F.expr("count_if(received) > 0 AS awaits_answer"))
-        .where("NOT known")
+        pairs.select("src", "dst").union(sources.select("src", "src")),
     )
+    candidates = stack([popular, pairs.where("NOT sent").selectExpr("src", "dst", "true AS awaits_answer")])
     eligible = lookup(lookup(candidates, sources, "src"), targets, "dst").selectExpr(
         "src", "dst", "popularity", "activity * popularity + if(awaits_answer, sqrt(answering * appeal), 0) AS score"
     )
-    return pick_and_evaluate(eligible, dated.where(~is_past).select("src", "dst").distinct(), "src", "dst", count)
+    came_true = dated.where(~is_past).selectExpr("src", "dst", "true AS hit").distinct()
+    return shortlister.pick_and_evaluate(eligible.join(came_true, ["src", "dst"], "left"))
 
 
 def _histories(edges: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import materialize, snapshot
 from reelrank.sources.sinks import write_parquet
+from reelrank.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +69,8 @@ class RatingModel:
         return featured.select(*movies.columns, F.round(on_scale, 6).alias("predicted"))
 
     def save(self, path: str) -> None:
-        weights = [F.lit(weight).alias(name) for name, weight in self.weights.items()]
         write_parquet(self.effects, f"{path}/effects")
-        write_parquet(self.effects.sparkSession.range(1, numPartitions=1).select(*weights), f"{path}/weights")
+        write_parquet(small_table(self.effects.sparkSession, [self.weights], WEIGHTS_SCHEMA), f"{path}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.relational import stack
-from reelrank.plans.joins import lookup
+from reelrank.plans.joins import lookup, spread_by
 from reelrank.plans.lineage import materialize
 from reelrank.plans.ordering import number_rows, top_per_group
 
@@ -25,26 +25,46 @@ class Recommendations:
     baseline_hits: int
 
 
-def leading_entries(readers: DataFrame, lists: DataFrame, item: str) -> DataFrame:
-    """Give each reader the first ``depth`` entries of its ``list``, which is ordered by ``merit``.
-
-    Someone who knows n items finds their best k new ones among a list's first n + k, so the work is linear in
-    the known pairs. Places are dealt out in pages, which spreads a reader who knows nearly everything.
-    """
-    placed = number_rows(lists, ["list"], [F.desc("merit"), item], "place")
-    pages = readers.withColumn("page", F.expr(f"explode(sequence(1L, depth, {PLACES_PER_PAGE}L))"))
-    places = F.expr(f"explode(sequence(page, least(depth, page + {PLACES_PER_PAGE - 1})))")
-    wanted = pages.repartition(*pages.columns).withColumn("place", places)
-    return lookup(wanted, placed, ["list", "place"]).drop("list", "depth", "page", "place")
-
-
-def pick_and_evaluate(eligible: DataFrame, came_true: DataFrame, who: str, item: str, count: int) -> Recommendations:
-    """Keep the ``count`` best by ``score``, and count their hits beside those of the best by ``popularity``."""
-    eligible = materialize(eligible)
-    chosen = materialize(top_per_group(eligible.drop("popularity"), [who], [F.desc("score"), item], count))
-    popular = top_per_group(eligible, [who], [F.desc("popularity"), item], count)
-    both = stack([chosen.selectExpr(who, item, "true AS learned"), popular.selectExpr(who, item, "false AS learned")])
-    found = both.join(came_true, [who, item], "semi")
-    hits, baseline_hits = found.selectExpr("count_if(learned)", "count_if(NOT learned)").first()
-    log.info("%d hits; recommending by popularity gives %d", hits, baseline_hits)
-    return Recommendations(chosen.select(who, "position", item, "score"), hits, baseline_hits)
+@dataclass(frozen=True)
+class Shortlister:
+    """Recommends ``count`` values of the column ``item`` to each value of the column ``who``."""
+
+    who: str
+    item: str
+    count: int
+
+    def first_unknown(self, readers: DataFrame, lists: DataFrame, known: DataFrame) -> DataFrame:
+        """For each reader, at least the first ``count`` entries of its ``list``, by ``merit``, that it does not know.
+
+        Someone who ``knows`` n items finds those among the first n + ``count`` places, so the work is linear in
+        the known pairs. Places are searched in pages, which bounds the arrays of a reader who knows everything.
+        """
+        placed = materialize(number_rows(lists, ["list"], [F.desc("merit"), self.item], "place"))
+        reach = readers.selectExpr(self.who, "list", f"knows + {self.count} AS depth")
+        taken = lookup(lookup(known, reach, self.who), placed.select("list", self.item, "place"), ["list", self.item])
+        page = [self.who, "list", "start"]
+        marks = stack(
+            [
+                reach.withColumn("start", F.expr(f"explode(sequence(1L, depth, {PLACES_PER_PAGE}L))")),
+                taken.where("place <= depth").withColumn("start", F.expr(f"place - (place - 1) % {PLACES_PER_PAGE}")),
+            ]
+        )
+        searched = f"sequence(start, start + least(count(place) + {self.count}, {PLACES_PER_PAGE}) - 1)"
+        free = F.expr(f"slice(array_except({searched}, collect_list(place)), 1, {self.count}) AS free")
+        pages = spread_by(marks.select(*page, "place"), *page).groupBy(*page).agg(free)
+        wanted = pages.select(self.who, "list", F.explode("free").alias("place"))
+        return lookup(wanted, placed, ["list", "place"]).drop("list", "place")
+
+    def pick_and_evaluate(self, eligible: DataFrame) -> Recommendations:
+        """Keep the best by ``score``, and count how many are a ``hit`` beside the best by ``popularity``."""
+        judged = materialize(eligible)
+        # Only someone with a hit among their candidates can add to either count.
+        hopeful = lookup(judged, judged.where("hit").select(self.who).distinct(), self.who, "semi")
+        tallies = [self._best(hopeful, by).selectExpr(f"hit AS by_{by}") for by in ("score", "popularity")]
+        hits, baseline_hits = stack(tallies).selectExpr("count(by_score)", "count(by_popularity)").first()
+        log.info("%d hits; recommending by popularity gives %d", hits, baseline_hits)
+        chosen = self._best(judged, "score").select(self.who, "position", self.item, "score")
+        return Recommendations(chosen, hits, baseline_hits)
+
+    def _best(self, candidates: DataFrame, by: str) -> DataFrame:
+        return top_per_group(candidates, [self.who], [F.desc(by), self.item], self.count)

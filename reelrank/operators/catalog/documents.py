@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import full_name
 from reelrank.operators.catalog.model import ACTING, RELATIONS, Catalog, Relation
-from reelrank.operators.relational import embed, nest
+from reelrank.operators.relational import embed, nest, nest_in_pages
 from reelrank.plans.joins import lookup
 
 MOVIE_DOCUMENT_SCHEMA = (
@@ -24,6 +24,11 @@ def nest_credits(catalog: Catalog, relation: Relation) -> DataFrame:
     return nest(catalog.credits(relation), "mid", relation.element, relation.array)
 
 
+def credit_pages(catalog: Catalog, relation: Relation, page_size: int = 100) -> DataFrame:
+    """The same arrays as overflow documents of bounded size, for casts that no single document can hold."""
+    return nest_in_pages(catalog.credits(relation), "mid", relation.element, relation.array, page_size)
+
+
 def build_documents(catalog: Catalog) -> DataFrame:
     """One document per movie, with its cast and its directors embedded.
 

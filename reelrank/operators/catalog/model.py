@@ -75,17 +75,18 @@ class Catalog:
     any orderable type that grows along the file. It is only asked for the tables that a job uses.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame]):
+    def __init__(self, raw: Callable[[str], DataFrame], already_clean: bool = False):
         self.raw = cache(raw)
+        self._records = self.raw if already_clean else cache(lambda table: clean_records(self.raw(table), table))
 
     def only_movies(self, mids: DataFrame) -> "Catalog":
         """The catalog with just these movies, and so with just the links that lead to them."""
         movies = lookup(self.records("movies"), mids, "mid", "semi")
-        return Catalog(lambda table: movies if table == "movies" else self.raw(table))
+        return Catalog(lambda table: movies if table == "movies" else self.records(table), already_clean=True)
 
     def records(self, table: str) -> DataFrame:
         """The complete records of a table, stripped."""
-        return clean_records(self.raw(table), table)
+        return self._records(table)
 
     def entities(self, table: str) -> DataFrame:
         """One row per movie, person or director: its last complete record."""
@@ -93,8 +94,7 @@ class Catalog:
 
     def ids(self, table: str) -> DataFrame:
         """The distinct ids of an entity table."""
-        key = ENTITY_KEYS[table]
-        return self.raw(table).where(is_complete(table)).select(strip(key).alias(key)).distinct()
+        return self.records(table).select(ENTITY_KEYS[table]).distinct()
 
     def typed_movies(self) -> DataFrame:
         """The movies with ``year`` and ``rating`` as numbers, null where the text is none."""

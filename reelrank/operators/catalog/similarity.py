@@ -35,7 +35,7 @@ def similar_casts(catalog: Catalog, min_similarity: float = 0.5, min_cast: int =
         .select("small", "large", "small_size", "large_size")
         .distinct()
     )
-    to_check = lookup(candidates, members.selectExpr("mid AS small", "pid"), "small")
+    to_check = members.selectExpr("mid AS small", "pid").join(candidates, "small")
     in_both = lookup(to_check, members.selectExpr("mid AS large", "pid"), ["large", "pid"], "semi")
     overlaps = in_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared_persons"))
     return overlaps.where(_similar_with("shared_persons", threshold)).selectExpr(

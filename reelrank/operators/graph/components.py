@@ -1,124 +1,96 @@
 """Weakly and strongly connected components."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.graph.labels import follow_pointers, label_ends, name_groups, relabel
 from reelrank.operators.graph.messaging import LinkGraph
-from reelrank.operators.graph.structure import both_ways, usable_edges, vertices, weighted_links
+from reelrank.operators.graph.structure import both_ways, undirected_pairs, usable_edges, weighted_links
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import materialize, snapshot
 
-POINTER_HOPS = 3
-
-
-def name_groups(members: DataFrame, name: str) -> DataFrame:
-    """Turn (``id``, ``label``) into ``id``, the group's smallest id as ``name``, and ``<name>_size``."""
-    groups = members.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(f"{name}_size"))
-    return lookup(members, groups, "label").drop("label")
-
-
-def label_ends(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from (``id``, ``label``), dropping links with an end that is not listed."""
-    for end in ("src", "dst"):
-        links = lookup(links, members.selectExpr(f"id AS {end}", f"label AS {end}_label"), end)
-    return links
-
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """Every vertex's ``component`` and ``component_size`` when direction is ignored.
 
-    Each pass merges every vertex with others nearby and keeps only the links between the merged vertices.
-    The graph shrinks geometrically, so even a long chain takes a logarithmic number of passes.
+    Each pass merges every vertex with its first neighbour in a random order and keeps only the links between
+    the merged vertices. The graph shrinks geometrically, so even a long chain takes few passes.
     """
     links = usable_edges(edges).select("src", "dst")
     merges = []
     for seed in count():
-        merges.append(_merge_neighbours(links, seed))
-        between = label_ends(links, merges[-1]).where("src_label != dst_label")
-        left = snapshot(
-            between.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst").distinct()
-        )
-        links = left.rows
+        first_neighbour = F.expr(f"coalesce(min_by(dst, if(src = dst, NULL, xxhash64({seed}, dst))), src) AS next")
+        merges.append(follow_pointers(both_ways(links).groupBy("src").agg(first_neighbour).toDF("id", "next")))
+        between = label_ends(links, merges[-1]).selectExpr("src_label AS src", "dst_label AS dst").where("src != dst")
+        left = snapshot(undirected_pairs(between))
         if not left.count:
             break
-    members = merges.pop()
-    for earlier in reversed(merges):
-        followed = lookup(earlier, members.selectExpr("id AS label", "label AS later"), "label", "left")
-        members = followed.selectExpr("id", "coalesce(later, label) AS label")
+        links = left.rows
+    members = reduce(lambda later, earlier: relabel(earlier, later), reversed(merges))
     return name_groups(materialize(members), "component")
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Point every vertex at its first neighbour in a random order, and label it by where the pointers lead.
-
-    They end in two vertices pointing at each other; the smaller of the last two visited is the same for both.
-    """
-    first_neighbour = F.expr(f"min_by(dst, if(src = dst, NULL, xxhash64({seed}, dst))) AS next")
-    pointers = materialize(
-        both_ways(links).groupBy("src").agg(first_neighbour).selectExpr("src AS here", "coalesce(next, src) AS next")
-    )
-    walk = pointers.selectExpr("here AS id", "next")
-    for _ in range(POINTER_HOPS):
-        walk = lookup(walk.selectExpr("id", "next AS here"), pointers, "here")
-    return materialize(walk.selectExpr("id", "least(here, next) AS label"))
-
-
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every vertex's group of mutually reachable vertices, and whether it ``is_trap``: linked inside only.
 
     Seeds spread their mark both with and against the links, and each vertex keeps the best from either side.
     The same mark from both sides puts it into that seed's component. No component spans two different pairs
-    of marks, so the next pass needs only links within a pair. The first pass has one well-linked seed, which
-    finds the giant component cheaply; afterwards every vertex is a seed, in a random order.
+    of marks, so the next pass needs only the links within a pair. The first pass has one well-linked seed,
+    which finds the giant component cheaply. Later passes trim loose ends and make every vertex a seed.
+    """
+    with LinkGraph(both_ways(weighted_links(edges))) as whole:
+        is_seed = F.col("id").isin(whole.most_linked(1))
+        marks = [_spread_marks(whole, whole.vertices.select("id", F.when(is_seed, F.col("id")).alias("mark")), 0)]
+        links = whole.links.where("src != dst")
+        for seed in count(1):
+            undecided = marks[-1].where("(upstream = downstream) IS NOT TRUE")
+            if undecided.isEmpty():
+                break
+            labelled = label_ends(links, undecided.selectExpr("id", "struct(upstream, downstream) AS label"))
+            links = materialize(labelled.where("src_label = dst_label").select(*links.columns))
+            with LinkGraph(links) as rest:
+                marks.append(_spread_marks(rest, _trim(rest).selectExpr("id", "id AS mark"), seed))
+        decided = F.expr("coalesce(max(if(upstream = downstream, upstream, NULL)), id) AS label")
+        members = materialize(stack(marks).groupBy("id").agg(decided))
+        closed = label_ends(whole.links.where("forward"), members).groupBy(F.col("src_label").alias("label"))
+        traps = materialize(closed.agg(F.expr("bool_and(src_label = dst_label) AS is_trap")).where("is_trap"))
+    flagged = name_groups(lookup(members, traps, "label", "left"), "component")
+    return flagged.selectExpr("id", "component", "component_size", "is_trap IS TRUE AS is_trap")
+
+
+def _trim(graph: LinkGraph) -> DataFrame:
+    """The ids left after repeatedly dropping vertices without a link in or without a link out."""
+    states, alive, alive_count = graph.states(), graph.vertices.select("id"), graph.vertex_count
+    while alive_count:
+        heard = graph.exchange(alive, alive, F.expr("bool_or(forward) AND bool_or(NOT forward) AS on_a_route"))
+        state = states.advance(heard.where("on_a_route").select("id"))
+        if state.count == alive_count:
+            return state.rows
+        alive, alive_count = state.rows, state.count
+    return alive
+
+
+def _spread_marks(graph: LinkGraph, start: DataFrame, seed: int) -> DataFrame:
+    """For each (``id``, ``mark``), the best mark that reaches it (``upstream``) and that it reaches (``downstream``).
+
+    The best mark is the first in a random order of ids, so that a vertex seldom has to change its mind.
     """
-    all_links = materialize(weighted_links(edges))
-    links = all_links.where("src != dst")
-    found = [vertices(all_links)]
-    for seed in count():
-        with LinkGraph(both_ways(links)) as graph:
-            marks = _spread_marks(graph, seed)
-        found.append(marks.where("upstream = downstream").selectExpr("id", "upstream AS label"))
-        undecided = marks.where("(upstream = downstream) IS NOT TRUE")
-        labelled = label_ends(links, undecided.selectExpr("id", "struct(upstream, downstream) AS label"))
-        left = snapshot(_without_loose_ends(materialize(labelled.where("src_label = dst_label").select(*links.columns))))
-        links = left.rows
-        if not left.count:
-            break
-    members = materialize(stack(found).groupBy("id").agg(F.expr("coalesce(max(label), id) AS label")))
-    closed = label_ends(all_links, members).groupBy(F.col("src_label").alias("label")).agg(
-        F.expr("bool_and(src_label = dst_label) AS is_trap")
-    )
-    flagged = lookup(members, closed.where("is_trap"), "label", "left").fillna(False, ["is_trap"])
-    return name_groups(flagged, "component").select("id", "component", "component_size", "is_trap")
-
-
-def _without_loose_ends(links: DataFrame) -> DataFrame:
-    """Drop links that nothing leads into or that lead nowhere: they lie on no cycle."""
-    entered = lookup(links, links.selectExpr("dst AS src").distinct(), "src", "semi")
-    return lookup(entered, links.selectExpr("src AS dst").distinct(), "dst", "semi")
 
+    def place(mark: str) -> str:
+        return f"nvl2({mark}, xxhash64({seed}, {mark}), NULL)"
 
-def _spread_marks(graph: LinkGraph, seed: int) -> DataFrame:
-    """Per vertex, the best seed that reaches it (``upstream``) and the best that it reaches (``downstream``)."""
-    own = F.col("id") if seed else F.when(F.col("id").isin(graph.most_linked(1)), F.col("id"))
     sides = {"upstream": "forward", "downstream": "NOT forward"}
-    rows = graph.vertices.select("id", *[own.alias(name) for side in sides for name in (side, f"new_{side}")])
-
-    def priority(mark: str) -> str:
-        return f"if({mark} IS NULL, NULL, xxhash64({seed}, {mark}))"
-
-    offers = [
-        F.expr(f"min_by(new_{side}, if({direction}, {priority(f'new_{side}')}, NULL)) AS offered_{side}")
-        for side, direction in sides.items()
-    ]
-    updates = []
-    for side in sides:
-        better = f"if({side} IS NULL OR {priority(f'offered_{side}')} < {priority(side)}, offered_{side}, NULL)"
+    offers, updates = [], []
+    for side, direction in sides.items():
+        offers.append(F.expr(f"min_by(new_{side}, if({direction}, {place(f'new_{side}')}, NULL)) AS offered_{side}"))
+        better = f"if({side} IS NULL OR {place(f'offered_{side}')} < {place(side)}, offered_{side}, NULL)"
         updates += [f"coalesce({better}, {side}) AS {side}", f"{better} AS new_{side}"]
     has_news = "new_upstream IS NOT NULL OR new_downstream IS NOT NULL"
+    rows = start.selectExpr("id", *[f"mark AS {prefix}{side}" for side in sides for prefix in ("", "new_")])
     states = graph.states()
     while True:
         news = rows.where(has_news).select("id", "new_upstream", "new_downstream")

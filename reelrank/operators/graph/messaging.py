@@ -37,17 +37,19 @@ class LinkGraph:
         summary = checkpoint(
             counted,
             self.partitions,
+            edges=F.expr("zeroifnull(sum(out_degree))"),
             dangling=F.expr("count_if(out_degree = 0)"),
             hubs=F.expr(f"collect_list(if(targets > {hub_size}, id, NULL))"),
         )
         self.vertices = summary.rows.drop("targets")
         self.vertex_count = summary.count
+        self.edge_count = summary.metrics["edges"]
         self.dangling_count = summary.metrics["dangling"]
         self.hubs = list(summary.metrics["hubs"])
         self._from_hub = F.col("src").isin(self.hubs)
         with fixed_partitioning(spark, self.partitions):
-            self._by_source = self.links.where(~self._from_hub).repartition("src").persist()
-            self._of_hubs = self.links.where(self._from_hub).repartition("dst").persist() if self.hubs else None
+            self._by_source = _cache(self.links.where(~self._from_hub), "src")
+            self._of_hubs = _cache(self.links.where(self._from_hub), "dst") if self.hubs else None
 
     def __enter__(self) -> Self:
         return self
@@ -81,3 +83,8 @@ class LinkGraph:
     def exchange(self, state: DataFrame, messages: DataFrame, *combined: Column, along: str = "true") -> DataFrame:
         """``state`` with the aggregates of ``send`` beside it, null where nothing arrived."""
         return state.join(self.send(messages, *combined, along=along).hint("shuffle_hash"), "id", "left")
+
+
+def _cache(links: DataFrame, partition_key: str) -> DataFrame:
+    # In target order the cache compresses better, and the messages for one target are combined in a row.
+    return links.repartition(partition_key).sortWithinPartitions("dst").persist()

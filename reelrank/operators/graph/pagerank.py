@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.structure import weighted_links
 from reelrank.plans.lineage import Snapshot, checkpoint
+from reelrank.sources.tables import small_table
 
 ITERATIONS = 10
 
@@ -132,15 +133,14 @@ def pagerank_trace(edges: DataFrame, iterations: int = ITERATIONS, weights: Weig
         "max_rank": F.max("rank"),
         "rank_sum": F.sum("rank"),
     }
-    reported = ("total_change", "max_change", "max_rank", "dangling_rank", "rank_sum")
     with LinkGraph(weighted_links(edges)) as graph:
         walk = Walk(graph, rank=weights)
         states = islice(walk.iterate(walk.uniform_start(), **measures), iterations if graph.vertex_count else 0)
         trace = [
-            (done, *[state.metrics[name] / graph.vertex_count for name in reported])
+            {"round_no": done} | {name: value / graph.vertex_count for name, value in state.metrics.items()}
             for done, state in enumerate(states, 1)
         ]
-    return edges.sparkSession.createDataFrame(trace, TRACE_SCHEMA)
+    return small_table(edges.sparkSession, trace, TRACE_SCHEMA)
 
 
 def pagerank_from(

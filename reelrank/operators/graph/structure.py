@@ -3,6 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.relational import nest_in_pages
+
+
+def vertex_type(edges: DataFrame) -> str:
+    """The SQL type of the ids."""
+    return edges.schema["src"].dataType.simpleString()
+
 
 def usable_edges(edges: DataFrame) -> DataFrame:
     """The rows that have both ends."""
@@ -51,6 +58,12 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     return lists.selectExpr("*", "bigint(size(neighbors)) AS out_degree")
 
 
+def adjacency_pages(edges: DataFrame, page_size: int = 1000) -> DataFrame:
+    """Each source's distinct targets and their ``links``, in ascending pages: for hubs that outgrow one row."""
+    pages = nest_in_pages(weighted_links(edges), "src", ("dst", "links"), "targets", page_size, order="dst")
+    return pages.withColumnRenamed("src", "id")
+
+
 def dangling_vertices(edges: DataFrame) -> DataFrame:
     """The vertices without an out-edge, with their incoming edges and the distinct sources of those."""
     counted = edge_ends(weighted_links(edges)).groupBy("id").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.graph.components import label_ends
+from reelrank.operators.graph.labels import label_ends
 from reelrank.operators.graph.structure import edge_ends, undirected_pairs
 from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import evaluated_once, materialize

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.plans.ordering import number_rows
+
 
 def keep_last(rows: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     """One row per key: the one that comes last, as a whole.
@@ -19,10 +21,24 @@ def keep_last(rows: DataFrame, key: str, order: str = "line_no") -> DataFrame:
 def nest(rows: DataFrame, key: str, fields: Sequence[str], into: str, order: str = "line_no") -> DataFrame:
     """One row per key, with its rows' ``fields`` as an ordered array of structs. Repeats are kept.
 
-    An array is one value and has to fit one task. Use this only where the array itself is the result.
+    An array is one value and has to fit one task. Use this only where the array itself is the result, and
+    ``nest_in_pages`` where a key may have more rows than that.
     """
-    element = F.struct(order, F.struct(*fields).alias("item"))
-    return rows.groupBy(key).agg(F.sort_array(F.collect_list(element))["item"].alias(into))
+    return rows.groupBy(key).agg(_ordered_array(fields, order).alias(into))
+
+
+def nest_in_pages(
+    rows: DataFrame, key: str, fields: Sequence[str], into: str, page_size: int, order: str = "line_no"
+) -> DataFrame:
+    """The arrays of ``nest`` cut into numbered pages of ``page_size`` elements. No task ever holds a whole key."""
+    if page_size < 1:
+        raise ValueError("a page must hold at least one element")
+    page = F.expr(f"(position - 1) div {page_size} + 1 AS page")
+    return number_rows(rows, [key], [order]).groupBy(key, page).agg(_ordered_array(fields, "position").alias(into))
+
+
+def _ordered_array(fields: Sequence[str], order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, F.struct(*fields).alias("item"))))["item"]
 
 
 def embed(parents: DataFrame, arrays: DataFrame, key: str) -> DataFrame:

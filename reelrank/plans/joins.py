@@ -19,19 +19,35 @@ def partition_count(spark: SparkSession, rows: float, small_task: int, large_tas
     return max(1, min(configured, ceil(rows / small_task)), ceil(rows / large_task))
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ahead of a step that multiplies rows. Left alone, Spark would merge partitions while they are small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join ``rows``, whose keys may be hot, to ``table``. ``how`` is inner, left, semi or anti.
+    """Equi-join ``rows``, whose keys may be hot, to a ``table`` with few rows per key: inner, left, semi or anti.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and nothing
     downstream counts on the join's partitioning. That fails whenever ``table`` was just aggregated by the
     key. Null-safe equality partitions by a derived key that no neighbouring operator shares, so the split
-    is always allowed. Spark still broadcasts a side that it finds to be small.
+    is always allowed.
+
+    Spark broadcasts ``table`` if it finds it small, but never ``rows``, however well they compress: an inner
+    join is planned as a left join, of which only the right side can be broadcast, and then filtered.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_looked_up_{key}" for key in keys}
-    keyed = table.dropna(subset=keys).withColumnsRenamed(aliases)
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(keyed, same_key, how).drop(*aliases.values())
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    joined = rows.join(table.where(has_key).withColumnsRenamed(aliases), F.expr(same_key), how.replace("inner", "left"))
+    return (joined.where(f"{has_key} AND {same_key}") if how == "inner" else joined).drop(*aliases.values())
+
+
+def pair_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """For each key on both sides, its rows there and the ``pairs`` that a join would make of them."""
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    counted = sides.groupBy(key).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    return counted.selectExpr("*", "double(lefts) * rights AS pairs").where(f"pairs > 0 AND {key} IS NOT NULL")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -41,20 +57,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     Its rows are cut into bands of about ``tile_rows`` on each side, and each pair of bands is a join key
     of its own. Both inputs are read twice, and must share no column but ``key``.
     """
-    sizes = left.groupBy(key).agg(F.count("*").alias("lefts")).join(
-        right.groupBy(key).agg(F.count("*").alias("rights")), key
-    )
-    grid = snapshot(
-        sizes.selectExpr(
-            key,
-            "double(lefts) * rights AS pairs",
-            f"int(ceil(lefts / {tile_rows})) AS left_bands",
-            f"int(ceil(rights / {tile_rows})) AS right_bands",
-        ),
-        pairs=F.sum("pairs"),
+    sizes = snapshot(pair_counts(left, right, key), pairs=F.zeroifnull(F.sum("pairs")))
+    cut_keys = sizes.rows.where(f"greatest(lefts, rights) > {tile_rows}").selectExpr(
+        key, f"int(ceil(lefts / {tile_rows})) AS left_bands", f"int(ceil(rights / {tile_rows})) AS right_bands"
     )
-    cut_keys = grid.rows.where("left_bands > 1 OR right_bands > 1").drop("pairs")
-    tasks = partition_count(left.sparkSession, grid.metrics["pairs"] or 0, PAIRS_PER_SMALL_TASK, PAIRS_PER_LARGE_TASK)
+    tasks = partition_count(left.sparkSession, sizes.metrics["pairs"], PAIRS_PER_SMALL_TASK, PAIRS_PER_LARGE_TASK)
     tile = [key, "left_band", "right_band"]
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -8,13 +8,14 @@ from reelrank.operators.catalog.model import ACTING, DIRECTING, FIELDS, RELATION
 from reelrank.operators.relational import stack
 from reelrank.queries import shared_sql as sql
 from reelrank.queries.collection import DEFAULT_TITLE
-from reelrank.queries.inputs import as_files, delivered_catalog
+from reelrank.queries.inputs import as_catalog_folder, delivered_catalog
 from reelrank.sources.catalog_files import read_catalog_folder, read_catalog_tables, scan_records
 
 
 def catalog_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the delivered files with all its fields, numbered within its file."""
-    return scan_records(spark, as_files(spark, data_dir, "catalog_lines"), ["file_name"])
+    folder, file_format = as_catalog_folder(spark, data_dir)
+    return scan_records(spark, folder, ["file_name"], line_end=file_format.line_end)
 
 
 CATALOG_RECORDS_SCAN_SQL = f"""
@@ -26,7 +27,7 @@ FROM record"""
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered movies file under its column names, unstripped; an absent field is null, an empty one ''."""
-    return read_catalog_folder(spark, as_files(spark, data_dir, "catalog_lines")).raw("movies").drop("line_no")
+    return read_catalog_folder(spark, *as_catalog_folder(spark, data_dir)).raw("movies").drop("line_no")
 
 
 SCAN_DELIMITED_SQL = f"WITH {sql.DELIVERY} SELECT mid, name, year, rank FROM new_movies"

@@ -6,10 +6,10 @@ from reelrank.jobs.catalog_exports import export_documents_as_json, store_filmog
 from reelrank.jobs.collection import MovieCollection, load_collection, look_up_movie, require_movies
 from reelrank.operators.catalog import documents
 from reelrank.operators.catalog.history import document_changes
-from reelrank.operators.catalog.model import Catalog
+from reelrank.operators.catalog.model import ACTING, Catalog
 from reelrank.plans.workspace import scratch_path
 from reelrank.queries import shared_sql as sql
-from reelrank.queries.inputs import as_files, delivered_catalog
+from reelrank.queries.inputs import as_catalog_folder, delivered_catalog
 from reelrank.sources.catalog_files import read_catalog_tables
 
 DEFAULT_TITLE = "Velmora Tasquin (2004)"
@@ -24,8 +24,9 @@ def _store(spark: SparkSession, catalog: Catalog) -> MovieCollection:
 
 def movie_collection_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five delivered files into a collection and read its documents back."""
+    folder, file_format = as_catalog_folder(spark, data_dir)
     path = scratch_path(spark, "collection")
-    load_collection(spark, as_files(spark, data_dir, "catalog_lines"), path)
+    load_collection(spark, folder, path, file_format)
     return MovieCollection(spark, path).documents()
 
 
@@ -139,6 +140,18 @@ FROM merged_document n LEFT JOIN document o USING (_id)
 WHERE o._id IS NULL OR len(changed_fields) > 0"""
 
 
+def movie_cast_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cast as overflow documents of a hundred credits, which stay small however large the cast."""
+    return documents.credit_pages(read_catalog_tables(spark, data_dir), ACTING)
+
+
+MOVIE_CAST_PAGES_SQL = f"""
+WITH {sql.STORED_CATALOG}
+SELECT mid, page, list(struct_pack(pid, fname, lname, gender, role) ORDER BY line_no) AS "cast"
+FROM (SELECT *, (row_number() OVER (PARTITION BY mid ORDER BY line_no) + 99) // 100 AS page FROM acting)
+GROUP BY mid, page"""
+
+
 def person_filmographies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one document per person with every credit embedded, and read them back."""
     return store_filmographies(read_catalog_tables(spark, data_dir), scratch_path(spark, "filmographies"))

@@ -49,6 +49,19 @@ def crawl_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 CRAWL_ADJACENCY_SQL = f"WITH {sql.CRAWLED_GRAPH} {_ADJACENCY}"
 
 
+def adjacency_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted out-links of every vertex in pages of a thousand, which stay small however large the hub."""
+    return structure.adjacency_pages(stored_edges(spark, data_dir))
+
+
+ADJACENCY_PAGES_SQL = f"""
+WITH {sql.STORED_GRAPH},
+paged AS (
+    SELECT src, dst, count(*) AS links, (row_number() OVER (PARTITION BY src ORDER BY dst) + 999) // 1000 AS page
+    FROM edge GROUP BY src, dst)
+SELECT src AS id, page, list(struct_pack(dst, links) ORDER BY dst) AS targets FROM paged GROUP BY src, page"""
+
+
 def dangling_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices without out-links, with their incoming links and names."""
     dangling = structure.dangling_vertices(stored_edges(spark, data_dir))

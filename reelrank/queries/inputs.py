@@ -5,20 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators.catalog.model import Catalog
 from reelrank.operators.ranks.lookups import best_ranks
 from reelrank.plans.workspace import scratch_path
-from reelrank.sources.catalog_files import parse_catalog_lines
+from reelrank.sources.catalog_files import CatalogFormat, parse_catalog_lines, write_catalog_folder
 from reelrank.sources.graph_files import accepted, parse_edges
-from reelrank.sources.lines import write_lines
 from reelrank.sources.tables import read_table
 from reelrank.streaming.sources import replay
 
 
-def as_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The path of the text files that a ``*_lines`` table was delivered as."""
-    lines, path = read_table(spark, data_dir, table), scratch_path(spark, table)
-    write_lines(lines, path, "file_name" if "file_name" in lines.columns else None)
+def as_text(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A folder with the edge, rank or name lines as text. No job on it depends on the order of the lines."""
+    path = scratch_path(spark, table)
+    # Within one of these lines, a line feed is white space like any other.
+    read_table(spark, data_dir, table).selectExpr("replace(line, chr(10), ' ')").write.text(path)
     return path
 
 
+def as_catalog_folder(spark: SparkSession, data_dir: str) -> tuple[str, CatalogFormat]:
+    """A folder with the five delimited files of the later delivery, and their format."""
+    folder = scratch_path(spark, "catalog_lines")
+    return folder, write_catalog_folder(read_table(spark, data_dir, "catalog_lines"), folder)
+
+
 def as_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A whole table as a stream of several batches."""
     return replay(read_table(spark, data_dir, table), scratch_path(spark, table))

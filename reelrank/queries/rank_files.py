@@ -7,7 +7,7 @@ from reelrank.jobs.validation import PARSERS, validate_text_inputs
 from reelrank.operators.ranks.lookups import rank_of, top_ranks
 from reelrank.plans.workspace import scratch_path
 from reelrank.queries import shared_sql as sql
-from reelrank.queries.inputs import as_files
+from reelrank.queries.inputs import as_text
 from reelrank.sources.graph_files import read_edge_list, read_names, read_rank_listing, read_ranks
 from reelrank.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def _quarantine(spark: SparkSession) -> str:
 def pagerank_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the delivered edge list, and read the sorted rank text back with its line numbers."""
     output = scratch_path(spark, "ranks")
-    ranking.rank_edge_list(spark, as_files(spark, data_dir, "edge_lines"), output, _quarantine(spark))
+    ranking.rank_edge_list(spark, as_text(spark, data_dir, "edge_lines"), output, _quarantine(spark))
     return read_rank_listing(spark, output)
 
 
@@ -30,7 +30,7 @@ SELECT *, row_number() OVER (ORDER BY id) AS position FROM walk_result"""
 
 def named_ranks_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the delivered ranks and names, export them as CSV, and read that back."""
-    ranks, names = as_files(spark, data_dir, "rank_lines"), as_files(spark, data_dir, "name_lines")
+    ranks, names = as_text(spark, data_dir, "rank_lines"), as_text(spark, data_dir, "name_lines")
     return ranking.export_named_ranks(spark, ranks, names, scratch_path(spark, "csv"), _quarantine(spark))
 
 
@@ -40,7 +40,7 @@ WITH {sql.RANK_TEXT}, {sql.NAME_TEXT} SELECT id, name, page_rank FROM text_rank
 
 def edge_list_to_named_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered edge list through rank text to a CSV of named ranks, and read that back."""
-    edges, names = as_files(spark, data_dir, "edge_lines"), as_files(spark, data_dir, "name_lines")
+    edges, names = as_text(spark, data_dir, "edge_lines"), as_text(spark, data_dir, "name_lines")
     ranks, output = scratch_path(spark, "ranks"), scratch_path(spark, "csv")
     return ranking.rank_and_export(spark, edges, names, ranks, output, _quarantine(spark))
 
@@ -54,7 +54,7 @@ WHERE regexp_full_match(r.id, '[+-]?[0-9]+')"""
 
 def rank_of_vertex(spark: SparkSession, data_dir: str, vertex: int = 2) -> DataFrame:
     """The rank on every line of the delivered rank text that has this id."""
-    return rank_of(ranking.open_ranks(spark, as_files(spark, data_dir, "rank_lines"), _quarantine(spark)), vertex)
+    return rank_of(ranking.open_ranks(spark, as_text(spark, data_dir, "rank_lines"), _quarantine(spark)), vertex)
 
 
 RANK_OF_VERTEX_SQL = f"WITH {sql.RANK_TEXT} SELECT page_rank FROM text_rank WHERE id = 2"
@@ -62,7 +62,7 @@ RANK_OF_VERTEX_SQL = f"WITH {sql.RANK_TEXT} SELECT page_rank FROM text_rank WHER
 
 def top_ranked_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of the delivered rank text with the largest rank."""
-    return top_ranks(ranking.open_ranks(spark, as_files(spark, data_dir, "rank_lines"), _quarantine(spark)))
+    return top_ranks(ranking.open_ranks(spark, as_text(spark, data_dir, "rank_lines"), _quarantine(spark)))
 
 
 TOP_RANKED_VERTEX_SQL = f"WITH {sql.RANK_TEXT} SELECT id, page_rank FROM text_rank ORDER BY page_rank DESC, id LIMIT 1"
@@ -70,8 +70,8 @@ TOP_RANKED_VERTEX_SQL = f"WITH {sql.RANK_TEXT} SELECT id, page_rank FROM text_ra
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer ranks and names to SQL, and ask there how many vertices and how much rank each name stands for."""
-    ranking.open_ranks(spark, as_files(spark, data_dir, "rank_lines"), _quarantine(spark))
-    ranking.open_names(spark, as_files(spark, data_dir, "name_lines"), _quarantine(spark))
+    ranking.open_ranks(spark, as_text(spark, data_dir, "rank_lines"), _quarantine(spark))
+    ranking.open_names(spark, as_text(spark, data_dir, "name_lines"), _quarantine(spark))
     return spark.sql(
         """
         SELECT name, count(*) AS vertices, sum(page_rank) AS rank_sum
@@ -92,7 +92,7 @@ GROUP BY name"""
 
 def scan_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the delivered edge file."""
-    return read_edge_list(spark, as_files(spark, data_dir, "edge_lines"), _quarantine(spark))
+    return read_edge_list(spark, as_text(spark, data_dir, "edge_lines"), _quarantine(spark))
 
 
 SCAN_EDGE_LIST_SQL = f"WITH {sql.EDGE_TEXT} SELECT src, dst FROM text_edge"
@@ -100,7 +100,7 @@ SCAN_EDGE_LIST_SQL = f"WITH {sql.EDGE_TEXT} SELECT src, dst FROM text_edge"
 
 def scan_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the delivered rank file."""
-    return read_ranks(spark, as_files(spark, data_dir, "rank_lines"), _quarantine(spark))
+    return read_ranks(spark, as_text(spark, data_dir, "rank_lines"), _quarantine(spark))
 
 
 SCAN_RANKS_SQL = f"WITH {sql.RANK_TEXT} SELECT id, page_rank FROM text_rank"
@@ -108,7 +108,7 @@ SCAN_RANKS_SQL = f"WITH {sql.RANK_TEXT} SELECT id, page_rank FROM text_rank"
 
 def scan_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the delivered names file."""
-    return read_names(spark, as_files(spark, data_dir, "name_lines"), _quarantine(spark))
+    return read_names(spark, as_text(spark, data_dir, "name_lines"), _quarantine(spark))
 
 
 SCAN_NAMES_SQL = f"WITH {sql.NAME_TEXT} SELECT id, name FROM text_name"

@@ -12,7 +12,7 @@ from reelrank.functions.text import delimited_fields
 from reelrank.operators.catalog.model import FIELDS, Catalog
 from reelrank.plans.lineage import evaluated_once
 from reelrank.sources.filesystem import entry_names
-from reelrank.sources.lines import PLACE_TYPE, number_lines, read_lines
+from reelrank.sources.lines import PLACE_TYPE, free_line_end, number_lines, read_lines, write_lines
 from reelrank.sources.multiline import join_continued_lines
 from reelrank.sources.tables import SCHEMAS, empty_table, read_table
 
@@ -31,12 +31,16 @@ class CatalogFormat:
     file_names: Mapping[str, str] = field(default_factory=dict)
     separator: str = ","
     multiline: bool = False
+    line_end: str | None = None
 
     def holds(self, entry: str, table: str) -> bool:
         if table in self.file_names:
             return entry == self.file_names[table]
         return entry.removeprefix("file_name=").partition(".")[0] == table
 
+    def records(self, lines: DataFrame) -> DataFrame:
+        return split_records(join_continued_lines(lines, self.separator) if self.multiline else lines, self.separator)
+
 
 STANDARD_FORMAT = CatalogFormat()
 
@@ -51,12 +55,14 @@ def name_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.selectExpr("line_no", *[f"get(fields, {index}) AS {name}" for index, name in enumerate(names)])
 
 
-def scan_records(spark: SparkSession, path: str, within: Sequence[str] = (), separator: str = ",") -> DataFrame:
+def scan_records(
+    spark: SparkSession, path: str, within: Sequence[str] = (), separator: str = ",", line_end: str | None = None
+) -> DataFrame:
     """Every record of headerless delimited files, unstripped, numbered from 1 in file order.
 
     ``within`` names partition columns of the folder for which the numbering starts again.
     """
-    records = split_records(number_lines(read_lines(spark, path, within), within), separator)
+    records = split_records(number_lines(read_lines(spark, path, within, line_end), within), separator)
     return records.selectExpr(*within, "line_no AS record_no", "size(fields) AS field_count", "fields")
 
 
@@ -78,15 +84,20 @@ def read_catalog_folder(
     def read(table: str) -> DataFrame:
         if not paths[table]:
             return empty_table(spark, SCHEMAS[table].replace("BIGINT", "BIGINT" if numbered else PLACE_TYPE))
-        lines = read_lines(spark, paths[table])
+        lines = read_lines(spark, paths[table], line_end=file_format.line_end)
         lines = number_lines(lines) if numbered else lines.withColumnRenamed("place", "line_no")
-        if file_format.multiline:
-            lines = join_continued_lines(lines, file_format.separator)
-        return name_fields(split_records(lines, file_format.separator), FIELDS[table])
+        return name_fields(file_format.records(lines), FIELDS[table])
 
     return Catalog(read)
 
 
+def write_catalog_folder(lines: DataFrame, folder: str) -> CatalogFormat:
+    """Restore the files behind a table of (``line_no``, ``file_name``, ``line``), and say how to read them."""
+    line_end = free_line_end(lines)
+    write_lines(lines, folder, ["file_name"], line_end)
+    return CatalogFormat(line_end=line_end)
+
+
 def parse_catalog_lines(lines: DataFrame) -> Catalog:
     """Read a table of (``line_no``, ``file_name``, ``line``), where ``file_name`` names the catalog table."""
     records = split_records(lines)

@@ -27,3 +27,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is either there or not, which makes it an atomic flag everywhere."""
     filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    filesystem, location = locate(spark, path)
+    if not filesystem.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")

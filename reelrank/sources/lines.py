@@ -1,5 +1,6 @@
 """Text files as tables of lines, in file order, read and written in parallel."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -13,15 +14,17 @@ from reelrank.sources.tables import empty_table
 PLACE_TYPE = "STRUCT<file: STRING, split: BIGINT, serial: BIGINT>"
 
 
-def read_lines(spark: SparkSession, path: str | list[str], folder_columns: Sequence[str] = ()) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str | list[str], folder_columns: Sequence[str] = (), line_end: str | None = None
+) -> DataFrame:
     """Read a UTF-8 file, or a folder of part files, as (``place``, ``line``) and its ``name=value`` subfolders.
 
-    Lines end in LF or CRLF, and invalid bytes become U+FFFD. ``place`` sorts the lines as they lie in the
-    files, taken in name order, however Spark splits and packs them.
+    Lines end in LF or CRLF unless ``line_end`` says otherwise, and invalid bytes become U+FFFD. ``place`` sorts
+    the lines as they lie in the files, taken in name order, however Spark splits and packs them.
     """
     schema = ", ".join(f"{name} STRING" for name in ("value", *folder_columns))
     try:
-        text = spark.read.schema(schema).text(path, lineSep="\n")
+        text = spark.read.schema(schema).text(path, lineSep=line_end or "\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInputError(f"no such file or folder: {path}") from error
@@ -34,8 +37,8 @@ def read_lines(spark: SparkSession, path: str | list[str], folder_columns: Seque
         F.monotonically_increasing_id().alias("serial"),
     )
     decoded = text.withColumns({"place": place, "value": F.make_valid_utf8("value")})
-    line = F.expr("if(endswith(value, chr(13)), left(value, length(value) - 1), value)")
-    return decoded.withColumn("line", line).drop("value")
+    without_return = "if(endswith(value, chr(13)), left(value, length(value) - 1), value)"
+    return decoded.withColumn("line", F.expr("value" if line_end else without_return)).drop("value")
 
 
 def number_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -57,12 +60,15 @@ def number_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return scanned.join(materialize(shifts), split).select(F.expr("_serial + _shift AS line_no"), *kept)
 
 
-def write_lines(lines: DataFrame, path: str, folder_column: str | None = None) -> None:
+def free_line_end(lines: DataFrame) -> str | None:
+    """A line end for a table whose lines hold line feeds themselves; None if the ordinary one will do."""
+    return None if lines.where(F.col("line").contains("\n")).isEmpty() else f"\x1e{uuid.uuid4().hex}\n"
+
+
+def write_lines(lines: DataFrame, path: str, folder_columns: Sequence[str] = (), line_end: str | None = None) -> None:
     """Restore the text files behind a table of (``line_no``, ``line``), as part files in line order.
 
-    With ``folder_column``, each of its values gets a subfolder. Lines end in CRLF, so that a carriage
-    return that belongs to a line is still there after ``read_lines``.
+    The ordinary line end is CRLF, so that a carriage return that belongs to a line survives ``read_lines``.
     """
-    folders = [folder_column] if folder_column else []
-    ordered = lines.repartitionByRange(*folders, "line_no").sortWithinPartitions(*folders, "line_no")
-    ordered.select(*folders, "line").write.partitionBy(*folders).text(path, lineSep="\r\n")
+    ordered = lines.repartitionByRange(*folder_columns, "line_no").sortWithinPartitions(*folder_columns, "line_no")
+    ordered.select(*folder_columns, "line").write.partitionBy(*folder_columns).text(path, lineSep=line_end or "\r\n")

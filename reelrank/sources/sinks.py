@@ -1,9 +1,21 @@
-"""Exports to Parquet, rank text, CSV and JSON lines. Each writer replaces its target folder."""
+"""Exports to Parquet, rank text, CSV and JSON lines.
+
+Each writer replaces its target, but only once the new output is complete. What was there before is kept beside
+it as ``<name>.replaced-<id>``, so neither a failed job nor a mistyped path destroys anything.
+"""
+
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.plans.lineage import measured
+from reelrank.sources.filesystem import exists, rename
+
+log = logging.getLogger(__name__)
 
 # Standard CSV: quotes are doubled, and backslashes and outer white space are data.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -12,7 +24,8 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 def write_parquet(rows: DataFrame, path: str) -> int:
     """Write a plain Parquet table and return its number of rows."""
     observed, observation = measured(rows)
-    observed.write.mode("overwrite").parquet(path)
+    with _replacing(rows.sparkSession, path) as target:
+        observed.write.parquet(target)
     return observation.get["count"]
 
 
@@ -23,12 +36,14 @@ def write_rank_text(ranks: DataFrame, path: str, parts: int | None = None) -> No
     """
     as_text = ranks.selectExpr("string(id) AS id", "page_rank")
     ordered = as_text.repartitionByRange(parts, "id").sortWithinPartitions("id") if parts else as_text.orderBy("id")
-    ordered.select(F.expr("concat(id, ' ', string(page_rank))")).write.mode("overwrite").text(path)
+    with _replacing(ranks.sparkSession, path) as target:
+        ordered.select(F.expr("concat(id, ' ', string(page_rank))")).write.text(target)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header line in every part file."""
-    rows.write.mode("overwrite").csv(path, **CSV_DIALECT)
+    with _replacing(rows.sparkSession, path) as target:
+        rows.write.csv(target, **CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
@@ -38,9 +53,24 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = Fals
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write one UTF-8 JSON document per line, null fields included."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    with _replacing(rows.sparkSession, path) as target:
+        rows.write.json(target, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read JSON lines with a declared schema, so that digits in strings stay strings."""
     return spark.read.json(path, schema, mode="FAILFAST")
+
+
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the folder to write to, and put it in the place of ``path`` afterwards."""
+    if not exists(spark, path):
+        yield path
+        return
+    run = uuid.uuid4().hex[:8]
+    incoming, kept = f"{path.rstrip('/')}.incoming-{run}", f"{path.rstrip('/')}.replaced-{run}"
+    yield incoming
+    rename(spark, path, kept)
+    rename(spark, incoming, path)
+    log.info("replaced %s; what was there is kept as %s", path, kept)

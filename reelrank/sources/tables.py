@@ -1,8 +1,12 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 LINES_SCHEMA = "line_no BIGINT, line STRING"
 
@@ -27,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A handful of computed values as a table. Unlike ``createDataFrame``, it needs no Python worker to be read."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that Catalyst knows to be empty, so that joins with it are planned away."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]

@@ -1,6 +1,6 @@
 """Keeping graph tables current while links, ranks and names arrive.
 
-No job sets a watermark: a row counts however late it comes. State therefore grows with the number of keys,
+No job sets a watermark: a row counts however late it comes. State therefore grows with the number of vertices,
 which on a cluster calls for the RocksDB state store.
 """
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Weights, rank_links
-from reelrank.operators.graph.structure import edge_ends, usable_edges, weighted_links
+from reelrank.operators.graph.structure import edge_ends, usable_edges, vertex_type, weighted_links
 from reelrank.operators.relational import stack
+from reelrank.plans.lineage import snapshot
 from reelrank.sources.graph_files import accepted, parse_edges, parse_names, parse_ranks, rejected
 from reelrank.sources.versioned import VersionedTable
 from reelrank.streaming.job import StreamJob, append_to_files, for_each_batch, upsert_changes
@@ -38,17 +39,31 @@ def track_degrees(edges: DataFrame, folder: str) -> StreamJob:
 def count_daily_inlinks(edges: DataFrame, folder: str) -> StreamJob:
     """Keep each vertex's ``links`` and exact distinct ``referrers`` per UTC day of ``seen_at``.
 
-    A referrer is counted when its (day, target, source) first appears. That state is keyed by all three, so
-    the referrers of a much linked vertex are spread over the cluster and never held as one set.
+    A referrer counts when its (day, target, source) is first seen. Those triples are nearly as many as the
+    edges and never expire, so they are kept in a table and not in the state store. A batch is aggregated first
+    and then reads only the days that it touches.
     """
+    spark, id_type, day = edges.sparkSession, vertex_type(edges), ["link_date", "dst"]
+    counts = f"link_date DATE, dst {id_type}, links BIGINT"
+    sightings = VersionedTable(spark, f"{folder}/sightings", f"{counts}, src {id_type}, is_first BOOLEAN")
+    daily = VersionedTable(spark, f"{folder}/daily_inlinks", f"{counts}, referrers BIGINT", day)
+
+    def update(batch: DataFrame, label: str) -> None:
+        triples = batch.groupBy(*day, "src").agg(F.count("*").alias("links"))
+        arrived = snapshot(triples, first=F.min("link_date").cast("string"), last=F.max("link_date").cast("string"))
+        on_its_days = F.col("link_date").between(arrived.metrics["first"], arrived.metrics["last"])
+        earlier = sightings.read().where(on_its_days & F.col("is_first")).selectExpr(*day, "src", "true AS seen")
+        sightings.add(arrived.rows.join(earlier, [*day, "src"], "left").withColumn("is_first", F.isnull("seen")), label)
+        arrived.release()
+        gains = sightings.read_commits(sightings.commits()[-1:]).selectExpr("*", "bigint(is_first) AS referrers")
+        totals = stack([gains, daily.read().where(on_its_days)]).groupBy(*day).agg(
+            F.sum("links").alias("links"), F.sum("referrers").alias("referrers"), F.count("src").alias("news")
+        )
+        daily.add(totals.where("news > 0"), label)
+
     utc_day = "date_from_unix_date(int(floor(unix_seconds(seen_at) / 86400))) AS link_date"
     links = usable_edges(edges).where("seen_at IS NOT NULL").selectExpr(utc_day, "dst", "src")
-    sightings = stack([links.selectExpr("*", "false AS is_first"), links.distinct().selectExpr("*", "true AS is_first")])
-    counted = sightings.groupBy("link_date", "dst").agg(
-        F.expr("count_if(NOT is_first) AS links"), F.expr("count_if(is_first) AS referrers")
-    )
-    writer, table = upsert_changes(counted, ["link_date", "dst"], folder, "daily_inlinks")
-    return StreamJob([writer], table)
+    return StreamJob([for_each_batch(links, folder, update)], daily.read)
 
 
 def join_named_ranks(rank_lines: DataFrame, name_lines: DataFrame, folder: str) -> StreamJob:
@@ -75,7 +90,7 @@ def refresh_ranks(
     The trigger interval is the refresh interval. Every refresh starts from equal ranks, so the result does
     not depend on how the edges were batched.
     """
-    spark, id_type = edges.sparkSession, edges.schema["src"].dataType.simpleString()
+    spark, id_type = edges.sparkSession, vertex_type(edges)
     graph = VersionedTable(spark, f"{folder}/graph", f"src {id_type}, dst {id_type}, links BIGINT")
     ranks = VersionedTable(spark, f"{folder}/ranks", f"id {id_type}, page_rank DOUBLE")
 

@@ -53,7 +53,7 @@ def _catalog(rng, size):
         "movies": ([ids, TITLES, YEARS, RATINGS], size),
         "persons": ([ids, FIRST_NAMES, LAST_NAMES, ["F", "M", ""]], size),
         "directors": ([ids, FIRST_NAMES, LAST_NAMES], size // 3),
-        "cast_links": ([linked, linked, ["Self", "self", "", "a,b"]], 3 * size),
+        "cast_links": ([linked, linked, ["Self", "self", "", "a,b", "two,\r\nlines"]], 3 * size),
         "director_links": ([linked, linked], size),
     }
 
@@ -86,7 +86,7 @@ def _edges(rng):
 def _text_lines(rng, second_tokens):
     def line():
         tokens = [rng.choice(3 * NUMBER_TOKENS + BAD_ID_TOKENS), rng.choice(second_tokens), "more"]
-        text = rng.choice([" ", "\t", "  ", NO_BREAK, WIDE, "\r"]).join(tokens[: rng.choice([0, 1, 2, 2, 2, 2, 2, 3])])
+        text = rng.choice([" ", "\t", "  ", NO_BREAK, WIDE, "\r", "\n"]).join(tokens[: rng.choice([0, 1, 2, 2, 2, 2, 2, 3])])
         return (rng.choice(["", "", " "]) + text + rng.choice(["", "", "\r", WIDE]),)
 
     return [line() for _ in range(90)]

@@ -5,7 +5,9 @@ from itertools import combinations, groupby
 
 import pytest
 
+from reelrank.operators.catalog.documents import credit_pages
 from reelrank.operators.catalog.history import movie_versions
+from reelrank.operators.catalog.model import ACTING
 from reelrank.operators.catalog.network import collaborations, separation
 from reelrank.operators.catalog.similarity import similar_casts
 from tests.support import assert_same_rows, catalog_of, rows_of
@@ -51,6 +53,14 @@ def test_a_movie_with_a_huge_cast_and_crew_is_not_expanded_into_pairs(spark):
     assert rows_of(collaborations(catalog_with(spark, casts, directed))) == [("d7", "p1", 2, 5.0), ("d7", "p2", 2, 5.0)]
 
 
+def test_pages_hold_the_cast_in_order_and_are_full_but_for_the_last(spark, like_a_cluster):
+    cast = [f"p{n}" for n in range(50, 0, -1)]
+    pages = rows_of(credit_pages(catalog_with(spark, {"epic": cast}), ACTING, page_size=7))
+    assert [(page, [member[0] for member in members]) for _, page, members in pages] == [
+        (start // 7 + 1, cast[start : start + 7]) for start in range(0, 50, 7)
+    ]
+
+
 def test_separation_keeps_movie_and_person_ids_apart(spark):
     catalog = catalog_with(spark, {"1": {"1", "2"}, "2": {"2", "3"}, "3": {"4", "5"}})
     assert dict(rows_of(separation(catalog, "1"))) == {"1": 0, "2": 1, "3": 2, "4": None, "5": None, "alone": None}

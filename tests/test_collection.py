@@ -167,9 +167,8 @@ def test_a_merge_rewrites_only_touched_documents_and_counts_once(spark, tmp_path
     for delivery in (*deliveries, *deliveries):
         collection.merge(delivery)
     assert rows_of(collection.documents()) == MERGED
-    assert rows_of(collection.table.read_commits(collection.table.commits()[1:])) == [
-        row for row in rows_of(collection.table.read_commits(collection.table.commits()[-1:])) if row[0] != "4"
-    ]
+    rewritten = collection.table.read_commits(collection.table.commits()[1:])
+    assert rows_of(rewritten.select("_id")) == [("1",), ("2",), ("3",)]
 
 
 def test_a_merge_that_stops_leaves_a_whole_collection_and_a_rerun_finishes_it(spark, tmp_path, deliveries):

@@ -78,13 +78,13 @@ def test_ratings_stay_on_the_scale_with_nothing_sound_to_learn_from(spark, tmp_p
     assert estimates.test_error is None
 
 
-def test_cast_recommendations_beat_popularity(spark):
+@pytest.mark.parametrize("epic", ["1", "5"], ids=["epic to learn from", "held-out epic"])
+def test_cast_recommendations_beat_popularity(spark, epic):
     tables = circle_tables()
-    director_of = {mid: did for did, mid in tables["director_links"]}
-    known, later = (
-        {(director_of[mid], pid) for pid, mid, _ in tables["cast_links"] if (int(mid) % 5 == 0) == held_out}
-        for held_out in (False, True)
-    )
+    tables["director_links"] += [(f"d{circle}-0", epic) for circle in range(5)]
+    tables["cast_links"] += [(pid, epic, "") for pid, *_ in tables["persons"][::3]]
+    together = [(did, pid, mid) for did, its in tables["director_links"] for pid, mid, _ in tables["cast_links"] if mid == its]
+    known, later = ({(did, pid) for did, pid, mid in together if (int(mid) % 5 == 0) == out} for out in (False, True))
     found = recommend_performers(catalog_of(spark, **tables))
     check_recommendations(found, known, later, [row[0] for row in tables["persons"]])
     assert found.hits >= 2 * found.baseline_hits
@@ -102,6 +102,19 @@ def test_a_director_gets_all_remaining_persons_if_they_are_few(spark):
     assert [row[:3] for row in rows_of(recommend_performers(catalog).rows)] == [("d", 1, "new"), ("d", 2, "newer")]
 
 
+def test_a_movie_with_a_huge_cast_and_crew_is_known_without_being_expanded(spark):
+    people = [str(n) for n in range(30_000)]
+    catalog = catalog_of(
+        spark,
+        movies=[("epic", "", "", "")],
+        persons=[(pid, "", "", "") for pid in ("new", *people)],
+        directors=[(did, "", "") for did in people],
+        cast_links=[(pid, "epic", "") for pid in people],
+        director_links=[(did, "epic") for did in people],
+    )
+    assert rows_of(recommend_performers(catalog).rows.groupBy("pid").count()) == [("new", 30_000)]
+
+
 def test_link_predictions_learn_that_links_are_returned(spark, monkeypatch):
     monkeypatch.setattr(shortlists, "PLACES_PER_PAGE", 4)
     rng = random.Random(9)

@@ -15,7 +15,7 @@ from reelrank.sources.catalog_files import scan_records, split_records
 from reelrank.sources.graph_files import read_edge_list, read_names, read_rank_listing, read_ranks
 from reelrank.sources.lines import number_lines, read_lines
 from reelrank.sources.multiline import join_continued_lines
-from reelrank.sources.sinks import write_rank_text
+from reelrank.sources.sinks import read_csv, write_csv, write_rank_text
 from reelrank.sources.tables import LINES_SCHEMA
 from reelrank.sources.versioned import VersionedTable, content_label
 from tests.support import numbered, rows_of, table
@@ -82,6 +82,17 @@ def test_rank_text_is_sorted_as_text_and_exact(spark, like_a_cluster, tmp_path,
     assert len(list(tmp_path.glob("out/part-*"))) == (parts or 7)
 
 
+def test_an_export_replaces_its_target_only_when_complete_and_keeps_what_was_there(spark, tmp_path):
+    target = tmp_path / "export"
+    target.write_text("a plain file")
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(4).selectExpr("if(id = 3, raise_error('stop'), id)"), str(target))
+    assert target.read_text() == "a plain file"
+    write_csv(table(spark, [(1, "a")], PAIRS), str(target))
+    assert rows_of(read_csv(spark, str(target), PAIRS)) == [(1, "a")]
+    assert [kept.read_text() for kept in tmp_path.glob("export.replaced-*")] == ["a plain file"]
+
+
 def test_a_versioned_table_upserts_each_label_once(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), PAIRS, ["id"])
     assert rows_of(stored.read()) == []
