@@ -92,7 +92,7 @@ class MovieCollection:
         """The number of the last archive commit that the documents reflect."""
         commits = self.table.commits()
         if commits and not commits[-1].label.startswith(MERGED):
-            raise StateMismatchError(f"{self.path} was loaded without its records; merge all deliveries into a new path")
+            raise StateMismatchError(f"{self.path} was loaded without its records; merge into a new path")
         return int(commits[-1].label.removeprefix(MERGED)) if commits else 0
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.errors import MissingInputError
 from reelrank.operators.catalog.model import FIELDS, Catalog
-from reelrank.operators.catalog.quality import judge_rows
+from reelrank.operators.catalog.quality import classify_rows
 from reelrank.operators.relational import stack
 from reelrank.sources.graph_files import parse_edges, parse_names, parse_ranks, rejected
 from reelrank.sources.sinks import write_parquet
@@ -37,7 +37,7 @@ class Findings:
 def validate_catalog(catalog: Catalog, quarantine_path: str) -> Findings:
     """Quarantine the short records, replaced entities and orphan links, with their fields and the reason."""
     inputs = {table: catalog.raw(table) for table in FIELDS}
-    return _quarantine(judge_rows(catalog).where("reason IS NOT NULL"), inputs, quarantine_path)
+    return _quarantine(classify_rows(catalog).where("reason IS NOT NULL"), inputs, quarantine_path)
 
 
 def validate_text_inputs(quarantine_path: str, **inputs: DataFrame) -> Findings:

@@ -54,8 +54,8 @@ class WorkHistory:
         """Add ``hit``, which is true for a pair that shares a held-out movie."""
         crew = self._epic_crew.where("held_out").drop("held_out")
         flagged = lookup(lookup(candidates, crew, "did", "left"), self.epic_cast, "pid", "left")
-        judged = flagged.join(self._pairs.where("met_later"), ["did", "pid"], "left")
-        return judged.selectExpr(*candidates.columns, "met_later OR (led_epic AND in_epic) AS hit")
+        checked = flagged.join(self._pairs.where("met_later"), ["did", "pid"], "left")
+        return checked.selectExpr(*candidates.columns, "met_later OR (led_epic AND in_epic) AS hit")
 
 
 def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 3) -> Recommendations:

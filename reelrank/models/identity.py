@@ -62,13 +62,15 @@ def _shared_spellings(records: DataFrame) -> DataFrame:
 
 
 def _settings(catalog: Catalog, records: DataFrame) -> DataFrame:
-    """For these records: each of their movies and the work of its first director, with the ``crowd`` of credits there."""
+    """These records' movies and the work of each movie's first director, with the ``crowd`` of credits there."""
     appearances = stack(
-        catalog.valid_links(each).selectExpr("mid", f"concat('{each.noun}:', {each.key}) AS record") for each in RELATIONS
+        catalog.valid_links(each).selectExpr("mid", f"concat('{each.noun}:', {each.key}) AS record")
+        for each in RELATIONS
     )
     leads = catalog.valid_links(DIRECTING).groupBy("mid").agg(F.min_by("did", "line_no").alias("lead"))
-    setting = F.expr("explode(array(concat('movie:', mid), concat('director:', lead))) AS setting")
-    of_movies = materialize(appearances.groupBy("mid").count().join(leads, "mid", "left").select("mid", "count", setting))
+    movies = appearances.groupBy("mid").count().join(leads, "mid", "left")
+    setting = "explode(array(concat('movie:', mid), concat('director:', lead))) AS setting"
+    of_movies = materialize(movies.selectExpr("mid", "count", setting))
     crowds = of_movies.groupBy("setting").agg(F.sum("count").alias("crowd"))
     placed = lookup(lookup(appearances, records, "record", "semi"), of_movies, "mid")
     return lookup(placed.select("record", "setting").distinct(), crowds, "setting")

@@ -71,7 +71,9 @@ def _histories(edges: DataFrame) -> DataFrame:
     first_seen = edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(
         F.expr("min(if(src < dst, seen_at, NULL)) AS up"), F.expr("min(if(src > dst, seen_at, NULL)) AS down")
     )
-    sides = both_ways(first_seen).selectExpr("src", "dst", "if(forward, up, down) AS out", "if(forward, down, up) AS back")
+    sides = both_ways(first_seen).selectExpr(
+        "src", "dst", "if(forward, up, down) AS out", "if(forward, down, up) AS back"
+    )
     return sides.selectExpr(
         "src",
         "dst",

@@ -57,13 +57,13 @@ class Shortlister:
 
     def pick_and_evaluate(self, eligible: DataFrame) -> Recommendations:
         """Keep the best by ``score``, and count how many are a ``hit`` beside the best by ``popularity``."""
-        judged = materialize(eligible)
+        scored = materialize(eligible)
         # Only someone with a hit among their candidates can add to either count.
-        hopeful = lookup(judged, judged.where("hit").select(self.who).distinct(), self.who, "semi")
+        hopeful = lookup(scored, scored.where("hit").select(self.who).distinct(), self.who, "semi")
         tallies = [self._best(hopeful, by).selectExpr(f"hit AS by_{by}") for by in ("score", "popularity")]
         hits, baseline_hits = stack(tallies).selectExpr("count(by_score)", "count(by_popularity)").first()
         log.info("%d hits; recommending by popularity gives %d", hits, baseline_hits)
-        chosen = self._best(judged, "score").select(self.who, "position", self.item, "score")
+        chosen = self._best(scored, "score").select(self.who, "position", self.item, "score")
         return Recommendations(chosen, hits, baseline_hits)
 
     def _best(self, candidates: DataFrame, by: str) -> DataFrame:

@@ -9,10 +9,10 @@ from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
 
 
-def judge_rows(catalog: Catalog) -> DataFrame:
+def classify_rows(catalog: Catalog) -> DataFrame:
     """Every row of the five tables with its ``fields`` as read, and the ``reason`` if the load drops it."""
-    judged = {table: _judge_entities(catalog, table) for table in ENTITY_KEYS}
-    judged |= {relation.links: _judge_links(catalog, relation) for relation in RELATIONS}
+    classified = {table: _classify_entities(catalog, table) for table in ENTITY_KEYS}
+    classified |= {relation.links: _classify_links(catalog, relation) for relation in RELATIONS}
     return stack(
         rows.select(
             F.lit(table).alias("table_name"),
@@ -20,17 +20,17 @@ def judge_rows(catalog: Catalog) -> DataFrame:
             F.when(is_complete(table), F.col("reason")).otherwise("short").alias("reason"),
             F.array(*FIELDS[table]).alias("fields"),
         )
-        for table, rows in judged.items()
+        for table, rows in classified.items()
     )
 
 
-def _judge_entities(catalog: Catalog, table: str) -> DataFrame:
+def _classify_entities(catalog: Catalog, table: str) -> DataFrame:
     rows = catalog.raw(table).withColumn("id", strip(ENTITY_KEYS[table]))
     winners = rows.where(is_complete(table)).groupBy("id").agg(F.max("line_no").alias("last_line"))
     return lookup(rows, winners, "id", "left").withColumn("reason", F.expr("if(line_no < last_line, 'replaced', NULL)"))
 
 
-def _judge_links(catalog: Catalog, relation: Relation) -> DataFrame:
+def _classify_links(catalog: Catalog, relation: Relation) -> DataFrame:
     rows = catalog.raw(relation.links).withColumns({"movie": strip("mid"), "member": strip(relation.key)})
     movies = catalog.ids("movies").selectExpr("mid AS movie", "true AS has_movie")
     members = catalog.ids(relation.people).selectExpr(f"{relation.key} AS member", "true AS has_member")

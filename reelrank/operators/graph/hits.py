@@ -17,17 +17,13 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
         raise ValueError("at least one iteration is needed")
     with LinkGraph(both_ways(weighted_links(edges))) as graph:
         states = graph.states()
-        scores = graph.vertices.selectExpr("id", "1D AS hub")
+        ids = graph.vertices.select("id")
+        scores = ids.withColumn("hub", F.lit(1.0))
         for _ in range(iterations):
-            authorities = graph.send(scores.select("id", "hub"), F.expr("sum(links * hub) AS authority"), along="forward")
-            state = graph.exchange(
-                graph.vertices.select("id").join(authorities.hint("shuffle_hash"), "id", "left"),
-                authorities,
-                F.expr("sum(links * authority) AS hub"),
-                along="NOT forward",
-            )
-            raw = states.advance(state, hub=F.sum("hub"), authority=F.sum("authority"))
-            scores = raw.rows.selectExpr(
-                "id", *[f"coalesce({name}, 0) / {raw.metrics[name] or 1}D AS {name}" for name in ("hub", "authority")]
-            )
+            authorities = graph.send(scores, F.expr("sum(links * hub) AS authority"), along="forward")
+            halfway = ids.join(authorities.hint("shuffle_hash"), "id", "left")
+            both = graph.exchange(halfway, authorities, F.expr("sum(links * authority) AS hub"), along="NOT forward")
+            raw = states.advance(both, hub=F.sum("hub"), authority=F.sum("authority"))
+            scaled = [f"zeroifnull({name}) / {raw.metrics[name] or 1}D AS {name}" for name in ("hub", "authority")]
+            scores = raw.rows.selectExpr("id", *scaled)
         return scores

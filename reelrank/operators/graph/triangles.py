@@ -30,4 +30,4 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     corners = closed.selectExpr("size(tops) AS found", "posexplode(concat(array(low, middle), tops)) AS (corner, id)")
     triangles = corners.groupBy("id").agg(F.expr("sum(if(corner < 2, found, 1)) AS triangles"))
     counted = degrees.join(triangles, "id", "left").fillna(0, ["triangles"])
-    return counted.withColumn("clustering", F.expr("if(degree < 2, 0, triangles / (double(degree) * (degree - 1) / 2))"))
+    return counted.selectExpr("*", "if(degree < 2, 0, triangles / (double(degree) * (degree - 1) / 2)) AS clustering")

@@ -51,8 +51,8 @@ def by_in_degree(ranks: DataFrame, edges: DataFrame) -> DataFrame:
 
 def drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """Two rankings side by side: which ids are 'new', 'gone' or 'kept', and by what ``ratio`` they moved."""
-    both = old.selectExpr("id", "page_rank AS old_rank").join(new.selectExpr("id", "page_rank AS new_rank"), "id", "full")
-    return both.selectExpr(
+    before, after = old.selectExpr("id", "page_rank AS old_rank"), new.selectExpr("id", "page_rank AS new_rank")
+    return before.join(after, "id", "full").selectExpr(
         "*",
         "CASE WHEN old_rank IS NULL THEN 'new' WHEN new_rank IS NULL THEN 'gone' ELSE 'kept' END AS status",
         "if(old_rank > 0, new_rank / old_rank, NULL) AS ratio",

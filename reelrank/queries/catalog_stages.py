@@ -46,7 +46,8 @@ FILTER_MIN_FIELDS_SQL = f"""
 WITH {sql.DELIVERY},
 required(file_name, fields_needed) AS (
     VALUES ('movies', 3), ('persons', 4), ('directors', 3), ('cast_links', 3), ('director_links', 2))
-SELECT file_name AS table_name, line_no FROM record JOIN required USING (file_name) WHERE len(fields) >= fields_needed"""
+SELECT file_name AS table_name, line_no
+FROM record JOIN required USING (file_name) WHERE len(fields) >= fields_needed"""
 
 
 def project_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,8 @@ LINK_TABLE_MERGE_SQL = f"""
 WITH {sql.STORED_GRAPH}, {sql.EDGE_TEXT}
 SELECT src, dst, count(*) AS links,
        CASE WHEN bool_and(crawled) THEN 'inserted' WHEN bool_or(crawled) THEN 'updated' ELSE 'unchanged' END AS change
-FROM (SELECT src, dst, false AS crawled FROM edge UNION ALL SELECT src, dst, true FROM numeric_edge) GROUP BY src, dst"""
+FROM (SELECT src, dst, false AS crawled FROM edge UNION ALL SELECT src, dst, true FROM numeric_edge)
+GROUP BY src, dst"""
 
 
 def vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,8 @@ def vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VERTEX_TRIANGLES_SQL = f"""
 WITH {sql.STORED_GRAPH},
-neighbour AS (SELECT src AS id, dst AS other FROM edge WHERE src != dst UNION SELECT dst, src FROM edge WHERE src != dst),
+neighbour AS (
+    SELECT src AS id, dst AS other FROM edge WHERE src != dst UNION SELECT dst, src FROM edge WHERE src != dst),
 placed AS (
     SELECT id, count(other) AS degree, row_number() OVER (ORDER BY count(other), id) AS place
     FROM vertex LEFT JOIN neighbour USING (id) GROUP BY id),
@@ -195,7 +197,8 @@ def approx_heavy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPROX_HEAVY_TARGETS_SQL = f"""
-WITH {sql.STORED_GRAPH} SELECT id, in_degree AS links FROM vertex WHERE in_degree * 1000 >= (SELECT count(*) FROM edge)"""
+WITH {sql.STORED_GRAPH}
+SELECT id, in_degree AS links FROM vertex WHERE in_degree * 1000 >= (SELECT count(*) FROM edge)"""
 
 
 def approx_vertex_reach(spark: SparkSession, data_dir: str) -> DataFrame:

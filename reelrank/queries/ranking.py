@@ -71,7 +71,8 @@ FROM kept_rank o FULL JOIN walk_result n USING (id)"""
 
 def pagerank_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the graph in two runs: the first stops after five iterations, and the second goes on from there."""
-    edges, progress, output = stored_edges(spark, data_dir), scratch_path(spark, "progress"), scratch_path(spark, "ranks")
+    edges = stored_edges(spark, data_dir)
+    progress, output = scratch_path(spark, "progress"), scratch_path(spark, "ranks")
     rank_resumably(edges, progress, output, stop_after=5)
     return rank_resumably(edges, progress, output)
 
@@ -113,7 +114,8 @@ def pagerank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGERANK_WARM_START_SQL = f"""
 WITH RECURSIVE {sql.EDGE_TEXT}, {sql.KEPT_RANKS},
 {sql.graph("(SELECT src, dst FROM edges UNION ALL FROM numeric_edge)")},
-weighted AS (SELECT id, if(page_rank > 0, page_rank, 1 / (FROM size)) AS weight FROM vertex LEFT JOIN kept_rank USING (id)),
+weighted AS (
+    SELECT id, if(page_rank > 0, page_rank, 1 / (FROM size)) AS weight FROM vertex LEFT JOIN kept_rank USING (id)),
 {sql.walk(start="SELECT id, weight / avg(weight) OVER () AS rank, 1 AS home FROM weighted")}
 SELECT * FROM walk_result"""
 

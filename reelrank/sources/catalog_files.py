@@ -106,4 +106,8 @@ def parse_catalog_lines(lines: DataFrame) -> Catalog:
 
 def read_catalog_tables(spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(FIELDS)) -> Catalog:
     """Read the Parquet tables of a data folder, already split into fields. Those not in ``tables`` are empty."""
-    return Catalog(lambda name: read_table(spark, data_dir, name) if name in tables else empty_table(spark, SCHEMAS[name]))
+
+    def read(table: str) -> DataFrame:
+        return read_table(spark, data_dir, table) if table in tables else empty_table(spark, SCHEMAS[table])
+
+    return Catalog(read)

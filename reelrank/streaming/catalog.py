@@ -40,8 +40,8 @@ def enrich_credits(links: DataFrame, catalog: Catalog, folder: str) -> StreamJob
     def enrich(batch: DataFrame, label: str) -> None:
         joined = lookup(lookup(batch, movies, "mid", "left"), persons, "pid", "left")
         reason = F.when(is_complete(ACTING.links), orphan_reason(ACTING, "name", "lname")).otherwise("short")
-        judged = joined.withColumn("reason", reason)
-        table.add(judged.withColumn("status", F.expr("nvl2(reason, 'quarantined', 'enriched')")), label)
+        classified = joined.withColumn("reason", reason)
+        table.add(classified.withColumn("status", F.expr("nvl2(reason, 'quarantined', 'enriched')")), label)
 
     stripped = links.withColumns({name: strip(name) for name in FIELDS[ACTING.links]})
     return StreamJob(

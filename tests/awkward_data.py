@@ -57,9 +57,12 @@ def _catalog(rng, size):
         "director_links": ([linked, linked], size),
     }
 
+    def pad(value):
+        return value and rng.choice(["", "", " ", NO_BREAK, "\x1f"]) + value + rng.choice(["", WIDE])
+
     def record(columns):
         values = [_hot_choice(rng, pool) for pool in columns]
-        padded = [value and rng.choice(["", "", " ", NO_BREAK, "\x1f"]) + value + rng.choice(["", WIDE]) for value in values]
+        padded = [pad(value) for value in values]
         length = rng.randrange(len(columns)) if rng.random() < 0.1 else len(columns)
         return (*padded[:length], *[None] * (len(columns) - length))
 
@@ -86,7 +89,8 @@ def _edges(rng):
 def _text_lines(rng, second_tokens):
     def line():
         tokens = [rng.choice(3 * NUMBER_TOKENS + BAD_ID_TOKENS), rng.choice(second_tokens), "more"]
-        text = rng.choice([" ", "\t", "  ", NO_BREAK, WIDE, "\r", "\n"]).join(tokens[: rng.choice([0, 1, 2, 2, 2, 2, 2, 3])])
+        gap = rng.choice([" ", "\t", "  ", NO_BREAK, WIDE, "\r", "\n"])
+        text = gap.join(tokens[: rng.choice([0, 1, 2, 2, 2, 2, 2, 3])])
         return (rng.choice(["", "", " "]) + text + rng.choice(["", "", "\r", WIDE]),)
 
     return [line() for _ in range(90)]

@@ -13,7 +13,8 @@ def random_edges(seed, vertices, edges):
 def planted_groups(seed, groups, size, inside, between):
     """Edges of ``groups`` groups, in which vertex v belongs to group ``v // size``."""
     rng = random.Random(seed)
-    inner = [(g * size + rng.randrange(size), g * size + rng.randrange(size)) for g in range(groups) for _ in range(inside)]
+    firsts = range(0, groups * size, size)
+    inner = [(first + rng.randrange(size), first + rng.randrange(size)) for first in firsts for _ in range(inside)]
     return inner + random_edges(seed, groups * size, between)
 
 

@@ -31,7 +31,8 @@ def test_an_edge_list_with_windows_line_ends_is_ranked_into_one_file(run, tmp_pa
     (tmp_path / "edges.txt").write_bytes(b"0 1\r\n0 2\r\n2 3")
     run("pagerank", tmp_path / "edges.txt", tmp_path / "ranks", "--parts", 1)
     [part] = tmp_path.glob("ranks/part-*")
-    assert [line[:10] for line in part.read_text().splitlines()] == ["0 0.187616", "1 0.209167", "2 0.271550", "3 0.331665"]
+    beginnings = [line[:10] for line in part.read_text().splitlines()]
+    assert beginnings == ["0 0.187616", "1 0.209167", "2 0.271550", "3 0.331665"]
 
 
 def test_rank_text_is_queried_and_exported(run, tmp_path):

@@ -95,7 +95,8 @@ def test_a_lookup_without_a_collection_is_an_error(spark, tmp_path):
 def test_missing_optional_files_give_empty_arrays_and_warnings(spark, tmp_path, caplog, missing):
     partial = write_folder(tmp_path / "in", {name: lines for name, lines in FILES.items() if name not in missing})
     load_collection(spark, partial, str(tmp_path / "out"))
-    assert rows_of(MovieCollection(spark, str(tmp_path / "out")).documents()) == [(*row[:4], [], []) for row in DOCUMENTS]
+    documents = MovieCollection(spark, str(tmp_path / "out")).documents()
+    assert rows_of(documents) == [(*row[:4], [], []) for row in DOCUMENTS]
     assert all(f"no {name} file" in caplog.text for name in missing)
 
 

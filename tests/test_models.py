@@ -83,7 +83,9 @@ def test_cast_recommendations_beat_popularity(spark, epic):
     tables = circle_tables()
     tables["director_links"] += [(f"d{circle}-0", epic) for circle in range(5)]
     tables["cast_links"] += [(pid, epic, "") for pid, *_ in tables["persons"][::3]]
-    together = [(did, pid, mid) for did, its in tables["director_links"] for pid, mid, _ in tables["cast_links"] if mid == its]
+    together = [
+        (did, pid, mid) for did, led in tables["director_links"] for pid, mid, _ in tables["cast_links"] if mid == led
+    ]
     known, later = ({(did, pid) for did, pid, mid in together if (int(mid) % 5 == 0) == out} for out in (False, True))
     found = recommend_performers(catalog_of(spark, **tables))
     check_recommendations(found, known, later, [row[0] for row in tables["persons"]])
@@ -136,9 +138,8 @@ def test_embeddings_tell_held_out_links_from_random_pairs(spark):
     embeddings = embed_vertices(edge_table(spark, training))
     vectors = {vertex: np.array(vector) for vertex, vector in rows_of(embeddings)}
     assert len(vectors) == 302 and all(np.linalg.norm(vector) == pytest.approx(1) for vector in vectors.values())
-    linked, unlinked = (
-        np.array([vectors[a] @ vectors[b] for a, b in pairs]) for pairs in (held_out, brute_force.random_edges(6, 300, 500))
-    )
+    linked = np.array([vectors[a] @ vectors[b] for a, b in held_out])
+    unlinked = np.array([vectors[a] @ vectors[b] for a, b in brute_force.random_edges(6, 300, 500)])
     assert (linked[:, None] > unlinked).mean() > 0.85
     assert related_vertices(embeddings, 20, 5).where(F.col("id").between(15, 29)).count() == 5
     assert related_vertices(embeddings, 12345).isEmpty()
@@ -164,7 +165,8 @@ def test_identities_need_a_similar_name_and_shared_work(spark):
         cast_links=[(pid, mid, "") for pid, (_, _, mid) in people.items()],
         director_links=[("1", "a"), ("1", "b")],
     )
-    identities = {f"{kind}:{id_}": (identity, size) for kind, id_, _, _, identity, size in rows_of(resolve_identities(catalog))}
+    resolved = resolve_identities(catalog).collect()
+    identities = {f"{row.kind}:{row.id}": (row.identity, row.identity_size) for row in resolved}
     assert identities == {
         **{f"person:{pid}": ("person:1", 3) for pid in "123"},
         **{record: ("director:1", 2) for record in ("director:1", "person:5")},

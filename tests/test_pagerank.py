@@ -112,7 +112,7 @@ def test_two_stages_reuse_only_finished_rank_text_of_the_same_edges(spark, tmp_p
     edges, names, ranks = tmp_path / "edges.txt", tmp_path / "names.txt", tmp_path / "ranks"
 
     def run():
-        exported = ranking.rank_and_export(spark, str(edges), str(names), str(ranks), str(tmp_path / "csv"), iterations=1)
+        exported = ranking.rank_and_export(spark, *map(str, (edges, names, ranks, tmp_path / "csv")), iterations=1)
         return rows_of(exported), set(ranks.glob("part-*"))
 
     edges.write_text("0 1\n0 2\n2 3\n")

@@ -50,12 +50,18 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, li
     entities = spark.range(90_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
 
     def plan(joined):
-        return executed_plan(joined.groupBy("key").agg(F.max("payload").alias("p"), F.max("value").alias("v")).where("p = v"))
+        per_key = joined.groupBy("key").agg(F.max("payload").alias("payload"), F.max("value").alias("value"))
+        return executed_plan(per_key.where("payload = value"))
 
     assert "skew=true" in plan(lookup(facts, entities, "key"))
     assert "skew=true" not in plan(facts.join(entities, "key"))
 
 
+def test_lookup_broadcasts_the_table_even_if_the_rows_look_smaller(spark):
+    plan = executed_plan(lookup(spark.range(3), spark.range(1000).selectExpr("id", "id AS value"), "id"))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_tiled_join_gives_every_pair_once(spark, like_a_cluster):
     rng = random.Random(3)
     left = table(spark, [(rng.choice([0, 0, 1, 2, None]), n % 70) for n in range(90)], "key INT, x INT")
@@ -81,7 +87,8 @@ def test_running_totals_carry_over_between_blocks(spark, like_a_cluster, keys):
 
 
 def test_blocks_cut_a_single_group_evenly(spark, like_a_cluster):
-    assert largest_share(in_blocks(spark.range(7000).withColumn("key", F.lit(1)), ["key"], ["id"]), F.col("block")) < 0.25
+    blocked = in_blocks(spark.range(7000).withColumn("key", F.lit(1)), ["key"], ["id"])
+    assert largest_share(blocked, F.col("block")) < 0.25
 
 
 def test_top_per_group_cuts_before_the_shuffle(spark):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank.queries import streams
+from reelrank.queries.shared_sql import NAME_TEXT, RANK_TEXT
 from reelrank.sources.catalog_files import read_catalog_tables
 from reelrank.sources.tables import SCHEMAS
 from reelrank.streaming import catalog, graph
@@ -78,7 +79,9 @@ def test_every_edge_line_lands_once_in_the_table_or_the_quarantine(spark, tmp_pa
 
 def test_every_credit_lands_once_in_the_table_or_the_quarantine(spark, tmp_path, data_folders):
     arrivals, standing = Arrivals(spark, tmp_path, "cast_links"), read_catalog_tables(spark, data_folders["awkward"])
-    job = arrivals.run_with_stops(lambda: catalog.enrich_credits(*arrivals.streams(), standing, arrivals.output), "credits")
+    job = arrivals.run_with_stops(
+        lambda: catalog.enrich_credits(*arrivals.streams(), standing, arrivals.output), "credits"
+    )
     assert_matches_sql(job.table(), data_folders["awkward"], streams.STREAM_CREDIT_ENRICHMENT_SQL)
     assert job.table().count() + job.quarantine().count() == len(TABLES["cast_links"])
     assert {"short", "unknown_movie", "unknown_person"} <= {row[-1] for row in rows_of(job.quarantine())}
@@ -88,7 +91,7 @@ def test_ranks_and_names_meet_whichever_comes_first(spark, tmp_path, data_folder
     arrivals = Arrivals(spark, tmp_path, "rank_lines", "name_lines")
     job = arrivals.run_with_stops(lambda: graph.join_named_ranks(*arrivals.streams(), arrivals.output), "named_ranks")
     assert_matches_sql(job.table(), data_folders["awkward"], streams.STREAM_NAMED_RANKS_SQL)
-    good = f"WITH {streams.sql.RANK_TEXT}, {streams.sql.NAME_TEXT} SELECT id FROM text_rank UNION ALL SELECT id FROM text_name"
+    good = f"WITH {RANK_TEXT}, {NAME_TEXT} SELECT id FROM text_rank UNION ALL SELECT id FROM text_name"
     lines = len(TABLES["rank_lines"]) + len(TABLES["name_lines"])
     assert job.quarantine().count() == lines - run_sql(data_folders["awkward"], good).num_rows
 
