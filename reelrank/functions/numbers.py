@@ -31,8 +31,7 @@ def unsigned_id(text: Column) -> Column:
 
 def finite_decimal(text: Column) -> Column:
     """A decimal number with optional sign and exponent that fits a double."""
-    number = _read(text, DECIMAL_NUMBER, "double")
-    return F.when(is_finite(number), number)
+    return F.when(is_finite(text.try_cast("double")), _read(text, DECIMAL_NUMBER, "double"))
 
 
 def rating(text: Column) -> Column:

@@ -17,9 +17,13 @@ TOKEN = r"[^\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]+"
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
-def strip(text: Column | str) -> Column:
-    """Remove white space of any script from both ends; ``trim`` only knows the ASCII space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """Remove white space of any script from both ends of a named column; ``trim`` only knows the ASCII space.
+
+    Trimming by a set of characters is slow, so text with a visible ASCII character at each end skips it.
+    """
+    is_bare = F.expr(f"`{column}` >= '!' AND `{column}` < '~' AND substring(`{column}`, -1) BETWEEN '!' AND '~'")
+    return F.when(is_bare, F.col(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
 
 def tokens(text: Column | str) -> Column:

@@ -114,7 +114,10 @@ class Catalog:
         """The distinct pairs of movie and person or director among the links that count."""
         return self.with_known_ends(self.records(relation.links).select("mid", relation.key).distinct(), relation)
 
+    def with_people(self, links: DataFrame, relation: Relation) -> DataFrame:
+        """Add the fields of each link's person or director, dropping the links of unknown ones."""
+        return lookup(links, self.entities(relation.people).drop("line_no"), relation.key)
+
     def credits(self, relation: Relation) -> DataFrame:
         """The links that count, each with the fields of its person or director."""
-        of_movies = lookup(self.records(relation.links), self.ids("movies"), "mid", "semi")
-        return lookup(of_movies, self.entities(relation.people).drop("line_no"), relation.key)
+        return self.with_people(lookup(self.records(relation.links), self.ids("movies"), "mid", "semi"), relation)

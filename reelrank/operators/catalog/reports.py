@@ -7,7 +7,7 @@ from reelrank.operators.catalog.documents import joined_names, nest_credits
 from reelrank.operators.catalog.model import ACTING, DIRECTING, RELATIONS, Catalog
 from reelrank.operators.relational import nest, stack
 from reelrank.plans.joins import lookup
-from reelrank.plans.ordering import number_rows, top_per_group
+from reelrank.plans.ordering import has_large_group, number_rows, top_per_group
 
 
 def movie_summaries(catalog: Catalog) -> DataFrame:
@@ -26,12 +26,21 @@ def movie_summaries(catalog: Catalog) -> DataFrame:
 
 def credits_table(catalog: Catalog) -> DataFrame:
     """One row per element of the documents' two arrays, with its ``position`` there, counted from 1."""
+    links = stack(catalog.records(relation.links) for relation in RELATIONS)
     credits = stack(
-        catalog.credits(relation).withColumnRenamed(relation.key, "person_id").withColumn("kind", F.lit(relation.kind))
+        catalog.with_people(catalog.records(relation.links), relation)
+        .withColumnRenamed(relation.key, "person_id")
+        .withColumn("kind", F.lit(relation.kind))
         for relation in RELATIONS
     )
-    numbered = number_rows(credits, ["mid", "kind"], ["line_no"])
-    return lookup(numbered, catalog.entities("movies").select("mid", "name"), "mid").selectExpr(
+    names = catalog.entities("movies").select("mid", "name")
+    if has_large_group(links, ["mid"]):
+        numbered = lookup(number_rows(credits, ["mid", "kind"], ["line_no"]), names, "mid")
+    else:
+        # Without a hot movie, the join and the window can share one shuffle.
+        named = credits.join(names.hint("merge"), "mid")
+        numbered = number_rows(named, ["mid", "kind"], ["line_no"], large_groups=False)
+    return numbered.selectExpr(
         "mid", "kind", "int(position) AS position", "name", "person_id", "fname", "lname", "gender", "role"
     )
 

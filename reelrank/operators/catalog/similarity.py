@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.catalog.model import ACTING, Catalog
 from reelrank.plans.joins import lookup, tiled_join
 from reelrank.plans.lineage import materialize
-from reelrank.plans.ordering import number_rows
+from reelrank.plans.ordering import has_large_group, number_rows
 
 
 def similar_casts(catalog: Catalog, min_similarity: float = 0.5, min_cast: int = 3) -> DataFrame:
@@ -51,7 +51,8 @@ def _recurring_members(cast: DataFrame, min_cast: int) -> DataFrame:
     sizes = cast.groupBy("mid").agg(F.count("*").alias("size")).where(F.col("size") >= min_cast)
     workloads = cast.groupBy("pid").agg(F.count("*").alias("movies")).where("movies > 1")
     members = lookup(lookup(cast, sizes, "mid"), workloads, "pid")
-    return number_rows(members, ["mid"], [F.desc("movies"), "pid"], "remaining").drop("movies")
+    busiest_first = [F.desc("movies"), "pid"]
+    return number_rows(members, ["mid"], busiest_first, "remaining", has_large_group(cast, ["mid"])).drop("movies")
 
 
 def _similar_with(overlap: str, threshold: Fraction) -> Column:

@@ -13,6 +13,8 @@ from reelrank.plans.lineage import materialize
 
 Ordering = Sequence[Column | str]
 
+ROWS_PER_WINDOW = 30_000
+
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
     """Add ``block``, a number that never falls along (``keys``, ``order``) and cuts the rows evenly.
@@ -40,9 +42,18 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Ordering, **amou
     return blocked.join(F.broadcast(carried), piece, "left").withColumns(totals).drop("block", *carried_names)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Ordering, name: str = "position") -> DataFrame:
-    """Number each group's rows from 1, without gaps."""
-    return running_totals(rows, keys, order, **{name: F.lit(1)})
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group has more rows than one task's window should get."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_WINDOW).isEmpty()
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Ordering, name: str = "position", large_groups: bool = True
+) -> DataFrame:
+    """Number each group's rows from 1, without gaps. A caller that has ruled out ``large_groups`` saves a shuffle."""
+    if large_groups:
+        return running_totals(rows, keys, order, **{name: F.lit(1)})
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, count: int) -> DataFrame:

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from reelrank.errors import MalformedLineError
 from reelrank.functions.numbers import finite_decimal, int32, unsigned_id
 from reelrank.functions.text import tokens
-from reelrank.plans.lineage import evaluated_once
 from reelrank.sources.lines import number_lines, read_lines
 from reelrank.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 
 # Reasons for rejecting a line, each with its test. The first that applies is reported.
-_TOO_SHORT = {"blank": "size(tokens) = 0", "too_few": "size(tokens) = 1"}
-_NOT_A_PAIR = {**_TOO_SHORT, "too_many": "size(tokens) > 2"}
+_TOO_SHORT = {"blank": "token_count = 0", "too_few": "token_count = 1"}
+_NOT_A_PAIR = {**_TOO_SHORT, "too_many": "token_count > 2"}
 
 
 def parse_edges(lines: DataFrame) -> DataFrame:
@@ -85,8 +84,10 @@ def _token(index: int) -> Column:
 
 def _parse(lines: DataFrame, fields: dict[str, Column], faults: Mapping[str, str]) -> DataFrame:
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
-    tokenised = lines.withColumn("tokens", evaluated_once(tokens("line")))
-    return tokenised.withColumns(fields).withColumn("reason", F.expr(f"CASE {cases} END")).drop("tokens")
+    # As the output of a generator, the fields are parsed once and not again in every filter on `reason`.
+    parsed = F.inline(F.array(F.struct(F.size("tokens"), *fields.values()))).alias("token_count", *fields)
+    typed = lines.withColumn("tokens", tokens("line")).select("*", parsed)
+    return typed.selectExpr(*lines.columns, *fields, f"CASE {cases} END AS reason")
 
 
 def _screen(parsed: DataFrame, quarantine_path: str | None) -> DataFrame:

@@ -9,7 +9,10 @@ from reelrank.operators.catalog.documents import credit_pages
 from reelrank.operators.catalog.history import movie_versions
 from reelrank.operators.catalog.model import ACTING
 from reelrank.operators.catalog.network import collaborations, separation
+from reelrank.operators.catalog.reports import credits_table
 from reelrank.operators.catalog.similarity import similar_casts
+from reelrank.plans import ordering
+from reelrank.sources.catalog_files import read_catalog_tables
 from tests.support import assert_same_rows, catalog_of, rows_of
 
 
@@ -34,8 +37,16 @@ def test_versions_are_stitched_across_blocks(spark, like_a_cluster, longest_run)
     assert rows_of(movie_versions(catalog_of(spark, movies=[("m", "a", "2000", rank) for rank in ranks]))) == expected
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_similar_casts_are_all_found(spark, threshold):
+def test_credits_are_numbered_alike_with_and_without_a_hot_movie(spark, like_a_cluster, data_folders, monkeypatch):
+    catalog = read_catalog_tables(spark, data_folders["awkward"])
+    in_windows = rows_of(credits_table(catalog))
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 5)
+    assert rows_of(credits_table(catalog)) == in_windows
+
+
+@pytest.mark.parametrize(("threshold", "window_rows"), [(0.3, 5), (0.5, 1000), (1.0, 1000)])
+def test_similar_casts_are_all_found(spark, monkeypatch, threshold, window_rows):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", window_rows)
     rng = random.Random(11)
     casts = {f"m{n}": {"star", *(f"p{rng.randrange(n, n + 9)}" for _ in range(rng.randrange(12)))} for n in range(150)}
     casts |= {"copy": {"a", "b", "c"}, "original": {"a", "b", "c"}}

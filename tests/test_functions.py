@@ -29,7 +29,7 @@ def test_white_space_is_what_python_strips():
 
 def test_strip_and_tokens_agree_with_python_on_every_character(spark):
     texts = [f"{char}a{char}{char}b{char}" for char in map(chr, range(0x3100))] + random_texts("aé" + WHITE_SPACE)
-    assert evaluate(spark, strip, texts) == [text.strip() for text in texts]
+    assert evaluate(spark, lambda _: strip("text"), texts) == [text.strip() for text in texts]
     assert evaluate(spark, tokens, texts) == [text.split() for text in texts]
 
 
