@@ -9,7 +9,8 @@ from reelrank.jobs.ranking import run_label
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Walk, Weights, normalize
 from reelrank.operators.graph.structure import vertex_type, weighted_links
-from reelrank.plans.lineage import Snapshot, fixed_partitioning
+from reelrank.plans.lineage import Snapshot
+from reelrank.plans.settings import fixed_partitioning
 from reelrank.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)

@@ -37,51 +37,73 @@ def weak_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every vertex's group of mutually reachable vertices, and whether it ``is_trap``: linked inside only.
 
-    Seeds spread their mark both with and against the links, and each vertex keeps the best from either side.
-    The same mark from both sides puts it into that seed's component. No component spans two different pairs
-    of marks, so the next pass needs only the links within a pair. The first pass has one well-linked seed,
-    which finds the giant component cheaply. Later passes trim loose ends and make every vertex a seed.
+    The component of the most linked vertex, which usually is most of the graph, is taken out first. What is
+    left is split in passes. A pass trims loose ends; then every vertex spreads its id both with and against
+    the links and keeps the best id from either side. The same id from both sides puts it into that vertex's
+    component. No component spans two different pairs of ids, so the next pass needs only the links within a pair.
     """
     with LinkGraph(both_ways(weighted_links(edges))) as whole:
-        is_seed = F.col("id").isin(whole.most_linked(1))
-        marks = [_spread_marks(whole, whole.vertices.select("id", F.when(is_seed, F.col("id")).alias("mark")), 0)]
+        passes = [_mark_central_component(whole)]
         links = whole.links.where("src != dst")
-        for seed in count(1):
-            undecided = marks[-1].where("(upstream = downstream) IS NOT TRUE")
-            if undecided.isEmpty():
-                break
+        while not (undecided := passes[-1].where("(upstream = downstream) IS NOT TRUE")).isEmpty():
             labelled = label_ends(links, undecided.selectExpr("id", "struct(upstream, downstream) AS label"))
             links = materialize(labelled.where("src_label = dst_label").select(*links.columns))
             with LinkGraph(links) as rest:
-                marks.append(_spread_marks(rest, _trim(rest).selectExpr("id", "id AS mark"), seed))
+                passes.append(_spread_ids(rest, _trim(rest), seed=len(passes)))
         decided = F.expr("coalesce(max(if(upstream = downstream, upstream, NULL)), id) AS label")
-        members = materialize(stack(marks).groupBy("id").agg(decided))
-        closed = label_ends(whole.links.where("forward"), members).groupBy(F.col("src_label").alias("label"))
-        traps = materialize(closed.agg(F.expr("bool_and(src_label = dst_label) AS is_trap")).where("is_trap"))
+        members = materialize(stack(passes).groupBy("id").agg(decided))
+        leaving = label_ends(whole.links.where("forward"), members).groupBy(F.col("src_label").alias("label"))
+        traps = materialize(leaving.agg(F.expr("bool_and(src_label = dst_label) AS is_trap")).where("is_trap"))
     flagged = name_groups(lookup(members, traps, "label", "left"), "component")
     return flagged.selectExpr("id", "component", "component_size", "is_trap IS TRUE AS is_trap")
 
 
+def _mark_central_component(graph: LinkGraph) -> DataFrame:
+    """Every id, with the most linked vertex as ``upstream`` and ``downstream`` if both are in one component.
+
+    It searches ``ahead`` of that vertex and ``behind`` it at once. When one search has ended, the other only
+    matters among the vertices that the first has found, so long tails outside are never walked.
+    """
+
+    def widen(rows: DataFrame) -> DataFrame:
+        news = rows.where("new_ahead OR new_behind").select("id", "new_ahead", "new_behind")
+        heard = [F.expr("bool_or(forward) AS now_ahead"), F.expr("bool_or(NOT forward) AS now_behind")]
+        return graph.exchange(rows, news, *heard, along="if(forward, new_ahead, new_behind)").selectExpr(
+            "id",
+            "ahead OR now_ahead IS TRUE AS ahead",
+            "behind OR now_behind IS TRUE AS behind",
+            "NOT ahead AND now_ahead IS TRUE AS new_ahead",
+            "NOT behind AND now_behind IS TRUE AS new_behind",
+        )
+
+    centre = F.lit(next(iter(graph.most_linked(1)), None))
+    flags = dict.fromkeys(("ahead", "behind", "new_ahead", "new_behind"), F.col("id") == centre)
+    is_done = "least(count_if(new_ahead OR (new_behind AND ahead)), count_if(new_behind OR (new_ahead AND behind))) = 0"
+    states = graph.states().iterate(graph.vertices.withColumns(flags), widen, done=F.expr(is_done))
+    found = next(state.rows for state in states if state.metrics["done"])
+    mark = F.when(F.expr("ahead AND behind"), centre).cast(found.schema["id"].dataType)
+    return materialize(found.select("id", mark.alias("upstream"), mark.alias("downstream")))
+
+
 def _trim(graph: LinkGraph) -> DataFrame:
-    """The ids left after repeatedly dropping vertices without a link in or without a link out."""
-    states, alive, alive_count = graph.states(), graph.vertices.select("id"), graph.vertex_count
-    while alive_count:
+    """The ids left after repeatedly dropping the vertices without a link in or without a link out."""
+
+    def drop_loose_ends(rows: DataFrame) -> DataFrame:
+        alive = rows.where("NOT loose").select("id")
         heard = graph.exchange(alive, alive, F.expr("bool_or(forward) AND bool_or(NOT forward) AS on_a_route"))
-        state = states.advance(heard.where("on_a_route").select("id"))
-        if state.count == alive_count:
-            return state.rows
-        alive, alive_count = state.rows, state.count
-    return alive
+        return heard.selectExpr("id", "on_a_route IS NOT TRUE AS loose")
+
+    return graph.states().settle(graph.vertices.selectExpr("id", "false AS loose"), drop_loose_ends, "loose")
 
 
-def _spread_marks(graph: LinkGraph, start: DataFrame, seed: int) -> DataFrame:
-    """For each (``id``, ``mark``), the best mark that reaches it (``upstream``) and that it reaches (``downstream``).
+def _spread_ids(graph: LinkGraph, ids: DataFrame, seed: int) -> DataFrame:
+    """For each of these ids, the best one that reaches it (``upstream``) and that it reaches (``downstream``).
 
-    The best mark is the first in a random order of ids, so that a vertex seldom has to change its mind.
+    The best id is the first in a random order, so that a vertex seldom has to change its mind.
     """
 
-    def place(mark: str) -> str:
-        return f"nvl2({mark}, xxhash64({seed}, {mark}), NULL)"
+    def place(vertex: str) -> str:
+        return f"nvl2({vertex}, xxhash64({seed}, {vertex}), NULL)"
 
     sides = {"upstream": "forward", "downstream": "NOT forward"}
     offers, updates = [], []
@@ -90,12 +112,10 @@ def _spread_marks(graph: LinkGraph, start: DataFrame, seed: int) -> DataFrame:
         better = f"if({side} IS NULL OR {place(f'offered_{side}')} < {place(side)}, offered_{side}, NULL)"
         updates += [f"coalesce({better}, {side}) AS {side}", f"{better} AS new_{side}"]
     has_news = "new_upstream IS NOT NULL OR new_downstream IS NOT NULL"
-    rows = start.selectExpr("id", *[f"mark AS {prefix}{side}" for side in sides for prefix in ("", "new_")])
-    states = graph.states()
-    while True:
+
+    def pass_on(rows: DataFrame) -> DataFrame:
         news = rows.where(has_news).select("id", "new_upstream", "new_downstream")
-        offered = graph.exchange(rows, news, *offers, along="if(forward, new_upstream, new_downstream) IS NOT NULL")
-        state = states.advance(offered.selectExpr("id", *updates), news=F.expr(f"count_if({has_news})"))
-        rows = state.rows
-        if not state.metrics["news"]:
-            return rows.select("id", *sides)
+        return graph.exchange(rows, news, *offers).selectExpr("id", *updates)
+
+    start = ids.selectExpr("id", *[f"id AS {prefix}{side}" for side in sides for prefix in ("", "new_")])
+    return graph.states().settle(start, pass_on, has_news).select("id", *sides)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.graph.structure import edge_ends
-from reelrank.plans.joins import partition_count
-from reelrank.plans.lineage import StateChain, checkpoint, fixed_partitioning, snapshot
+from reelrank.plans.lineage import StateChain, checkpoint, snapshot
+from reelrank.plans.settings import fixed_partitioning, partition_count
 
 LINKS_PER_SMALL_TASK = 40_000
 LINKS_PER_LARGE_TASK = 2_000_000

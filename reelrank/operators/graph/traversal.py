@@ -1,4 +1,4 @@
-"""Walking a graph level by level, to any depth."""
+"""Walking a graph level by level, to any depth. Each level is one Spark job."""
 
 from typing import Any
 
@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.structure import weighted_links
+from reelrank.operators.relational import stack
+from reelrank.plans.joins import lookup
+from reelrank.plans.lineage import materialize
+
+# A search usually reaches most vertices within a few levels and then follows a thin tail for many more. Once
+# no more than this share is unreached, a graph of at least this many vertices is cut down to what is left.
+REMAINING_SHARE = 0.2
+MIN_VERTICES_TO_SHRINK = 200_000
 
 
 def hop_distances(edges: DataFrame, start: Any = None) -> DataFrame:
@@ -19,20 +27,32 @@ def hop_distances(edges: DataFrame, start: Any = None) -> DataFrame:
         rows = graph.vertices.select("id", is_start.alias("fresh")).selectExpr(
             "id", "fresh", "if(fresh, 0, NULL) AS hops", "nullif(id, id) AS previous_id"
         )
-        states = graph.states()
-        while True:
-            frontier = rows.where("fresh").select("id", "hops")
-            offered = graph.exchange(rows, frontier, F.expr("min(hops) + 1 AS offer"), F.expr("min(src) AS via"))
-            reached = offered.selectExpr(
-                "id",
-                "hops IS NULL AND offer IS NOT NULL AS fresh",
-                "coalesce(hops, offer) AS hops",
-                "if(hops IS NULL, via, previous_id) AS previous_id",
-            )
-            state = states.advance(reached, fresh=F.count_if("fresh"))
-            rows = state.rows
-            if not state.metrics["fresh"]:
-                return rows.drop("fresh")
+        return _search(graph, rows).drop("fresh")
+
+
+def _search(graph: LinkGraph, rows: DataFrame) -> DataFrame:
+    """Go on from the ``fresh`` vertices until no new one is reached."""
+
+    def next_level(rows: DataFrame) -> DataFrame:
+        frontier = rows.where("fresh").select("id", "hops")
+        return graph.exchange(rows, frontier, F.expr("min(hops) + 1 AS offer"), F.expr("min(src) AS via")).selectExpr(
+            "id",
+            "hops IS NULL AND offer IS NOT NULL AS fresh",
+            "coalesce(hops, offer) AS hops",
+            "if(hops IS NULL, via, previous_id) AS previous_id",
+        )
+
+    is_open = F.expr("fresh OR hops IS NULL")
+    for state in graph.states().iterate(rows, next_level, fresh=F.count_if("fresh"), open=F.count_if(is_open)):
+        if not state.metrics["fresh"]:
+            return state.rows
+        if state.count >= MIN_VERTICES_TO_SHRINK and state.metrics["open"] <= REMAINING_SHARE * state.count:
+            break
+    unreached = materialize(state.rows.where("hops IS NULL").selectExpr("id AS dst"))
+    with LinkGraph(lookup(graph.links, unreached, "dst", "semi")) as rest:
+        open_rows = state.rows.where(is_open)
+        searched = _search(rest, materialize(open_rows.join(rest.vertices, "id", "semi")))
+        return stack([state.rows.where(~is_open), open_rows.join(rest.vertices, "id", "anti"), searched])
 
 
 def dead_end_layers(edges: DataFrame) -> DataFrame:
@@ -41,21 +61,19 @@ def dead_end_layers(edges: DataFrame) -> DataFrame:
     Dangling vertices are layer 0, and a vertex is pruned right after the last of its targets. Whatever lies
     on a cycle or leads to one is never pruned and gives no row.
     """
-    with LinkGraph(weighted_links(edges.selectExpr("dst AS src", "src AS dst"))) as graph:
-        rows = graph.vertices.selectExpr(
-            "id", "in_degree = 0 AS fresh", "if(in_degree = 0, 0, NULL) AS layer", "in_degree AS open_links"
-        )
-        states = graph.states()
-        while True:
+    with LinkGraph(weighted_links(edges.selectExpr("dst AS src", "src AS dst"))) as backwards:
+
+        def prune(rows: DataFrame) -> DataFrame:
             pruned = rows.where("fresh").select("id", "layer")
-            told = graph.exchange(rows, pruned, F.expr("sum(links) AS closed"), F.expr("max(layer) + 1 AS above"))
-            updated = told.selectExpr(
+            told = backwards.exchange(rows, pruned, F.expr("sum(links) AS closed"), F.expr("max(layer) + 1 AS above"))
+            return told.selectExpr(
                 "id",
                 "closed <=> open_links AS fresh",
                 "if(closed = open_links, above, layer) AS layer",
                 "open_links - coalesce(closed, 0) AS open_links",
             )
-            state = states.advance(updated, fresh=F.count_if("fresh"))
-            rows = state.rows
-            if not state.metrics["fresh"]:
-                return rows.where("layer IS NOT NULL").select("id", "layer")
+
+        start = backwards.vertices.selectExpr(
+            "id", "in_degree = 0 AS fresh", "if(in_degree = 0, 0, NULL) AS layer", "in_degree AS open_links"
+        )
+        return backwards.states().settle(start, prune, "fresh").where("layer IS NOT NULL").select("id", "layer")

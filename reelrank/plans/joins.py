@@ -1,27 +1,21 @@
 """Joins that stay evenly spread when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.plans.lineage import snapshot
+from reelrank.plans.settings import SHUFFLE_PARTITIONS, partition_count
 
 TILE_ROWS = 256
 PAIRS_PER_SMALL_TASK = 200_000
 PAIRS_PER_LARGE_TASK = 20_000_000
 
 
-def partition_count(spark: SparkSession, rows: float, small_task: int, large_task: int) -> int:
-    """The session's shuffle parallelism, lowered so no task is tiny and raised so none is oversized."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, ceil(rows / small_task)), ceil(rows / large_task))
-
-
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ahead of a step that multiplies rows. Left alone, Spark would merge partitions while they are small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

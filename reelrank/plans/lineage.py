@@ -4,13 +4,13 @@ A cut also measures the rows on their way out, so the totals that steer a job co
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelrank.plans.settings import fixed_partitioning
 from reelrank.plans.workspace import ScratchFolder, shared_folder
 from reelrank.sources.filesystem import locate
 
@@ -18,6 +18,8 @@ from reelrank.sources.filesystem import locate
 # each step until planning stalls. A written table has a measured size and starts the count afresh.
 STEPS_BETWEEN_TABLES = 12
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -61,31 +63,6 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-@contextmanager
-def fixed_partitioning(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Plan with exactly this many shuffle partitions and no guessed broadcasts, then restore the session.
-
-    An adaptive plan does not tell a checkpoint how its rows are partitioned, so the next step would
-    shuffle them again. Nothing splits hot keys here: use it only for plans that are even by construction.
-    """
-    pinned = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(partitions),
-    }
-    before = {name: spark.conf.get(name, None) for name in pinned}
-    try:
-        for name, value in pinned.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def checkpoint(rows: DataFrame, partitions: int, **metrics: Column) -> Snapshot:
     """Write a reliable checkpoint that keeps the rows' hash partitioning for the next join."""
     spark = rows.sparkSession
@@ -108,11 +85,11 @@ class StateChain:
     def __init__(self, partitions: int):
         self._partitions = partitions
         self._latest: Snapshot | None = None
-        self.steps = 0
+        self._steps = 0
 
     def advance(self, rows: DataFrame, **metrics: Column) -> Snapshot:
-        self.steps += 1
-        if self.steps % STEPS_BETWEEN_TABLES == 0:
+        self._steps += 1
+        if self._steps % STEPS_BETWEEN_TABLES == 0:
             state = snapshot(rows, **metrics)
         else:
             state = checkpoint(rows, self._partitions, **metrics)
@@ -120,3 +97,15 @@ class StateChain:
             self._latest.release()
         self._latest = state
         return state
+
+    def iterate(self, rows: DataFrame, step: Step, **metrics: Column) -> Iterator[Snapshot]:
+        """The states after each further step, without end."""
+        while True:
+            state = self.advance(step(rows), **metrics)
+            yield state
+            rows = state.rows
+
+    def settle(self, rows: DataFrame, step: Step, is_active: str) -> DataFrame:
+        """Repeat the step until no row meets the condition ``is_active``."""
+        states = self.iterate(rows, step, active=F.expr(f"count_if({is_active})"))
+        return next(state.rows for state in states if not state.metrics["active"])

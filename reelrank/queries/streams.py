@@ -2,12 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.plans.settings import partition_count
 from reelrank.plans.workspace import scratch_path
 from reelrank.queries import shared_sql as sql
 from reelrank.queries.inputs import as_stream
 from reelrank.sources.catalog_files import read_catalog_tables
+from reelrank.sources.tables import read_table
 from reelrank.streaming import catalog, graph
 
+ROWS_PER_SMALL_STORE = 20_000
+ROWS_PER_LARGE_STORE = 20_000_000
+
+
+def _state_partitions(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Each state partition writes files in every batch and is never merged with others, so the table sizes them."""
+    rows = read_table(spark, data_dir, table).count()
+    return partition_count(spark, rows, ROWS_PER_SMALL_STORE, ROWS_PER_LARGE_STORE)
+
 
 def stream_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge table after ingesting the delivered edge list."""
@@ -19,7 +30,8 @@ STREAM_EDGE_INGEST_SQL = f"WITH {sql.EDGE_TEXT} SELECT * FROM text_edge"
 
 def stream_vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree table after all edges have arrived."""
-    return graph.track_degrees(as_stream(spark, data_dir, "edges"), scratch_path(spark, "stream")).catch_up()
+    job = graph.track_degrees(as_stream(spark, data_dir, "edges"), scratch_path(spark, "stream"))
+    return job.catch_up(_state_partitions(spark, data_dir, "edges"))
 
 
 STREAM_VERTEX_DEGREES_SQL = f"""
@@ -42,7 +54,8 @@ FROM edge WHERE seen_at IS NOT NULL GROUP BY ALL"""
 def stream_named_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current named ranks after both the rank and the name lines have arrived."""
     ranks, names = as_stream(spark, data_dir, "rank_lines"), as_stream(spark, data_dir, "name_lines")
-    return graph.join_named_ranks(ranks, names, scratch_path(spark, "stream")).catch_up()
+    job = graph.join_named_ranks(ranks, names, scratch_path(spark, "stream"))
+    return job.catch_up(_state_partitions(spark, data_dir, "rank_lines"))
 
 
 STREAM_NAMED_RANKS_SQL = f"""
@@ -62,7 +75,8 @@ STREAM_PAGERANK_REFRESH_SQL = f"WITH RECURSIVE {sql.STORED_GRAPH}, {sql.walk()}
 
 def stream_person_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table after all records and corrections have arrived."""
-    return catalog.upsert_persons(as_stream(spark, data_dir, "persons"), scratch_path(spark, "stream")).catch_up()
+    job = catalog.upsert_persons(as_stream(spark, data_dir, "persons"), scratch_path(spark, "stream"))
+    return job.catch_up(_state_partitions(spark, data_dir, "persons"))
 
 
 STREAM_PERSON_UPSERT_SQL = f"WITH {sql.STORED_CATALOG} SELECT pid, fname, lname, gender, line_no FROM person"

@@ -24,7 +24,7 @@ def upsert_persons(records: DataFrame, folder: str) -> StreamJob:
     """Keep each person's complete record with the highest ``line_no``, whichever arrives last."""
     latest = keep_last(clean_records(records, "persons"), "pid").select(*FIELDS["persons"], "line_no")
     writer, table = upsert_changes(latest, ["pid"], folder, "persons")
-    return StreamJob([writer], table)
+    return StreamJob(records.sparkSession, [writer], table)
 
 
 def enrich_credits(links: DataFrame, catalog: Catalog, folder: str) -> StreamJob:
@@ -45,6 +45,7 @@ def enrich_credits(links: DataFrame, catalog: Catalog, folder: str) -> StreamJob
 
     stripped = links.withColumns({name: strip(name) for name in FIELDS[ACTING.links]})
     return StreamJob(
+        links.sparkSession,
         [for_each_batch(stripped, folder, enrich)],
         lambda: table.read().where("status = 'enriched'").drop("reason", "status"),
         lambda: table.read().where("status = 'quarantined'").select("line_no", *FIELDS[ACTING.links], "reason"),
@@ -61,4 +62,4 @@ def maintain_collection(lines: DataFrame, collection_path: str) -> StreamJob:
     def merge(batch: DataFrame, label: str) -> None:
         collection.merge(parse_catalog_lines(batch), label, same_files=True)
 
-    return StreamJob([for_each_batch(lines, collection_path, merge)], collection.documents)
+    return StreamJob(lines.sparkSession, [for_each_batch(lines, collection_path, merge)], collection.documents)

@@ -21,7 +21,7 @@ def ingest_edges(lines: DataFrame, folder: str) -> StreamJob:
     parsed = parse_edges(lines)
     edge_writer, edges = append_to_files(accepted(parsed), folder, "edges")
     bad_writer, bad = append_to_files(rejected(parsed, *lines.drop("line").columns), folder, "quarantine")
-    return StreamJob([edge_writer, bad_writer], edges, bad)
+    return StreamJob(lines.sparkSession, [edge_writer, bad_writer], edges, bad)
 
 
 def track_degrees(edges: DataFrame, folder: str) -> StreamJob:
@@ -33,7 +33,7 @@ def track_degrees(edges: DataFrame, folder: str) -> StreamJob:
         F.expr("max(seen_at) AS last_seen"),
     )
     writer, table = upsert_changes(counted, ["id"], folder, "degrees")
-    return StreamJob([writer], table)
+    return StreamJob(edges.sparkSession, [writer], table)
 
 
 def count_daily_inlinks(edges: DataFrame, folder: str) -> StreamJob:
@@ -63,7 +63,7 @@ def count_daily_inlinks(edges: DataFrame, folder: str) -> StreamJob:
 
     utc_day = "date_from_unix_date(int(floor(unix_seconds(seen_at) / 86400))) AS link_date"
     links = usable_edges(edges).where("seen_at IS NOT NULL").selectExpr(utc_day, "dst", "src")
-    return StreamJob([for_each_batch(links, folder, update)], daily.read)
+    return StreamJob(spark, [for_each_batch(links, folder, update)], daily.read)
 
 
 def join_named_ranks(rank_lines: DataFrame, name_lines: DataFrame, folder: str) -> StreamJob:
@@ -79,7 +79,7 @@ def join_named_ranks(rank_lines: DataFrame, name_lines: DataFrame, folder: str)
     left_out = stack(rejected(lines, F.lit(name).alias("table_name"), "line_no") for name, lines in parsed.items())
     writer, table = upsert_changes(latest.dropna(), ["id"], folder, "named_ranks")
     bad_writer, bad = append_to_files(left_out, folder, "quarantine")
-    return StreamJob([writer, bad_writer], table, bad)
+    return StreamJob(latest.sparkSession, [writer, bad_writer], table, bad)
 
 
 def refresh_ranks(
@@ -100,4 +100,4 @@ def refresh_ranks(
             links = graph.read().groupBy("src", "dst").agg(F.sum("links").alias("links"))
             ranks.replace(rank_links(links, iterations, weights), label)
 
-    return StreamJob([for_each_batch(edges.select("src", "dst"), folder, refresh)], ranks.read)
+    return StreamJob(spark, [for_each_batch(edges.select("src", "dst"), folder, refresh)], ranks.read)

@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelrank.plans.settings import SHUFFLE_PARTITIONS, session_settings
 from reelrank.sources.versioned import VersionedTable
 
 
@@ -14,17 +15,22 @@ from reelrank.sources.versioned import VersionedTable
 class StreamJob:
     """Streaming queries that are ready to start, with readers for the tables they maintain."""
 
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     table: Callable[[], DataFrame]
     quarantine: Callable[[], DataFrame] | None = None
 
-    def start(self, **trigger: Any) -> list[StreamingQuery]:
-        """Start in the background with a ``DataStreamWriter.trigger``, such as ``processingTime="1 minute"``."""
-        return [writer.trigger(**trigger).start() for writer in self.writers]
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> list[StreamingQuery]:
+        """Start in the background with a ``DataStreamWriter.trigger``, such as ``processingTime="1 minute"``.
 
-    def catch_up(self) -> DataFrame:
+        The first start fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
+        """
+        with session_settings(self.spark, {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}):
+            return [writer.trigger(**trigger).start() for writer in self.writers]
+
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived, stop, and return the table."""
-        queries = self.start(availableNow=True)
+        queries = self.start(state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -1,7 +1,10 @@
 """One Spark session for all tests, and the data folders that they share."""
 
+from contextlib import ExitStack
+
 import pytest
 
+from reelrank.plans.settings import session_settings
 from reelrank.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import supplied_data, write_data_folder
@@ -24,19 +27,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change settings of the session for one test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture

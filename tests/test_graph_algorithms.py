@@ -50,6 +50,14 @@ def test_hop_distances_from_a_chosen_start(spark, edges):
     assert rows_of(traversal.hop_distances(edge_table(spark, edges), start)) == brute_force.hop_distances(edges, start)
 
 
+def test_a_search_that_shrinks_its_graph_on_the_way_finds_the_same_routes(spark, monkeypatch):
+    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 60)
+    monkeypatch.setattr(traversal, "MIN_VERTICES_TO_SHRINK", 1)
+    monkeypatch.setattr(traversal, "REMAINING_SHARE", 0.8)
+    stored = supplied_edges("sf0.001")
+    assert rows_of(traversal.hop_distances(edge_table(spark, stored), 7)) == brute_force.hop_distances(stored, 7)
+
+
 def test_strong_components_of_the_supplied_graph(spark):
     stored = supplied_edges("sf0.001")
     assert rows_of(components.strong_components(edge_table(spark, stored))) == brute_force.strong_components(stored)

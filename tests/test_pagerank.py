@@ -9,7 +9,7 @@ from reelrank.operators.graph import messaging
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.pagerank import Walk, Weights, normalize, pagerank, personalized_pagerank
 from reelrank.operators.graph.structure import weighted_links
-from reelrank.plans.lineage import fixed_partitioning
+from reelrank.plans.settings import fixed_partitioning
 from tests import brute_force
 from tests.support import assert_same_rows, edge_table, rows_of, stop_before_commit
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from reelrank.errors import ConfigurationError
 from reelrank.plans.joins import lookup, tiled_join
-from reelrank.plans.lineage import StateChain, fixed_partitioning, snapshot
+from reelrank.plans.lineage import StateChain, snapshot
 from reelrank.plans.ordering import in_blocks, running_totals, top_per_group
+from reelrank.plans.settings import fixed_partitioning
 from reelrank.plans.workspace import scratch_path, shared_folder
 from tests.support import assert_same_rows, rows_of, table
 
