@@ -11,30 +11,34 @@ from reelrank.operators.catalog.model import FIELDS, RELATIONS, Catalog
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import snapshot
+from reelrank.plans.settings import SHUFFLE_PARTITIONS
 from reelrank.sources.catalog_files import STANDARD_FORMAT, CatalogFormat, read_catalog_folder
 from reelrank.sources.versioned import Layout, VersionedTable, content_label
 
 log = logging.getLogger(__name__)
 
-# Part of the stored format: a lookup works out a name's bucket in the same way as the load did.
-NAME_BUCKETS = 8
+# The number of name buckets follows the size of the job, and is stored with them as a folder name.
+MIN_NAME_BUCKETS = 8
+TASKS_PER_NAME_BUCKET = 16
+BUCKET_COLUMNS = ("buckets", "bucket")
 
 _ALL_FIELDS = dict.fromkeys(name for fields in FIELDS.values() for name in fields)
 ARCHIVE_SCHEMA = f"line_no BIGINT, {', '.join(f'{name} STRING' for name in _ALL_FIELDS)}, table_name STRING"
 MERGED = "merged-"
 
 
-def name_bucket(name: Column) -> Column:
-    return F.pmod(F.hash(name), F.lit(NAME_BUCKETS))
+def _bucket_of(name: Column) -> Column:
+    return F.pmod(F.hash(name), "buckets")
 
 
-def _cluster_by_name(documents: DataFrame) -> DataFrame:
-    # With the id in the range key, even a name that most movies share is spread over several tasks.
-    order = ["name_bucket", "name", "_id"]
-    return documents.repartitionByRange(*order).sortWithinPartitions(*order)
+def _bucketed(documents: DataFrame) -> DataFrame:
+    tasks = int(documents.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    counted = documents.withColumn("buckets", F.lit(max(MIN_NAME_BUCKETS, tasks // TASKS_PER_NAME_BUCKET)))
+    return counted.withColumn("bucket", _bucket_of(F.col("name")))
 
 
-BY_NAME = Layout(["name_bucket"], _cluster_by_name)
+# With the id in the order, even a name that most movies share is spread over several tasks.
+BY_NAME = Layout(partition_by=BUCKET_COLUMNS, order_by=("name", "_id"))
 
 
 class MovieCollection:
@@ -47,19 +51,20 @@ class MovieCollection:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        schema = f"{MOVIE_DOCUMENT_SCHEMA}, name_bucket INT"
+        schema = f"{MOVIE_DOCUMENT_SCHEMA}, buckets INT, bucket INT"
         self.table = VersionedTable(spark, f"{path}/documents", schema, ["_id"], BY_NAME)
         self.archive = VersionedTable(spark, f"{path}/records", ARCHIVE_SCHEMA, layout=Layout(["table_name"]))
 
     def documents(self) -> DataFrame:
-        return self.table.read().drop("name_bucket")
+        """All current documents."""
+        return self.table.read().drop(*BUCKET_COLUMNS)
 
     def find(self, name: str) -> DataFrame:
         """The document with this name, or no row."""
         if not self.table.commits():
             raise MissingInputError(f"no collection at {self.path}")
-        in_bucket = self.table.read().where(F.col("name_bucket") == name_bucket(F.lit(name)))
-        return find_by_name(in_bucket.drop("name_bucket"), name)
+        in_bucket = self.table.read().where(F.col("bucket") == _bucket_of(F.lit(name)))
+        return find_by_name(in_bucket.drop(*BUCKET_COLUMNS), name)
 
     def replace(self, catalog: Catalog, label: str = "load") -> int:
         """Replace all documents by those of ``catalog`` and return their number."""
@@ -96,10 +101,6 @@ class MovieCollection:
         return int(commits[-1].label.removeprefix(MERGED)) if commits else 0
 
 
-def _bucketed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("name_bucket", name_bucket(F.col("name")))
-
-
 def _as_catalog(archived: DataFrame, same_files: bool) -> Catalog:
     order = "line_no" if same_files else "struct(commit, line_no) AS line_no"
 

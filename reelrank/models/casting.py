@@ -30,13 +30,13 @@ class WorkHistory:
         epic = pair_counts(directed, cast, "mid").orderBy(F.desc("pairs"), "mid").take(1)
         is_epic = F.col("mid").isin([movie.mid for movie in epic])
         self._epic_crew = directed.where(is_epic).selectExpr("did", "held_out", "true AS led_epic")
-        self.epic_cast = cast.where(is_epic).selectExpr("pid", "true AS in_epic")
+        self._epic_cast = cast.where(is_epic).selectExpr("pid", "true AS in_epic")
         self._pairs = materialize(
             tiled_join(directed.where(~is_epic), cast, "mid")
             .groupBy("did", "pid")
-            .agg(F.expr("count_if(NOT held_out) AS movies"), F.expr("bool_or(held_out) AS met_later"))
+            .agg(F.expr("bool_or(NOT held_out) AS known"), F.expr("bool_or(held_out) AS met_later"))
         )
-        self.known = self._pairs.where("movies > 0").drop("met_later")
+        self.known = self._pairs.where("known").select("did", "pid")
         with_cast = lookup(directed.where("NOT held_out"), cast.select("mid").distinct(), "mid", "semi")
         self.directors = materialize(with_cast.groupBy("did").agg(F.bool_or(is_epic).alias("led_epic")))
 
@@ -47,18 +47,18 @@ class WorkHistory:
             F.expr("count(*) AS directors"), F.expr("count_if(NOT led_epic) AS other_directors")
         )
         popularity = f"if(in_epic, {epic_directors} + zeroifnull(other_directors), zeroifnull(directors))"
-        flagged = persons.join(counted, "pid", "left").join(self.epic_cast, "pid", "left")
+        flagged = persons.join(counted, "pid", "left").join(self._epic_cast, "pid", "left")
         return flagged.selectExpr("pid", "in_epic IS TRUE AS in_epic", f"{popularity} AS popularity")
 
     def with_hits(self, candidates: DataFrame) -> DataFrame:
         """Add ``hit``, which is true for a pair that shares a held-out movie."""
         crew = self._epic_crew.where("held_out").drop("held_out")
-        flagged = lookup(lookup(candidates, crew, "did", "left"), self.epic_cast, "pid", "left")
+        flagged = lookup(lookup(candidates, crew, "did", "left"), self._epic_cast, "pid", "left")
         checked = flagged.join(self._pairs.where("met_later"), ["did", "pid"], "left")
         return checked.selectExpr(*candidates.columns, "met_later OR (led_epic AND in_epic) AS hit")
 
 
-def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 3) -> Recommendations:
+def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 2) -> Recommendations:
     """For each director with a past cast, ``count`` persons they have not worked with, best first.
 
     ``score`` is the number of directors in the circle who have cast the person, plus a fraction below 1 that
@@ -81,7 +81,7 @@ def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 3) ->
         "did", list_name, "zeroifnull(count) AS knows"
     )
     shortlister = Shortlister("did", "pid", count)
-    offered = shortlister.first_unknown(materialize(readers), lists, history.known.select("did", "pid"))
+    offered = shortlister.first_unknown(materialize(readers), lists, history.known)
     eligible = offered.groupBy("did", "pid").agg(F.max("merit").alias("score"), F.max("popularity").alias("popularity"))
     return shortlister.pick_and_evaluate(history.with_hits(eligible))
 
@@ -97,6 +97,6 @@ def _learn_circles(known: DataFrame, persons: DataFrame, sweeps: int) -> DataFra
 
 
 def _majority(ties: DataFrame, circles: DataFrame, voter: str, elected: str) -> DataFrame:
-    votes = lookup(ties, circles, voter).groupBy(elected, "circle").agg(F.sum("movies").alias("votes"))
+    votes = lookup(ties, circles, voter).groupBy(elected, "circle").agg(F.count("*").alias("votes"))
     tie_break = "circle * 1e-20"
     return votes.groupBy(elected).agg(F.expr(f"max_by(circle, votes + {tie_break}) AS circle"))

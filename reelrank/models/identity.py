@@ -12,7 +12,7 @@ from reelrank.plans.lineage import materialize, snapshot
 
 # Shorter names are too often one letter away from somebody else's.
 MIN_LETTERS_FOR_TYPO = 10
-# In a small catalog every cast is a large share of all people; chance is judged against at least this many.
+# In a small catalog every cast is a large share of all people; chances assume at least this many.
 MIN_POPULATION = 10_000
 
 

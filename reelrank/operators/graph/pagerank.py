@@ -11,7 +11,7 @@ their own part of it, divided by N - 1. Results are divided by N and sum to 1.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
-from itertools import islice
+from itertools import chain, islice
 from math import isclose
 from typing import Any
 
@@ -61,6 +61,7 @@ class Walk:
         }
 
     def uniform_start(self) -> Snapshot:
+        """Every vertex at rank 1, and all equally at home."""
         ones = [f"1D AS {name}" for name in ("home", *self._weights)]
         totals = dict.fromkeys(self.dangling_totals, float(self.graph.dangling_count))
         return Snapshot(self.graph.vertices.selectExpr("id", "out_degree", *ones), totals)
@@ -88,9 +89,11 @@ class Walk:
             yield state
 
     def run(self, start: Snapshot, iterations: int) -> DataFrame:
+        """The rows of the state after so many iterations."""
         if iterations < 0:
             raise ValueError("iterations must not be negative")
-        return [start, *islice(self.iterate(start), iterations if self.graph.vertex_count else 0)][-1].rows
+        states = chain([start], self.iterate(start))
+        return next(islice(states, iterations if self.graph.vertex_count else 0, None)).rows
 
 
 def normalize(state: DataFrame, vertex_count: int) -> DataFrame:

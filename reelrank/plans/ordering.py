@@ -10,11 +10,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.plans.lineage import materialize
+from reelrank.plans.settings import SHUFFLE_PARTITIONS
 
 Ordering = Sequence[Column | str]
 
 ROWS_PER_WINDOW = 30_000
 
+# Part files are numbered with five digits; beyond that, their names no longer sort in the order of writing.
+MAX_ORDERED_PARTS = 100_000
+
+
+def in_file_order(rows: DataFrame, order: Ordering, parts: int | None = None) -> DataFrame:
+    """Sort rows for writing, so that the order runs across the part files taken by name."""
+    if (parts or int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))) > MAX_ORDERED_PARTS:
+        parts = MAX_ORDERED_PARTS
+    cut = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
+    return cut.sortWithinPartitions(*order)
+
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
     """Add ``block``, a number that never falls along (``keys``, ``order``) and cuts the rows evenly.

@@ -41,5 +41,7 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         SHUFFLE_PARTITIONS: str(partitions),
+        # Otherwise the shuffle files of every step would stay on disk until a garbage collection.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
     return session_settings(spark, pinned)

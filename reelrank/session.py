@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark remove the last checkpoint of an iterative job once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 100 compiled stages is less than one of the longer jobs cycles through.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

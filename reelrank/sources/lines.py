@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.errors import MissingInputError
 from reelrank.plans.lineage import materialize
+from reelrank.plans.ordering import in_file_order
 from reelrank.sources.tables import empty_table
 
 PLACE_TYPE = "STRUCT<file: STRING, split: BIGINT, serial: BIGINT>"
@@ -70,5 +71,5 @@ def write_lines(lines: DataFrame, path: str, folder_columns: Sequence[str] = (),
 
     The ordinary line end is CRLF, so that a carriage return that belongs to a line survives ``read_lines``.
     """
-    ordered = lines.repartitionByRange(*folder_columns, "line_no").sortWithinPartitions(*folder_columns, "line_no")
+    ordered = in_file_order(lines, [*folder_columns, "line_no"])
     ordered.select(*folder_columns, "line").write.partitionBy(*folder_columns).text(path, lineSep=line_end or "\r\n")

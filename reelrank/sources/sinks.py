@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.plans.lineage import measured
+from reelrank.plans.ordering import in_file_order
 from reelrank.sources.filesystem import exists, rename
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,7 @@ def write_rank_text(ranks: DataFrame, path: str, parts: int | None = None) -> No
 
     The order runs across the part files in name order. Their number follows the data unless ``parts`` is set.
     """
-    as_text = ranks.selectExpr("string(id) AS id", "page_rank")
-    ordered = as_text.repartitionByRange(parts, "id").sortWithinPartitions("id") if parts else as_text.orderBy("id")
+    ordered = in_file_order(ranks.selectExpr("string(id) AS id", "page_rank"), ["id"], parts)
     with _replacing(ranks.sparkSession, path) as target:
         ordered.select(F.expr("concat(id, ' ', string(page_rank))")).write.text(target)
 

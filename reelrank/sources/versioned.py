@@ -6,9 +6,10 @@ batch sees that its work is already done. One writer at a time; any number of re
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum, auto
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.plans.lineage import measured
+from reelrank.plans.ordering import in_file_order
 from reelrank.sources.filesystem import create_marker, entry_names
 from reelrank.sources.tables import empty_table
 
@@ -39,10 +41,13 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files of each commit are arranged."""
+    """The subfolders of each commit, and the order of the rows across the files in them."""
 
     partition_by: Sequence[str] = ()
-    arrange: Callable[[DataFrame], DataFrame] | None = None
+    order_by: Sequence[str] = ()
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return in_file_order(rows, [*self.partition_by, *self.order_by]) if self.order_by else rows
 
 
 def content_label(rows: DataFrame) -> str:
@@ -63,7 +68,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     layout: Layout = field(default_factory=Layout)
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -74,6 +79,7 @@ class VersionedTable:
         return _from_last(Kind.REPLACEMENT, commits)
 
     def has(self, label: str) -> bool:
+        """Whether the delivery or batch with this label is already in."""
         return any(commit.label == label for commit in self.commits())
 
     def read(self) -> DataFrame:
@@ -130,8 +136,7 @@ class VersionedTable:
         if not re.fullmatch("[A-Za-z0-9_.-]+", label):
             raise ValueError(f"{label!r} cannot be part of a file name")
         number = max(self._folder_numbers(), default=0) + 1
-        rows = rows.select(*self.columns)
-        observed, observation = measured(self.layout.arrange(rows) if self.layout.arrange else rows, **metrics)
+        observed, observation = measured(self.layout.arrange(rows.select(*self.columns)), **metrics)
         observed.write.partitionBy(*self.layout.partition_by).parquet(self._folder(number))
         create_marker(self.spark, f"{self.path}/_commits/{number:08d}-{kind}-{label}")
         return observation.get

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelrank.errors import EmptyInputError, MissingInputError, StateMismatchError
@@ -86,6 +87,17 @@ def test_a_lookup_never_opens_the_files_of_other_buckets(spark, folder, tmp_path
     assert others and look_up_movie(spark, str(tmp_path), "Ogre (2001)").count() == 1
 
 
+def test_the_files_of_a_bucket_hold_consecutive_ranges_of_names(spark, like_a_cluster, tmp_path):
+    movies = [(str(n), f"title {n * 7919 % 1000}" if n % 3 else "Untitled", "2000", "") for n in range(3000)]
+    MovieCollection(spark, str(tmp_path)).replace(catalog_of(spark, movies=movies))
+    buckets = list(tmp_path.glob("documents/*/*/bucket=*"))
+    assert len(buckets) == 8
+    for bucket in buckets:
+        files = [pq.ParquetFile(file).read()["name"].to_pylist() for file in sorted(bucket.glob("*.parquet"))]
+        names = [name for file in files for name in file]
+        assert names == sorted(names) and max(map(len, files)) < 700
+
+
 def test_a_lookup_without_a_collection_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         look_up_movie(spark, str(tmp_path), "Twin")
