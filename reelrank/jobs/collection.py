@@ -22,10 +22,14 @@ MIN_NAME_BUCKETS = 8
 TASKS_PER_NAME_BUCKET = 16
 BUCKET_COLUMNS = ("buckets", "bucket")
 
+MOVIE_TABLES = [table for table, fields in FIELDS.items() if "mid" in fields]
 _ALL_FIELDS = dict.fromkeys(name for fields in FIELDS.values() for name in fields)
 ARCHIVE_SCHEMA = f"line_no BIGINT, {', '.join(f'{name} STRING' for name in _ALL_FIELDS)}, table_name STRING"
 MERGED = "merged-"
 
+# A delivery that makes up this share of all records touches most documents, so rebuilding them all is cheaper.
+REBUILD_SHARE = 0.25
+
 
 def _bucket_of(name: Column) -> Column:
     return F.pmod(F.hash(name), "buckets")
@@ -73,25 +77,33 @@ class MovieCollection:
     def merge(self, delivery: Catalog, label: str | None = None, same_files: bool = False) -> None:
         """Add a delivery, with the same result as loading all deliveries so far one after another.
 
-        Only the documents it touches are rebuilt. A delivery is known by ``label``, by default by its content,
-        and counts once. ``same_files`` says that deliveries are pieces of the same five files, arriving in any
-        order, so that ``line_no`` alone tells which record is later.
+        Unless it is large, only the documents it touches are shuffled and written. A delivery is known by
+        ``label``, by default by its content, and counts once. ``same_files`` says that deliveries are pieces of
+        the same five files, arriving in any order, so that ``line_no`` alone tells which record is later.
         """
         up_to_date = self._last_merged()
-        records = stack(delivery.records(table).withColumn("table_name", F.lit(table)) for table in FIELDS)
-        self.archive.add(records, label or content_label(records))
+        delivered = stack(delivery.records(table).withColumn("table_name", F.lit(table)) for table in FIELDS)
+        self.archive.add(delivered, label or content_label(delivered))
         archived = self.archive.commits()
-        pending = [commit for commit in archived if commit.number > up_to_date]
-        if not pending:
+        if archived[-1].number == up_to_date:
             return
-        everything = _as_catalog(self.archive.read_commits(archived), same_files)
-        done = f"{MERGED}{archived[-1].number}"
-        if not up_to_date:
+        records, done = self.archive.read_commits(archived), f"{MERGED}{archived[-1].number}"
+        everything, is_new = _as_catalog(records, same_files), f"commit > {up_to_date}"
+        if not up_to_date or records.selectExpr(f"count_if({is_new}) >= {REBUILD_SHARE} * count(*)").first()[0]:
             self.replace(everything, done)
-            return
-        touched = snapshot(_touched_movies(everything, _as_catalog(self.archive.read_commits(pending), same_files)))
-        self.table.add(_bucketed(build_documents(everything.only_movies(touched.rows))), done)
-        touched.release()
+        else:
+            self._update(everything, _as_catalog(records.where(is_new), same_files), done)
+
+    def _update(self, everything: Catalog, new: Catalog, label: str) -> None:
+        """Rebuild the touched documents. The id sets are written first, so Spark sees that it can broadcast them."""
+        id_sets = [snapshot(_touched_movies(everything, new))]
+        needed = {table: lookup(everything.records(table), id_sets[0].rows, "mid", "semi") for table in MOVIE_TABLES}
+        for each in RELATIONS:
+            id_sets.append(snapshot(needed[each.links].select(each.key).distinct()))
+            needed[each.people] = lookup(everything.records(each.people), id_sets[-1].rows, each.key, "semi")
+        self.table.add(_bucketed(build_documents(Catalog(needed.get, already_clean=True))), label)
+        for ids in id_sets:
+            ids.release()
 
     def _last_merged(self) -> int:
         """The number of the last archive commit that the documents reflect."""
@@ -112,9 +124,9 @@ def _as_catalog(archived: DataFrame, same_files: bool) -> Catalog:
 
 def _touched_movies(everything: Catalog, new: Catalog) -> DataFrame:
     """The movie ids that new records name, and those linked to a person or director with a new record."""
-    named = [new.raw(table) for table, fields in FIELDS.items() if "mid" in fields]
-    through_people = [lookup(everything.raw(each.links), new.ids(each.people), each.key, "semi") for each in RELATIONS]
-    return stack(rows.select("mid") for rows in named + through_people).distinct()
+    named = [new.records(table) for table in MOVIE_TABLES]
+    linked = [lookup(everything.records(each.links), new.ids(each.people), each.key, "semi") for each in RELATIONS]
+    return stack(rows.select("mid") for rows in named + linked).distinct()
 
 
 def require_movies(catalog: Catalog) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.graph.structure import weighted_links
 from reelrank.operators.ranks.lookups import best_ranks
 from reelrank.operators.relational import keep_last
+from reelrank.plans.lineage import snapshot
 from reelrank.sources.graph_files import accepted, parse_numeric_edges, parse_ranks, rejected
 from reelrank.sources.versioned import VersionedTable, content_label
 
@@ -25,6 +26,7 @@ class LinkTable:
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
     def replace(self, edges: DataFrame) -> None:
+        """Start afresh from a table of edges."""
         self.table.replace(weighted_links(edges).selectExpr("*", "'unchanged' AS change", "'' AS crawl"))
 
     def merge(self, lines: DataFrame, label: str | None = None) -> None:
@@ -32,11 +34,16 @@ class LinkTable:
         label = label or content_label(lines)
         parsed = parse_numeric_edges(lines)
         self.quarantine.add(rejected(parsed, "line_no"), label)
-        stored = self.table.read().selectExpr("src", "dst", "links AS stored")
-        changed = weighted_links(accepted(parsed)).join(stored, ["src", "dst"], "left").selectExpr(
+        if self.table.has(label):
+            return
+        # A small crawl is broadcast over the stored pairs, which then need no shuffle.
+        crawl = snapshot(weighted_links(accepted(parsed)))
+        known = self.table.read().selectExpr("src", "dst", "links AS stored").join(crawl.rows, ["src", "dst"], "semi")
+        changed = crawl.rows.join(known, ["src", "dst"], "left").selectExpr(
             "src", "dst", "links + zeroifnull(stored) AS links", "nvl2(stored, 'updated', 'inserted') AS change"
         )
         self.table.add(changed.withColumn("crawl", F.lit(label)), label)
+        crawl.release()
 
     def read(self) -> DataFrame:
         """The pairs, with the ``change`` that the latest crawl made: 'inserted', 'updated' or 'unchanged'."""
@@ -53,6 +60,7 @@ class RankTable:
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
     def replace(self, ranks: DataFrame) -> None:
+        """Start afresh from saved ranks, keeping the highest usable one of each id."""
         self.table.replace(best_ranks(ranks).selectExpr("bigint(id)", "double(page_rank)", "'stored' AS origin"))
 
     def merge(self, lines: DataFrame, label: str | None = None) -> None:

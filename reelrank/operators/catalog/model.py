@@ -79,11 +79,6 @@ class Catalog:
         self.raw = cache(raw)
         self._records = self.raw if already_clean else cache(lambda table: clean_records(self.raw(table), table))
 
-    def only_movies(self, mids: DataFrame) -> "Catalog":
-        """The catalog with just these movies, and so with just the links that lead to them."""
-        movies = lookup(self.records("movies"), mids, "mid", "semi")
-        return Catalog(lambda table: movies if table == "movies" else self.records(table), already_clean=True)
-
     def records(self, table: str) -> DataFrame:
         """The complete records of a table, stripped."""
         return self._records(table)

@@ -76,11 +76,12 @@ class LinkGraph:
             delivered = delivered.union(self._of_hubs.join(F.broadcast(outgoing.where(self._from_hub)), "src"))
         return delivered.withColumnRenamed("dst", "id")
 
-    def send(self, messages: DataFrame, *combined: Column, along: str = "true") -> DataFrame:
-        """Aggregate by ``id`` what ``deliver`` brings over the links that meet the condition ``along``."""
-        return self.deliver(messages).where(along).groupBy("id").agg(*combined)
+    def send(self, messages: DataFrame, *combined: Column, along: str = "") -> DataFrame:
+        """Aggregate by ``id`` what ``deliver`` brings; with ``along``, only over links that meet this condition."""
+        delivered = self.deliver(messages)
+        return (delivered.where(along) if along else delivered).groupBy("id").agg(*combined)
 
-    def exchange(self, state: DataFrame, messages: DataFrame, *combined: Column, along: str = "true") -> DataFrame:
+    def exchange(self, state: DataFrame, messages: DataFrame, *combined: Column, along: str = "") -> DataFrame:
         """``state`` with the aggregates of ``send`` beside it, null where nothing arrived."""
         return state.join(self.send(messages, *combined, along=along).hint("shuffle_hash"), "id", "left")
 

@@ -9,8 +9,10 @@ from reelrank.errors import EmptyInputError, MissingInputError, StateMismatchErr
 from reelrank.jobs.catalog_exports import export_documents_as_json
 from reelrank.jobs.collection import MovieCollection, load_collection, look_up_movie
 from reelrank.jobs.validation import validate_catalog
+from reelrank.queries.collection import MOVIE_COLLECTION_UPSERT_SQL, movie_collection_upsert
+from reelrank.queries.streams import STREAM_MOVIE_COLLECTION_SQL, stream_movie_collection
 from reelrank.sources.catalog_files import CatalogFormat, read_catalog_folder
-from tests.support import catalog_of, rows_of, stop_before_commit
+from tests.support import assert_matches_sql, catalog_of, rows_of, stop_before_commit
 
 FILES = {
     "movies": [
@@ -150,6 +152,12 @@ def test_validation_accounts_for_every_row(spark, folder, tmp_path):
     assert ("cast_links", 6, "unknown_movie", ["10", "01", "Gone"]) in rows_of(findings.quarantined)
 
 
+@pytest.fixture(autouse=True)
+def never_rebuild(monkeypatch):
+    """However large a share the deliveries here make up, treat them as small."""
+    monkeypatch.setattr("reelrank.jobs.collection.REBUILD_SHARE", 2)
+
+
 @pytest.fixture
 def deliveries(spark):
     first = catalog_of(
@@ -184,6 +192,15 @@ def test_a_merge_rewrites_only_touched_documents_and_counts_once(spark, tmp_path
     assert rows_of(rewritten.select("_id")) == [("1",), ("2",), ("3",)]
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(movie_collection_upsert, MOVIE_COLLECTION_UPSERT_SQL), (stream_movie_collection, STREAM_MOVIE_COLLECTION_SQL)],
+    ids=["later delivery", "pieces of the same files"],
+)
+def test_updating_touched_documents_equals_a_full_load(spark, data_folders, query, statement):
+    assert_matches_sql(query(spark, data_folders["awkward"]), data_folders["awkward"], statement)
+
+
 def test_a_merge_that_stops_leaves_a_whole_collection_and_a_rerun_finishes_it(spark, tmp_path, deliveries):
     collection = MovieCollection(spark, str(tmp_path))
     collection.merge(deliveries[0])

@@ -9,7 +9,8 @@ from reelrank.queries.shared_sql import NAME_TEXT, RANK_TEXT
 from reelrank.sources.catalog_files import read_catalog_tables
 from reelrank.sources.tables import SCHEMAS
 from reelrank.streaming import catalog, graph
-from reelrank.streaming.sources import watch_folder, watch_text
+from reelrank.streaming.job import for_each_batch
+from reelrank.streaming.sources import replay, watch_folder, watch_text
 from tests.awkward_data import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, rows_of, run_sql, stop_before_commit
 
@@ -102,3 +103,11 @@ def test_plain_text_files_can_be_ingested(spark, tmp_path):
     job = graph.ingest_edges(watch_text(spark, str(tmp_path / "in")), str(tmp_path / "out"))
     assert rows_of(job.catch_up()) == [("crawl.txt", "01", "b")]
     assert rows_of(job.quarantine()) == [("crawl.txt", "lonely", "too_few")]
+
+
+def test_a_replayed_table_arrives_whole_in_several_batches(spark, tmp_path):
+    sizes = []
+    stream = replay(spark.range(0, 900, 1, 5), str(tmp_path / "arrivals"))
+    writer = for_each_batch(stream, str(tmp_path), lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) == 3 and sum(sizes) == 900
