@@ -20,12 +20,27 @@ from reelrank.session import build_session
 from reelrank.sources.catalog_files import CatalogFormat, read_catalog_folder
 from reelrank.sources.lines import number_lines, read_lines
 from reelrank.sources.sinks import write_parquet
+from reelrank.sources.tables import SCHEMAS
+from reelrank.streaming import catalog as catalog_streams
+from reelrank.streaming import graph as graph_streams
+from reelrank.streaming.sources import watch_folder
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 SHOWN_ROWS = 100
 
+# Each streaming job, and the tables whose rows it takes as arriving Parquet files.
+STREAMS = {
+    "edges": (graph_streams.ingest_edges, ["edge_lines"]),
+    "degrees": (graph_streams.track_degrees, ["edges"]),
+    "daily-inlinks": (graph_streams.count_daily_inlinks, ["edges"]),
+    "ranks": (graph_streams.refresh_ranks, ["edges"]),
+    "named-ranks": (graph_streams.join_named_ranks, ["rank_lines", "name_lines"]),
+    "persons": (catalog_streams.upsert_persons, ["persons"]),
+    "movies": (catalog_streams.maintain_collection, ["catalog_lines"]),
+}
+
 
 def load_movies(spark: SparkSession, args: Arguments) -> None:
     """Replace a movie collection by the documents of five delimited files."""
@@ -93,6 +108,13 @@ def check_text(spark: SparkSession, args: Arguments) -> DataFrame:
     return validate_text_inputs(args.quarantine, **inputs).quarantined
 
 
+def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a streaming job up to date with the Parquet files that have arrived in <incoming>/<table>/."""
+    build, tables = STREAMS[args.job]
+    sources = [watch_folder(spark, f"{args.incoming}/{name}", SCHEMAS[name], args.files_per_batch) for name in tables]
+    return build(*sources, args.folder).catch_up()
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -138,6 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
     checker = add(check_text, "quarantine")
     for name in PARSERS:
         checker.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
+    streamer = add(catch_up, "incoming folder")
+    streamer.add_argument("--job", choices=STREAMS, required=True)
+    streamer.add_argument("--files-per-batch", type=int)
     runner = add(query, "")
     runner.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     runner.add_argument("data_dir")

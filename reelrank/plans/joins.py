@@ -26,8 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     key. Null-safe equality partitions by a derived key that no neighbouring operator shares, so the split
     is always allowed.
 
-    Spark broadcasts ``table`` if it finds it small, but never ``rows``, however well they compress: an inner
-    join is planned as a left join, of which only the right side can be broadcast, and then filtered.
+    Spark broadcasts ``table`` if it finds it small. To keep it from broadcasting ``rows`` just because they
+    compress well, an inner join is written as a left join, which only broadcasts its right side, and a filter.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_looked_up_{key}" for key in keys}

@@ -18,7 +18,7 @@ LAST_NAMES = [DEFAULT_LNAME, "Li", "Øst"]
 NUMBER_TOKENS = ["2", "02", "+2", "-0", "3", "4", "-5", "0" * 30 + "7", "2147483647", "-2147483648"]
 BAD_ID_TOKENS = ["2147483648", "9" * 19, "31.0", "doc/31", "#", "+", "٣"]
 SCORE_TOKENS = ["0.25", "2.5E-1", ".5", "5.", "-1e-3", "+5.00000001", "1e-60", "n/a", "NaN", "inf", "1e999", "1f", "."]
-NAME_TOKENS = ["Adam", "a,b", '"', '""', 'say"so"', "c:\\dir\\", '\\"', "null", "\x01x\x01", "Mary Ann"]
+NAME_TOKENS = ["Noor", "a,b", '"', '""', 'say"so"', "c:\\dir\\", '\\"', "null", "\x01x\x01", "Mary Ann"]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:

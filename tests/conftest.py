@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
     "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.log.level": "ERROR",
 }
 

@@ -1,9 +1,11 @@
 """The command line, from files to files."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelrank.cli import main
-from tests.support import supplied_data
+from reelrank.sources.tables import SCHEMAS
+from tests.support import arrow_table, supplied_data
 
 
 @pytest.fixture
@@ -49,6 +51,13 @@ def test_rank_text_is_queried_and_exported(run, tmp_path):
     assert (header, sorted(lines)) == ("id,name,page_rank", ["0,Ada,0.1", "1,Lin,0.2", "2,Mary,0.3", '3,"a,""b""",0.4'])
 
 
+def test_a_streaming_job_catches_up_with_each_new_file(run, tmp_path):
+    (tmp_path / "edges").mkdir()
+    for line_no in (1, 2):
+        pq.write_table(arrow_table([(line_no, 5, 6, None)], SCHEMAS["edges"]), tmp_path / f"edges/{line_no}.parquet")
+        assert f"|5|{line_no}|0|false|" in run("catch-up", tmp_path, tmp_path / "degrees", "--job", "degrees")
+
+
 def test_a_ready_made_query_is_written_as_parquet(run, tmp_path):
     assert "1rows" in run("query", "graph_profile", supplied_data("sf0.001"), "--output", tmp_path / "profile")
 

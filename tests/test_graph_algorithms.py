@@ -53,11 +53,18 @@ def test_hop_distances_from_a_chosen_start(spark, edges):
 def test_a_search_that_shrinks_its_graph_on_the_way_finds_the_same_routes(spark, monkeypatch):
     monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 60)
     monkeypatch.setattr(traversal, "MIN_VERTICES_TO_SHRINK", 1)
-    monkeypatch.setattr(traversal, "REMAINING_SHARE", 0.8)
+    monkeypatch.setattr(traversal, "THIN_FRONTIER", 0.5)
     stored = supplied_edges("sf0.001")
     assert rows_of(traversal.hop_distances(edge_table(spark, stored), 7)) == brute_force.hop_distances(stored, 7)
 
 
+def test_a_long_dead_end_is_pruned_on_a_shrunken_graph(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "MIN_VERTICES_TO_SHRINK", 1)
+    monkeypatch.setattr(traversal, "SHALLOW_LAYERS", 2)
+    stored = [*supplied_edges("sf0.001"), *pairwise([7, *range(-15, 0)]), (-12, -3), (-20, -21), (-21, -20), (-21, -9)]
+    assert_same_rows(rows_of(traversal.dead_end_layers(edge_table(spark, stored))), brute_force.dead_end_layers(stored))
+
+
 def test_strong_components_of_the_supplied_graph(spark):
     stored = supplied_edges("sf0.001")
     assert rows_of(components.strong_components(edge_table(spark, stored))) == brute_force.strong_components(stored)

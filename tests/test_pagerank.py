@@ -119,12 +119,12 @@ def test_two_stages_reuse_only_finished_rank_text_of_the_same_edges(spark, tmp_p
     with pytest.raises(MissingInputError):
         run()
     first_parts = set(ranks.glob("part-*"))
-    names.write_text("2 Bert\n")
+    names.write_text("2 Noor\n")
     exported, parts = run()
-    assert_same_rows(exported, [(2, "Bert", 0.285416666667)], 1e-6)
+    assert_same_rows(exported, [(2, "Noor", 0.285416666667)], 1e-6)
     assert parts == first_parts
 
     next(ranks.glob("_finished-*")).unlink()
     assert run()[1].isdisjoint(first_parts)
     edges.write_text("2 2\n")
-    assert run()[0] == [(2, "Bert", 1.0)]
+    assert run()[0] == [(2, "Noor", 1.0)]
