@@ -60,6 +60,12 @@ def summarize(documents: DataFrame) -> DataFrame:
     return documents.select("_id", "name", "year", "rank", joined_names("directors").alias("directors"), cast_count)
 
 
+def flatten(documents: DataFrame, relation: Relation) -> DataFrame:
+    """One row per element of the documents' ``cast`` or ``directors``, with its ``position`` counted from 1."""
+    elements = documents.select("_id", "name", F.posexplode(relation.array).alias("index", "element"))
+    return elements.selectExpr("_id AS mid", "index + 1 AS position", "name", "element.*")
+
+
 def find_by_name(documents: DataFrame, name: str) -> DataFrame:
     """The document with exactly this name, if any. Among several, the smallest ``_id`` wins every time."""
     return documents.where(F.col("name") == name).orderBy("_id").limit(1)

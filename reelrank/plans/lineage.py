@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelrank.plans.settings import fixed_partitioning
-from reelrank.plans.workspace import ScratchFolder, shared_folder
+from reelrank.plans.workspace import ScratchFolder, at_exit_at_the_latest, shared_folder
 from reelrank.sources.filesystem import locate
 
 # A checkpoint inherits its plan's size estimate, and a join multiplies estimates, so their digits double with
@@ -70,13 +70,8 @@ def checkpoint(rows: DataFrame, partitions: int, **metrics: Column) -> Snapshot:
     with fixed_partitioning(spark, partitions):
         observed, observation = measured(rows, **metrics)
         saved = observed.checkpoint()
-
-    def remove_own_files() -> None:
-        written_to = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        filesystem, location = locate(spark, written_to)
-        filesystem.delete(location, True)
-
-    return Snapshot(saved, observation.get, remove_own_files)
+    filesystem, own_files = locate(spark, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return Snapshot(saved, observation.get, at_exit_at_the_latest(lambda: filesystem.delete(own_files, True)))
 
 
 class StateChain:

@@ -40,6 +40,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Ordering, **amou
     """Add each amount summed from the group's first row to this one. ``order`` must have no ties in a group."""
     blocked = in_blocks(rows.withColumns(amounts), keys, order)
     piece = [*keys, "block"]
+    # This window sees one row per block of a group, so it stays tiny even without keys.
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried_names = [f"carried_{name}" for name in amounts]
     carried = (

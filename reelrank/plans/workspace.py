@@ -8,6 +8,7 @@ import atexit
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import suppress
 
 from py4j.protocol import Py4JError
@@ -56,16 +57,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return ScratchFolder(spark, purpose).path
 
 
+def at_exit_at_the_latest(clean_up: Callable[[], object]) -> Callable[[], None]:
+    """Schedule ``clean_up`` for the end of the process, and return a function that runs it now instead."""
+
+    def on_exit() -> None:
+        with suppress(Py4JError, OSError):
+            clean_up()
+
+    def now() -> None:
+        atexit.unregister(on_exit)
+        clean_up()
+
+    atexit.register(on_exit)
+    return now
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = f"{shared}/reelrank-{uuid.uuid4().hex}"
         filesystem, own_folder = locate(spark, _run_folders[shared])
         filesystem.mkdirs(own_folder)
-
-        @atexit.register
-        def remove_own_folder() -> None:
-            with suppress(Py4JError, OSError):
-                filesystem.delete(own_folder, True)
-
+        at_exit_at_the_latest(lambda: filesystem.delete(own_folder, True))
     return _run_folders[shared]

@@ -51,6 +51,7 @@ def number_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     split = ["_file", "_split"]
     parts = {"_file": F.col("place.file"), "_split": F.col("place.split"), "_serial": F.col("place.serial")}
     scanned = materialize(lines.withColumns(parts).drop("place"))
+    # This window sees one row per file split, not the lines.
     up_to_here = Window.partitionBy(*within).orderBy(*split)
     shifts = (
         scanned.groupBy(*within, *split)

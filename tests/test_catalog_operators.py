@@ -5,9 +5,9 @@ from itertools import combinations, groupby
 
 import pytest
 
-from reelrank.operators.catalog.documents import credit_pages
+from reelrank.operators.catalog.documents import build_documents, credit_pages, flatten
 from reelrank.operators.catalog.history import movie_versions
-from reelrank.operators.catalog.model import ACTING
+from reelrank.operators.catalog.model import ACTING, RELATIONS
 from reelrank.operators.catalog.network import collaborations, separation
 from reelrank.operators.catalog.reports import credits_table
 from reelrank.operators.catalog.similarity import similar_casts
@@ -37,11 +37,13 @@ def test_versions_are_stitched_across_blocks(spark, like_a_cluster, longest_run)
     assert rows_of(movie_versions(catalog_of(spark, movies=[("m", "a", "2000", rank) for rank in ranks]))) == expected
 
 
-def test_credits_are_numbered_alike_with_and_without_a_hot_movie(spark, like_a_cluster, data_folders, monkeypatch):
-    catalog = read_catalog_tables(spark, data_folders["awkward"])
-    in_windows = rows_of(credits_table(catalog))
+def test_credits_numbered_in_blocks_equal_the_flattened_documents(spark, like_a_cluster, data_folders, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 5)
-    assert rows_of(credits_table(catalog)) == in_windows
+    catalog = read_catalog_tables(spark, data_folders["awkward"])
+    credits = credits_table(catalog)
+    for relation in RELATIONS:
+        flattened = flatten(build_documents(catalog), relation).withColumnRenamed(relation.key, "person_id")
+        assert rows_of(credits.where(credits.kind == relation.kind).select(flattened.columns)) == rows_of(flattened)
 
 
 @pytest.mark.parametrize(("threshold", "window_rows"), [(0.3, 5), (0.5, 1000), (1.0, 1000)])

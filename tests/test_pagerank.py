@@ -34,6 +34,15 @@ def test_known_ranks(spark, graph):
     assert dict(rows_of(pagerank(edges))) == pytest.approx(KNOWN_RANKS[graph], abs=1e-12)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_multigraphs_in_any_order_and_partitioning(spark, monkeypatch, seed):
+    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 10 * seed)
+    edges = brute_force.random_edges(seed, 25, 45)
+    ranks = rows_of(pagerank(edge_table(spark, sorted(edges, reverse=True)).repartition(1 + 2 * seed)))
+    assert_same_rows(ranks, brute_force.pagerank(edges).items())
+    assert sum(rank for _, rank in ranks) == pytest.approx(1)
+
+
 def test_hubs_are_spread_and_rank_like_any_vertex(spark, monkeypatch):
     monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 10)
     edges = brute_force.random_edges(4, 60, 90) + [(3, target) for target in range(60)] + [(5, 7)] * 70
