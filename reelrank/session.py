@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     # Lookup joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Lets Spark remove the last checkpoint of an iterative job once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default of 100 compiled stages is less than one of the longer jobs cycles through.
