@@ -67,8 +67,8 @@ APPENDED = ", ".join(
 STORED_CATALOG = f"""{catalog()},
 typed_movie AS (
     SELECT mid, name,
-           CASE WHEN regexp_full_match(year, '[0-9]{{4}}') THEN year::INTEGER END AS year,
-           CASE WHEN regexp_full_match(rank, '[0-9]{{1,2}}([.][0-9]+)?') THEN rank::DOUBLE END AS rating
+           CASE WHEN regexp_full_match(year, '[0-9]{{4}}') THEN TRY_CAST(year AS INTEGER) END AS year,
+           CASE WHEN regexp_full_match(rank, '[0-9]{{1,2}}([.][0-9]+)?') THEN TRY_CAST(rank AS DOUBLE) END AS rating
     FROM movie)"""
 
 DELIVERED_CATALOG = f"{DELIVERY}, {catalog('new_')}"
@@ -94,14 +94,14 @@ EDGE_TEXT = f"""
 edge_line AS (SELECT *, {_TOKENS} FROM edge_lines),
 text_edge AS (SELECT line_no, tokens[1] AS src, tokens[2] AS dst FROM edge_line WHERE len(tokens) = 2),
 numeric_edge AS (
-    SELECT src::BIGINT AS src, dst::BIGINT AS dst FROM text_edge
+    SELECT TRY_CAST(src AS BIGINT) AS src, TRY_CAST(dst AS BIGINT) AS dst FROM text_edge
     WHERE regexp_full_match(src, '[0-9]{{1,18}}') AND regexp_full_match(dst, '[0-9]{{1,18}}'))"""
 
 RANK_TEXT = f"""
 rank_line AS (
     SELECT *, {_INT32_ID},
            CASE WHEN regexp_full_match(tokens[2], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                 AND isfinite(TRY_CAST(tokens[2] AS DOUBLE)) THEN tokens[2]::DOUBLE END AS score
+                 AND isfinite(TRY_CAST(tokens[2] AS DOUBLE)) THEN TRY_CAST(tokens[2] AS DOUBLE) END AS score
     FROM (SELECT *, {_TOKENS} FROM rank_lines)),
 text_rank AS (
     SELECT line_no, id, score, coalesce(TRY_CAST(score AS FLOAT), sign(score) * 'inf'::FLOAT) AS page_rank
