@@ -85,14 +85,15 @@ class MovieCollection:
         delivered = stack(delivery.records(table).withColumn("table_name", F.lit(table)) for table in FIELDS)
         self.archive.add(delivered, label or content_label(delivered))
         archived = self.archive.commits()
-        if archived[-1].number == up_to_date:
+        pending = [commit for commit in archived if commit.number > up_to_date]
+        if not pending:
             return
-        records, done = self.archive.read_commits(archived), f"{MERGED}{archived[-1].number}"
-        everything, is_new = _as_catalog(records, same_files), f"commit > {up_to_date}"
-        if not up_to_date or records.selectExpr(f"count_if({is_new}) >= {REBUILD_SHARE} * count(*)").first()[0]:
+        records, new_records = self.archive.read_commits(archived), self.archive.read_commits(pending)
+        everything, done = _as_catalog(records, same_files), f"{MERGED}{archived[-1].number}"
+        if not up_to_date or new_records.count() >= REBUILD_SHARE * records.count():
             self.replace(everything, done)
         else:
-            self._update(everything, _as_catalog(records.where(is_new), same_files), done)
+            self._update(everything, _as_catalog(new_records, same_files), done)
 
     def _update(self, everything: Catalog, new: Catalog, label: str) -> None:
         """Rebuild the touched documents. The id sets are written first, so Spark sees that it can broadcast them."""

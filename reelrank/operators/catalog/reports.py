@@ -64,20 +64,19 @@ def year_rollup(catalog: Catalog) -> DataFrame:
     """Movies, mean rating, credits and exactly counted performers by year, by decade and overall."""
     movies = catalog.typed_movies().select("mid", "year", "rating")
     links = lookup(catalog.records(ACTING.links), catalog.ids("persons"), "pid", "semi")
-    appearances = lookup(links, movies.drop("rating"), "mid").groupBy("year", "pid").agg(F.count("*").alias("credits"))
-    in_each_period = stack([movies, appearances]).selectExpr(
-        "*",
-        """stack(3,
-            'year', coalesce(lpad(string(year), 4, '0'), 'unknown'),
-            'decade', coalesce(lpad(string(year div 10 * 10), 4, '0'), 'unknown'),
-            'all', 'all'
-        ) AS (level, period)""",
+    periods = "stack(3, 'year', year, 'decade', year - year % 10, 'all', NULL) AS (level, start)"
+    period = ["level", "start"]
+    of_movies = movies.selectExpr("rating", periods).groupBy(*period).agg(
+        F.count("*").alias("movie_count"), F.avg("rating").alias("mean_rating")
     )
-    return in_each_period.groupBy("level", "period").agg(
-        F.count("mid").alias("movie_count"),
-        F.avg("rating").alias("mean_rating"),
-        F.zeroifnull(F.sum("credits")).alias("credits"),
-        F.count_distinct("pid").alias("performers"),
+    appearances = lookup(links, movies.drop("rating"), "mid").selectExpr("pid", periods).groupBy(*period, "pid").count()
+    of_casts = appearances.groupBy(*period).agg(F.sum("count").alias("credits"), F.count("*").alias("performers"))
+    label = F.expr("if(level = 'all', 'all', coalesce(lpad(string(start), 4, '0'), 'unknown')) AS period")
+    return stack([of_movies, of_casts]).groupBy("level", label).agg(
+        F.max("movie_count").alias("movie_count"),
+        F.max("mean_rating").alias("mean_rating"),
+        F.zeroifnull(F.max("credits")).alias("credits"),
+        F.zeroifnull(F.max("performers")).alias("performers"),
     )
 
 
