@@ -4,13 +4,15 @@ A cut also measures the rows on their way out, so the totals that steer a job co
 """
 
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelrank.plans.settings import fixed_partitioning
+from reelrank.plans.settings import SHORT_LIVED_SHUFFLES, fixed_partitioning, session_settings
 from reelrank.plans.workspace import ScratchFolder, at_exit_at_the_latest, shared_folder
 from reelrank.sources.filesystem import locate
 
@@ -20,6 +22,9 @@ STEPS_BETWEEN_TABLES = 12
 
 Step = Callable[[DataFrame], DataFrame]
 
+# How to remove each cut made within the innermost running `tidy` function, by the name of the cut's folder.
+_cuts: ContextVar[dict[str, Callable[[], None]]] = ContextVar("cuts")
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -34,6 +39,43 @@ class Snapshot:
         return self.metrics["count"]
 
 
+def tidy[**P, R](function: Callable[P, R]) -> Callable[P, R]:
+    """When ``function`` ends, remove the cuts that it made, except those that the DataFrame it returns reads."""
+
+    @wraps(function)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        made, result = {}, None
+        outer = _cuts.set(made)
+        try:
+            result = function(*args, **kwargs)
+            return result
+        finally:
+            _cuts.reset(outer)
+            needed = _folders_read(result) if made and isinstance(result, DataFrame) else set()
+            for name, release in made.items():
+                if name in needed:
+                    _cuts.get({})[name] = release
+                else:
+                    release()
+
+    return run
+
+
+def _folders_read(rows: DataFrame) -> set[str]:
+    plan = rows._jdf.queryExecution().analyzed()
+    plans = plan.subqueriesAll().prepended(plan).iterator()
+    names = set()
+    while plans.hasNext():
+        leaves = plans.next().collectLeaves().iterator()
+        while leaves.hasNext():
+            leaf = leaves.next()
+            if leaf.nodeName() == "LogicalRelation":
+                names.update(leaf.relation().location().rootPaths().mkString("/").split("/"))
+            elif leaf.nodeName() == "LogicalRDD":
+                names.update(leaf.rdd().getCheckpointFile().toList().mkString().split("/"))
+    return names
+
+
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach ``count`` and further aggregates to the next action.
 
@@ -48,8 +90,10 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     """Write the rows as a Parquet table, whose true size Spark then knows when it plans joins."""
     spark = rows.sparkSession
     folder = ScratchFolder(spark, "table")
+    _cuts.get({})[folder.path.rpartition("/")[2]] = folder.remove
     observed, observation = measured(rows, **metrics)
-    observed.write.parquet(folder.path)
+    with session_settings(spark, SHORT_LIVED_SHUFFLES):
+        observed.write.parquet(folder.path)
     return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), observation.get, folder.remove)
 
 
@@ -71,7 +115,8 @@ def checkpoint(rows: DataFrame, partitions: int, **metrics: Column) -> Snapshot:
         observed, observation = measured(rows, **metrics)
         saved = observed.checkpoint()
     filesystem, own_files = locate(spark, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
-    return Snapshot(saved, observation.get, at_exit_at_the_latest(lambda: filesystem.delete(own_files, True)))
+    release = _cuts.get({})[own_files.getName()] = at_exit_at_the_latest(lambda: filesystem.delete(own_files, True))
+    return Snapshot(saved, observation.get, release)
 
 
 class StateChain:

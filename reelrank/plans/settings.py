@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Without this, the shuffle files of a finished step stay on disk until a garbage collection.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def partition_count(spark: SparkSession, rows: float, small_task: int, large_task: int) -> int:
     """The session's shuffle parallelism, lowered so no task is tiny and raised so none is oversized."""
@@ -41,7 +44,6 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextM
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         SHUFFLE_PARTITIONS: str(partitions),
-        # Otherwise the shuffle files of every step would stay on disk until a garbage collection.
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        **SHORT_LIVED_SHUFFLES,
     }
     return session_settings(spark, pinned)

@@ -1,5 +1,7 @@
 """Looking at paths on any file system that Spark can read: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     filesystem, location = locate(spark, path)
     if not filesystem.rename(location, locate(spark, new_path)[1]):
