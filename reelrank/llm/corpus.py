@@ -32,11 +32,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left", are_rare: bool = False) -> DataFrame:
     """Join documents to ``findings``, which have at most one row per ``DOCUMENT_KEY``: left, semi or anti.
 
     As in ``plans.joins.lookup``, null-safe equality lets adaptive execution split the partition of a hot id.
+    Common findings outgrow any broadcast, so Spark is left to consider one only if they ``are_rare``.
     """
+    findings = findings if are_rare else findings.hint("merge")
     added = [name for name in findings.columns if name not in DOCUMENT_KEY] if how == "left" else []
     same = F.expr("document.doc_id <=> finding.doc_id AND xxhash64(document.text) = finding.text_hash")
     joined = docs.drop(*added).alias("document").join(findings.alias("finding"), same, how)

@@ -50,7 +50,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows that quote no item, unchanged."""
     quoting = materialize(benchmark_quotes(docs, benchmark, rule).select(*DOCUMENT_KEY).distinct())
-    return join_findings(docs, quoting, "anti")
+    return join_findings(docs, quoting, "anti", are_rare=True)
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
