@@ -1,9 +1,11 @@
 """Groups of near-duplicate documents: MinHash bands propose, odd sketches screen, and full shingle sets confirm.
 
-Documents with the same shingle set become one vertex first. Links are then found in rounds, because a large group of
-near copies has far more similar pairs than it takes to connect it. In each round a vertex proposes only the few
-partners outside its present group whose sketches are closest. The allowance grows until it leaves no candidate out,
-so the groups are those that confirming every candidate would give.
+Documents with the same shingle set become one vertex first. A large group of near copies has far more similar pairs
+than it takes to connect it, so links are then found in two steps:
+
+1. Each vertex proposes the few candidates whose sketches are closest. Confirming those finds nearly all groups.
+2. A vertex that still has a candidate in a larger group challenges that group, and meets its members in tiles that
+   carry the full sets. No candidate is left out, and yet no pair becomes a row unless it is a link.
 """
 
 from collections.abc import Iterator
@@ -14,18 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.llm.arrays import sums_of_runs
 from reelrank.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts
 from reelrank.llm.minhash import SIGNATURE_TYPE, MinHashScheme
 from reelrank.llm.tiles import crowded_buckets, in_blocks, in_tiles, tile_sides
 from reelrank.llm.unions import components
 from reelrank.llm.workers import Columns, column_function, scan_groups
 from reelrank.operators.graph.structure import undirected_pairs
+from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import Snapshot, materialize, snapshot, tidy
+from reelrank.plans.lineage import materialize, tidy
 
 BLOCK_ROWS = 256
-FIRST_ALLOWANCE = 2
-ALLOWANCE_GROWTH = 16
+PROPOSALS = 2
+
+# In a tile with full sets, a block's rows are counted in so many shingles.
+SHINGLES_PER_ROW = 2048
 
 
 @tidy
@@ -36,7 +42,7 @@ def near_duplicate_groups(
 
     A text without words, or a null one, is a group of its own. Rows are grouped by their texts alone, so a repeated
     id may be in several groups and repeated rows get equal results. A row without id is kept only if its whole group
-    has none. Other columns are ignored. ``block_rows`` bounds the work of a task and never changes the result.
+    has none. Other columns are ignored. ``block_rows`` only bounds the work of a task.
     """
     return _grouped(docs, scheme, block_rows).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -47,8 +53,8 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(
     tied = _grouped(docs, scheme, BLOCK_ROWS).where("kept").groupBy("label", *DOCUMENT_KEY).count()
     first = tied.groupBy("label", "doc_id").agg(F.expr("min(struct(text_hash, count)) AS first"))
     chosen = materialize(first.select("doc_id", "first.*"))
-    repeated = join_findings(docs, materialize(chosen.where("count > 1")), "semi").dropDuplicates(["doc_id", "text"])
-    return join_findings(docs, chosen.where("count = 1"), "semi").union(repeated)
+    repeated = join_findings(docs, materialize(chosen.where("count > 1")), "semi", are_rare=True)
+    return join_findings(docs, chosen.where("count = 1"), "semi").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 @tidy
@@ -79,36 +85,31 @@ def _grouped(docs: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFra
 def _connect(docs: DataFrame, vertices: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
     """The ``id`` and group ``label`` of the vertices that have a near duplicate."""
     rivals = _with_rivals(vertices.withColumn("label", F.col("id")))
-    shingle = column_function(docs.sparkSession, lambda texts: list(map(scheme.shingles, texts)), "ARRAY<BIGINT>")
-    texts = join_findings(docs.select("doc_id", "text"), rivals.select(*DOCUMENT_KEY, "id")).where("id IS NOT NULL")
-    sets = materialize(texts.dropDuplicates(["id"]).select("id", shingle("text").alias("shingles")))
-
-    # The first round looks only within blocks, which connects a huge group of near copies in linear time.
     members = _members(rivals.withColumn("shareable", F.col("n_shingles")))
-    allowance = FIRST_ALLOWANCE
-    proposals = _propose(in_blocks(members, crowded_buckets(members, block_rows)), scheme, allowance)
-    links = _confirm(proposals.rows, sets, scheme).rows
-    labels = components(links)
-
-    rivals = _with_shareable(_with_rivals(_labelled(rivals, labels)), sets, scheme)
-    while True:
-        allowance *= ALLOWANCE_GROWTH
-        members = _members(_labelled(rivals, labels))
-        proposals = _propose(in_tiles(members, crowded_buckets(members, block_rows)), scheme, allowance)
-        confirmed = _confirm(proposals.rows, sets, scheme)
-        if confirmed.count:
-            links = links.union(confirmed.rows)
-            labels = components(links)
-        if not proposals.metrics["exhausted"]:
-            return labels
+    crowded = crowded_buckets(members, block_rows)
+    # Looking only within blocks is enough to connect a huge group of near copies, and takes linear time.
+    proposals = _propose(in_blocks(members, crowded), scheme)
+    in_doubt = proposals.select("src").union(lookup(members, crowded, "bucket", "semi").select("id")).distinct()
+    suspects = materialize(rivals.join(in_doubt.toDF("id"), "id"))
+
+    sets = _shingle_sets(docs, suspects, scheme)
+    links = _confirm(proposals, sets, scheme)
+    unsettled = _with_rivals(_labelled(suspects, components(links))).join(sets.hint("merge"), "id")
+    return components(links.union(_settle(_with_shareable(materialize(unsettled), scheme), scheme, block_rows)))
+
+
+def _shingle_sets(docs: DataFrame, vertices: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    shingle = column_function(docs.sparkSession, lambda texts: list(map(scheme.shingles, texts)), "ARRAY<BIGINT>")
+    texts = join_findings(docs.select("doc_id", "text"), vertices.select(*DOCUMENT_KEY, "id")).where("id IS NOT NULL")
+    return materialize(texts.dropDuplicates(["id"]).select("id", shingle("text").alias("shingles")))
 
 
 def _labelled(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(vertices.drop("label"), labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
-def _members(vertices: DataFrame) -> DataFrame:
-    return vertices.selectExpr("explode(buckets) AS bucket", "id", "label", "n_shingles", "shareable", "sketch")
+def _members(vertices: DataFrame, *more: str) -> DataFrame:
+    return vertices.selectExpr("explode(buckets) AS bucket", "id", "label", "n_shingles", "shareable", "sketch", *more)
 
 
 def _with_rivals(vertices: DataFrame) -> DataFrame:
@@ -123,54 +124,100 @@ def _with_rivals(vertices: DataFrame) -> DataFrame:
     return materialize(vertices.drop("buckets", "least_size").join(contested, "id"))
 
 
-def _with_shareable(vertices: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _with_shareable(vertices: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Add how many shingles are ``shareable``, being in another of these sets too, and drop who has too few.
 
     That is an exact bound on any overlap. It clears the crowded buckets of texts that only share boilerplate.
     """
-    shingles = lookup(sets, vertices.select("id"), "id", "semi").selectExpr("id", "explode(shingles) AS shingle")
+    shingles = vertices.selectExpr("id", "explode(shingles) AS shingle")
     owners = shingles.groupBy("shingle").agg(F.expr("if(count(*) = 1, min(id), NULL) AS id"))
     private = owners.where("id IS NOT NULL").groupBy("id").count()
     counted = vertices.join(private, "id", "left").withColumn("shareable", F.expr("n_shingles - zeroifnull(count)"))
     return materialize(counted.where(scheme.is_enough(F.col("shareable"), F.expr("n_shingles + least_size"))))
 
 
-def _propose(tiled: DataFrame, scheme: MinHashScheme, allowance: int) -> Snapshot:
-    """Each vertex's ``allowance`` closest candidates, and how many vertices have ``exhausted`` that number."""
-    closest = partial(_closest_in_tiles, scheme=scheme, allowance=allowance)
-    found = scan_groups(tiled.drop("bucket"), "tile", "side", closest, "src BIGINT, dst BIGINT, distance INT")
-    ranked = found.withColumn("place", F.dense_rank().over(Window.partitionBy("src").orderBy("distance", "dst")))
-    best = ranked.where(F.col("place") <= allowance).distinct()
-    return snapshot(best, exhausted=F.count_if(F.col("place") == allowance))
+def _screened(batch: pa.RecordBatch, tiles: list[slice], scheme: MinHashScheme) -> Iterator[Columns]:
+    """For each tile, the rows of the candidates from different groups, in both directions, and their distances."""
+    labels, sizes, shareable = (batch[name].to_numpy() for name in ("label", "n_shingles", "shareable"))
+    sketches = _sketches(batch, scheme)
+    for left, right in tile_sides(batch, tiles):
+        distances = scheme.sketch_distances(sketches[left], sketches[right])
+        own, other = np.nonzero((distances <= scheme.max_distance) & (labels[left, None] != labels[right]))
+        if len(own):
+            found = np.stack([own + left.start, other + right.start, distances[own, other]])
+            found = found[:, scheme.is_enough(shareable[found[:2]].min(axis=0), sizes[found[:2]].sum(axis=0))]
+            yield found if left == right else np.hstack([found, found[[1, 0, 2]]])
 
 
-def _closest_in_tiles(
-    batch: pa.RecordBatch, tiles: list[slice], scheme: MinHashScheme, allowance: int
-) -> Iterator[Columns]:
-    ids, labels, sizes, shareable = (batch[name].to_numpy() for name in ("id", "label", "n_shingles", "shareable"))
-    sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(-1, scheme.sketch_words)
+def _sketches(batch: pa.RecordBatch, scheme: MinHashScheme) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(-1, scheme.sketch_words)
 
-    def closest(own: slice, other: slice, distances: np.ndarray) -> Columns:
-        order = np.argsort(distances, axis=1)[:, :allowance]
-        rows, places = np.nonzero(np.take_along_axis(distances, order, axis=1) <= scheme.max_distance)
-        partners = order[rows, places]
-        return ids[own][rows], ids[other][partners], distances[rows, partners]
 
-    for left, right in tile_sides(batch, tiles):
-        distances = scheme.sketch_distances(sketches[left], sketches[right])
-        most_common = np.minimum(shareable[left, None], shareable[right])
-        possible = scheme.is_enough(most_common, sizes[left, None] + sizes[right])
-        distances[~possible | (labels[left, None] == labels[right])] = np.iinfo(distances.dtype).max
-        yield closest(left, right, distances)
-        if left != right:
-            yield closest(right, left, distances.T)
+def _propose(tiled: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Each vertex's closest candidates, as (``src``, ``dst``)."""
 
+    def closest(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[Columns]:
+        ids = batch["id"].to_numpy()
+        for found in _screened(batch, tiles, scheme):
+            own, other, distances = found[:, np.argsort(found[0] << 32 | found[2])]
+            best = np.arange(len(own)) - np.searchsorted(own, own) < PROPOSALS
+            yield ids[own[best]], ids[other[best]], distances[best]
+
+    found = scan_groups(tiled.drop("bucket"), "tile", "side", closest, "src BIGINT, dst BIGINT, distance BIGINT")
+    ranked = found.withColumn("place", F.dense_rank().over(Window.partitionBy("src").orderBy("distance", "dst")))
+    return materialize(ranked.where(F.col("place") <= PROPOSALS).select("src", "dst").distinct())
 
-def _confirm(proposals: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> Snapshot:
+
+def _confirm(proposals: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """The proposed pairs whose full sets reach the threshold."""
     pairs = undirected_pairs(proposals)
     for end in ("src", "dst"):
         pairs = lookup(pairs, sets.selectExpr(f"id AS {end}", f"shingles AS {end}_set"), end, "left")
     common = F.expr("bigint(size(array_intersect(src_set, dst_set)))")
     similar = scheme.is_enough(common, F.expr("size(src_set) + size(dst_set)"))
-    return snapshot(pairs.where(similar).select("src", "dst"))
+    return materialize(pairs.where(similar).select("src", "dst"))
+
+
+@tidy
+def _settle(vertices: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
+    """A link for every challenge that succeeds. The challenged group is the bucket in which both sides meet."""
+    challenges = _challenges(vertices, scheme, block_rows)
+    challenged = challenges.select("bucket").distinct()
+    hosts = lookup(vertices.withColumnRenamed("label", "bucket"), challenged, "bucket", "semi")
+    sides = enumerate([hosts, lookup(challenges, vertices, "id")])
+    members = stack(side.selectExpr("bucket", "id", f"{label} AS label", "sketch", "shingles") for label, side in sides)
+    members = materialize(members)
+    crowded = crowded_buckets(members, block_rows, f"least(0.25 + size(shingles) / {SHINGLES_PER_ROW}, {block_rows})")
+    first_links = partial(_first_links, scheme=scheme)
+    return materialize(scan_groups(in_tiles(members, crowded), "tile", "side", first_links, "src BIGINT, dst BIGINT"))
+
+
+def _challenges(vertices: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
+    """Each ``id`` with the label, as ``bucket``, of every larger group in which it has a candidate."""
+
+    def challenged(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[Columns]:
+        ids, labels, sizes = (batch[name].to_numpy() for name in ("id", "label", "group_size"))
+        for own, other, _ in _screened(batch, tiles, scheme):
+            upwards = np.where(sizes[own] == sizes[other], labels[own] < labels[other], sizes[own] < sizes[other])
+            yield np.unique(np.stack([ids[own[upwards]], labels[other[upwards]]]), axis=1)
+
+    sizes = vertices.groupBy("label").agg(F.count("*").alias("group_size"))
+    sized = _members(lookup(vertices, sizes, "label"), "group_size")
+    tiled = in_tiles(sized, crowded_buckets(_members(vertices), block_rows))
+    return materialize(scan_groups(tiled, "tile", "side", challenged, "id BIGINT, bucket BIGINT").distinct())
+
+
+def _first_links(batch: pa.RecordBatch, tiles: list[slice], scheme: MinHashScheme) -> Iterator[Columns]:
+    """For each challenger (label 1) in a tile, the first host (label 0) whose full set is similar enough."""
+    ids, labels, sketches = batch["id"].to_numpy(), batch["label"].to_numpy(), _sketches(batch, scheme)
+    sets = batch["shingles"].to_numpy(zero_copy_only=False)
+    for sides in tile_sides(batch, tiles):
+        for own, other in {sides, sides[::-1]}:
+            hosts = other.start + np.flatnonzero(labels[other] == 0)
+            for row in own.start + np.flatnonzero(labels[own]):
+                close = hosts[scheme.sketch_distances(sketches[[row]], sketches[hosts])[0] <= scheme.max_distance]
+                if len(close):
+                    theirs, sizes = np.concatenate(sets[close]), np.array(list(map(len, sets[close])))
+                    is_shared = sets[row].take(np.searchsorted(sets[row], theirs), mode="clip") == theirs
+                    linked = close[scheme.is_enough(sums_of_runs(is_shared, sizes), sizes + len(sets[row]))][:1]
+                    yield np.full(len(linked), ids[row]), ids[linked]

@@ -15,9 +15,12 @@ from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import materialize
 
 
-def crowded_buckets(members: DataFrame, block_rows: int) -> DataFrame:
-    """How to cut each bucket of more than ``block_rows``: into blocks for its commonest label and for the others."""
-    parties = members.groupBy("bucket", "label").count()
+def crowded_buckets(members: DataFrame, block_rows: int, weight: str = "1") -> DataFrame:
+    """How to cut each bucket of more than ``block_rows``: into blocks for its commonest label and for the others.
+
+    ``weight`` is an expression for the number of rows that a bulky member counts as.
+    """
+    parties = members.groupBy("bucket", "label").agg(F.expr(f"sum({weight}) AS count"))
     sizes = parties.groupBy("bucket").agg(F.expr("sum(count) AS size"), F.expr("max(struct(count, label)) AS main"))
     return materialize(
         sizes.where(F.col("size") > block_rows).selectExpr(
