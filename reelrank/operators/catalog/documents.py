@@ -32,14 +32,28 @@ def credit_pages(catalog: Catalog, relation: Relation, page_size: int = 100) ->
 def build_documents(catalog: Catalog) -> DataFrame:
     """One document per movie, with its cast and its directors embedded.
 
-    Each array is finished before it meets the movie; joined as rows, the two would multiply each other.
+    Each array is finished before it meets the movie; joined as rows, the two would multiply each other. The
+    arrays of unknown movies fall away there, so the movies are read once.
     """
     documents = catalog.entities("movies").drop("line_no")
     for relation in RELATIONS:
-        documents = embed(documents, nest_credits(catalog, relation), "mid")
+        credits = catalog.with_people(catalog.records(relation.links), relation)
+        documents = embed(documents, nest(credits, "mid", relation.element, relation.array), "mid")
     return documents.withColumnRenamed("mid", "_id")
 
 
+def build_named_document(catalog: Catalog, name: str) -> DataFrame:
+    """The document that ``find_by_name`` would pick, if any. Only the links of that movie are nested."""
+    chosen = find_by_name(catalog.entities("movies").withColumnRenamed("mid", "_id"), name).first()
+    is_chosen = F.col("mid") == F.lit(chosen and chosen["_id"])
+    tables = {"movies": catalog.records("movies").where(is_chosen)}
+    for each in RELATIONS:
+        tables[each.links] = catalog.records(each.links).where(is_chosen)
+        linked = tables[each.links].select(each.key).distinct()
+        tables[each.people] = lookup(catalog.records(each.people), linked, each.key, "semi")
+    return build_documents(Catalog(tables.get, already_clean=True))
+
+
 def build_filmographies(catalog: Catalog) -> DataFrame:
     """The inverse documents: one per person, with each credit and its movie embedded in link order."""
     of_persons = lookup(catalog.records(ACTING.links), catalog.ids("persons"), "pid", "semi")
@@ -92,7 +106,11 @@ def find_by_cast_member(documents: DataFrame, fname: str, lname: str) -> DataFra
 
 def audit_documents(documents: DataFrame) -> DataFrame:
     """One row of counts. ``passed`` says that there are documents, no array is null and some cast is filled."""
-    sizes = documents.selectExpr("array_size(`cast`) AS cast_size", "array_size(directors) AS directors_size")
+    return audit_sizes(documents.selectExpr("array_size(`cast`) AS cast_size", "array_size(directors) directors_size"))
+
+
+def audit_sizes(sizes: DataFrame) -> DataFrame:
+    """The audit of documents that are given by their ``cast_size`` and ``directors_size``."""
     counts = sizes.selectExpr(
         "count(*) AS documents",
         "count_if(cast_size IS NULL OR directors_size IS NULL) AS null_arrays",

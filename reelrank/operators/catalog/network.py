@@ -4,33 +4,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import full_name
-from reelrank.operators.catalog.model import ACTING, DIRECTING, RELATIONS, Catalog
+from reelrank.operators.catalog.model import ACTING, RELATIONS, Catalog
 from reelrank.operators.graph.pagerank import rank_links
 from reelrank.operators.graph.structure import both_ways, weighted_links
 from reelrank.operators.graph.traversal import hop_distances
 from reelrank.operators.relational import stack
-from reelrank.plans.joins import lookup, tiled_join
-from reelrank.plans.lineage import materialize
+from reelrank.plans.joins import lookup, tiled_join, tiled_pairs
+from reelrank.plans.lineage import materialize, tidy
 
 
+@tidy
 def collaborations(catalog: Catalog) -> DataFrame:
     """Directors and performers with at least two joint movies, and the mean rating of those.
 
-    Any such pair also meets outside the director's movie with the largest cast. That movie is therefore never
-    expanded into pairs; it is only looked up for the pairs that the director's other movies bring.
+    Such a pair also meets in a movie that is the largest of neither. Only those movies are expanded into pairs, so two
+    huge movies cost no more than the people that they share. The one other movie that a pair can have in common, the
+    smaller of their two largest, is looked up.
     """
-    cast = materialize(catalog.memberships(ACTING))
-    sizes = cast.groupBy("mid").agg(F.count("*").alias("cast_size"))
-    movies = catalog.typed_movies().select("mid", "rating").join(sizes, "mid")
-    directed = materialize(lookup(catalog.memberships(DIRECTING), movies, "mid"))
-    largest = directed.groupBy("did").agg(F.max(F.struct("cast_size", "mid", "rating")).alias("largest"))
-    others = lookup(directed, largest, "did").where("mid != largest.mid").select("mid", "did", "rating")
-    pairs = tiled_join(others, cast, "mid").groupBy("did", "pid").agg(
+    cast, crew = (materialize(catalog.memberships(relation)) for relation in RELATIONS)
+    sizes = stack([cast, crew]).groupBy("mid").agg(F.expr("double(count(pid)) * count(did) AS size")).where("size > 0")
+    sized = catalog.typed_movies().join(sizes, "mid")
+    movies = materialize(sized.selectExpr("mid", "struct(size, mid, rating) AS movie"))
+    crew_largest, crew_others = _largest_and_others(crew, movies, "did")
+    cast_largest, cast_others = _largest_and_others(cast, movies, "pid")
+    met = tiled_join(crew_others.select("mid", "did", "movie.rating"), cast_others.select("mid", "pid"), "mid")
+    pairs = met.groupBy("did", "pid").agg(
         F.expr("count(*) AS movies"), F.expr("count(rating) AS rated"), F.expr("zeroifnull(sum(rating)) AS total")
     )
-    to_check = lookup(pairs, largest.select("did", "largest.mid", "largest.rating"), "did")
-    checked = lookup(to_check, cast.withColumn("in_largest", F.lit(1)), ["mid", "pid"], "left")
-    return checked.selectExpr(
+    checked = lookup(lookup(pairs, crew_largest, "did"), cast_largest, "pid").selectExpr(
+        *pairs.columns, "inline(array(least(did_largest, pid_largest)))"
+    )
+    for members, key in ((crew, "did"), (cast, "pid")):
+        checked = lookup(checked, members.withColumn(f"has_{key}", F.lit(1)), ["mid", key], "left")
+    return checked.withColumn("in_largest", F.expr("has_did * has_pid")).selectExpr(
         "did",
         "pid",
         "movies + zeroifnull(in_largest) AS joint_movies",
@@ -38,17 +44,24 @@ def collaborations(catalog: Catalog) -> DataFrame:
     ).where("joint_movies >= 2")
 
 
+def _largest_and_others(members: DataFrame, movies: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Everyone's largest ``movie``, as ``<key>_largest``, and their memberships of other movies."""
+    sized = lookup(members, movies, "mid")
+    largest = materialize(sized.groupBy(key).agg(F.max("movie").alias(f"{key}_largest")))
+    return largest, lookup(sized, largest, key).where(f"mid != {key}_largest.mid")
+
+
 def costar_pairs(catalog: Catalog) -> DataFrame:
     """The weighted graph of persons who share a movie, with ``pid_a < pid_b``.
 
     The result itself grows with the square of a cast, so large casts are tiled over the whole cluster. Jobs
     that only need to walk from person to person should go through the movies instead, as ``separation`` does.
     """
-    cast = materialize(catalog.memberships(ACTING))
-    together = tiled_join(cast.withColumnRenamed("pid", "pid_a"), cast.withColumnRenamed("pid", "pid_b"), "mid")
-    return together.where("pid_a < pid_b").groupBy("pid_a", "pid_b").agg(F.count("*").alias("shared_movies"))
+    together = tiled_pairs(catalog.memberships(ACTING), "mid", "pid").toDF("mid", "pid_a", "pid_b")
+    return together.groupBy("pid_a", "pid_b").agg(F.count("*").alias("shared_movies"))
 
 
+@tidy
 def separation(catalog: Catalog, start: str | None = None) -> DataFrame:
     """Every person's fewest steps through shared movies from ``start``, by default the most credited person.
 
@@ -63,6 +76,7 @@ def separation(catalog: Catalog, start: str | None = None) -> DataFrame:
     return persons.join(hop_distances(edges, f"p{start}"), "id", "left").select("pid", steps.alias("separation"))
 
 
+@tidy
 def credit_ranks(catalog: Catalog) -> DataFrame:
     """PageRank of movies, persons and directors, where each credit links its two ends both ways."""
     edges = stack(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.catalog.documents import joined_names, nest_credits
+from reelrank.operators.catalog.documents import audit_sizes, joined_names, nest_credits
 from reelrank.operators.catalog.model import ACTING, DIRECTING, RELATIONS, Catalog
 from reelrank.operators.relational import nest, stack
 from reelrank.plans.joins import lookup
-from reelrank.plans.ordering import has_large_group, number_rows, top_per_group
+from reelrank.plans.ordering import number_rows, top_per_group
 
 
 def movie_summaries(catalog: Catalog) -> DataFrame:
@@ -24,9 +24,17 @@ def movie_summaries(catalog: Catalog) -> DataFrame:
     )
 
 
+def audit_catalog(catalog: Catalog) -> DataFrame:
+    """What ``audit_documents`` gives for the catalog's documents, from counted links and without building any."""
+    sizes = catalog.ids("movies")
+    for each in RELATIONS:
+        links = lookup(catalog.records(each.links), catalog.ids(each.people), each.key, "semi")
+        sizes = sizes.join(links.groupBy("mid").agg(F.count("*").alias(f"{each.array}_size")), "mid", "left")
+    return audit_sizes(sizes.fillna(0))
+
+
 def credits_table(catalog: Catalog) -> DataFrame:
     """One row per element of the documents' two arrays, with its ``position`` there, counted from 1."""
-    links = stack(catalog.records(relation.links) for relation in RELATIONS)
     credits = stack(
         catalog.with_people(catalog.records(relation.links), relation)
         .withColumnRenamed(relation.key, "person_id")
@@ -34,12 +42,7 @@ def credits_table(catalog: Catalog) -> DataFrame:
         for relation in RELATIONS
     )
     names = catalog.entities("movies").select("mid", "name")
-    if has_large_group(links, ["mid"]):
-        numbered = lookup(number_rows(credits, ["mid", "kind"], ["line_no"]), names, "mid")
-    else:
-        # Without a hot movie, the join and the window can share one shuffle.
-        named = credits.join(names.hint("merge"), "mid")
-        numbered = number_rows(named, ["mid", "kind"], ["line_no"], large_groups=False)
+    numbered = lookup(number_rows(credits, ["mid", "kind"], ["line_no"]), names, "mid")
     return numbered.selectExpr(
         "mid", "kind", "int(position) AS position", "name", "person_id", "fname", "lname", "gender", "role"
     )

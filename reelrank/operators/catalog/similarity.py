@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.catalog.model import ACTING, Catalog
 from reelrank.plans.joins import lookup, tiled_join
-from reelrank.plans.lineage import materialize
-from reelrank.plans.ordering import has_large_group, number_rows
+from reelrank.plans.lineage import materialize, tidy
+from reelrank.plans.ordering import number_rows
 
 
+@tidy
 def similar_casts(catalog: Catalog, min_similarity: float = 0.5, min_cast: int = 3) -> DataFrame:
     """All pairs of movies whose sets of performers have at least this Jaccard ``similarity``.
 
@@ -35,7 +36,7 @@ def similar_casts(catalog: Catalog, min_similarity: float = 0.5, min_cast: int =
         .select("small", "large", "small_size", "large_size")
         .distinct()
     )
-    to_check = members.selectExpr("mid AS small", "pid").join(candidates, "small")
+    to_check = tiled_join(members.selectExpr("mid AS small", "pid"), candidates, "small")
     in_both = lookup(to_check, members.selectExpr("mid AS large", "pid"), ["large", "pid"], "semi")
     overlaps = in_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared_persons"))
     return overlaps.where(_similar_with("shared_persons", threshold)).selectExpr(
@@ -52,7 +53,7 @@ def _recurring_members(cast: DataFrame, min_cast: int) -> DataFrame:
     workloads = cast.groupBy("pid").agg(F.count("*").alias("movies")).where("movies > 1")
     members = lookup(lookup(cast, sizes, "mid"), workloads, "pid")
     busiest_first = [F.desc("movies"), "pid"]
-    return number_rows(members, ["mid"], busiest_first, "remaining", has_large_group(cast, ["mid"])).drop("movies")
+    return number_rows(members, ["mid"], busiest_first, "remaining").drop("movies")
 
 
 def _similar_with(overlap: str, threshold: Fraction) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import is_finite
-from reelrank.plans.joins import TILE_ROWS, lookup, tiled_join
+from reelrank.plans.joins import tiled_join
 
 
 def is_usable_rank() -> Column:
@@ -30,10 +30,9 @@ def top_ranks(ranks: DataFrame, count: int = 1) -> DataFrame:
 
 
 def join_names(ranks: DataFrame, names: DataFrame) -> DataFrame:
-    """The inner join: unmatched ids vanish and repeated ids multiply, in tiles if some id has very many names."""
-    few_names_each = names.groupBy("id").count().where(f"id IS NOT NULL AND count > {TILE_ROWS}").isEmpty()
-    join = lookup if few_names_each else tiled_join
-    return join(ranks, names, "id").select("id", "name", "page_rank")
+    """The inner join: unmatched ids vanish and repeated ids multiply, spread over the tasks however often."""
+    joined = tiled_join(ranks.select("id", "page_rank"), names.select("id", "name"), "id")
+    return joined.select("id", "name", "page_rank")
 
 
 def add_display_name(rows: DataFrame, names: DataFrame) -> DataFrame:

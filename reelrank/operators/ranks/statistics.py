@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.graph.structure import degrees
 from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import snapshot
+from reelrank.plans.lineage import snapshot, tidy
 from reelrank.plans.ordering import running_totals
 
 PERMILLES = (10, 100, 250, 500, 750, 900, 990, 999)
 
 
+@tidy
 def standings(ranks: DataFrame) -> DataFrame:
     """Every id's ``position``, the share of ids below it, and the share of all rank held at or above it.
 

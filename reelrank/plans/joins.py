@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.plans.lineage import snapshot
+from reelrank.plans.lineage import materialize, snapshot
 from reelrank.plans.settings import SHUFFLE_PARTITIONS, partition_count
 
 TILE_ROWS = 256
@@ -37,34 +37,50 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return (joined.where(f"{has_key} AND {same_key}") if how == "inner" else joined).drop(*aliases.values())
 
 
-def pair_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """For each key on both sides, its rows there and the ``pairs`` that a join would make of them."""
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    counted = sides.groupBy(key).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-    return counted.selectExpr("*", "double(lefts) * rights AS pairs").where(f"pairs > 0 AND {key} IS NOT NULL")
-
-
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Many-to-many inner join whose output is spread evenly over the tasks.
+    """Many-to-many inner join whose output is spread evenly over the tasks. The inputs share no column but ``key``.
 
     A key with many rows on both sides is small going in and huge coming out, which no byte count reveals.
     Its rows are cut into bands of about ``tile_rows`` on each side, and each pair of bands is a join key
-    of its own. Both inputs are read twice, and must share no column but ``key``.
+    of its own. Bands go by row and not by content, so equal rows are spread too.
     """
-    sizes = snapshot(pair_counts(left, right, key), pairs=F.zeroifnull(F.sum("pairs")))
-    cut_keys = sizes.rows.where(f"greatest(lefts, rights) > {tile_rows}").selectExpr(
+    both = _with_lots(left.selectExpr("*", "true AS is_left").unionByName(right, allowMissingColumns=True), key)
+    sizes = both.groupBy(key).agg(F.expr("count(is_left) AS lefts"), F.expr("count_if(is_left IS NULL) AS rights"))
+    lefts = both.where("is_left").select(*left.columns, "lot")
+    rights = both.where("is_left IS NULL").select(*right.columns, "lot")
+    return _join_tiles(lefts, rights, key, sizes, tile_rows, wanted="true")
+
+
+def tiled_pairs(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each two of a key's distinct members once, as ``low`` and ``high``. Only half of the tiles are joined."""
+    members = _with_lots(rows.select(key, member), key)
+    sizes = members.groupBy(key).agg(F.expr("count(*) AS lefts"), F.expr("count(*) AS rights"))
+    sides = (members.withColumnRenamed(member, name) for name in ("one", "other"))
+    met = _join_tiles(*sides, key, sizes, tile_rows, "left_band <= right_band", "left_band < right_band OR one < other")
+    return met.selectExpr(key, "least(one, other) AS low", "greatest(one, other) AS high")
+
+
+def _with_lots(rows: DataFrame, key: str) -> DataFrame:
+    """Draw a ``lot`` for each row with a key. It is written down, so a retried task deals the row to the same band."""
+    return materialize(rows.dropna(subset=key).withColumn("lot", F.hash(F.monotonically_increasing_id())))
+
+
+def _join_tiles(
+    left: DataFrame, right: DataFrame, key: str, sizes: DataFrame, tile_rows: int, wanted: str, kept: str = "true"
+) -> DataFrame:
+    """Join the ``wanted`` tiles and return the ``kept`` pairs. ``sizes`` counts each key's ``lefts`` and ``rights``."""
+    matched = snapshot(sizes.where("least(lefts, rights) > 0"), pairs=F.expr("zeroifnull(sum(double(lefts) * rights))"))
+    cut_keys = matched.rows.where(f"greatest(lefts, rights) > {tile_rows}").selectExpr(
         key, f"int(ceil(lefts / {tile_rows})) AS left_bands", f"int(ceil(rights / {tile_rows})) AS right_bands"
     )
-    tasks = partition_count(left.sparkSession, sizes.metrics["pairs"], PAIRS_PER_SMALL_TASK, PAIRS_PER_LARGE_TASK)
+    tasks = partition_count(left.sparkSession, matched.metrics["pairs"], PAIRS_PER_SMALL_TASK, PAIRS_PER_LARGE_TASK)
     tile = [key, "left_band", "right_band"]
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        own_band = F.pmod(F.hash(*side.columns), F.expr(f"coalesce({own}_bands, 1)"))
-        every_other_band = F.expr(f"explode(sequence(0, coalesce({other}_bands, 1) - 1))")
-        return (
-            lookup(side, cut_keys, key, "left")
-            .select(*side.columns, own_band.alias(f"{own}_band"), every_other_band.alias(f"{other}_band"))
-            .repartition(tasks, *tile)
-        )
-
-    return dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), tile).drop(*tile[1:])
+        own_band = f"pmod(lot, coalesce({own}_bands, 1)) AS {own}_band"
+        every_other_band = f"explode(sequence(0, coalesce({other}_bands, 1) - 1)) AS {other}_band"
+        banded = lookup(side, cut_keys, key, "left").selectExpr(*side.drop("lot").columns, own_band, every_other_band)
+        return banded.where(wanted).repartition(tasks, *tile)
+
+    joined = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), tile)
+    return joined.where(kept).drop(*tile[1:])

@@ -5,7 +5,7 @@ A cut also measures the rows on their way out, so the totals that steer a job co
 
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass
 from functools import wraps
 from typing import Any
 
@@ -40,7 +40,10 @@ class Snapshot:
 
 
 def tidy[**P, R](function: Callable[P, R]) -> Callable[P, R]:
-    """When ``function`` ends, remove the cuts that it made, except those that the DataFrame it returns reads."""
+    """When ``function`` ends, remove the cuts that it made, except those that its result reads.
+
+    Only a DataFrame counts as such a reader, by itself or as a field of a dataclass.
+    """
 
     @wraps(function)
     def run(*args: P.args, **kwargs: P.kwargs) -> R:
@@ -51,7 +54,8 @@ def tidy[**P, R](function: Callable[P, R]) -> Callable[P, R]:
             return result
         finally:
             _cuts.reset(outer)
-            needed = _folders_read(result) if made and isinstance(result, DataFrame) else set()
+            parts = vars(result).values() if is_dataclass(result) else [result]
+            needed = {name for part in parts if made and isinstance(part, DataFrame) for name in _folders_read(part)}
             for name, release in made.items():
                 if name in needed:
                     _cuts.get({})[name] = release

@@ -14,15 +14,15 @@ from reelrank.plans.settings import SHUFFLE_PARTITIONS
 
 Ordering = Sequence[Column | str]
 
-ROWS_PER_WINDOW = 30_000
-
 # Part files are numbered with five digits; beyond that, their names no longer sort in the order of writing.
 MAX_ORDERED_PARTS = 100_000
 
 
 def in_file_order(rows: DataFrame, order: Ordering, parts: int | None = None) -> DataFrame:
     """Sort rows for writing, so that the order runs across the part files taken by name."""
-    if (parts or int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))) > MAX_ORDERED_PARTS:
+    if parts and parts > MAX_ORDERED_PARTS:
+        raise ValueError(f"the names of more than {MAX_ORDERED_PARTS} part files do not sort in order")
+    if not parts and int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)) > MAX_ORDERED_PARTS:
         parts = MAX_ORDERED_PARTS
     cut = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
     return cut.sortWithinPartitions(*order)
@@ -55,18 +55,9 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Ordering, **amou
     return blocked.join(F.broadcast(carried), piece, "left").withColumns(totals).drop("block", *carried_names)
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task's window should get."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_WINDOW).isEmpty()
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Ordering, name: str = "position", large_groups: bool = True
-) -> DataFrame:
-    """Number each group's rows from 1, without gaps. A caller that has ruled out ``large_groups`` saves a shuffle."""
-    if large_groups:
-        return running_totals(rows, keys, order, **{name: F.lit(1)})
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Ordering, name: str = "position") -> DataFrame:
+    """Number each group's rows from 1, without gaps."""
+    return running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, count: int) -> DataFrame:

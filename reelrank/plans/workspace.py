@@ -15,7 +15,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from reelrank.errors import ConfigurationError
-from reelrank.sources.filesystem import locate
+from reelrank.sources.filesystem import locate, remove
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,8 +48,7 @@ class ScratchFolder:
         return self._path
 
     def remove(self) -> None:
-        filesystem, location = locate(self._spark, self._path)
-        filesystem.delete(location, True)
+        remove(self._spark, self._path)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

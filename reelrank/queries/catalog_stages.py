@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.catalog import documents
+from reelrank.operators.catalog import documents, reports
 from reelrank.operators.catalog.model import ACTING, DIRECTING, FIELDS, RELATIONS, is_complete
 from reelrank.operators.relational import stack
 from reelrank.queries import shared_sql as sql
@@ -152,7 +152,7 @@ DOCUMENT_COUNT_SQL = f"WITH {sql.STORED_CATALOG} SELECT count(*) AS documents FR
 
 def find_by_name(spark: SparkSession, data_dir: str, name: str = DEFAULT_TITLE) -> DataFrame:
     """Preview the document that the delivery holds under this name, before anything is stored."""
-    return documents.find_by_name(documents.build_documents(delivered_catalog(spark, data_dir)), name)
+    return documents.build_named_document(delivered_catalog(spark, data_dir), name)
 
 
 FIND_BY_NAME_SQL = (
@@ -162,7 +162,7 @@ FIND_BY_NAME_SQL = (
 
 def movie_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the delivery as one flat line per document."""
-    return documents.summarize(documents.build_documents(delivered_catalog(spark, data_dir)))
+    return reports.movie_summaries(delivered_catalog(spark, data_dir))
 
 
 MOVIE_SUMMARY_SQL = f"WITH {sql.DELIVERED_CATALOG} {sql.SUMMARY}"
@@ -170,7 +170,7 @@ MOVIE_SUMMARY_SQL = f"WITH {sql.DELIVERED_CATALOG} {sql.SUMMARY}"
 
 def audit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the documents of the delivery before they replace a collection."""
-    return documents.audit_documents(documents.build_documents(delivered_catalog(spark, data_dir)))
+    return reports.audit_catalog(delivered_catalog(spark, data_dir))
 
 
 AUDIT_DOCUMENTS_SQL = f"WITH {sql.DELIVERED_CATALOG} {sql.DOCUMENT_AUDIT}"

@@ -42,3 +42,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     filesystem, location = locate(spark, path)
     if not filesystem.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Callers pass only what they have made themselves in this run."""
+    filesystem, location = locate(spark, path)
+    filesystem.delete(location, True)

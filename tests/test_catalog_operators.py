@@ -5,15 +5,21 @@ from itertools import combinations, groupby
 
 import pytest
 
-from reelrank.operators.catalog.documents import build_documents, credit_pages, flatten
+from reelrank.operators.catalog.documents import (
+    MOVIE_DOCUMENT_SCHEMA,
+    audit_documents,
+    build_documents,
+    credit_pages,
+    flatten,
+)
 from reelrank.operators.catalog.history import movie_versions
 from reelrank.operators.catalog.model import ACTING, RELATIONS
 from reelrank.operators.catalog.network import collaborations, separation
 from reelrank.operators.catalog.reports import credits_table
 from reelrank.operators.catalog.similarity import similar_casts
-from reelrank.plans import ordering
+from reelrank.queries import catalog_stages
 from reelrank.sources.catalog_files import read_catalog_tables
-from tests.support import assert_same_rows, catalog_of, rows_of
+from tests.support import assert_same_rows, catalog_of, rows_of, table
 
 
 def catalog_with(spark, casts, directed=()):
@@ -37,8 +43,7 @@ def test_versions_are_stitched_across_blocks(spark, like_a_cluster, longest_run)
     assert rows_of(movie_versions(catalog_of(spark, movies=[("m", "a", "2000", rank) for rank in ranks]))) == expected
 
 
-def test_credits_numbered_in_blocks_equal_the_flattened_documents(spark, like_a_cluster, data_folders, monkeypatch):
-    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 5)
+def test_credits_numbered_in_blocks_equal_the_flattened_documents(spark, like_a_cluster, data_folders):
     catalog = read_catalog_tables(spark, data_folders["awkward"])
     credits = credits_table(catalog)
     for relation in RELATIONS:
@@ -46,9 +51,8 @@ def test_credits_numbered_in_blocks_equal_the_flattened_documents(spark, like_a_
         assert rows_of(credits.where(credits.kind == relation.kind).select(flattened.columns)) == rows_of(flattened)
 
 
-@pytest.mark.parametrize(("threshold", "window_rows"), [(0.3, 5), (0.5, 1000), (1.0, 1000)])
-def test_similar_casts_are_all_found(spark, monkeypatch, threshold, window_rows):
-    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", window_rows)
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
+def test_similar_casts_are_all_found(spark, threshold):
     rng = random.Random(11)
     casts = {f"m{n}": {"star", *(f"p{rng.randrange(n, n + 9)}" for _ in range(rng.randrange(12)))} for n in range(150)}
     casts |= {"copy": {"a", "b", "c"}, "original": {"a", "b", "c"}}
@@ -78,3 +82,26 @@ def test_separation_keeps_movie_and_person_ids_apart(spark):
     catalog = catalog_with(spark, {"1": {"1", "2"}, "2": {"2", "3"}, "3": {"4", "5"}})
     assert dict(rows_of(separation(catalog, "1"))) == {"1": 0, "2": 1, "3": 2, "4": None, "5": None, "alone": None}
     assert rows_of(separation(catalog, "alone").dropna()) == [("alone", 0)]
+
+
+def test_two_huge_movies_cost_only_the_people_that_they_share(spark):
+    casts = {name: {"star", *(f"{name}{n}" for n in range(30_000))} for name in ("epic", "sequel")}
+    directed = [(f"d{n}", name) for n in range(30_000) for name in casts]
+    found = collaborations(catalog_with(spark, casts, directed))
+    assert rows_of(found.groupBy("pid", "joint_movies").count()) == [("star", 2, 30_000)]
+
+
+def test_a_null_array_fails_the_audit(spark):
+    rows = [("1", "A", "", None, [("p", "", "", "", "")], []), ("2", "B", "", None, [], None)]
+    assert rows_of(audit_documents(table(spark, rows, MOVIE_DOCUMENT_SCHEMA))) == [(2, 1, 1, 1, 1, 0, False)]
+    assert audit_documents(table(spark, rows[:1], MOVIE_DOCUMENT_SCHEMA)).first().passed
+
+
+def test_previews_collect_no_cast_but_the_one_they_return(spark, data_folders):
+    def plan(query):
+        return query(spark, data_folders["supplied"])._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "collect_list" not in plan(catalog_stages.audit_documents)
+    assert plan(catalog_stages.movie_summary).count("collect_list") == 1
+    found = catalog_stages.find_by_name(spark, data_folders["supplied"]).first()
+    assert plan(catalog_stages.find_by_name).count(f" = {found['_id']})") >= 3

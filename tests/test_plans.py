@@ -4,6 +4,7 @@ import contextlib
 import io
 import random
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,9 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.errors import ConfigurationError
-from reelrank.plans.joins import lookup, tiled_join
-from reelrank.plans.lineage import StateChain, snapshot
-from reelrank.plans.ordering import in_blocks, running_totals, top_per_group
+from reelrank.plans.joins import lookup, tiled_join, tiled_pairs
+from reelrank.plans.lineage import StateChain, checkpoint, materialize, snapshot, tidy
+from reelrank.plans.ordering import in_blocks, in_file_order, running_totals, top_per_group
 from reelrank.plans.settings import fixed_partitioning
 from reelrank.plans.workspace import scratch_path, shared_folder
 from tests.support import assert_same_rows, rows_of, table
@@ -75,6 +76,17 @@ def test_tiled_join_spreads_the_pairs_of_one_key(spark, like_a_cluster):
     assert largest_share(tiled_join(left, right, "key"), F.spark_partition_id()) < 0.25
 
 
+def test_tiled_pairs_gives_every_two_members_once(spark):
+    members = spark.range(43).selectExpr("int(id < 40) AS key", "id")
+    expected = [(0, *pair) for pair in combinations(range(40, 43), 2)] + [(1, *p) for p in combinations(range(40), 2)]
+    assert rows_of(tiled_pairs(members, "key", "id", tile_rows=8)) == expected
+
+
+def test_more_ordered_parts_than_file_names_can_order_are_refused(spark):
+    with pytest.raises(ValueError, match="part files"):
+        in_file_order(spark.range(1), ["id"], 100_001)
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_totals_carry_over_between_blocks(spark, like_a_cluster, keys):
     rng = random.Random(5)
@@ -107,6 +119,22 @@ def test_a_snapshot_lies_in_the_shared_folder_until_released(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_a_tidy_function_leaves_only_the_cuts_that_its_result_reads(spark):
+    def cuts():
+        root = Path(urlparse(shared_folder(spark)).path)
+        return {*root.rglob("table-*"), *root.rglob("rdd-*")}
+
+    @tidy
+    def inner():
+        stored = materialize(materialize(checkpoint(spark.range(3), 1).rows))
+        highest = materialize(spark.range(9)).agg(F.max("id")).scalar()
+        return stored.union(checkpoint(spark.range(1), 1).rows).select(F.col("id") + highest)
+
+    before = cuts()
+    assert tidy(lambda: inner().count())() == 4 and cuts() <= before
+    assert rows_of(inner()) == [(8,), (8,), (9,), (10,)] and len(cuts() - before) == 3
+
+
 def test_a_long_chain_of_self_joins_stays_plannable_and_keeps_one_checkpoint(spark):
     shared_folder(spark)
     checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)

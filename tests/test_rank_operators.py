@@ -1,6 +1,7 @@
 """Rank operators on cases that the data folders do not reach."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators.ranks.audits import audit_ranks
 from reelrank.operators.ranks.lookups import join_names
@@ -16,6 +17,14 @@ def test_an_id_that_is_hot_on_both_sides_multiplies_in_full(spark):
     assert rows_of(join_names(ranks, names).groupBy("name").count()) == [("b", 1), ("hot", 240_000)]
 
 
+def test_equal_rows_of_a_hot_id_are_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    ranks, names = table(spark, [(1, 0.5)] * 3000, RANKS), table(spark, [(1, "hot")] * 3000, "id BIGINT, name STRING")
+    tasks = join_names(ranks, names).select(F.spark_partition_id().alias("task"))
+    made = [rows for _, rows in rows_of(tasks.groupBy("task").count())]
+    assert sum(made) == 9_000_000 and max(made) <= 9_000_000 / 4
+
+
 def test_standings_treat_both_zeros_alike_and_have_no_share_of_a_zero_total(spark, like_a_cluster):
     ranks = table(spark, [(1, 0.5), (2, 0.0), (3, -0.0), (4, -0.5)], RANKS)
     assert rows_of(standings(ranks).drop("page_rank")) == [
