@@ -13,6 +13,10 @@ class MissingInputError(ReelrankError):
     """A required file or stored table does not exist."""
 
 
+class AmbiguousInputError(ReelrankError):
+    """Several files claim to be the same input."""
+
+
 class EmptyInputError(ReelrankError):
     """The input holds nothing usable, so the last good output is left in place."""
 

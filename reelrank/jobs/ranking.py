@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.errors import MissingInputError
 from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Weights, pagerank
 from reelrank.operators.ranks.lookups import join_names
+from reelrank.plans.lineage import tidy
 from reelrank.sources.filesystem import create_marker, exists
 from reelrank.sources.graph_files import read_edge_list, read_names, read_ranks
 from reelrank.sources.sinks import read_csv, write_csv, write_rank_text
@@ -20,6 +21,7 @@ NAMES_VIEW = "names"
 NAMED_RANKS_SCHEMA = "id INT, name STRING, page_rank FLOAT"
 
 
+@tidy
 def rank_edge_list(
     spark: SparkSession,
     edges_path: str,
@@ -28,33 +30,74 @@ def rank_edge_list(
     iterations: int = ITERATIONS,
     weights: Weights = STANDARD_WEIGHTS,
     parts: int | None = None,
+    line_end: str | None = None,
 ) -> None:
     """Rank the vertices of a text edge list and replace ``output_path`` with sorted ``id rank`` lines.
 
     Like every job here it is strict, and fails on a bad line, unless it is given a ``quarantine`` folder.
+    Lines end in LF or CRLF, and with ``sources.lines.ANY_LINE_END`` as ``line_end`` also in a bare CR.
     """
-    edges = read_edge_list(spark, edges_path, quarantine and f"{quarantine}/edges")
+    edges = read_edge_list(spark, edges_path, quarantine and f"{quarantine}/edges", line_end)
     write_rank_text(pagerank(edges, iterations, weights), output_path, parts)
 
 
-def open_ranks(spark: SparkSession, ranks_path: str, quarantine: str | None = None) -> DataFrame:
+def open_ranks(
+    spark: SparkSession, ranks_path: str, quarantine: str | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read rank text, a file or a folder, and offer it to SQL as the view ``pageranks``."""
-    read_ranks(spark, ranks_path, quarantine and f"{quarantine}/ranks").createOrReplaceTempView(RANKS_VIEW)
+    read_ranks(spark, ranks_path, quarantine and f"{quarantine}/ranks", line_end).createOrReplaceTempView(RANKS_VIEW)
     return spark.table(RANKS_VIEW)
 
 
-def open_names(spark: SparkSession, names_path: str, quarantine: str | None = None) -> DataFrame:
+def open_names(
+    spark: SparkSession, names_path: str, quarantine: str | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read a names file and offer it to SQL as the view ``names``."""
-    read_names(spark, names_path, quarantine and f"{quarantine}/names").createOrReplaceTempView(NAMES_VIEW)
+    read_names(spark, names_path, quarantine and f"{quarantine}/names", line_end).createOrReplaceTempView(NAMES_VIEW)
     return spark.table(NAMES_VIEW)
 
 
+def run_statement(
+    spark: SparkSession,
+    ranks_path: str,
+    names_path: str,
+    statement: str,
+    quarantine: str | None = None,
+    line_end: str | None = None,
+) -> DataFrame:
+    """Answer a SQL query on the views ``pageranks`` and ``names`` of these files."""
+    open_ranks(spark, ranks_path, quarantine, line_end)
+    open_names(spark, names_path, quarantine, line_end)
+    return spark.sql(statement)
+
+
+def export_statement(
+    spark: SparkSession,
+    ranks_path: str,
+    names_path: str,
+    output_path: str,
+    statement: str,
+    quarantine: str | None = None,
+    line_end: str | None = None,
+) -> str:
+    """Replace ``output_path`` with CSV of all rows that ``run_statement`` gives, and return the schema to read it."""
+    result = run_statement(spark, ranks_path, names_path, statement, quarantine, line_end)
+    write_csv(result, output_path)
+    return result.schema.toNullable().toDDL()
+
+
+@tidy
 def export_named_ranks(
-    spark: SparkSession, ranks_path: str, names_path: str, output_path: str, quarantine: str | None = None
+    spark: SparkSession,
+    ranks_path: str,
+    names_path: str,
+    output_path: str,
+    quarantine: str | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Join rank text to names, replace ``output_path`` with CSV, and return that CSV as read back."""
-    ranks, names = open_ranks(spark, ranks_path, quarantine), open_names(spark, names_path, quarantine)
-    write_csv(join_names(ranks, names), output_path)
+    ranks = open_ranks(spark, ranks_path, quarantine, line_end)
+    write_csv(join_names(ranks, open_names(spark, names_path, quarantine, line_end)), output_path)
     return read_csv(spark, output_path, NAMED_RANKS_SCHEMA)
 
 
@@ -67,24 +110,25 @@ def rank_and_export(
     quarantine: str | None = None,
     iterations: int = ITERATIONS,
     weights: Weights = STANDARD_WEIGHTS,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Run ``rank_edge_list`` and then ``export_named_ranks``; after a stop between them, only the second.
 
-    Finished rank text carries a marker named after the edge files and parameters behind it. Text without
-    that marker is unfinished or stale and is written anew.
+    Finished rank text carries a marker named after the edge files, the parameters and the strictness behind it.
+    Text without that marker is unfinished or stale and is written anew.
     """
     if not exists(spark, edges_path):
         raise MissingInputError(f"no such file or folder: {edges_path}")
     files = spark.read.format("binaryFile").load(edges_path).select("path", "length", "modificationTime")
-    finished = f"{ranks_path}/_finished-{run_label(files, iterations, weights)}"
+    finished = f"{ranks_path}/_finished-{run_label(files, iterations, weights, quarantine is None, line_end)}"
     if exists(spark, finished):
         log.info("going on from the finished rank text in %s", ranks_path)
     else:
-        rank_edge_list(spark, edges_path, ranks_path, quarantine, iterations, weights)
+        rank_edge_list(spark, edges_path, ranks_path, quarantine, iterations, weights, line_end=line_end)
         create_marker(spark, finished)
-    return export_named_ranks(spark, ranks_path, names_path, output_path, quarantine)
+    return export_named_ranks(spark, ranks_path, names_path, output_path, quarantine, line_end)
 
 
-def run_label(source: DataFrame, iterations: int, weights: Weights) -> str:
+def run_label(source: DataFrame, *parameters: object) -> str:
     """A short name for ranking this input with these parameters."""
-    return hashlib.sha256(f"{content_label(source)} {iterations} {weights}".encode()).hexdigest()[:24]
+    return hashlib.sha256(f"{content_label(source)} {parameters}".encode()).hexdigest()[:24]

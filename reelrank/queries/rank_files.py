@@ -9,8 +9,14 @@ from reelrank.plans.workspace import scratch_path
 from reelrank.queries import shared_sql as sql
 from reelrank.queries.inputs import as_text
 from reelrank.sources.graph_files import read_edge_list, read_names, read_rank_listing, read_ranks
+from reelrank.sources.sinks import read_csv
 from reelrank.sources.tables import read_table
 
+VERTEX_OVERVIEW = """
+SELECT id, min(name) AS name, count(DISTINCT name) AS name_count, max(page_rank) AS page_rank
+FROM (SELECT id, NULL AS name, page_rank FROM pageranks UNION ALL SELECT id, name, NULL FROM names)
+GROUP BY id"""
+
 
 def _quarantine(spark: SparkSession) -> str:
     return scratch_path(spark, "quarantine")
@@ -90,6 +96,21 @@ JOIN (SELECT DISTINCT ON (id) id, name FROM text_name ORDER BY name) USING (id)
 GROUP BY name"""
 
 
+def sql_result_csv_export(spark: SparkSession, data_dir: str, statement: str = VERTEX_OVERVIEW) -> DataFrame:
+    """Save the whole result of a statement on the delivered ranks and names as CSV, and read that back."""
+    ranks, names = as_text(spark, data_dir, "rank_lines"), as_text(spark, data_dir, "name_lines")
+    output = scratch_path(spark, "csv")
+    schema = ranking.export_statement(spark, ranks, names, output, statement, _quarantine(spark))
+    return read_csv(spark, output, schema)
+
+
+SQL_RESULT_CSV_EXPORT_SQL = f"""
+WITH {sql.RANK_TEXT}, {sql.NAME_TEXT}
+SELECT id, name, coalesce(name_count, 0) AS name_count, page_rank
+FROM (SELECT id, max(page_rank) AS page_rank FROM text_rank GROUP BY id)
+FULL JOIN (SELECT id, min(name) AS name, count(DISTINCT name) AS name_count FROM text_name GROUP BY id) USING (id)"""
+
+
 def scan_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the delivered edge file."""
     return read_edge_list(spark, as_text(spark, data_dir, "edge_lines"), _quarantine(spark))

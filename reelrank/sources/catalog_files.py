@@ -1,31 +1,38 @@
 """Reading the five catalog tables: from delimited files, from a table of their lines, or from Parquet."""
 
 import logging
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.errors import MissingInputError
+from reelrank.errors import AmbiguousInputError, MissingInputError
 from reelrank.functions.text import delimited_fields
 from reelrank.operators.catalog.model import FIELDS, Catalog
 from reelrank.plans.lineage import evaluated_once
 from reelrank.sources.filesystem import entry_names
-from reelrank.sources.lines import PLACE_TYPE, free_line_end, number_lines, read_lines, write_lines
+from reelrank.sources.lines import ORDER_TYPE, free_line_end, number_lines, order_lines, read_lines, write_lines
 from reelrank.sources.multiline import join_continued_lines
 from reelrank.sources.tables import SCHEMAS, empty_table, read_table
 
 log = logging.getLogger(__name__)
 
+# The extensions of a delimited file, and of the compressions that Spark reads.
+EXTENSIONS = r"(?i:(\.(csv|tsv|txt))?(\.(gz|bz2|deflate|lz4|snappy|zst))?)"
+
+BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class CatalogFormat:
     """How the five files are named and delimited.
 
-    A table is found under its own name with any extension (``movies.txt``, ``movies.csv.gz``), as a folder
+    A table is found under its own name with one of the ``EXTENSIONS`` (``movies.txt``, ``movies.csv.gz``), as a folder
     of part files (``movies/``, ``file_name=movies/``), or under the name that ``file_names`` gives it.
     ``multiline`` lets quoted fields span lines; it costs extra passes, and one stray quote swallows lines.
+    Lines end in LF or CRLF, or in ``line_end``, which may be ``lines.ANY_LINE_END``.
     """
 
     file_names: Mapping[str, str] = field(default_factory=dict)
@@ -36,7 +43,7 @@ class CatalogFormat:
     def holds(self, entry: str, table: str) -> bool:
         if table in self.file_names:
             return entry == self.file_names[table]
-        return entry.removeprefix("file_name=").partition(".")[0] == table
+        return bool(re.fullmatch(f"file_name={table}|{table}{EXTENSIONS}", entry))
 
     def records(self, lines: DataFrame) -> DataFrame:
         return split_records(join_continued_lines(lines, self.separator) if self.multiline else lines, self.separator)
@@ -46,8 +53,14 @@ STANDARD_FORMAT = CatalogFormat()
 
 
 def split_records(lines: DataFrame, separator: str = ",") -> DataFrame:
-    """Replace ``line`` by ``fields``, an array as long as the record is."""
-    return lines.withColumn("fields", evaluated_once(delimited_fields(F.col("line"), separator))).drop("line")
+    """Replace ``line`` by ``fields``, an array as long as the record is.
+
+    Byte-order marks that open a record are no data. Spark drops one at the start of a file only, which would make
+    the result depend on where the lines were cut into files, or on whether they came as a table.
+    """
+    line, mark = F.col("line"), F.lit(BYTE_ORDER_MARK)
+    unmarked = lines.withColumn("line", F.when(line.startswith(mark), F.ltrim(line, mark)).otherwise(line))
+    return unmarked.withColumn("fields", evaluated_once(delimited_fields(line, separator))).drop("line")
 
 
 def name_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -67,25 +80,32 @@ def scan_records(
 
 
 def read_catalog_folder(
-    spark: SparkSession, folder: str, file_format: CatalogFormat = STANDARD_FORMAT, numbered: bool = False
+    spark: SparkSession,
+    folder: str,
+    file_format: CatalogFormat = STANDARD_FORMAT,
+    numbered: bool = False,
+    required: Collection[str] = ("movies",),
 ) -> Catalog:
-    """Read a folder of five delimited files. Only the movies are required; another missing file is empty.
+    """Read a folder of up to five delimited files. A missing one is empty unless it is ``required``.
 
-    ``line_no`` only orders the records, unless ``numbered`` asks for true numbers at the cost of a pass.
+    Other files, such as ``movies.csv.bak``, are ignored; two files for one table are an error. ``line_no`` only
+    orders the records, unless ``numbered`` asks for true numbers at the cost of a pass.
     """
     entries = entry_names(spark, folder)
     paths = {table: [f"{folder}/{entry}" for entry in entries if file_format.holds(entry, table)] for table in FIELDS}
-    if not paths["movies"]:
-        raise MissingInputError(f"no movies file in {folder}")
-    for table in FIELDS:
-        if not paths[table]:
+    for table, found in paths.items():
+        if len(found) > 1:
+            raise AmbiguousInputError(f"several {table} files: {', '.join(found)}")
+        if not found and (table in required or not any(paths.values())):
+            raise MissingInputError(f"no {table} file in {folder}")
+        if not found:
             log.warning("no %s file in %s; going on without it", table, folder)
 
     def read(table: str) -> DataFrame:
         if not paths[table]:
-            return empty_table(spark, SCHEMAS[table].replace("BIGINT", "BIGINT" if numbered else PLACE_TYPE))
+            return empty_table(spark, SCHEMAS[table].replace("BIGINT", "BIGINT" if numbered else ORDER_TYPE))
         lines = read_lines(spark, paths[table], line_end=file_format.line_end)
-        lines = number_lines(lines) if numbered else lines.withColumnRenamed("place", "line_no")
+        lines = number_lines(lines) if numbered else order_lines(lines)
         return name_fields(file_format.records(lines), FIELDS[table])
 
     return Catalog(read)

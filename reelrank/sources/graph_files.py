@@ -1,11 +1,12 @@
 """The three white-space separated text formats: edge lists, ranks and vertex names.
 
 Each ``parse_*`` function keeps every line and adds its typed fields and ``reason``, which is null for a good
-line. They work on batches and on streams. There is no comment syntax.
+line. They work on batches and on streams. There is no comment syntax. A carriage return is white space, unless a
+reader is given ``lines.ANY_LINE_END`` as its ``line_end``.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from reelrank.errors import MalformedLineError
 from reelrank.functions.numbers import finite_decimal, int32, unsigned_id
 from reelrank.functions.text import tokens
-from reelrank.sources.lines import number_lines, read_lines
+from reelrank.plans.ordering import number_rows
+from reelrank.sources.lines import number_lines, order_lines, read_lines
 from reelrank.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
@@ -55,20 +57,26 @@ def rejected(parsed: DataFrame, *origin: Column | str) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*origin, "line", "reason")
 
 
-def read_edge_list(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+def read_edge_list(
+    spark: SparkSession, path: str, quarantine_path: str | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read an edge list as (``src``, ``dst``). Strict unless bad lines have a quarantine to go to."""
-    return _screen(parse_edges(read_lines(spark, path)), quarantine_path).select("src", "dst")
+    return _screen(parse_edges(read_lines(spark, path, line_end=line_end)), quarantine_path).select("src", "dst")
 
 
-def read_ranks(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+def read_ranks(
+    spark: SparkSession, path: str, quarantine_path: str | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read rank text as (``id`` INT, ``page_rank`` FLOAT). Strict without a quarantine."""
-    good = _screen(parse_ranks(read_lines(spark, path)), quarantine_path)
+    good = _screen(parse_ranks(read_lines(spark, path, line_end=line_end)), quarantine_path)
     return good.selectExpr("id", "float(page_rank) AS page_rank")
 
 
-def read_names(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+def read_names(
+    spark: SparkSession, path: str, quarantine_path: str | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read a names file as (``id`` INT, ``name``). Strict without a quarantine."""
-    return _screen(parse_names(read_lines(spark, path)), quarantine_path).select("id", "name")
+    return _screen(parse_names(read_lines(spark, path, line_end=line_end)), quarantine_path).select("id", "name")
 
 
 def read_rank_listing(spark: SparkSession, path: str) -> DataFrame:
@@ -78,6 +86,16 @@ def read_rank_listing(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_tokens(spark: SparkSession, path: str, within: Sequence[str] = (), line_end: str | None = None) -> DataFrame:
+    """All ``tokens`` of every line that has any, whatever its format, with its ``position`` among those lines.
+
+    ``within`` names partition columns of the folder for which the numbering starts again.
+    """
+    lines = order_lines(read_lines(spark, path, within, line_end))
+    filled = lines.select(*within, "line_no", tokens("line").alias("tokens")).where("size(tokens) > 0")
+    return number_rows(filled, within, ["line_no"]).select(*within, "position", "tokens")
+
+
 def _token(index: int) -> Column:
     return F.get("tokens", index)
 

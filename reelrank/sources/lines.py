@@ -10,9 +10,21 @@ from pyspark.sql import functions as F
 from reelrank.errors import MissingInputError
 from reelrank.plans.lineage import materialize
 from reelrank.plans.ordering import in_file_order
-from reelrank.sources.tables import empty_table
+from reelrank.sources.tables import empty_table, small_table
 
 PLACE_TYPE = "STRUCT<file: STRING, split: BIGINT, serial: BIGINT>"
+ORDER_TYPE = "STRUCT<part: BIGINT, serial: BIGINT>"
+
+# As a `line_end`, this lets LF, CRLF and a bare CR all end a line.
+ANY_LINE_END = "any"
+
+# The offset of a split takes this many bits of an order key, and the number of its file the others.
+OFFSET_BITS = 42
+
+
+def line_separator(line_end: str | None) -> str | None:
+    """The ``lineSep`` that makes Spark's text reader honour a ``line_end``."""
+    return None if line_end == ANY_LINE_END else line_end or "\n"
 
 
 def read_lines(
@@ -25,7 +37,7 @@ def read_lines(
     """
     schema = ", ".join(f"{name} STRING" for name in ("value", *folder_columns))
     try:
-        text = spark.read.schema(schema).text(path, lineSep=line_end or "\n")
+        text = spark.read.schema(schema).text(path, lineSep=line_separator(line_end))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInputError(f"no such file or folder: {path}") from error
@@ -42,6 +54,20 @@ def read_lines(
     return decoded.withColumn("line", F.expr("value" if line_end else without_return)).drop("value")
 
 
+def order_lines(lines: DataFrame) -> DataFrame:
+    """Turn ``place`` into a ``line_no`` of two integers that only orders the lines. It takes no pass over them.
+
+    The broadcast has one row per input file, which Spark has listed anyway.
+    """
+    # The metadata column spells a local path with one slash, and the listing with three.
+    names = sorted(name.replace(":///", ":/", 1) for name in lines.inputFiles())
+    listed = [{"file": name, "first_part": number << OFFSET_BITS} for number, name in enumerate(names)]
+    files = F.broadcast(small_table(lines.sparkSession, listed, "file STRING, first_part BIGINT"))
+    part = "coalesce(first_part, raise_error('unlisted input file ' || place.file)) + place.split"
+    joined = lines.join(files, F.expr("place.file = file"), "left")
+    return joined.selectExpr(f"struct({part} AS part, place.serial) AS line_no", *lines.drop("place").columns)
+
+
 def number_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Turn ``place`` into ``line_no``, counted from 1 for each value of the ``within`` columns.
 

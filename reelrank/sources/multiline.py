@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import QUOTED_TEXT, separator_pattern
 from reelrank.operators.relational import nest
+from reelrank.plans.lineage import tidy
 from reelrank.plans.ordering import running_totals
 
 
+@tidy
 def join_continued_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
     """Turn (``line_no``, ``line``) into one row per record, under the number of its first line."""
     gap = separator_pattern(separator)

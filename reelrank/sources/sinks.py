@@ -1,7 +1,8 @@
-"""Exports to Parquet, rank text, CSV and JSON lines.
+"""Exports to Parquet, rank and edge text, CSV and JSON lines.
 
 Each writer replaces its target, but only once the new output is complete. What was there before is kept beside
-it as ``<name>.replaced-<id>``, so neither a failed job nor a mistyped path destroys anything.
+it as ``<name>.replaced-<id>``, so neither a failed job nor a mistyped path destroys anything. Complete output that a
+stop has left under ``<name>.ready`` is put in place by the next run.
 """
 
 import logging
@@ -40,6 +41,12 @@ def write_rank_text(ranks: DataFrame, path: str, parts: int | None = None) -> No
         ordered.select(F.expr("concat(id, ' ', string(page_rank))")).write.text(target)
 
 
+def write_edge_text(edges: DataFrame, path: str) -> None:
+    """Write headerless ``src dst`` lines, in no particular order."""
+    with _replacing(edges.sparkSession, path) as target:
+        edges.select(F.concat_ws(" ", "src", "dst")).write.text(target)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header line in every part file."""
     with _replacing(rows.sparkSession, path) as target:
@@ -65,12 +72,19 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 @contextmanager
 def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give the folder to write to, and put it in the place of ``path`` afterwards."""
-    if not exists(spark, path):
-        yield path
-        return
-    run = uuid.uuid4().hex[:8]
-    incoming, kept = f"{path.rstrip('/')}.incoming-{run}", f"{path.rstrip('/')}.replaced-{run}"
+    path = path.rstrip("/")
+    _finish_swap(spark, path)
+    incoming = f"{path}.incoming-{uuid.uuid4().hex[:8]}"
     yield incoming
-    rename(spark, path, kept)
-    rename(spark, incoming, path)
-    log.info("replaced %s; what was there is kept as %s", path, kept)
+    rename(spark, incoming, f"{path}.ready")
+    _finish_swap(spark, path)
+
+
+def _finish_swap(spark: SparkSession, path: str) -> None:
+    if not exists(spark, f"{path}.ready"):
+        return
+    if exists(spark, path):
+        kept = f"{path}.replaced-{uuid.uuid4().hex[:8]}"
+        rename(spark, path, kept)
+        log.info("replacing %s; what was there is kept as %s", path, kept)
+    rename(spark, f"{path}.ready", path)

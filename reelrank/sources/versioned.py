@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from reelrank.plans.lineage import measured
 from reelrank.plans.ordering import in_file_order
-from reelrank.sources.filesystem import create_marker, entry_names
+from reelrank.sources.filesystem import create_marker, entry_names, remove
 from reelrank.sources.tables import empty_table
 
 # Readers pay a little for every upsert since the last whole copy, so this many are folded into a new one.
@@ -47,7 +47,10 @@ class Layout:
     order_by: Sequence[str] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return in_file_order(rows, [*self.partition_by, *self.order_by]) if self.order_by else rows
+        """Bring each subfolder's rows together, so that not every task writes a file into every one."""
+        if self.order_by:
+            return in_file_order(rows, [*self.partition_by, *self.order_by])
+        return rows.hint("rebalance", *map(F.col, self.partition_by)) if self.partition_by else rows
 
 
 def content_label(rows: DataFrame) -> str:
@@ -67,6 +70,7 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     layout: Layout = field(default_factory=Layout)
+    _own_commits: list[Commit] = field(default_factory=list, init=False, repr=False)
 
     @cached_property
     def columns(self) -> list[str]:
@@ -82,12 +86,16 @@ class VersionedTable:
         """Whether the delivery or batch with this label is already in."""
         return any(commit.label == label for commit in self.commits())
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first commit. Filters and column choices reach every scan."""
+    def read(self, keys: Column | str = "true") -> DataFrame:
+        """The current rows; none before the first commit. Filters and column choices reach the scan of the rows.
+
+        ``keys`` is a condition on key columns only, which also spares the search for newer rows of other keys.
+        """
         live = self._live_commits()
-        rows = self.read_commits(live)
+        rows = self.read_commits(live).where(keys)
         if self.key and len(live) > 1:
-            newest = self.read_commits(live[1:]).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            upserted = rows.where(F.col("commit") > live[0].number)
+            newest = upserted.groupBy(*self.key).agg(F.max("commit").alias("commit"))
             same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
             replaced = F.expr(f"{same_key} AND stored.commit < newest.commit")
             rows = rows.alias("stored").join(newest.alias("newest"), replaced, "anti")
@@ -113,10 +121,24 @@ class VersionedTable:
         if self.has(label):
             return False
         self._commit(rows, Kind.CHANGE, label)
-        if self.key and len(self._live_commits()) > UPSERTS_BEFORE_COMPACTION:
-            self._commit(self.read(), Kind.COMPACTION, label)
+        if self.key:
+            self.compact_if_due()
         return True
 
+    def compact_if_due(self) -> None:
+        """Fold many commits into one. A table with a key does so by itself."""
+        live = self._live_commits()
+        if len(live) > UPSERTS_BEFORE_COMPACTION:
+            self._commit(self.read(), Kind.COMPACTION, live[-1].label)
+
+    def discard_own_versions(self) -> None:
+        """Remove the old versions that this very object wrote, but for the latest, which may still have readers."""
+        starts = [commit.number for commit in self._own_commits if commit.kind == Kind.REPLACEMENT][-2:]
+        while len(starts) == 2 and self._own_commits[0].number < starts[0]:
+            old = self._own_commits.pop(0)
+            remove(self.spark, self._marker(old))
+            remove(self.spark, self._folder(old.number))
+
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, for a retention job to remove once no reader is left on them."""
         live = [commit.number for commit in self._live_commits()]
@@ -128,6 +150,9 @@ class VersionedTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
 
+    def _marker(self, commit: Commit) -> str:
+        return f"{self.path}/_commits/{commit.number:08d}-{commit.kind}-{commit.label}"
+
     def _folder_numbers(self) -> list[int]:
         found = (re.fullmatch("commit=([0-9]+)", name) for name in entry_names(self.spark, self.path))
         return sorted(int(match[1]) for match in found if match)
@@ -135,10 +160,11 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, kind: Kind, label: str, **metrics: Column) -> dict[str, Any]:
         if not re.fullmatch("[A-Za-z0-9_.-]+", label):
             raise ValueError(f"{label!r} cannot be part of a file name")
-        number = max(self._folder_numbers(), default=0) + 1
+        commit = Commit(max(self._folder_numbers(), default=0) + 1, kind, label)
         observed, observation = measured(self.layout.arrange(rows.select(*self.columns)), **metrics)
-        observed.write.partitionBy(*self.layout.partition_by).parquet(self._folder(number))
-        create_marker(self.spark, f"{self.path}/_commits/{number:08d}-{kind}-{label}")
+        observed.write.partitionBy(*self.layout.partition_by).parquet(self._folder(commit.number))
+        create_marker(self.spark, self._marker(commit))
+        self._own_commits.append(commit)
         return observation.get
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from reelrank.sources.lines import line_separator
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -15,9 +17,11 @@ def watch_folder(
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_text(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str | None = None
+) -> DataFrame:
     """Stream the UTF-8 text files that arrive in ``folder`` or below it, as (``file_name``, ``line``)."""
-    text = _reader(spark, files_per_batch).text(folder, lineSep="\n")
+    text = _reader(spark, files_per_batch).text(folder, lineSep=line_separator(line_end))
     return text.selectExpr("_metadata.file_name", "make_valid_utf8(value) AS line")
 
 

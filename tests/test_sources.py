@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelrank.errors import MalformedLineError, MissingInputError
-from reelrank.sources import versioned
+from reelrank.sources import sinks, versioned
 from reelrank.sources.catalog_files import scan_records, split_records
+from reelrank.sources.filesystem import rename
 from reelrank.sources.graph_files import read_edge_list, read_names, read_rank_listing, read_ranks
 from reelrank.sources.lines import number_lines, read_lines
 from reelrank.sources.multiline import join_continued_lines
@@ -93,6 +94,26 @@ def test_an_export_replaces_its_target_only_when_complete_and_keeps_what_was_the
     assert [kept.read_text() for kept in tmp_path.glob("export.replaced-*")] == ["a plain file"]
 
 
+def test_an_export_that_stops_between_its_renames_is_put_in_place_by_the_next_run(spark, tmp_path, monkeypatch):
+    target, failing = str(tmp_path / "export"), spark.range(4).selectExpr("if(id = 3, raise_error('stop'), id)")
+
+    def stop_at_target(spark, path, new_path):
+        if new_path == target:
+            raise InterruptedError
+        rename(spark, path, new_path)
+
+    with pytest.raises(PySparkException):
+        write_csv(failing, target)
+    assert not (tmp_path / "export").exists()
+    write_csv(table(spark, [(1, "old")], PAIRS), target)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(sinks, "rename", stop_at_target)
+        write_csv(table(spark, [(1, "new")], PAIRS), target)
+    with pytest.raises(PySparkException):
+        write_csv(failing, target)
+    assert rows_of(read_csv(spark, target, PAIRS)) == [(1, "new")]
+
+
 def test_a_versioned_table_upserts_each_label_once(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), PAIRS, ["id"])
     assert rows_of(stored.read()) == []
