@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.graph.structure import weighted_links
 from reelrank.operators.ranks.lookups import best_ranks
 from reelrank.operators.relational import keep_last
-from reelrank.plans.lineage import snapshot
+from reelrank.plans.lineage import snapshot, tidy
 from reelrank.sources.graph_files import accepted, parse_numeric_edges, parse_ranks, rejected
 from reelrank.sources.versioned import VersionedTable, content_label
 
@@ -29,6 +29,7 @@ class LinkTable:
         """Start afresh from a table of edges."""
         self.table.replace(weighted_links(edges).selectExpr("*", "'unchanged' AS change", "'' AS crawl"))
 
+    @tidy
     def merge(self, lines: DataFrame, label: str | None = None) -> None:
         """Add a crawl's new pairs and raise the counts of known ones."""
         label = label or content_label(lines)
@@ -43,7 +44,6 @@ class LinkTable:
             "src", "dst", "links + zeroifnull(stored) AS links", "nvl2(stored, 'updated', 'inserted') AS change"
         )
         self.table.add(changed.withColumn("crawl", F.lit(label)), label)
-        crawl.release()
 
     def read(self) -> DataFrame:
         """The pairs, with the ``change`` that the latest crawl made: 'inserted', 'updated' or 'unchanged'."""

@@ -9,13 +9,14 @@ from reelrank.jobs.ranking import run_label
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Walk, Weights, normalize
 from reelrank.operators.graph.structure import vertex_type, weighted_links
-from reelrank.plans.lineage import Snapshot
+from reelrank.plans.lineage import Snapshot, tidy
 from reelrank.plans.settings import fixed_partitioning
 from reelrank.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
+@tidy
 def rank_resumably(
     edges: DataFrame,
     progress_path: str,
@@ -31,7 +32,7 @@ def rank_resumably(
     """
     spark = edges.sparkSession
     vertex = f"id {vertex_type(edges)}"
-    progress = VersionedTable(spark, progress_path, f"{vertex}, out_degree BIGINT, home DOUBLE, rank DOUBLE")
+    progress = VersionedTable(spark, progress_path, f"{vertex}, out_degree BIGINT, rank DOUBLE")
     with LinkGraph(weighted_links(edges)) as graph:
         run = run_label(graph.links, iterations, weights)
         walk = Walk(graph, rank=weights)
@@ -43,6 +44,7 @@ def rank_resumably(
             with fixed_partitioning(spark, graph.partitions):
                 totals = progress.replace(walk.step(state), f"{run}-{done}", **walk.dangling_totals)
             state = Snapshot(progress.read(), totals)
+            progress.discard_own_versions()
     published = VersionedTable(spark, output_path, f"{vertex}, page_rank DOUBLE")
     published.replace(normalize(state.rows, graph.vertex_count), run)
     return published.read()

@@ -6,14 +6,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.graph.frontier import peel, reach
 from reelrank.operators.graph.labels import follow_pointers, label_ends, name_groups, relabel
 from reelrank.operators.graph.messaging import LinkGraph
-from reelrank.operators.graph.structure import both_ways, undirected_pairs, usable_edges, weighted_links
+from reelrank.operators.graph.structure import both_ways, degrees, undirected_pairs, usable_edges, weighted_links
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import materialize, snapshot
+from reelrank.plans.lineage import materialize, snapshot, tidy
 
 
+@tidy
 def weak_components(edges: DataFrame) -> DataFrame:
     """Every vertex's ``component`` and ``component_size`` when direction is ignored.
 
@@ -34,6 +36,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return name_groups(materialize(members), "component")
 
 
+@tidy
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every vertex's group of mutually reachable vertices, and whether it ``is_trap``: linked inside only.
 
@@ -42,62 +45,48 @@ def strong_components(edges: DataFrame) -> DataFrame:
     the links and keeps the best id from either side. The same id from both sides puts it into that vertex's
     component. No component spans two different pairs of ids, so the next pass needs only the links within a pair.
     """
-    with LinkGraph(both_ways(weighted_links(edges))) as whole:
-        passes = [_mark_central_component(whole)]
-        links = whole.links.where("src != dst")
-        while not (undecided := passes[-1].where("(upstream = downstream) IS NOT TRUE")).isEmpty():
-            labelled = label_ends(links, undecided.selectExpr("id", "struct(upstream, downstream) AS label"))
-            links = materialize(labelled.where("src_label = dst_label").select(*links.columns))
-            with LinkGraph(links) as rest:
-                passes.append(_spread_ids(rest, _trim(rest), seed=len(passes)))
-        decided = F.expr("coalesce(max(if(upstream = downstream, upstream, NULL)), id) AS label")
-        members = materialize(stack(passes).groupBy("id").agg(decided))
-        leaving = label_ends(whole.links.where("forward"), members).groupBy(F.col("src_label").alias("label"))
-        traps = materialize(leaving.agg(F.expr("bool_and(src_label = dst_label) AS is_trap")).where("is_trap"))
+    whole = materialize(weighted_links(edges))
+    vertices = materialize(degrees(whole))
+    links = whole.where("src != dst")
+    passes = [_central_component(links, vertices)]
+    while not (links := _trimmed(_without(links, passes[-1].where("upstream = downstream")))).isEmpty():
+        with LinkGraph(both_ways(links)) as rest:
+            passes.append(_spread_ids(rest, seed=len(passes)))
+        labelled = label_ends(links, passes[-1].selectExpr("id", "struct(upstream, downstream) AS label"))
+        links = labelled.where("src_label = dst_label").select(*links.columns)
+    decided = stack(passes).where("upstream = downstream")
+    members = materialize(vertices.join(decided, "id", "left").selectExpr("id", "coalesce(upstream, id) AS label"))
+    leaving = label_ends(whole, members).groupBy(F.col("src_label").alias("label"))
+    traps = materialize(leaving.agg(F.expr("bool_and(src_label = dst_label) AS is_trap")).where("is_trap"))
     flagged = name_groups(lookup(members, traps, "label", "left"), "component")
     return flagged.selectExpr("id", "component", "component_size", "is_trap IS TRUE AS is_trap")
 
 
-def _mark_central_component(graph: LinkGraph) -> DataFrame:
-    """Every id, with the most linked vertex as ``upstream`` and ``downstream`` if both are in one component.
-
-    It searches ``ahead`` of that vertex and ``behind`` it at once. When one search has ended, the other only
-    matters among the vertices that the first has found, so long tails outside are never walked.
-    """
-
-    def widen(rows: DataFrame) -> DataFrame:
-        news = rows.where("new_ahead OR new_behind").select("id", "new_ahead", "new_behind")
-        heard = [F.expr("bool_or(forward) AS now_ahead"), F.expr("bool_or(NOT forward) AS now_behind")]
-        return graph.exchange(rows, news, *heard, along="if(forward, new_ahead, new_behind)").selectExpr(
-            "id",
-            "ahead OR now_ahead IS TRUE AS ahead",
-            "behind OR now_behind IS TRUE AS behind",
-            "NOT ahead AND now_ahead IS TRUE AS new_ahead",
-            "NOT behind AND now_behind IS TRUE AS new_behind",
-        )
-
-    centre = F.lit(next(iter(graph.most_linked(1)), None))
-    flags = dict.fromkeys(("ahead", "behind", "new_ahead", "new_behind"), F.col("id") == centre)
-    is_done = "least(count_if(new_ahead OR (new_behind AND ahead)), count_if(new_behind OR (new_ahead AND behind))) = 0"
-    states = graph.states().iterate(graph.vertices.withColumns(flags), widen, done=F.expr(is_done))
-    found = next(state.rows for state in states if state.metrics["done"])
-    mark = F.when(F.expr("ahead AND behind"), centre).cast(found.schema["id"].dataType)
-    return materialize(found.select("id", mark.alias("upstream"), mark.alias("downstream")))
+def _central_component(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The ids in the component of the most linked vertex, with that as ``upstream`` and ``downstream``."""
+    first = vertices.orderBy(F.desc("in_degree"), "id").first()
+    centre = F.lit(first and first.id).cast(vertices.schema["id"].dataType)
+    seed = vertices.where(F.col("id") == centre)
+    ahead = reach(links, seed).selectExpr("id AS src")
+    way_back = lookup(links, ahead, "src", "semi").selectExpr("dst AS src", "src AS dst")
+    return reach(way_back, seed).select("id", centre.alias("upstream"), centre.alias("downstream"))
 
 
-def _trim(graph: LinkGraph) -> DataFrame:
-    """The ids left after repeatedly dropping the vertices without a link in or without a link out."""
+def _without(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        links = lookup(links, vertices.selectExpr(f"id AS {end}"), end, "anti")
+    return materialize(links)
 
-    def drop_loose_ends(rows: DataFrame) -> DataFrame:
-        alive = rows.where("NOT loose").select("id")
-        heard = graph.exchange(alive, alive, F.expr("bool_or(forward) AND bool_or(NOT forward) AS on_a_route"))
-        return heard.selectExpr("id", "on_a_route IS NOT TRUE AS loose")
 
-    return graph.states().settle(graph.vertices.selectExpr("id", "false AS loose"), drop_loose_ends, "loose")
+@tidy
+def _trimmed(links: DataFrame) -> DataFrame:
+    """The links left without the vertices that no cycle leads to, and those that lead to none."""
+    links = _without(links, peel(links))
+    return _without(links, peel(links.selectExpr("dst AS src", "src AS dst")))
 
 
-def _spread_ids(graph: LinkGraph, ids: DataFrame, seed: int) -> DataFrame:
-    """For each of these ids, the best one that reaches it (``upstream``) and that it reaches (``downstream``).
+def _spread_ids(graph: LinkGraph, seed: int) -> DataFrame:
+    """For each id, the best one that reaches it (``upstream``) and that it reaches (``downstream``).
 
     The best id is the first in a random order, so that a vertex seldom has to change its mind.
     """
@@ -117,5 +106,5 @@ def _spread_ids(graph: LinkGraph, ids: DataFrame, seed: int) -> DataFrame:
         news = rows.where(has_news).select("id", "new_upstream", "new_downstream")
         return graph.exchange(rows, news, *offers).selectExpr("id", *updates)
 
-    start = ids.selectExpr("id", *[f"id AS {prefix}{side}" for side in sides for prefix in ("", "new_")])
+    start = graph.vertices.selectExpr("id", *[f"id AS {prefix}{side}" for side in sides for prefix in ("", "new_")])
     return graph.states().settle(start, pass_on, has_news).select("id", *sides)

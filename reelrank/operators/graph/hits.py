@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.structure import both_ways, weighted_links
+from reelrank.plans.lineage import tidy
 
 
+@tidy
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """Every vertex's ``hub`` and ``authority`` score, each summing to 1.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import materialize
+from reelrank.plans.lineage import materialize, tidy
 
 POINTER_HOPS = 3
 
@@ -22,6 +22,7 @@ def relabel(members: DataFrame, merges: DataFrame) -> DataFrame:
     return followed.selectExpr("id", "coalesce(later, label) AS label")
 
 
+@tidy
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Label each vertex of (``id``, ``next``) by where a few steps along the pointers lead.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.graph.structure import edge_ends
-from reelrank.plans.lineage import StateChain, checkpoint, snapshot
+from reelrank.plans.lineage import StateChain, checkpoint, materialize, snapshot
 from reelrank.plans.settings import fixed_partitioning, partition_count
 
 LINKS_PER_SMALL_TASK = 40_000
@@ -39,17 +39,20 @@ class LinkGraph:
             self.partitions,
             edges=F.expr("zeroifnull(sum(out_degree))"),
             dangling=F.expr("count_if(out_degree = 0)"),
-            hubs=F.expr(f"collect_list(if(targets > {hub_size}, id, NULL))"),
+            hubs=F.expr(f"count_if(targets > {hub_size})"),
         )
         self.vertices = summary.rows.drop("targets")
         self.vertex_count = summary.count
         self.edge_count = summary.metrics["edges"]
         self.dangling_count = summary.metrics["dangling"]
-        self.hubs = list(summary.metrics["hubs"])
-        self._from_hub = F.col("src").isin(self.hubs)
+        self.hubs = summary.rows.where(F.col("targets") > hub_size).selectExpr("id AS src")
+        ordinary, self._of_hubs = self.links, None
         with fixed_partitioning(spark, self.partitions):
-            self._by_source = _cache(self.links.where(~self._from_hub), "src")
-            self._of_hubs = _cache(self.links.where(self._from_hub), "dst") if self.hubs else None
+            if summary.metrics["hubs"]:
+                self.hubs = F.broadcast(materialize(self.hubs))
+                ordinary = self.links.join(self.hubs, "src", "anti")
+                self._of_hubs = _cache(self.links.join(self.hubs, "src", "semi"), "dst")
+            self._by_source = _cache(ordinary, "src")
 
     def __enter__(self) -> Self:
         return self
@@ -73,7 +76,8 @@ class LinkGraph:
         outgoing = messages.withColumnRenamed("id", "src")
         delivered = self._by_source.join(outgoing.hint("shuffle_hash"), "src")
         if self._of_hubs is not None:
-            delivered = delivered.union(self._of_hubs.join(F.broadcast(outgoing.where(self._from_hub)), "src"))
+            from_hubs = F.broadcast(outgoing.join(self.hubs, "src", "semi"))
+            delivered = delivered.union(self._of_hubs.join(from_hubs, "src"))
         return delivered.withColumnRenamed("dst", "id")
 
     def send(self, messages: DataFrame, *combined: Column, along: str = "") -> DataFrame:

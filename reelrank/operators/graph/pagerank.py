@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.graph.messaging import LinkGraph
-from reelrank.operators.graph.structure import weighted_links
-from reelrank.plans.lineage import Snapshot, checkpoint
+from reelrank.operators.graph.structure import vertices, weighted_links
+from reelrank.plans.lineage import Snapshot, checkpoint, tidy
 from reelrank.sources.tables import small_table
 
 ITERATIONS = 10
@@ -49,8 +49,8 @@ STANDARD_WEIGHTS = Weights()
 class Walk:
     """The iteration itself, for one or several settings of the weights that share each pass over the links.
 
-    A state has ``id``, ``out_degree``, ``home`` (the vertex's share of teleports, 1 on average) and one rank
-    column per setting. Its metrics hold each column's total over the dangling vertices.
+    A state has ``id``, ``out_degree``, one rank column per setting and, unless it is 1 for all, ``home``: the vertex's
+    share of teleports. Its metrics hold each column's total over the dangling vertices.
     """
 
     def __init__(self, graph: LinkGraph, **weights_by_column: Weights):
@@ -62,30 +62,31 @@ class Walk:
 
     def uniform_start(self) -> Snapshot:
         """Every vertex at rank 1, and all equally at home."""
-        ones = [f"1D AS {name}" for name in ("home", *self._weights)]
+        ones = [f"1D AS {name}" for name in self._weights]
         totals = dict.fromkeys(self.dangling_totals, float(self.graph.dangling_count))
         return Snapshot(self.graph.vertices.selectExpr("id", "out_degree", *ones), totals)
 
-    def step(self, state: Snapshot) -> DataFrame:
-        """The rows of the next state, with the ranks they came from as ``previous_*``."""
+    def step(self, state: Snapshot, with_previous: bool = False) -> DataFrame:
+        """The rows of the next state; on request with the ranks they came from, as ``previous_*``."""
         shares = state.rows.where("out_degree > 0").selectExpr(
             "id", *[f"{rank} / out_degree AS {rank}" for rank in self._weights]
         )
         inflows = [F.expr(f"sum(links * {rank}) AS inflow_{rank}") for rank in self._weights]
         others = max(self.graph.vertex_count - 1, 1)
-        columns = ["id", "out_degree", "home"]
+        columns = [name for name in ("id", "out_degree", "home") if name in state.rows.columns]
+        home = "home" if "home" in columns else 1
         for rank, weights in self._weights.items():
             spread = f"({state.metrics[f'dangling_{rank}']}D - if(out_degree = 0, {rank}, 0)) / {others}"
             inflow = f"coalesce(inflow_{rank}, 0) + {spread}"
-            updated = f"{weights.teleport}D * home + {weights.stay}D * {rank} + {weights.follow}D * ({inflow})"
-            columns += [f"{rank} AS previous_{rank}", f"{updated} AS {rank}"]
+            updated = f"{weights.teleport}D * {home} + {weights.stay}D * {rank} + {weights.follow}D * ({inflow})"
+            columns += [f"{rank} AS previous_{rank}"] * with_previous + [f"{updated} AS {rank}"]
         return self.graph.exchange(state.rows, shares, *inflows).selectExpr(*columns)
 
     def iterate(self, state: Snapshot, **metrics: Column) -> Iterator[Snapshot]:
-        """The states after each further iteration. Asking for the next one discards the last."""
+        """The states after each further iteration. The next discards the last. Metrics may use ``previous_*``."""
         states = self.graph.states()
         while True:
-            state = states.advance(self.step(state), **self.dangling_totals, **metrics)
+            state = states.advance(self.step(state, with_previous=bool(metrics)), **self.dangling_totals, **metrics)
             yield state
 
     def run(self, start: Snapshot, iterations: int) -> DataFrame:
@@ -96,11 +97,25 @@ class Walk:
         return next(islice(states, iterations if self.graph.vertex_count else 0, None)).rows
 
 
+def starting_ranks(edges: DataFrame) -> DataFrame:
+    """Every vertex's (``id``, ``rank``) before the first iteration: 1 each, so N in all."""
+    return vertices(edges).withColumn("rank", F.lit(1.0))
+
+
+@tidy
+def undivided_ranks(edges: DataFrame, iterations: int, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
+    """Every vertex's (``id``, ``rank``) after some iterations and before ``normalize``. They still sum to N."""
+    with LinkGraph(weighted_links(edges)) as graph:
+        walk = Walk(graph, rank=weights)
+        return walk.run(walk.uniform_start(), iterations).select("id", "rank")
+
+
 def normalize(state: DataFrame, vertex_count: int) -> DataFrame:
     """(``id``, ``page_rank``): the ranks divided by N, and not by whatever they happen to sum to."""
     return state.selectExpr("id", f"rank / {max(vertex_count, 1)} AS page_rank")
 
 
+@tidy
 def rank_links(links: DataFrame, iterations: int = ITERATIONS, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """``pagerank`` for a graph whose repeated edges are already counted in a ``links`` column."""
     with LinkGraph(links) as graph:
@@ -113,6 +128,7 @@ def pagerank(edges: DataFrame, iterations: int = ITERATIONS, weights: Weights =
     return rank_links(weighted_links(edges), iterations, weights)
 
 
+@tidy
 def pagerank_until_settled(
     edges: DataFrame, tolerance: float = 1e-4, max_iterations: int = 100, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
@@ -128,6 +144,7 @@ def pagerank_until_settled(
         return normalize(settled.rows, graph.vertex_count).withColumn("rounds", F.lit(done))
 
 
+@tidy
 def pagerank_trace(edges: DataFrame, iterations: int = ITERATIONS, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """One row per iteration: how far ranks moved, where they pile up and whether their total is kept."""
     measures = {
@@ -146,6 +163,7 @@ def pagerank_trace(edges: DataFrame, iterations: int = ITERATIONS, weights: Weig
     return small_table(edges.sparkSession, trace, TRACE_SCHEMA)
 
 
+@tidy
 def pagerank_from(
     edges: DataFrame, ranks: DataFrame, iterations: int = ITERATIONS, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
@@ -154,7 +172,7 @@ def pagerank_from(
         size = max(graph.vertex_count, 1)
         walk = Walk(graph, rank=weights)
         earlier = graph.vertices.join(ranks.where("page_rank > 0"), "id", "left").selectExpr(
-            "id", "out_degree", "1D AS home", f"coalesce(page_rank, 1 / {size}) AS rank"
+            "id", "out_degree", f"coalesce(page_rank, 1 / {size}) AS rank"
         )
         unscaled = checkpoint(earlier, graph.partitions, total=F.sum("rank"), **walk.dangling_totals)
         total = unscaled.metrics["total"] or 1.0
@@ -165,6 +183,7 @@ def pagerank_from(
         return normalize(walk.run(start, iterations), size)
 
 
+@tidy
 def personalized_pagerank(
     edges: DataFrame, home: Sequence[Any] | int, iterations: int = ITERATIONS, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
@@ -183,6 +202,7 @@ def personalized_pagerank(
         return ranked.selectExpr("id", "home > 0 AS is_home", "rank AS page_rank")
 
 
+@tidy
 def pagerank_sweep(edges: DataFrame, settings: Mapping[str, Weights], iterations: int = ITERATIONS) -> DataFrame:
     """(``setting``, ``id``, ``page_rank``) under several named weights, for about the price of one run."""
     if not settings:

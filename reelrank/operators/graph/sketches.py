@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.graph.structure import usable_edges, vertices
 from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import materialize, snapshot
+from reelrank.plans.lineage import materialize, snapshot, tidy
 
 # With this many buckets for each vertex that could be heavy, an average bucket stays far below the threshold.
 BUCKETS_PER_HEAVY_TARGET = 16
@@ -24,6 +24,7 @@ def estimate_referrers(edges: DataFrame, precision: int = 13) -> DataFrame:
     return counted.selectExpr("id", "links", "least(greatest(estimate, 1), links) AS referrers")
 
 
+@tidy
 def heavy_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
     """The vertices that draw at least ``share`` of all edges, with their number of ``links``.
 
@@ -41,6 +42,7 @@ def heavy_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
     return candidates.groupBy("id").agg(F.count("*").alias("links")).where(is_heavy)
 
 
+@tidy
 def estimate_reach(edges: DataFrame, hops: int = 3, precision: int = 9) -> DataFrame:
     """Per vertex, an estimate of how many vertices lie within ``hops`` links, itself included.
 

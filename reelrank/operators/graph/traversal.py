@@ -1,109 +1,33 @@
-"""Walking a graph level by level, to any depth.
+"""Distances and dead ends, to any depth."""
 
-A walk usually settles most vertices within a few levels and then follows a thin tail for many more. Each level
-is one Spark job, so a large graph is cut down to its unsettled part before that tail is walked.
-"""
-
-from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.graph.messaging import LinkGraph
-from reelrank.operators.graph.structure import weighted_links
-from reelrank.operators.relational import stack
-from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import materialize
-
-# Cutting pays for a graph of this size: once half of it is settled and the frontier is down to this share of it,
-# or after this many dead-end layers.
-MIN_VERTICES_TO_SHRINK = 200_000
-THIN_FRONTIER = 0.1
-SHALLOW_LAYERS = 16
+from reelrank.operators.graph.frontier import peel, reach
+from reelrank.operators.graph.structure import degrees, weighted_links
+from reelrank.plans.lineage import materialize, tidy
 
 
+@tidy
 def hop_distances(edges: DataFrame, start: Any = None) -> DataFrame:
     """Every vertex's fewest ``hops`` from ``start``, and the smallest ``previous_id`` on such a route.
 
     Both are null for a vertex that cannot be reached. ``start`` defaults to the most linked vertex.
     """
-    with LinkGraph(weighted_links(edges)) as graph:
-        is_start = F.col("id").isin(graph.most_linked(1) if start is None else [start])
-        return _search(graph, _unsearched(graph.vertices, is_start)).drop("fresh")
+    vertices = materialize(degrees(edges))
+    most_linked = vertices.orderBy(F.desc("in_degree"), "id").limit(1)
+    reached = reach(weighted_links(edges), most_linked if start is None else vertices.where(F.col("id") == start))
+    return vertices.join(reached, "id", "left").selectExpr("id", "level AS hops", "via AS previous_id")
 
 
+@tidy
 def dead_end_layers(edges: DataFrame) -> DataFrame:
     """The vertices from which every route ends, with the length of their longest route as ``layer``.
 
     Dangling vertices are layer 0, and a vertex is pruned right after the last of its targets. Whatever lies
     on a cycle or leads to one is never pruned and gives no row.
     """
-    with LinkGraph(weighted_links(edges.selectExpr("dst AS src", "src AS dst"))) as backwards:
-        start = backwards.vertices.selectExpr(
-            "id", "in_degree = 0 AS fresh", "if(in_degree = 0, 0, NULL) AS layer", "in_degree AS open_links"
-        )
-        return _prune(backwards, start).where("layer IS NOT NULL").select("id", "layer")
-
-
-def _unsearched(vertices: DataFrame, is_start: Column) -> DataFrame:
-    flagged = vertices.select("id", is_start.alias("fresh"))
-    return flagged.selectExpr("*", "if(fresh, 0, NULL) AS hops", "nullif(id, id) AS previous_id")
-
-
-def _search(graph: LinkGraph, rows: DataFrame) -> DataFrame:
-    """Go on from the ``fresh`` vertices until no new one is reached."""
-    is_open = F.expr("fresh OR hops IS NULL")
-    counts = {"fresh": F.count_if("fresh"), "open": F.count_if(is_open)}
-    for state in graph.states().iterate(rows, partial(_next_level, graph), **counts):
-        if not state.metrics["fresh"]:
-            return state.rows
-        is_tail = state.metrics["open"] <= state.count / 2 and state.metrics["fresh"] <= THIN_FRONTIER * state.count
-        if state.count >= MIN_VERTICES_TO_SHRINK and is_tail:
-            break
-    with _links_into(graph, state.rows.where("hops IS NULL")) as rest:
-        open_rows = state.rows.where(is_open)
-        searched = _search(rest, materialize(open_rows.join(rest.vertices, "id", "semi")))
-        return stack([state.rows.where(~is_open), open_rows.join(rest.vertices, "id", "anti"), searched])
-
-
-def _next_level(graph: LinkGraph, rows: DataFrame) -> DataFrame:
-    frontier = rows.where("fresh").select("id", "hops")
-    return graph.exchange(rows, frontier, F.expr("min(hops) + 1 AS offer"), F.expr("min(src) AS via")).selectExpr(
-        "id",
-        "hops IS NULL AND offer IS NOT NULL AS fresh",
-        "coalesce(hops, offer) AS hops",
-        "if(hops IS NULL, via, previous_id) AS previous_id",
-    )
-
-
-def _prune(backwards: LinkGraph, rows: DataFrame) -> DataFrame:
-    """Prune until nothing more falls. For a long tail, first rule out all vertices that lead to a self-loop."""
-    states = backwards.states().iterate(rows, partial(_next_layer, backwards), fresh=F.count_if("fresh"))
-    for layer, state in enumerate(states, 1):
-        if not state.metrics["fresh"]:
-            return state.rows
-        if state.count >= MIN_VERTICES_TO_SHRINK and layer >= SHALLOW_LAYERS:
-            break
-    loops = backwards.links.where("src = dst").selectExpr("src AS id", "true AS loops")
-    on_loop = materialize(_unsearched(backwards.vertices.join(loops, "id", "left"), F.expr("loops IS TRUE")))
-    hopeful = _search(backwards, on_loop).where("hops IS NULL")
-    open_rows = materialize(state.rows.where("fresh OR layer IS NULL").join(hopeful, "id", "semi"))
-    with _links_into(backwards, open_rows) as rest:
-        deeper = rest.states().settle(open_rows, partial(_next_layer, rest), "fresh")
-    return state.rows.where("NOT fresh").union(deeper)
-
-
-def _next_layer(backwards: LinkGraph, rows: DataFrame) -> DataFrame:
-    pruned = rows.where("fresh").select("id", "layer")
-    told = backwards.exchange(rows, pruned, F.expr("sum(links) AS closed"), F.expr("max(layer) + 1 AS above"))
-    return told.selectExpr(
-        "id",
-        "closed <=> open_links AS fresh",
-        "if(closed = open_links, above, layer) AS layer",
-        "open_links - coalesce(closed, 0) AS open_links",
-    )
-
-
-def _links_into(graph: LinkGraph, vertices: DataFrame) -> LinkGraph:
-    return LinkGraph(lookup(graph.links, materialize(vertices.selectExpr("id AS dst")), "dst", "semi"))
+    backwards = materialize(weighted_links(edges.selectExpr("dst AS src", "src AS dst")))
+    return peel(backwards).selectExpr("id", "level AS layer")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reelrank.operators.graph.labels import label_ends
 from reelrank.operators.graph.structure import edge_ends, undirected_pairs
 from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import evaluated_once, materialize
+from reelrank.plans.lineage import evaluated_once, materialize, tidy
 
 
+@tidy
 def count_triangles(edges: DataFrame) -> DataFrame:
     """Every vertex's ``degree``, ``triangles`` and ``clustering``, ignoring direction, repeats and self-loops.
 

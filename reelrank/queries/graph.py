@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.jobs.encoding import VertexDictionary
 from reelrank.jobs.merges import LinkTable
 from reelrank.operators.graph import components, sketches, structure, traversal
 from reelrank.operators.graph.communities import find_communities
+from reelrank.operators.graph.cores import core_numbers
 from reelrank.operators.graph.triangles import count_triangles
 from reelrank.operators.ranks.lookups import add_display_name
 from reelrank.plans.workspace import scratch_path
@@ -107,6 +109,26 @@ FROM (SELECT src, dst, false AS crawled FROM edge UNION ALL SELECT src, dst, tru
 GROUP BY src, dst"""
 
 
+def vertex_id_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store integer codes for the stored vertices, extend them by the later crawl, and rewrite that crawl with them."""
+    dictionary = VertexDictionary(spark, scratch_path(spark, "dictionary"))
+    dictionary.extend(stored_edges(spark, data_dir))
+    return dictionary.encode(read_table(spark, data_dir, "edge_lines"), scratch_path(spark, "coded-crawl"))
+
+
+VERTEX_ID_ENCODING_SQL = f"""
+WITH {sql.STORED_GRAPH}, {sql.EDGE_TEXT},
+seen AS (SELECT id::VARCHAR AS id, 0 AS turn FROM vertex UNION ALL SELECT unnest([src, dst]), 1 FROM text_edge),
+coded AS (SELECT id, row_number() OVER (ORDER BY min(turn), id) - 1 AS code FROM seen GROUP BY id)
+SELECT line_no, src, dst, s.code AS src_code, d.code AS dst_code
+FROM text_edge JOIN coded s ON s.id = src JOIN coded d ON d.id = dst"""
+
+
+def vertex_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each vertex lies in the densely linked core, which tells the core from the fringe."""
+    return core_numbers(stored_edges(spark, data_dir))
+
+
 def vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles and local clustering per vertex."""
     return count_triangles(stored_edges(spark, data_dir))

@@ -164,28 +164,29 @@ FROM scored GROUP BY id"""
 
 
 def init_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank that every vertex starts with."""
-    return ranker.pagerank(stored_edges(spark, data_dir), iterations=0)
+    """The rank that every vertex starts with, which is 1."""
+    return ranker.starting_ranks(stored_edges(spark, data_dir)).toDF("id", "page_rank")
 
 
-INIT_RANKS_SQL = f"WITH {sql.STORED_GRAPH} SELECT id, 1 / (FROM size) AS page_rank FROM vertex"
+INIT_RANKS_SQL = f"WITH {sql.STORED_GRAPH} SELECT id, 1::DOUBLE AS page_rank FROM vertex"
 
 
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranks after a single iteration."""
-    return ranker.pagerank(stored_edges(spark, data_dir), iterations=1)
+    """The ranks after a single iteration, which still sum to the number of vertices."""
+    return ranker.undivided_ranks(stored_edges(spark, data_dir), iterations=1).toDF("id", "page_rank")
 
 
-PAGERANK_STEP_SQL = f"WITH RECURSIVE {sql.STORED_GRAPH}, {sql.walk(iterations=1)} SELECT * FROM walk_result"
+_STEPPED = f"WITH RECURSIVE {sql.STORED_GRAPH}, {sql.walk(iterations=1)}"
+PAGERANK_STEP_SQL = f"{_STEPPED} SELECT id, rank AS page_rank FROM walk WHERE step = 1"
 
 
 def normalize_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved scores divided by their number, which takes scores that average 1 to ranks that sum to 1."""
-    scores = kept_ranks(spark, data_dir).withColumnRenamed("page_rank", "rank")
-    return ranker.normalize(scores, scores.count())
+    """The ranks of that iteration divided by the number of vertices, so that they sum to 1."""
+    ranks = ranker.undivided_ranks(stored_edges(spark, data_dir), iterations=1)
+    return ranker.normalize(ranks, ranks.count())
 
 
-NORMALIZE_RANKS_SQL = f"WITH {sql.KEPT_RANKS} SELECT id, page_rank / count(*) OVER () AS page_rank FROM kept_rank"
+NORMALIZE_RANKS_SQL = f"{_STEPPED} SELECT * FROM walk_result"
 
 _FLOWS = f"""
 WITH {sql.STORED_GRAPH}, {sql.KEPT_RANKS},

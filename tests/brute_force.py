@@ -96,6 +96,21 @@ def triangles(edges):
     return rows
 
 
+def core_numbers(edges):
+    neighbours = {vertex: set() for vertex in vertices_of(edges)}
+    for src, dst in edges:
+        neighbours[src] |= {dst} - {src}
+        neighbours[dst] |= {src} - {dst}
+    degrees, rows, core = {vertex: len(others) for vertex, others in neighbours.items()}, [], 0
+    while neighbours:
+        weakest = min(neighbours, key=lambda vertex: len(neighbours[vertex]))
+        core = max(core, len(neighbours[weakest]))
+        rows.append((weakest, degrees[weakest], core))
+        for other in neighbours.pop(weakest):
+            neighbours[other].remove(weakest)
+    return rows
+
+
 def modularity(edges, community):
     pairs = {(min(edge), max(edge)) for edge in edges if edge[0] != edge[1]}
     volumes = Counter(community[end] for pair in pairs for end in pair)

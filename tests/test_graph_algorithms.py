@@ -6,10 +6,12 @@ from itertools import pairwise
 
 import pytest
 
-from reelrank.operators.graph import components, messaging, sketches, traversal
+from reelrank.operators.graph import components, frontier, messaging, sketches, traversal
 from reelrank.operators.graph.communities import find_communities
+from reelrank.operators.graph.cores import core_numbers
 from reelrank.operators.graph.triangles import count_triangles
 from reelrank.operators.ranks.statistics import PERMILLES, estimate_quantiles
+from reelrank.plans.lineage import snapshot
 from tests import brute_force
 from tests.support import assert_same_rows, edge_table, rows_of, run_sql, supplied_data, table
 
@@ -39,6 +41,7 @@ def supplied_edges(scale):
         (components.strong_components, brute_force.strong_components),
         (traversal.dead_end_layers, brute_force.dead_end_layers),
         (count_triangles, brute_force.triangles),
+        (core_numbers, brute_force.core_numbers),
     ],
 )
 def test_operator_agrees_with_plain_python(spark, edges, operator, plain):
@@ -50,26 +53,39 @@ def test_hop_distances_from_a_chosen_start(spark, edges):
     assert rows_of(traversal.hop_distances(edge_table(spark, edges), start)) == brute_force.hop_distances(edges, start)
 
 
-def test_a_search_that_shrinks_its_graph_on_the_way_finds_the_same_routes(spark, monkeypatch):
-    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 60)
-    monkeypatch.setattr(traversal, "MIN_VERTICES_TO_SHRINK", 1)
-    monkeypatch.setattr(traversal, "THIN_FRONTIER", 0.5)
+def test_hop_distances_of_the_supplied_graph(spark):
     stored = supplied_edges("sf0.001")
     assert rows_of(traversal.hop_distances(edge_table(spark, stored), 7)) == brute_force.hop_distances(stored, 7)
 
 
-def test_a_long_dead_end_is_pruned_on_a_shrunken_graph(spark, monkeypatch):
-    monkeypatch.setattr(traversal, "MIN_VERTICES_TO_SHRINK", 1)
-    monkeypatch.setattr(traversal, "SHALLOW_LAYERS", 2)
+def test_a_long_dead_end_of_the_supplied_graph_is_pruned(spark):
     stored = [*supplied_edges("sf0.001"), *pairwise([7, *range(-15, 0)]), (-12, -3), (-20, -21), (-21, -20), (-21, -9)]
     assert_same_rows(rows_of(traversal.dead_end_layers(edge_table(spark, stored))), brute_force.dead_end_layers(stored))
 
 
+def test_a_chain_off_a_large_cycle_is_pruned_without_writing_the_cycle_again(spark, monkeypatch):
+    written = []
+
+    def counting_snapshot(rows, **metrics):
+        written.append(snapshot(rows, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(frontier, "snapshot", counting_snapshot)
+    stored = [*pairwise([*range(5000), 0]), *pairwise([0, *range(-10, 0)])]
+    assert rows_of(traversal.dead_end_layers(edge_table(spark, stored))) == [(v, -1 - v) for v in range(-10, 0)]
+    assert sum(saved.count for saved in written) < 40
+
+
 def test_strong_components_of_the_supplied_graph(spark):
     stored = supplied_edges("sf0.001")
     assert rows_of(components.strong_components(edge_table(spark, stored))) == brute_force.strong_components(stored)
 
 
+def test_core_numbers_of_the_supplied_graph(spark):
+    stored = [*supplied_edges("sf0.001"), (-1, -1)]
+    assert_same_rows(rows_of(core_numbers(edge_table(spark, stored))), brute_force.core_numbers(stored))
+
+
 def test_a_self_loop_is_a_trap_and_a_dangling_vertex_is_not(spark):
     found = components.strong_components(edge_table(spark, ["aa", "bb", "bc"], "STRING"))
     assert rows_of(found) == [("a", "a", 1, True), ("b", "b", 1, False), ("c", "c", 1, False)]
@@ -99,6 +115,14 @@ def test_planted_communities_are_recovered(spark):
     assert find_communities(edge_table(spark, planted)).modularity >= 0.95 * truth
 
 
+def test_communities_do_not_depend_on_the_layout_and_sweeps_go_on_while_they_pay(spark, configure):
+    stored = brute_force.planted_groups(4, groups=8, size=20, inside=50, between=90) + [(0, v) for v in range(160)]
+    found = find_communities(edge_table(spark, stored))
+    assert found.modularity > find_communities(edge_table(spark, stored), min_gain=1).modularity
+    configure({"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert rows_of(find_communities(edge_table(spark, stored[::-1])).members) == rows_of(found.members)
+
+
 def test_referrer_estimates_are_within_five_percent(spark):
     stored = supplied_edges("sf0.01") + [(src, -1) for src in range(50_000)]
     links, referrers = Counter(dst for _, dst in stored), Counter(dst for _, dst in set(stored))

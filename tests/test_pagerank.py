@@ -47,7 +47,7 @@ def test_hubs_are_spread_and_rank_like_any_vertex(spark, monkeypatch):
     monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 10)
     edges = brute_force.random_edges(4, 60, 90) + [(3, target) for target in range(60)] + [(5, 7)] * 70
     with LinkGraph(weighted_links(edge_table(spark, edges))) as graph:
-        assert (graph.hubs, graph.partitions) == ([3], 4)
+        assert (rows_of(graph.hubs), graph.partitions) == ([(3,)], 4)
     ranks = pagerank(edge_table(spark, edges), 4, Weights(0.2, 0.5, 0.3))
     assert_same_rows(rows_of(ranks), brute_force.pagerank(edges, 4, 0.2, 0.5, 0.3).items())
 
@@ -97,6 +97,11 @@ def test_a_resumed_run_ignores_a_half_written_iteration_and_publishes_last(spark
     assert "going on after iteration 2" in caplog.text
 
 
+def test_a_resumable_run_keeps_only_its_last_two_iterations(spark, tmp_path):
+    rank_resumably(edge_table(spark, SMALL_GRAPH), str(tmp_path / "progress"), str(tmp_path / "ranks"), iterations=4)
+    assert sorted(folder.name for folder in tmp_path.glob("progress/commit=*")) == ["commit=3", "commit=4"]
+
+
 def test_progress_of_another_input_or_other_weights_is_refused(spark, tmp_path):
     edges, paths = edge_table(spark, SMALL_GRAPH), (str(tmp_path / "progress"), str(tmp_path / "ranks"))
     assert rank_resumably(edges, *paths, stop_after=1) is None
@@ -137,3 +142,12 @@ def test_two_stages_reuse_only_finished_rank_text_of_the_same_edges(spark, tmp_p
     assert run()[1].isdisjoint(first_parts)
     edges.write_text("2 2\n")
     assert run()[0] == [(2, "Noor", 1.0)]
+
+
+def test_a_strict_run_does_not_take_over_the_rank_text_of_a_lenient_one(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("edges.txt", "names.txt", "ranks", "csv")]
+    (tmp_path / "edges.txt").write_text("0 1\nlonely\n")
+    (tmp_path / "names.txt").write_text("1 Noor\n")
+    assert ranking.rank_and_export(spark, *paths, str(tmp_path / "quarantine"), iterations=1).count() == 1
+    with pytest.raises(MalformedLineError):
+        ranking.rank_and_export(spark, *paths, iterations=1)
