@@ -1,7 +1,7 @@
 """Recommending performers to directors.
 
-People mostly work within one circle. Circles are learned from past casting, and a director is offered those
-whom the most directors of their circle have cast.
+People mostly work within one circle. Circles are learned from past casting, and a director is offered those of
+their circle whom the most directors of that circle have cast.
 """
 
 from pyspark.sql import DataFrame
@@ -10,90 +10,106 @@ from pyspark.sql import functions as F
 from reelrank.models.shortlists import Recommendations, Shortlister
 from reelrank.operators.catalog.model import ACTING, DIRECTING, Catalog
 from reelrank.operators.relational import stack
-from reelrank.plans.joins import lookup, pair_counts, tiled_join
-from reelrank.plans.lineage import materialize
+from reelrank.plans.joins import lookup, tiled_join
+from reelrank.plans.lineage import materialize, tidy
 
 HOLD_OUT_EVERY = 5
 
+# A movie with more directors than this is not paired with its cast director by director. No result depends on it.
+SMALL_CREW = 4
 
-class WorkHistory:
-    """Who has worked with whom, in the movies to learn from and in the held-out fifth.
 
-    The *epic*, the movie with the most directors times cast, is never expanded into pairs. Its people carry
-    the flags ``led_epic`` and ``in_epic`` instead, and a pair with both flags has met there.
+class Acquaintance:
+    """Which directors and persons share a movie, without listing all such pairs.
+
+    Directors with the same set of large-crew movies form a ``troupe``, which meets the casts of those movies once for
+    all its members (``shared``). Only a director's further acquaintances are listed as their ``own``.
     """
 
-    def __init__(self, catalog: Catalog):
-        movies = catalog.entities("movies").selectExpr("mid", f"line_no % {HOLD_OUT_EVERY} = 0 AS held_out")
-        directed = materialize(lookup(catalog.memberships(DIRECTING), movies, "mid"))
-        cast = materialize(catalog.memberships(ACTING))
-        epic = pair_counts(directed, cast, "mid").orderBy(F.desc("pairs"), "mid").take(1)
-        is_epic = F.col("mid").isin([movie.mid for movie in epic])
-        self._epic_crew = directed.where(is_epic).selectExpr("did", "held_out", "true AS led_epic")
-        self._epic_cast = cast.where(is_epic).selectExpr("pid", "true AS in_epic")
-        self._pairs = materialize(
-            tiled_join(directed.where(~is_epic), cast, "mid")
-            .groupBy("did", "pid")
-            .agg(F.expr("bool_or(NOT held_out) AS known"), F.expr("bool_or(held_out) AS met_later"))
-        )
-        self.known = self._pairs.where("known").select("did", "pid")
-        with_cast = lookup(directed.where("NOT held_out"), cast.select("mid").distinct(), "mid", "semi")
-        self.directors = materialize(with_cast.groupBy("did").agg(F.bool_or(is_epic).alias("led_epic")))
-
-    def with_popularity(self, persons: DataFrame) -> DataFrame:
-        """Add ``in_epic`` and the number of directors who know the person."""
-        epic_directors = self.directors.where("led_epic").count()
-        counted = lookup(self.known, self.directors, "did").groupBy("pid").agg(
-            F.expr("count(*) AS directors"), F.expr("count_if(NOT led_epic) AS other_directors")
-        )
-        popularity = f"if(in_epic, {epic_directors} + zeroifnull(other_directors), zeroifnull(directors))"
-        flagged = persons.join(counted, "pid", "left").join(self._epic_cast, "pid", "left")
-        return flagged.selectExpr("pid", "in_epic IS TRUE AS in_epic", f"{popularity} AS popularity")
+    def __init__(self, directed: DataFrame, cast: DataFrame):
+        crews = directed.groupBy("mid").agg(F.expr(f"count(*) > {SMALL_CREW} AS is_large"))
+        sized = lookup(directed, crews, "mid")
+        troupe = F.expr("bit_xor(if(is_large, xxhash64(mid), 0)) AS troupe")
+        self.directors = materialize(sized.groupBy("did").agg(troupe))
+        leaders = lookup(sized, self.directors, "did").selectExpr("mid", "troupe", "if(is_large, NULL, did) AS did")
+        met = materialize(tiled_join(leaders.distinct(), cast, "mid").drop("mid").distinct())
+        self.shared = met.where("did IS NULL").drop("did")
+        self.own = materialize(lookup(met.where("did IS NOT NULL"), self.shared, ["troupe", "pid"], "anti"))
+
+    def directors_knowing(self, directors: DataFrame, persons: DataFrame) -> DataFrame:
+        """Add to ``persons`` how many directors know them: all as ``popularity``, their ``circle`` as ``backers``."""
+        troupes = directors.groupBy("troupe").agg(F.count("*").alias("popularity"))
+        in_circle = directors.groupBy("troupe", "circle").agg(F.count("*").alias("backers"))
+        together = lookup(lookup(self.shared, persons, "pid"), troupes, "troupe")
+        singly = lookup(lookup(self.own, persons, "pid"), directors.selectExpr("did", "circle AS theirs"), "did")
+        tallies = [
+            lookup(together, in_circle, ["troupe", "circle"], "left"),
+            singly.selectExpr("pid", "circle", "1L AS popularity", "bigint(circle = theirs) AS backers"),
+        ]
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("popularity", "backers")]
+        return stack([persons, *tallies]).groupBy("pid", "circle").agg(*sums)
 
     def with_hits(self, candidates: DataFrame) -> DataFrame:
-        """Add ``hit``, which is true for a pair that shares a held-out movie."""
-        crew = self._epic_crew.where("held_out").drop("held_out")
-        flagged = lookup(lookup(candidates, crew, "did", "left"), self._epic_cast, "pid", "left")
-        checked = flagged.join(self._pairs.where("met_later"), ["did", "pid"], "left")
-        return checked.selectExpr(*candidates.columns, "met_later OR (led_epic AND in_epic) AS hit")
+        """Add ``hit``, which is true for a pair that has met and otherwise null."""
+        placed = lookup(candidates, self.directors, "did", "left")
+        in_troupe = lookup(placed, self.shared.selectExpr("*", "true AS together"), ["troupe", "pid"], "left")
+        checked = in_troupe.join(self.own.selectExpr("did", "pid", "true AS singly"), ["did", "pid"], "left")
+        return checked.selectExpr(*candidates.columns, "together OR singly AS hit")
 
 
-def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 2) -> Recommendations:
+@tidy
+def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 3) -> Recommendations:
     """For each director with a past cast, ``count`` persons they have not worked with, best first.
 
-    ``score`` is the number of directors in the circle who have cast the person, plus a fraction below 1 that
-    grows with the person's overall popularity.
+    For someone of the director's circle, ``score`` is the number of directors there who have cast them. For everyone,
+    it includes a fraction below 1 that grows with the person's overall popularity.
     """
-    history = WorkHistory(catalog)
-    persons = materialize(history.with_popularity(catalog.ids("persons")))
-    circles = _learn_circles(history.known, persons, sweeps)
-
-    # There is a list per circle and one of everyone, each also in an edition without the cast of the epic.
-    list_name = "concat_ws('/', string(circle), string(led_epic)) AS list"
-    backed = lookup(history.known, circles, "did").groupBy("circle", "pid").agg(F.count("*").alias("backers"))
-    lists = (
-        stack([lookup(backed, persons, "pid"), persons])
-        .selectExpr("*", "explode(if(in_epic, array(false), array(false, true))) AS led_epic")
-        .selectExpr(list_name, "pid", "popularity", "zeroifnull(backers) + popularity / (popularity + 1) AS merit")
-    )
-    directors = history.directors.join(history.known.groupBy("did").count(), "did", "left").join(circles, "did", "left")
-    readers = directors.withColumn("circle", F.expr("explode(array_distinct(array(circle, NULL)))")).selectExpr(
-        "did", list_name, "zeroifnull(count) AS knows"
-    )
+    movies = catalog.entities("movies").selectExpr("mid", f"line_no % {HOLD_OUT_EVERY} = 0 AS held_out")
+    cast = materialize(catalog.memberships(ACTING))
+    with_cast = movies.join(cast.select("mid").distinct(), "mid")
+    directed = materialize(lookup(catalog.memberships(DIRECTING), with_cast, "mid"))
+    earlier, later = (directed.where(f"held_out = {flag}").drop("held_out") for flag in (False, True))
+    known = Acquaintance(earlier, cast)
+
+    director_circles, person_circles = _learn_circles(earlier, cast, sweeps)
+    counted = known.directors.join(known.own.groupBy("did").agg(F.count("*").alias("knows")), "did", "left").fillna(0)
+    directors = materialize(counted.join(director_circles, "did", "left"))
+    persons = materialize(catalog.ids("persons").join(person_circles, "pid", "left"))
+
+    # There is a list per circle and one of everyone. Each troupe gets an edition of them without those it has met.
+    lists = F.expr("explode(array_compact(array(string(circle), 'everyone'))) AS list")
+    merit = "if(list = 'everyone', 0, backers) + popularity / (popularity + 1) AS merit"
+    entries = known.directors_knowing(directors, persons).select("*", lists)
+    entries = materialize(entries.selectExpr("list", "pid", "popularity", merit))
+    readers = directors.select("*", lists)
+    needs = readers.groupBy("troupe", "list").agg(F.expr(f"max(knows) + {count} AS wants"))
+    troupes = lookup(needs, known.shared.groupBy("troupe").agg(F.count("*").alias("knows")), "troupe", "left")
+    editions = Shortlister("troupe", "pid", count).first_unknown(materialize(troupes.fillna(0)), entries, known.shared)
+
+    edition = F.expr("concat(troupe, '/', list)")
     shortlister = Shortlister("did", "pid", count)
-    offered = shortlister.first_unknown(materialize(readers), lists, history.known)
+    offered = shortlister.first_unknown(
+        readers.withColumn("list", edition),
+        materialize(editions.withColumn("list", edition).drop("troupe")),
+        known.own.drop("troupe"),
+    )
     eligible = offered.groupBy("did", "pid").agg(F.max("merit").alias("score"), F.max("popularity").alias("popularity"))
-    return shortlister.pick_and_evaluate(history.with_hits(eligible))
+    return shortlister.pick_and_evaluate(Acquaintance(later, cast).with_hits(eligible))
+
 
+def _learn_circles(directed: DataFrame, cast: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
+    """The ``circle`` of directors and of persons, by majority votes from director to movie to person and back.
 
-def _learn_circles(known: DataFrame, persons: DataFrame, sweeps: int) -> DataFrame:
-    """Persons take the circle of most of their directors, then directors that of most of their persons."""
-    # Someone with a single director could only echo that director's own circle.
-    ties = materialize(lookup(known, persons.where("popularity > 1"), "pid", "semi"))
-    circles = ties.selectExpr("did", "xxhash64(did) AS circle").distinct()
+    Votes pass through the movies, so every movie counts and none costs more than its own links.
+    """
+    cast = materialize(lookup(cast, directed.select("mid").distinct(), "mid", "semi"))
+    # Someone with a single movie could only echo that movie's own circle.
+    voters = materialize(lookup(cast, cast.groupBy("pid").count().where("count > 1"), "pid", "semi"))
+    of_directors = directed.selectExpr("did", "xxhash64(did) AS circle").distinct()
     for _ in range(sweeps):
-        circles = _majority(ties, _majority(ties, circles, "did", "pid"), "pid", "did")
-    return materialize(circles)
+        of_persons = _majority(voters, _majority(directed, of_directors, "did", "mid"), "mid", "pid")
+        of_directors = materialize(_majority(directed, _majority(voters, of_persons, "pid", "mid"), "mid", "did"))
+    return of_directors, _majority(cast, _majority(directed, of_directors, "did", "mid"), "mid", "pid")
 
 
 def _majority(ties: DataFrame, circles: DataFrame, voter: str, elected: str) -> DataFrame:

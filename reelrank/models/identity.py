@@ -7,22 +7,21 @@ from reelrank.functions.names import fold, without_letter
 from reelrank.operators.catalog.model import DIRECTING, RELATIONS, Catalog
 from reelrank.operators.graph.components import weak_components
 from reelrank.operators.relational import stack
-from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import materialize, snapshot
+from reelrank.plans.joins import lookup, tiled_join
+from reelrank.plans.lineage import materialize, snapshot, tidy
 
-# Shorter names are too often one letter away from somebody else's.
-MIN_LETTERS_FOR_TYPO = 10
-# In a small catalog every cast is a large share of all people; chances assume at least this many.
-MIN_POPULATION = 10_000
 
-
-def resolve_identities(catalog: Catalog, max_chance: float = 0.02) -> DataFrame:
+@tidy
+def resolve_identities(catalog: Catalog, max_chance: float = 0.02, min_letters_for_typo: int = 10) -> DataFrame:
     """Every person and director with its ``identity``, the smallest ``kind:id`` of the same individual.
 
-    Two records match if their names agree, up to case, accents, punctuation and one typo, and they share a
-    setting: a movie, or the body of work of one director. A common name in a large setting proves nothing, so
-    a match is refused where more than ``max_chance`` namesakes are to be expected there by chance. Matching
-    records are tied to the smallest among them and never compared pairwise; identities are the components.
+    Two records match if their names agree, up to case, accents and punctuation, and they share settings: movies, or
+    the body of work of any director. Names of ``min_letters_for_typo`` or more may also be one typo apart; shorter
+    ones are too often one letter away from somebody else's.
+
+    Every shared setting is evidence, the weaker the larger its share of all people is. The evidence adds up, and the
+    records match if at most ``max_chance`` namesakes would share all those settings by chance. The records of a
+    setting are tied to the smallest among them and never compared pairwise; identities are the components.
     """
     records = snapshot(
         stack(
@@ -30,12 +29,9 @@ def resolve_identities(catalog: Catalog, max_chance: float = 0.02) -> DataFrame:
             for each in RELATIONS
         ).withColumns({"record": F.concat_ws(":", "kind", "id"), "folded": fold(F.concat("fname", "lname"))})
     )
-    spellings = materialize(_shared_spellings(records.rows))
-    sightings = lookup(_settings(catalog, spellings.select("record").distinct()), spellings, "record")
-    chance = F.expr(f"(holders - 1) * ((crowd - 1) / {max(records.count, MIN_POPULATION)})")
-    telling = materialize(sightings.where(chance <= max_chance).select("spelling", "setting", "record"))
-    anchors = telling.groupBy("spelling", "setting").agg(F.min("record").alias("dst"))
-    matches = lookup(telling, anchors, ["spelling", "setting"]).selectExpr("record AS src", "dst").where("src != dst")
+    spellings = materialize(_shared_spellings(records.rows, min_letters_for_typo))
+    sightings = materialize(lookup(_settings(catalog, spellings.select("record").distinct()), spellings, "record"))
+    matches = _chances(sightings, records.count).where(F.col("chance") <= max_chance).select("src", "dst")
     merged = weak_components(materialize(matches.distinct())).withColumnRenamed("id", "record")
     return records.rows.join(merged, "record", "left").selectExpr(
         "kind",
@@ -47,10 +43,21 @@ def resolve_identities(catalog: Catalog, max_chance: float = 0.02) -> DataFrame:
     )
 
 
-def _shared_spellings(records: DataFrame) -> DataFrame:
+def _chances(sightings: DataFrame, population: int) -> DataFrame:
+    """For pairs of records, the expected number of namesakes who share all their common settings by ``chance``."""
+    anchors = sightings.groupBy("spelling", "setting").agg(F.min("record").alias("dst"))
+    met = lookup(sightings.withColumnRenamed("record", "src"), anchors, ["spelling", "setting"]).where("src != dst")
+    pair = ["src", "dst", "spelling", "holders"]
+    # A movie and the work of its directors are not independent, so each movie counts by its smallest shared setting.
+    smallest = met.groupBy(*pair, "mid").agg(F.expr("min(struct(crowd, setting)) AS best")).drop("mid").distinct()
+    evidence = f"greatest(ln({max(population - 1, 1)} / (best.crowd - 1)), 0)"
+    return smallest.groupBy(*pair).agg(F.expr(f"(holders - 1) * exp(-sum({evidence})) AS chance"))
+
+
+def _shared_spellings(records: DataFrame, min_letters_for_typo: int) -> DataFrame:
     """(``record``, ``spelling``, ``holders``) for each form of a name that another record has as well."""
     # Position length + 1 lies behind the last letter and stands for the name as it is.
-    positions = f"sequence(if(length(folded) < {MIN_LETTERS_FOR_TYPO}, length(folded) + 1, 1), length(folded) + 1)"
+    positions = f"sequence(if(length(folded) < {min_letters_for_typo}, length(folded) + 1, 1), length(folded) + 1)"
     forms = F.array_distinct(F.transform(F.expr(positions), lambda at: F.xxhash64(without_letter("folded", at))))
     spellings = records.where("folded != ''").select("record", F.explode(forms).alias("spelling"))
     shared = spellings.groupBy("spelling").agg(
@@ -62,15 +69,15 @@ def _shared_spellings(records: DataFrame) -> DataFrame:
 
 
 def _settings(catalog: Catalog, records: DataFrame) -> DataFrame:
-    """These records' movies and the work of each movie's first director, with the ``crowd`` of credits there."""
+    """These records' movies and the work of each movie's directors, with the ``crowd`` of credits there."""
     appearances = stack(
         catalog.valid_links(each).selectExpr("mid", f"concat('{each.noun}:', {each.key}) AS record")
         for each in RELATIONS
     )
-    leads = catalog.valid_links(DIRECTING).groupBy("mid").agg(F.min_by("did", "line_no").alias("lead"))
-    movies = appearances.groupBy("mid").count().join(leads, "mid", "left")
-    setting = "explode(array(concat('movie:', mid), concat('director:', lead))) AS setting"
-    of_movies = materialize(movies.selectExpr("mid", "count", setting))
+    sizes = appearances.groupBy("mid").count()
+    works = catalog.memberships(DIRECTING).selectExpr("mid", "concat('director:', did) AS setting")
+    movies = sizes.withColumn("setting", F.expr("concat('movie:', mid)"))
+    of_movies = materialize(stack([movies, lookup(works, sizes, "mid")]))
     crowds = of_movies.groupBy("setting").agg(F.sum("count").alias("crowd"))
-    placed = lookup(lookup(appearances, records, "record", "semi"), of_movies, "mid")
-    return lookup(placed.select("record", "setting").distinct(), crowds, "setting")
+    placed = tiled_join(lookup(appearances, records, "record", "semi").distinct(), of_movies.drop("count"), "mid")
+    return lookup(placed, crowds, "setting")

@@ -38,9 +38,11 @@ class Shortlister:
 
         Someone who ``knows`` n items finds those among the first n + ``count`` places, so the work is linear in
         the known pairs. Places are searched in pages, which bounds the arrays of a reader who knows everything.
+        A column ``wants`` of the readers takes the place of ``count``.
         """
         placed = materialize(number_rows(lists, ["list"], [F.desc("merit"), self.item], "place"))
-        reach = readers.selectExpr(self.who, "list", f"knows + {self.count} AS depth")
+        wants = "wants" if "wants" in readers.columns else self.count
+        reach = readers.selectExpr(self.who, "list", f"int({wants}) AS wants", f"knows + {wants} AS depth")
         taken = lookup(lookup(known, reach, self.who), placed.select("list", self.item, "place"), ["list", self.item])
         page = [self.who, "list", "start"]
         marks = stack(
@@ -49,11 +51,11 @@ class Shortlister:
                 taken.where("place <= depth").withColumn("start", F.expr(f"place - (place - 1) % {PLACES_PER_PAGE}")),
             ]
         )
-        searched = f"sequence(start, start + least(count(place) + {self.count}, {PLACES_PER_PAGE}) - 1)"
-        free = F.expr(f"slice(array_except({searched}, collect_list(place)), 1, {self.count}) AS free")
-        pages = spread_by(marks.select(*page, "place"), *page).groupBy(*page).agg(free)
+        searched = f"sequence(start, start + least(count(place) + max(wants), {PLACES_PER_PAGE}) - 1)"
+        free = F.expr(f"slice(array_except({searched}, collect_list(place)), 1, max(wants)) AS free")
+        pages = spread_by(marks.select(*page, "place", "wants"), *page).groupBy(*page).agg(free)
         wanted = pages.select(self.who, "list", F.explode("free").alias("place"))
-        return lookup(wanted, placed, ["list", "place"]).drop("list", "place")
+        return lookup(wanted, placed, ["list", "place"]).drop("place")
 
     def pick_and_evaluate(self, eligible: DataFrame) -> Recommendations:
         """Keep the best by ``score``, and count how many are a ``hit`` beside the best by ``popularity``."""

@@ -15,8 +15,10 @@ from reelrank.models.identity import resolve_identities
 from reelrank.models.links import predict_links
 from reelrank.models.ratings import estimate_ratings
 from reelrank.queries.learned import DEFAULT_CUTOFF
+from reelrank.sources.catalog_files import read_catalog_tables
+from reelrank.sources.tables import read_table
 from tests import brute_force
-from tests.support import catalog_of, edge_table, rows_of, table
+from tests.support import catalog_of, edge_table, rows_of, supplied_data, table
 
 DATED_EDGES = "src BIGINT, dst BIGINT, seen_at TIMESTAMP"
 
@@ -104,17 +106,42 @@ def test_a_director_gets_all_remaining_persons_if_they_are_few(spark):
     assert [row[:3] for row in rows_of(recommend_performers(catalog).rows)] == [("d", 1, "new"), ("d", 2, "newer")]
 
 
-def test_a_movie_with_a_huge_cast_and_crew_is_known_without_being_expanded(spark):
-    people = [str(n) for n in range(30_000)]
+def test_two_movies_with_huge_casts_and_crews_are_known_without_being_expanded(spark):
+    members = {"epic": range(30_000), "sequel": range(5, 30_005)}
+    links = [(str(n), mid) for mid, numbers in members.items() for n in numbers]
     catalog = catalog_of(
         spark,
-        movies=[("epic", "", "", "")],
-        persons=[(pid, "", "", "") for pid in ("new", *people)],
-        directors=[(did, "", "") for did in people],
-        cast_links=[(pid, "epic", "") for pid in people],
-        director_links=[(did, "epic") for did in people],
+        movies=[(mid, "", "", "") for mid in members],
+        persons=[(str(pid), "", "", "") for pid in ("new", *range(30_005))],
+        directors=[(str(did), "", "") for did in range(30_005)],
+        cast_links=[(*link, "") for link in links],
+        director_links=links,
     )
-    assert rows_of(recommend_performers(catalog).rows.groupBy("pid").count()) == [("new", 30_000)]
+    offered = dict(rows_of(recommend_performers(catalog).rows.groupBy("pid").count()))
+    assert offered == {"new": 30_005} | {str(pid): 5 for pid in [*range(5), *range(30_000, 30_005)]}
+
+
+def test_the_largest_movie_counts_for_circles_and_backers(spark):
+    casts = {"largest": "abcd", "small": "a"}
+    catalog = catalog_of(
+        spark,
+        movies=[(mid, "", "", "") for mid in casts],
+        persons=[(pid, "", "", "") for pid in "abcde"],
+        directors=[(did, "", "") for did in "xyz"],
+        cast_links=[(pid, mid, "") for mid, cast in casts.items() for pid in cast],
+        director_links=[("x", "largest"), ("y", "largest"), ("z", "small")],
+    )
+    scores = dict(rows_of(recommend_performers(catalog).rows.where("did = 'z'").select("pid", "score")))
+    assert scores == pytest.approx(dict.fromkeys("bcd", 2 + 2 / 3) | {"e": 0})
+
+
+def test_the_models_beat_their_baselines_on_the_largest_supplied_tables(spark, tmp_path):
+    catalog = read_catalog_tables(spark, supplied_data("sf0.1"))
+    ratings, casting = estimate_ratings(catalog, str(tmp_path / "model")), recommend_performers(catalog)
+    links = predict_links(read_table(spark, supplied_data("sf0.1"), "edges"), DEFAULT_CUTOFF)
+    assert ratings.test_error <= 0.9 * ratings.baseline_error
+    assert casting.hits >= 2 * casting.baseline_hits > 0
+    assert links.hits >= 1.2 * links.baseline_hits > 0
 
 
 def test_link_predictions_learn_that_links_are_returned(spark, monkeypatch):
@@ -156,6 +183,7 @@ def test_identities_need_a_similar_name_and_shared_work(spark):
         "7": ("Bo", "Li", "a"),
         "8": ("", "", "a"),
         "9": ("", "", "a"),
+        **{f"x{n}": ("", str(n), "uncredited") for n in range(2000)},
     }
     catalog = catalog_of(
         spark,
@@ -170,7 +198,7 @@ def test_identities_need_a_similar_name_and_shared_work(spark):
     assert identities == {
         **{f"person:{pid}": ("person:1", 3) for pid in "123"},
         **{record: ("director:1", 2) for record in ("director:1", "person:5")},
-        **{f"person:{pid}": (f"person:{pid}", 1) for pid in "46789"},
+        **{f"person:{pid}": (f"person:{pid}", 1) for pid in people.keys() - set("1235")},
     }
 
 
@@ -182,3 +210,25 @@ def test_a_common_name_in_a_huge_cast_is_no_evidence(spark):
         cast_links=[(str(pid), "epic", "") for pid in range(1000)],
     )
     assert resolve_identities(catalog).where("identity_size > 1").isEmpty()
+
+
+def namesakes_merge(spark, casts, director_links=()):
+    """Whether two records of one rare name, among two thousand people, become one."""
+    catalog = catalog_of(
+        spark,
+        movies=[(mid, "", "", "") for mid in casts],
+        persons=[(str(n), "", "Quenneville" if n < 2 else str(n), "") for n in range(2000)],
+        directors=[(did, "", did) for did, _ in director_links],
+        cast_links=[(str(n), mid, "") for mid, cast in casts.items() for n in cast],
+        director_links=director_links,
+    )
+    return resolve_identities(catalog).where("identity_size = 2").count() == 2
+
+
+def test_a_shared_director_counts_wherever_their_link_stands(spark):
+    assert namesakes_merge(spark, {"a": [0], "b": [1]}, [("x", "a"), ("y", "b"), ("both", "a"), ("both", "b")])
+
+
+def test_the_weak_evidence_of_large_casts_adds_up(spark):
+    assert not namesakes_merge(spark, {"a": range(250)})
+    assert namesakes_merge(spark, {"a": range(250), "b": [0, 1, *range(1000, 1248)]})
