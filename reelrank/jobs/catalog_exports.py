@@ -9,8 +9,10 @@ from reelrank.operators.catalog.documents import (
     build_documents,
     build_filmographies,
 )
+from reelrank.operators.catalog.mending import mend_movies
 from reelrank.operators.catalog.model import Catalog
 from reelrank.operators.catalog.network import costar_pairs
+from reelrank.plans.lineage import materialize, tidy
 from reelrank.sources.sinks import read_json_lines, write_json_lines, write_parquet
 
 
@@ -29,8 +31,19 @@ def store_filmographies(catalog: Catalog, path: str) -> DataFrame:
     return persons.sparkSession.read.schema(PERSON_DOCUMENT_SCHEMA).parquet(path)
 
 
+@tidy
 def store_costar_graph(catalog: Catalog, path: str) -> DataFrame:
     """Write the pairs of persons who share movies as an edge table."""
     pairs = costar_pairs(catalog)
     write_parquet(pairs, path)
     return pairs.sparkSession.read.schema(pairs.schema).parquet(path)
+
+
+@tidy
+def store_typed_movies(catalog: Catalog, path: str, review_path: str) -> DataFrame:
+    """Write the typed movie table, and for review the original records of the movies with a problem."""
+    movies = materialize(mend_movies(catalog))
+    write_parquet(movies.where("size(problems) > 0").select("original.*", "problems"), review_path)
+    typed = movies.drop("original")
+    write_parquet(typed, path)
+    return typed.sparkSession.read.schema(typed.schema).parquet(path)

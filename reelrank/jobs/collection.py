@@ -1,133 +1,106 @@
-"""The stored movie collection: loading it, looking movies up, and merging later deliveries into it."""
+"""The stored movie collection: loading it, looking movies up, and merging later deliveries and deletions into it."""
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.errors import EmptyInputError, MissingInputError, StateMismatchError
+from reelrank.jobs.archive import RecordArchive, all_records, deletions
 from reelrank.operators.catalog.documents import MOVIE_DOCUMENT_SCHEMA, build_documents, find_by_name, summarize
-from reelrank.operators.catalog.model import FIELDS, RELATIONS, Catalog
-from reelrank.operators.relational import stack
-from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import snapshot
-from reelrank.plans.settings import SHUFFLE_PARTITIONS
+from reelrank.operators.catalog.model import Catalog
+from reelrank.plans.lineage import materialize, tidy
+from reelrank.sources.buckets import BUCKET_COLUMNS, bucketed, finest_bucket
 from reelrank.sources.catalog_files import STANDARD_FORMAT, CatalogFormat, read_catalog_folder
-from reelrank.sources.versioned import Layout, VersionedTable, content_label
+from reelrank.sources.tables import small_table
+from reelrank.sources.versioned import Kind, Layout, VersionedTable, content_label
 
 log = logging.getLogger(__name__)
 
-# The number of name buckets follows the size of the job, and is stored with them as a folder name.
-MIN_NAME_BUCKETS = 8
-TASKS_PER_NAME_BUCKET = 16
-BUCKET_COLUMNS = ("buckets", "bucket")
-
-MOVIE_TABLES = [table for table, fields in FIELDS.items() if "mid" in fields]
-_ALL_FIELDS = dict.fromkeys(name for fields in FIELDS.values() for name in fields)
-ARCHIVE_SCHEMA = f"line_no BIGINT, {', '.join(f'{name} STRING' for name in _ALL_FIELDS)}, table_name STRING"
-MERGED = "merged-"
-
-# A delivery that makes up this share of all records touches most documents, so rebuilding them all is cheaper.
-REBUILD_SHARE = 0.25
-
-
-def _bucket_of(name: Column) -> Column:
-    return F.pmod(F.hash(name), "buckets")
-
-
-def _bucketed(documents: DataFrame) -> DataFrame:
-    tasks = int(documents.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    counted = documents.withColumn("buckets", F.lit(max(MIN_NAME_BUCKETS, tasks // TASKS_PER_NAME_BUCKET)))
-    return counted.withColumn("bucket", _bucket_of(F.col("name")))
-
+# Label prefixes: of documents that reflect the archive up to some commit, and of a deletion in the archive.
+MERGED, DELETION = "merged-", "deletion-"
 
 # With the id in the order, even a name that most movies share is spread over several tasks.
 BY_NAME = Layout(partition_by=BUCKET_COLUMNS, order_by=("name", "_id"))
 
 
 class MovieCollection:
-    """Nested movie documents in Parquet, laid out for lookup by name.
+    """Nested movie documents in Parquet, laid out for lookup by name, with an archive of the records behind them.
 
     A name's hash picks one folder. Within it the files are sorted by name, so Parquet statistics rule out all
-    row groups but one. A collection built by ``merge`` also archives the records behind the documents, because
-    a link that is an orphan today may find its movie or person in the next delivery.
+    row groups but one. A change goes into the archive first and then into the documents, each at one stroke; if a job
+    stops in between, the next change or a rerun finishes it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         schema = f"{MOVIE_DOCUMENT_SCHEMA}, buckets INT, bucket INT"
         self.table = VersionedTable(spark, f"{path}/documents", schema, ["_id"], BY_NAME)
-        self.archive = VersionedTable(spark, f"{path}/records", ARCHIVE_SCHEMA, layout=Layout(["table_name"]))
+        self.archive = RecordArchive(spark, f"{path}/records")
 
     def documents(self) -> DataFrame:
-        """All current documents."""
-        return self.table.read().drop(*BUCKET_COLUMNS)
+        """All current documents. The row that takes the place of a deleted one has no name."""
+        return self.table.read().where("name IS NOT NULL").drop(*BUCKET_COLUMNS)
 
     def find(self, name: str) -> DataFrame:
         """The document with this name, or no row."""
-        if not self.table.commits():
-            raise MissingInputError(f"no collection at {self.path}")
-        in_bucket = self.table.read().where(F.col("bucket") == _bucket_of(F.lit(name)))
+        self._require_documents()
+        in_bucket = self.table.read().where(F.col("bucket") == finest_bucket(F.lit(name)) % F.col("buckets"))
         return find_by_name(in_bucket.drop(*BUCKET_COLUMNS), name)
 
-    def replace(self, catalog: Catalog, label: str = "load") -> int:
-        """Replace all documents by those of ``catalog`` and return their number."""
-        return self.table.replace(_bucketed(build_documents(catalog)), label)["count"]
+    def load(self, catalog: Catalog) -> int:
+        """Start afresh from ``catalog`` and return the number of documents."""
+        self.archive.replace(catalog)
+        return self.replace(self.archive.everything(), f"{MERGED}{self.archive.table.commits()[-1].number}")
+
+    def replace(self, catalog: Catalog, label: str = "copy") -> int:
+        """Like ``load``, but without the archive: a cheaper copy for reading, which takes no changes."""
+        return self.table.replace(bucketed(build_documents(catalog), "name"), label)["count"]
 
     def merge(self, delivery: Catalog, label: str | None = None, same_files: bool = False) -> None:
         """Add a delivery, with the same result as loading all deliveries so far one after another.
 
-        Unless it is large, only the documents it touches are shuffled and written. A delivery is known by
-        ``label``, by default by its content, and counts once. ``same_files`` says that deliveries are pieces of
-        the same five files, arriving in any order, so that ``line_no`` alone tells which record is later.
+        Only the buckets and documents that it touches are read and written. A delivery is known by ``label``, by
+        default by its content, and counts once. ``same_files`` says that deliveries are pieces of the same five
+        files, arriving in any order, so that ``line_no`` alone tells which record is later.
+        """
+        records = all_records(delivery)
+        self._apply(records, label or content_label(records), same_files)
+
+    @tidy
+    def delete(self, movie_ids: DataFrame, person_ids: DataFrame) -> None:
+        """Delete movies, and take persons out of every cast. Each table has one column; unknown ids are no error.
+
+        They are gone from all reads, but not erased from old files. A later delivery may bring an id back.
         """
+        self._require_documents()
+        records = materialize(deletions(movies=movie_ids, persons=person_ids))
+        deliveries = {commit.label for commit in self.archive.table.commits() if not commit.label.startswith(DELETION)}
+        self._apply(records, f"{DELETION}{content_label(records)}-after-{len(deliveries)}")
+
+    @tidy
+    def _apply(self, records: DataFrame, label: str, same_files: bool = False) -> None:
         up_to_date = self._last_merged()
-        delivered = stack(delivery.records(table).withColumn("table_name", F.lit(table)) for table in FIELDS)
-        self.archive.add(delivered, label or content_label(delivered))
-        archived = self.archive.commits()
-        pending = [commit for commit in archived if commit.number > up_to_date]
-        if not pending:
-            return
-        records, new_records = self.archive.read_commits(archived), self.archive.read_commits(pending)
-        everything, done = _as_catalog(records, same_files), f"{MERGED}{archived[-1].number}"
-        if not up_to_date or new_records.count() >= REBUILD_SHARE * records.count():
-            self.replace(everything, done)
-        else:
-            self._update(everything, _as_catalog(new_records, same_files), done)
-
-    def _update(self, everything: Catalog, new: Catalog, label: str) -> None:
-        """Rebuild the touched documents. The id sets are written first, so Spark sees that it can broadcast them."""
-        id_sets = [snapshot(_touched_movies(everything, new))]
-        needed = {table: lookup(everything.records(table), id_sets[0].rows, "mid", "semi") for table in MOVIE_TABLES}
-        for each in RELATIONS:
-            id_sets.append(snapshot(needed[each.links].select(each.key).distinct()))
-            needed[each.people] = lookup(everything.records(each.people), id_sets[-1].rows, each.key, "semi")
-        self.table.add(_bucketed(build_documents(Catalog(needed.get, already_clean=True))), label)
-        for ids in id_sets:
-            ids.release()
+        self.archive.add(records, label, same_files)
+        archived = self.archive.table.commits()
+        pending = [commit for commit in archived if commit.number > up_to_date and commit.kind != Kind.COMPACTION]
+        done = f"{MERGED}{archived[-1].number}"
+        if pending and pending[0].kind == Kind.REPLACEMENT:
+            self.replace(self.archive.everything(), done)
+        elif pending:
+            self.table.add(bucketed(build_documents(self.archive.touched_by(pending)), "name"), done)
+        self.archive.table.compact_if_due()
 
     def _last_merged(self) -> int:
         """The number of the last archive commit that the documents reflect."""
         commits = self.table.commits()
         if commits and not commits[-1].label.startswith(MERGED):
-            raise StateMismatchError(f"{self.path} was loaded without its records; merge into a new path")
+            raise StateMismatchError(f"{self.path} was stored without its records; load it to change it")
         return int(commits[-1].label.removeprefix(MERGED)) if commits else 0
 
-
-def _as_catalog(archived: DataFrame, same_files: bool) -> Catalog:
-    order = "line_no" if same_files else "struct(commit, line_no) AS line_no"
-
-    def records(table: str) -> DataFrame:
-        return archived.where(F.col("table_name") == table).selectExpr(order, *FIELDS[table])
-
-    return Catalog(records, already_clean=True)
-
-
-def _touched_movies(everything: Catalog, new: Catalog) -> DataFrame:
-    """The movie ids that new records name, and those linked to a person or director with a new record."""
-    named = [new.records(table) for table in MOVIE_TABLES]
-    linked = [lookup(everything.records(each.links), new.ids(each.people), each.key, "semi") for each in RELATIONS]
-    return stack(rows.select("mid") for rows in named + linked).distinct()
+    def _require_documents(self) -> None:
+        if not self.table.commits():
+            raise MissingInputError(f"no collection at {self.path}")
 
 
 def require_movies(catalog: Catalog) -> None:
@@ -136,20 +109,32 @@ def require_movies(catalog: Catalog) -> None:
         raise EmptyInputError("the input holds no complete movie record")
 
 
+@tidy
 def load_collection(
     spark: SparkSession, input_folder: str, collection_path: str, file_format: CatalogFormat = STANDARD_FORMAT
 ) -> int:
     """Replace the collection by the documents of five delimited files and return their number."""
     catalog = read_catalog_folder(spark, input_folder, file_format)
     require_movies(catalog)
-    count = MovieCollection(spark, collection_path).replace(catalog)
+    count = MovieCollection(spark, collection_path).load(catalog)
     log.info("stored %d movie documents in %s", count, collection_path)
     return count
 
 
+@tidy
+def merge_delivery(
+    spark: SparkSession, input_folder: str, collection_path: str, file_format: CatalogFormat = STANDARD_FORMAT
+) -> None:
+    """Merge a folder with any of the five files into the collection. Only a first delivery needs movies."""
+    collection = MovieCollection(spark, collection_path)
+    required = () if collection.table.commits() else ("movies",)
+    collection.merge(read_catalog_folder(spark, input_folder, file_format, numbered=True, required=required))
+
+
 def look_up_movie(spark: SparkSession, collection_path: str, name: str) -> DataFrame:
     """Summarise the stored movie of this name. A miss is logged and gives no row."""
-    found = snapshot(summarize(MovieCollection(spark, collection_path).find(name)))
-    if not found.count:
+    summary = summarize(MovieCollection(spark, collection_path).find(name))
+    found = [row.asDict() for row in summary.take(1)]
+    if not found:
         log.warning("no movie is named %r", name)
-    return found.rows
+    return small_table(spark, found, summary.schema.toNullable().simpleString())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.jobs.catalog_exports import store_costar_graph
+from reelrank.jobs.catalog_exports import store_costar_graph, store_typed_movies
 from reelrank.jobs.validation import validate_catalog
 from reelrank.operators.catalog import history, network, quality, reports
 from reelrank.operators.catalog.similarity import similar_casts
@@ -215,3 +215,28 @@ member AS (
 SELECT a.mid AS mid_a, b.mid AS mid_b, count(*) AS shared_persons, count(*) / (a.size + b.size - count(*)) AS similarity
 FROM member a JOIN member b ON a.pid = b.pid AND a.mid < b.mid
 GROUP BY a.mid, b.mid, a.size, b.size HAVING similarity >= 0.5"""
+
+
+def typed_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the movies with numeric years and ratings and with titles mended that a comma had split."""
+    paths = scratch_path(spark, "typed-movies"), scratch_path(spark, "review")
+    return store_typed_movies(read_catalog_tables(spark, data_dir), *paths)
+
+
+TYPED_MOVIE_TABLE_SQL = f"""
+WITH {sql.STORED_CATALOG},
+judged AS (
+    SELECT *, (regexp_full_match(rank, '[0-9]{{4}}') AND NOT regexp_full_match(year, '([0-9]{{4}})?')) IS TRUE AS moved
+    FROM movie),
+mended AS (
+    SELECT mid, moved, if(moved, name || ', ' || year, name) AS name, if(moved, rank, year) AS y,
+           if(moved, NULL, rank) AS r
+    FROM judged)
+SELECT mid, name, if(regexp_full_match(y, '[0-9]{{4}}'), TRY_CAST(y AS INTEGER), NULL) AS year,
+       if(regexp_full_match(r, '[0-9]{{1,2}}([.][0-9]+)?'), TRY_CAST(r AS DOUBLE), NULL) AS rating,
+       [problem FOR problem IN [
+           if(moved, 'shifted', NULL),
+           if(year IS NULL AND y != '', 'bad_year', NULL),
+           if(rating IS NULL AND r != '', 'bad_rating', NULL)
+       ] IF problem IS NOT NULL] AS problems
+FROM mended"""

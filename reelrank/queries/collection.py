@@ -1,9 +1,12 @@
 """Building, storing, searching and updating the movie collection."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs.catalog_exports import export_documents_as_json, store_filmographies
 from reelrank.jobs.collection import MovieCollection, load_collection, look_up_movie, require_movies
+from reelrank.jobs.search import MovieIndex
 from reelrank.operators.catalog import documents
 from reelrank.operators.catalog.history import document_changes
 from reelrank.operators.catalog.model import ACTING, Catalog
@@ -14,6 +17,7 @@ from reelrank.sources.catalog_files import read_catalog_tables
 
 DEFAULT_TITLE = "Velmora Tasquin (2004)"
 DEFAULT_FNAME, DEFAULT_LNAME = "Oszelin", "Drathumbry"
+DEFAULT_SEARCHES = ("Velmora Tasquin", "drathumbry 2004", "UNTITLED")
 
 
 def _store(spark: SparkSession, catalog: Catalog) -> MovieCollection:
@@ -113,7 +117,7 @@ FROM document WHERE len(roles) > 0"""
 def movie_collection_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the collection of the stored tables, merge the delivery into it, and read the result back."""
     collection = MovieCollection(spark, scratch_path(spark, "collection"))
-    collection.merge(read_catalog_tables(spark, data_dir), "stored-tables")
+    collection.load(read_catalog_tables(spark, data_dir))
     collection.merge(delivered_catalog(spark, data_dir), "delivery")
     return collection.documents()
 
@@ -121,6 +125,51 @@ def movie_collection_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 MOVIE_COLLECTION_UPSERT_SQL = f"WITH {sql.DELIVERY}, {sql.APPENDED}, {sql.catalog('all_')} SELECT * FROM document"
 
 
+def movie_collection_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the collection, withdraw the untitled movies and the persons of one name, and read the result back."""
+    catalog = read_catalog_tables(spark, data_dir)
+    collection = MovieCollection(spark, scratch_path(spark, "collection"))
+    collection.load(catalog)
+    untitled = catalog.entities("movies").where("startswith(name, 'Untitled')")
+    namesakes = catalog.entities("persons").where(f"fname = '{DEFAULT_FNAME}' AND lname = '{DEFAULT_LNAME}'")
+    collection.delete(untitled.select("mid"), namesakes.select("pid"))
+    return collection.documents()
+
+
+MOVIE_COLLECTION_DELETE_SQL = f"""
+WITH {sql.STORED_CATALOG}
+SELECT * REPLACE ([c FOR c IN "cast" IF c.fname != '{DEFAULT_FNAME}' OR c.lname != '{DEFAULT_LNAME}'] AS "cast")
+FROM document WHERE NOT starts_with(name, 'Untitled')"""
+
+
+def movie_keyword_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = DEFAULT_SEARCHES) -> DataFrame:
+    """Index all titles and people by word, and find the twenty best movies for each search from that index."""
+    index = MovieIndex(spark, scratch_path(spark, "index"))
+    index.build(read_catalog_tables(spark, data_dir))
+    return index.search(searches)
+
+
+MOVIE_KEYWORD_SEARCH_SQL = rf"""
+WITH {sql.STORED_CATALOG},
+named(mid, text) AS (
+    SELECT mid, name FROM movie
+    UNION ALL SELECT mid, fname || ' ' || lname FROM acting UNION ALL SELECT mid, fname || ' ' || lname FROM directing),
+word AS (SELECT mid, lower(unnest(regexp_extract_all(text, '[\pL\pM\pN]+'))) AS word FROM named),
+counted AS (
+    SELECT mid, word, count(*) AS f, sum(count(*)) OVER (PARTITION BY mid) AS l, count(*) OVER (PARTITION BY word) AS d,
+           sum(count(*)) OVER () AS total
+    FROM word GROUP BY mid, word),
+asked AS (
+    SELECT DISTINCT search, unnest(string_split(lower(search), ' ')) AS word
+    FROM (SELECT unnest({list(DEFAULT_SEARCHES)}) AS search)),
+scored AS (
+    SELECT search, mid, sum(ln((m + 1) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / (total / m))) AS score
+    FROM asked JOIN counted USING (word), (SELECT count(*) AS m FROM movie) GROUP BY search, mid)
+SELECT search, (row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, mid))::INTEGER AS position,
+       mid, name, score
+FROM scored JOIN movie USING (mid) QUALIFY position <= 20"""
+
+
 def movie_collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the delivery adds or changes, for syncing copies downstream."""
     return document_changes(read_catalog_tables(spark, data_dir), delivered_catalog(spark, data_dir))

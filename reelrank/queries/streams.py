@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.plans.lineage import tidy
 from reelrank.plans.settings import partition_count
 from reelrank.plans.workspace import scratch_path
 from reelrank.queries import shared_sql as sql
@@ -82,6 +83,7 @@ def stream_person_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_PERSON_UPSERT_SQL = f"WITH {sql.STORED_CATALOG} SELECT pid, fname, lname, gender, line_no FROM person"
 
 
+@tidy
 def stream_credit_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched credits after all cast links have arrived."""
     links, standing = as_stream(spark, data_dir, "cast_links"), read_catalog_tables(spark, data_dir)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Weights, rank_links
 from reelrank.operators.graph.structure import edge_ends, usable_edges, vertex_type, weighted_links
 from reelrank.operators.relational import stack
+from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import snapshot
 from reelrank.sources.graph_files import accepted, parse_edges, parse_names, parse_ranks, rejected
-from reelrank.sources.versioned import VersionedTable
+from reelrank.sources.versioned import Layout, VersionedTable
 from reelrank.streaming.job import StreamJob, append_to_files, for_each_batch, upsert_changes
 
 
@@ -40,26 +41,29 @@ def count_daily_inlinks(edges: DataFrame, folder: str) -> StreamJob:
     """Keep each vertex's ``links`` and exact distinct ``referrers`` per UTC day of ``seen_at``.
 
     A referrer counts when its (day, target, source) is first seen. Those triples are nearly as many as the
-    edges and never expire, so they are kept in a table and not in the state store. A batch is aggregated first
-    and then reads only the days that it touches.
+    edges and never expire, so they are kept in a table and not in the state store. Both tables have a folder per
+    day. A batch is aggregated first, opens only the days that it touches, and takes only its own keys from them.
     """
     spark, id_type, day = edges.sparkSession, vertex_type(edges), ["link_date", "dst"]
     counts = f"link_date DATE, dst {id_type}, links BIGINT"
-    sightings = VersionedTable(spark, f"{folder}/sightings", f"{counts}, src {id_type}, is_first BOOLEAN")
-    daily = VersionedTable(spark, f"{folder}/daily_inlinks", f"{counts}, referrers BIGINT", day)
+    by_day = Layout(["link_date"])
+    sightings = VersionedTable(spark, f"{folder}/sightings", f"{counts}, src {id_type}, is_first BOOLEAN", (), by_day)
+    daily = VersionedTable(spark, f"{folder}/daily_inlinks", f"{counts}, referrers BIGINT", day, by_day)
 
     def update(batch: DataFrame, label: str) -> None:
-        triples = batch.groupBy(*day, "src").agg(F.count("*").alias("links"))
-        arrived = snapshot(triples, first=F.min("link_date").cast("string"), last=F.max("link_date").cast("string"))
-        on_its_days = F.col("link_date").between(arrived.metrics["first"], arrived.metrics["last"])
-        earlier = sightings.read().where(on_its_days & F.col("is_first")).selectExpr(*day, "src", "true AS seen")
-        sightings.add(arrived.rows.join(earlier, [*day, "src"], "left").withColumn("is_first", F.isnull("seen")), label)
-        arrived.release()
+        triple = [*day, "src"]
+        triples = batch.groupBy(*triple).agg(F.count("*").alias("links"))
+        arrived = snapshot(triples, days=F.expr("collect_set(unix_date(link_date))"))
+        on_its_days = F.unix_date("link_date").isin(*arrived.metrics["days"])
+        earlier = lookup(sightings.read(on_its_days).where("is_first"), arrived.rows.select(*triple), triple, "semi")
+        checked = arrived.rows.join(earlier.selectExpr(*triple, "true AS seen"), triple, "left")
+        sightings.add(checked.withColumn("is_first", F.isnull("seen")), label)
+
         gains = sightings.read_commits(sightings.commits()[-1:]).selectExpr("*", "bigint(is_first) AS referrers")
-        totals = stack([gains, daily.read().where(on_its_days)]).groupBy(*day).agg(
-            F.sum("links").alias("links"), F.sum("referrers").alias("referrers"), F.count("src").alias("news")
-        )
-        daily.add(totals.where("news > 0"), label)
+        so_far = lookup(daily.read(on_its_days), arrived.rows.select(*day).distinct(), day, "semi")
+        sums = [F.sum(name).alias(name) for name in ("links", "referrers")]
+        daily.add(stack([gains, so_far]).groupBy(*day).agg(*sums), label)
+        sightings.compact_if_due()
 
     utc_day = "date_from_unix_date(int(floor(unix_seconds(seen_at) / 86400))) AS link_date"
     links = usable_edges(edges).where("seen_at IS NOT NULL").selectExpr(utc_day, "dst", "src")
@@ -99,5 +103,7 @@ def refresh_ranks(
         if not ranks.has(label):
             links = graph.read().groupBy("src", "dst").agg(F.sum("links").alias("links"))
             ranks.replace(rank_links(links, iterations, weights), label)
+            ranks.discard_own_versions()
+        graph.compact_if_due()
 
     return StreamJob(spark, [for_each_batch(edges.select("src", "dst"), folder, refresh)], ranks.read)

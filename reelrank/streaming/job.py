@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelrank.plans.lineage import tidy
 from reelrank.plans.settings import SHUFFLE_PARTITIONS, session_settings
 from reelrank.sources.versioned import VersionedTable
 
@@ -53,6 +54,7 @@ def for_each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame, str
     The checkpoint lies beside the tables, so that batch numbers and committed labels cannot drift apart.
     """
 
+    @tidy
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply(batch, f"batch-{batch_id}")
 

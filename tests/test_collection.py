@@ -5,14 +5,24 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from reelrank.errors import EmptyInputError, MissingInputError, StateMismatchError
-from reelrank.jobs.catalog_exports import export_documents_as_json
-from reelrank.jobs.collection import MovieCollection, load_collection, look_up_movie
+from reelrank.errors import AmbiguousInputError, EmptyInputError, MissingInputError, StateMismatchError
+from reelrank.jobs.catalog_exports import export_documents_as_json, store_typed_movies
+from reelrank.jobs.collection import MovieCollection, load_collection, look_up_movie, merge_delivery
 from reelrank.jobs.validation import validate_catalog
-from reelrank.queries.collection import MOVIE_COLLECTION_UPSERT_SQL, movie_collection_upsert
+from reelrank.queries.collection import MOVIE_COLLECTION_UPSERT_SQL, movie_collection_load, movie_collection_upsert
 from reelrank.queries.streams import STREAM_MOVIE_COLLECTION_SQL, stream_movie_collection
+from reelrank.sources import versioned
 from reelrank.sources.catalog_files import CatalogFormat, read_catalog_folder
-from tests.support import assert_matches_sql, catalog_of, rows_of, stop_before_commit
+from reelrank.sources.lines import ANY_LINE_END
+from tests.support import (
+    assert_matches_sql,
+    catalog_of,
+    numbered,
+    rows_of,
+    stop_before_commit,
+    table,
+    write_data_folder,
+)
 
 FILES = {
     "movies": [
@@ -140,6 +150,19 @@ def test_json_export_writes_null_ranks_and_empty_arrays(spark, folder, tmp_path)
     assert (twin["rank"], twin["cast"]) == (None, [])
 
 
+def test_typed_movies_are_mended_and_the_doubtful_ones_listed_for_review(spark, folder, tmp_path):
+    typed = store_typed_movies(read_catalog_folder(spark, folder, numbered=True), f"{tmp_path}/t", f"{tmp_path}/review")
+    assert rows_of(typed)[-3:] == [
+        ("3", 'Good, "Bad"', 1966, None, []),
+        ("6", "Hello, World", 1999, None, ["shifted"]),
+        ("id", "name", None, None, ["bad_year", "bad_rating"]),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/review")) == [
+        (1, "id", "name", "year", "rank", ["bad_year", "bad_rating"]),
+        (8, "6", "Hello", "World", "1999", ["shifted"]),
+    ]
+
+
 def test_validation_accounts_for_every_row(spark, folder, tmp_path):
     findings = validate_catalog(read_catalog_folder(spark, folder, numbered=True), str(tmp_path))
     assert findings.counts == {
@@ -152,12 +175,6 @@ def test_validation_accounts_for_every_row(spark, folder, tmp_path):
     assert ("cast_links", 6, "unknown_movie", ["10", "01", "Gone"]) in rows_of(findings.quarantined)
 
 
-@pytest.fixture(autouse=True)
-def never_rebuild(monkeypatch):
-    """However large a share the deliveries here make up, treat them as small."""
-    monkeypatch.setattr("reelrank.jobs.collection.REBUILD_SHARE", 2)
-
-
 @pytest.fixture
 def deliveries(spark):
     first = catalog_of(
@@ -219,6 +236,94 @@ def test_a_renamed_movie_is_found_only_under_its_new_name(spark, tmp_path):
     assert (collection.find("Before").count(), collection.find("After").count()) == (0, 1)
 
 
-def test_merging_into_a_plainly_loaded_collection_is_refused(spark, loaded, deliveries):
+def test_merging_into_a_copy_without_records_is_refused(spark, tmp_path, deliveries):
+    collection = MovieCollection(spark, str(tmp_path))
+    collection.replace(deliveries[0])
     with pytest.raises(StateMismatchError):
-        MovieCollection(spark, str(loaded)).merge(deliveries[0])
+        collection.merge(deliveries[1])
+
+
+def test_a_loaded_collection_takes_a_delivery_of_persons_alone(spark, folder, tmp_path):
+    path, delivery = str(tmp_path / "out"), write_folder(tmp_path / "later", {"persons": ["12,Cy,Whole,M"]})
+    with pytest.raises(MissingInputError):
+        merge_delivery(spark, delivery, path)
+    load_collection(spark, folder, path)
+    merge_delivery(spark, delivery, path)
+    ogre, *others = rows_of(MovieCollection(spark, path).documents())
+    assert ogre[4] == [*DOCUMENTS[0][4], ("12", "Cy", "Whole", "M", "Gone")] and others == DOCUMENTS[1:]
+
+
+def test_a_merge_never_opens_the_files_of_untouched_buckets(spark, tmp_path):
+    ids = [str(n) for n in range(200)]
+    collection = MovieCollection(spark, str(tmp_path))
+    entities = {"movies": [(n, "Title", "2000", None) for n in ids], "persons": [(n, "A", "Old", "") for n in ids]}
+    collection.load(catalog_of(spark, **entities, cast_links=[(n, n, "") for n in ids]))
+    files = list(tmp_path.glob("records/**/*.parquet"))
+    untouched = [file for file in files if "7" not in pq.ParquetFile(file).read()["key"].to_pylist()]
+    for file in untouched:
+        file.write_bytes(b"unreadable")
+    collection.merge(catalog_of(spark, persons=[("7", "A", "New", "")]))
+    assert (len(files), len(untouched)) == (24, 21)
+    assert rows_of(collection.documents().where("`cast`[0].lname = 'New'").select("_id")) == [("7",)]
+
+
+def test_the_order_of_deliveries_survives_compaction(spark, tmp_path, monkeypatch, deliveries):
+    monkeypatch.setattr(versioned, "UPSERTS_BEFORE_COMPACTION", 1)
+    collection = MovieCollection(spark, str(tmp_path))
+    for delivery in (*deliveries, deliveries[0], catalog_of(spark, movies=[("3", "C", "1992", None)])):
+        collection.merge(delivery)
+    assert rows_of(collection.documents()) == MERGED
+    assert collection.archive.table.commits()[-1].kind == versioned.Kind.COMPACTION
+
+
+def test_a_load_that_stops_between_archive_and_documents_is_finished_by_the_next_merge(spark, tmp_path, deliveries):
+    collection = MovieCollection(spark, str(tmp_path))
+    collection.load(catalog_of(spark, movies=[("old", "Gone", "1900", None)]))
+    with stop_before_commit("documents/_commits"), pytest.raises(InterruptedError):
+        collection.load(deliveries[0])
+    collection.merge(deliveries[1])
+    assert rows_of(collection.documents()) == MERGED
+
+
+def test_a_backup_file_is_ignored_and_two_files_for_one_table_are_refused(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", {"movies": ["1,Fresh,2000"]})
+    (tmp_path / "in" / "movies.txt.bak").write_text("1,Stale,2000\n")
+    records = read_catalog_folder(spark, folder).records("movies")
+    assert rows_of(records.select("name")) == [("Fresh",)]
+    assert dict(records.dtypes)["line_no"] == "struct<part:bigint,serial:bigint>"
+    (tmp_path / "in" / "movies.csv").write_text("1,Other,2000\n")
+    with pytest.raises(AmbiguousInputError):
+        read_catalog_folder(spark, folder)
+
+
+def test_part_files_are_read_in_name_order_with_any_line_end(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
+    parts = tmp_path / "odd name é%" / "movies"
+    parts.mkdir(parents=True)
+    for name, numbers in {"a b": range(5), "b": range(5, 90), "c": range(90, 99)}.items():
+        (parts / name).write_bytes("".join(f"{n},x,y" + ("\n", "\r\n", "\r")[n % 3] for n in numbers).encode())
+    records = read_catalog_folder(spark, str(parts.parent), CatalogFormat(line_end=ANY_LINE_END)).records("movies")
+    assert [int(row.mid) for row in records.orderBy("line_no").collect()] == list(range(99))
+
+
+def test_load_and_stream_agree_on_byte_order_marks(spark, tmp_path):
+    lines = ["\ufeff1,First,2000", "1,Second,2000", "\ufeff2,Third,2000"]
+    data_dir = write_data_folder(tmp_path, {"catalog_lines": numbered(("movies", line) for line in lines)})
+    for query in (movie_collection_load, stream_movie_collection):
+        assert [row[:2] for row in rows_of(query(spark, data_dir))] == [("1", "Second"), ("2", "Third")]
+
+
+def test_a_deletion_survives_a_stop_counts_once_and_outlasts_later_merges(spark, folder, tmp_path):
+    load_collection(spark, folder, str(tmp_path))
+    collection = MovieCollection(spark, str(tmp_path))
+    ids = [table(spark, [(known,), (known,), ("20",), (None,)], "id STRING") for known in ("2", "10")]
+    with stop_before_commit("documents/_commits"), pytest.raises(InterruptedError):
+        collection.delete(*ids)
+    assert rows_of(collection.documents()) == DOCUMENTS
+    collection.delete(*ids)
+    commits = collection.table.commits()
+    collection.delete(*ids)
+    assert collection.table.commits() == commits
+    collection.merge(catalog_of(spark, cast_links=[("11", "2", "Too late"), ("10", "1", "Too late")]))
+    ogre = (*DOCUMENTS[0][:4], [(*BO, "Second")], [AL, DEE])
+    assert rows_of(collection.documents()) == [ogre, DOCUMENTS[1], *DOCUMENTS[3:]]

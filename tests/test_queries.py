@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reelrank.errors import EmptyInputError, MissingInputError
+from reelrank.plans import lineage
 from reelrank.queries.discovery import all_queries
 from tests.support import assert_same_table, run_sql
 
@@ -37,7 +38,10 @@ def outcomes(request, spark, data_folders):
         session = getattr(sessions, data)
         for setting, value in SESSION_SETTINGS[data].items():
             session.conf.set(setting, value)
-        return QUERIES[name](session, data_folders[data]).toArrow()
+        lineage._cuts.set(left_behind := {})
+        result = QUERIES[name](session, data_folders[data])
+        assert left_behind.keys() <= lineage._folders_read(result), "a working table was left that nothing reads"
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)

@@ -1,5 +1,7 @@
 """Streaming jobs that stop in the middle of a batch and start again must end like the batch queries."""
 
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,7 @@ from reelrank.streaming import catalog, graph
 from reelrank.streaming.job import for_each_batch
 from reelrank.streaming.sources import replay, watch_folder, watch_text
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, rows_of, run_sql, stop_before_commit
+from tests.support import arrow_table, assert_matches_sql, numbered, rows_of, run_sql, stop_before_commit
 
 TABLES = awkward_tables()
 
@@ -71,6 +73,23 @@ def test_stops_neither_lose_nor_double_input(spark, tmp_path, data_folders, buil
     assert_matches_sql(job.table(), data_folders["awkward"], statement)
 
 
+def test_a_batch_never_opens_the_files_of_other_days(spark, tmp_path):
+    def arrive(name, days):
+        rows = numbered((1, 2, datetime(2026, 3, day, tzinfo=UTC)) for day in days)
+        pq.write_table(arrow_table(rows, SCHEMAS["edges"]), tmp_path / "in" / f"{name}.parquet")
+        edges = watch_folder(spark, str(tmp_path / "in"), SCHEMAS["edges"])
+        return graph.count_daily_inlinks(edges, str(tmp_path / "out")).catch_up()
+
+    (tmp_path / "in").mkdir()
+    arrive("first", [1, 2, 3])
+    arrive("second", [2])
+    between = list(tmp_path.glob("out/*/*/link_date=2026-03-02/*.parquet"))
+    for file in between:
+        file.write_bytes(b"unreadable")
+    daily = arrive("late", [1, 3]).where("link_date != '2026-03-02'")
+    assert len(between) == 4 and rows_of(daily.drop("link_date")) == [(2, 2, 1), (2, 2, 1)]
+
+
 def test_every_edge_line_lands_once_in_the_table_or_the_quarantine(spark, tmp_path, data_folders):
     arrivals = Arrivals(spark, tmp_path, "edge_lines")
     job = arrivals.run_with_stops(lambda: graph.ingest_edges(*arrivals.streams(), arrivals.output))
