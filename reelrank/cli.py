@@ -8,8 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.errors import ReelrankError
+from reelrank.functions.text import strip
 from reelrank.jobs import ranking
-from reelrank.jobs.collection import MovieCollection, load_collection, look_up_movie
+from reelrank.jobs.collection import MovieCollection, load_collection, look_up_movie, merge_delivery
+from reelrank.jobs.encoding import VertexDictionary
+from reelrank.jobs.search import MovieIndex
 from reelrank.jobs.validation import PARSERS, validate_catalog, validate_text_inputs
 from reelrank.operators.catalog.documents import audit_documents
 from reelrank.operators.catalog.model import FIELDS
@@ -18,9 +21,9 @@ from reelrank.operators.ranks.lookups import rank_of, top_ranks
 from reelrank.queries.discovery import all_queries
 from reelrank.session import build_session
 from reelrank.sources.catalog_files import CatalogFormat, read_catalog_folder
-from reelrank.sources.lines import number_lines, read_lines
-from reelrank.sources.sinks import write_parquet
-from reelrank.sources.tables import SCHEMAS
+from reelrank.sources.lines import ANY_LINE_END, number_lines, read_lines
+from reelrank.sources.sinks import write_csv, write_json_lines, write_parquet
+from reelrank.sources.tables import SCHEMAS, empty_table
 from reelrank.streaming import catalog as catalog_streams
 from reelrank.streaming import graph as graph_streams
 from reelrank.streaming.sources import watch_folder
@@ -28,7 +31,7 @@ from reelrank.streaming.sources import watch_folder
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
-SHOWN_ROWS = 100
+WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json_lines}
 
 # Each streaming job, and the tables whose rows it takes as arriving Parquet files.
 STREAMS = {
@@ -49,8 +52,27 @@ def load_movies(spark: SparkSession, args: Arguments) -> None:
 
 def merge_movies(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery of delimited files into a movie collection; the first delivery starts it."""
-    delivery = read_catalog_folder(spark, args.folder, _catalog_format(args), numbered=True)
-    MovieCollection(spark, args.collection).merge(delivery)
+    merge_delivery(spark, args.folder, args.collection, _catalog_format(args))
+
+
+def delete_movies(spark: SparkSession, args: Arguments) -> None:
+    """Delete movies from a collection and persons from its casts, given files with one id per line."""
+
+    def ids(path: str | None) -> DataFrame:
+        lines = read_lines(spark, path, line_end=ANY_LINE_END) if path else empty_table(spark, "line STRING")
+        return lines.where("line != ''").select(strip("line"))
+
+    MovieCollection(spark, args.collection).delete(ids(args.movie_ids), ids(args.person_ids))
+
+
+def index_movies(spark: SparkSession, args: Arguments) -> None:
+    """Replace a word index by that of five delimited files."""
+    MovieIndex(spark, args.index).build(read_catalog_folder(spark, args.folder, _catalog_format(args)))
+
+
+def search_movies(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the movies of a word index that match each search best."""
+    return MovieIndex(spark, args.index).search(args.searches).orderBy("search", "position")
 
 
 def find_movie(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -71,40 +93,46 @@ def check_movies(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def pagerank(spark: SparkSession, args: Arguments) -> None:
     """Rank the vertices of a text edge list and write sorted rank text."""
-    ranking.rank_edge_list(spark, args.edges, args.ranks, args.quarantine, args.iterations, args.weights, args.parts)
+    paths = (args.edges, args.ranks, args.quarantine)
+    ranking.rank_edge_list(spark, *paths, args.iterations, args.weights, args.parts, args.line_end)
+
+
+def encode_edges(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a text edge list with the integer codes of a dictionary, which grows by its new ids."""
+    lines = number_lines(read_lines(spark, args.edges, line_end=args.line_end))
+    VertexDictionary(spark, args.dictionary).encode(lines, args.coded)
 
 
 def find_rank(spark: SparkSession, args: Arguments) -> DataFrame:
     """Look up one vertex in rank text."""
-    return rank_of(ranking.open_ranks(spark, args.ranks, args.quarantine), args.vertex)
+    return rank_of(ranking.open_ranks(spark, args.ranks, args.quarantine, args.line_end), args.vertex)
 
 
 def top_vertices(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the highest lines of rank text."""
-    return top_ranks(ranking.open_ranks(spark, args.ranks, args.quarantine), args.count)
+    return top_ranks(ranking.open_ranks(spark, args.ranks, args.quarantine, args.line_end), args.count)
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run Spark SQL on the views pageranks and names."""
-    ranking.open_ranks(spark, args.ranks, args.quarantine)
-    ranking.open_names(spark, args.names, args.quarantine)
-    return spark.sql(args.statement)
+    return ranking.run_statement(spark, args.ranks, args.names, args.statement, args.quarantine, args.line_end)
 
 
 def export_ranks(spark: SparkSession, args: Arguments) -> None:
     """Join rank text to names and write CSV."""
-    ranking.export_named_ranks(spark, args.ranks, args.names, args.csv, args.quarantine)
+    ranking.export_named_ranks(spark, args.ranks, args.names, args.csv, args.quarantine, args.line_end)
 
 
 def rank_and_export(spark: SparkSession, args: Arguments) -> None:
     """Run pagerank and export-ranks in turn, going on from finished rank text."""
     paths = (args.edges, args.names, args.ranks, args.csv, args.quarantine)
-    ranking.rank_and_export(spark, *paths, args.iterations, args.weights)
+    ranking.rank_and_export(spark, *paths, args.iterations, args.weights, args.line_end)
 
 
 def check_text(spark: SparkSession, args: Arguments) -> DataFrame:
     """Quarantine the lines of edge, rank and name files on which a strict job would fail."""
-    inputs = {name: number_lines(read_lines(spark, path)) for name in PARSERS if (path := getattr(args, name))}
+    paths = {name: path for name in PARSERS if (path := getattr(args, name))}
+    inputs = {name: number_lines(read_lines(spark, path, line_end=args.line_end)) for name, path in paths.items()}
     return validate_text_inputs(args.quarantine, **inputs).quarantined
 
 
@@ -115,13 +143,9 @@ def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     return build(*sources, args.folder).catch_up()
 
 
-def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if not args.output:
-        return result
-    print(f"{write_parquet(result, args.output)} rows")
-    return None
+    return all_queries()[args.name](spark, args.data_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -135,9 +159,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for operand in operands.split():
             command.add_argument(operand)
+        if run.__annotations__["return"] is DataFrame:
+            command.add_argument("--output", metavar="FOLDER", help="write all rows here instead of printing them")
+            command.add_argument("--format", choices=WRITERS, default="parquet", help="of the output")
         return command
 
     delimited, lenient, walk = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    for text_input in (delimited, lenient):
+        _add_line_end_option(text_input)
     delimited.add_argument("--separator", default=",")
     delimited.add_argument("--multiline", action="store_true", help="let quoted fields span lines")
     for table in FIELDS:
@@ -148,16 +177,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(load_movies, "folder collection", delimited)
     add(merge_movies, "folder collection", delimited)
+    deleter = add(delete_movies, "collection")
+    deleter.add_argument("--movie-ids", metavar="FILE")
+    deleter.add_argument("--person-ids", metavar="FILE")
+    add(index_movies, "folder index", delimited)
+    add(search_movies, "index").add_argument("searches", nargs="+")
     add(find_movie, "collection name")
     add(audit_movies, "collection")
     add(check_movies, "folder quarantine", delimited)
     add(pagerank, "edges ranks", lenient, walk).add_argument("--parts", type=int, help="number of part files")
+    _add_line_end_option(add(encode_edges, "edges dictionary coded"))
     add(find_rank, "ranks", lenient).add_argument("vertex", type=int)
     add(top_vertices, "ranks", lenient).add_argument("--count", type=int, default=1)
     add(sql, "ranks names statement", lenient)
     add(export_ranks, "ranks names csv", lenient)
     add(rank_and_export, "edges names ranks csv", lenient, walk)
     checker = add(check_text, "quarantine")
+    _add_line_end_option(checker)
     for name in PARSERS:
         checker.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
     streamer = add(catch_up, "incoming folder")
@@ -166,7 +202,6 @@ def build_parser() -> argparse.ArgumentParser:
     runner = add(query, "")
     runner.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     runner.add_argument("data_dir")
-    runner.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing it")
     return parser
 
 
@@ -179,14 +214,32 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ReelrankError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+    if result is not None and args.output:
+        WRITERS[args.format](result, args.output)
+    elif result is not None:
+        _print_rows(result)
     return 0
 
 
+def _print_rows(result: DataFrame) -> None:
+    """Print every row, fetching one partition at a time."""
+    print("", *result.columns, "", sep=" | ")
+    # The result of a statement may have several columns of one name.
+    names, count = [f"column_{number}" for number in range(len(result.columns))], 0
+    for row in result.toDF(*names).selectExpr(*[f"nvl(string({name}), 'NULL')" for name in names]).toLocalIterator():
+        print("", *row, "", sep=" | ")
+        count += 1
+    print(f"{count} rows")
+
+
+def _add_line_end_option(parser: argparse.ArgumentParser) -> None:
+    description = "let a bare CR end a line, too"
+    parser.add_argument("--any-line-end", dest="line_end", action="store_const", const=ANY_LINE_END, help=description)
+
+
 def _catalog_format(args: Arguments) -> CatalogFormat:
     file_names = {table: getattr(args, table) for table in FIELDS if getattr(args, table)}
-    return CatalogFormat(file_names, args.separator, args.multiline)
+    return CatalogFormat(file_names, args.separator, args.multiline, args.line_end)
 
 
 def _weights(text: str) -> Weights:

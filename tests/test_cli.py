@@ -29,6 +29,31 @@ def test_movies_are_loaded_found_and_audited(run, tmp_path):
     assert "|movies|2|short|" in run("check-movies", tmp_path, tmp_path / "bad", "--movies", "films.csv")
 
 
+def test_movies_are_searched_without_their_files_and_deleted(run, tmp_path):
+    (tmp_path / "movies.csv").write_text("1,Green Ogre,2001\n2,Ogre-OGRE,2002\n3,Other Title,2003\n")
+    (tmp_path / "withdrawn").write_text(" 2 \n9\n")
+    run("load-movies", tmp_path, tmp_path / "loaded")
+    run("index-movies", tmp_path, tmp_path / "index")
+    (tmp_path / "movies.csv").unlink()
+    printed = run("search-movies", tmp_path / "index", "ogre, Ogre!", "nothing", "")
+    assert "|1|2|Ogre-OGRE|0.6462" in printed and "|2|1|GreenOgre|0.4700" in printed and "2rows" in printed
+    run("delete-movies", tmp_path / "loaded", "--movie-ids", tmp_path / "withdrawn")
+    assert "0rows" in run("find-movie", tmp_path / "loaded", "Ogre-OGRE")
+
+
+def test_codes_stay_when_later_crawls_are_encoded(run, tmp_path):
+    def encode(text):
+        (tmp_path / "crawl.txt").write_text(text)
+        run("encode-edges", tmp_path / "crawl.txt", tmp_path / "dictionary", tmp_path / "coded")
+        return sorted(line for part in tmp_path.glob("coded/part-*") for line in part.read_text().splitlines())
+
+    assert encode("doc/b 2\n10 2\nlonely\n") == ["0 1", "2 1"]
+    assert encode("doc/a doc/b\n02 2\n") == ["3 1", "4 2"]
+    files = set(tmp_path.rglob("*"))
+    encode("doc/a doc/b\n02 2\n")
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_an_edge_list_with_windows_line_ends_is_ranked_into_one_file(run, tmp_path):
     (tmp_path / "edges.txt").write_bytes(b"0 1\r\n0 2\r\n2 3")
     run("pagerank", tmp_path / "edges.txt", tmp_path / "ranks", "--parts", 1)
@@ -42,7 +67,7 @@ def test_rank_text_is_queried_and_exported(run, tmp_path):
     ranks.write_text("0 0.10\n1 0.20\n2 0.30\n3 0.40\n4 0.40\n")
     names.write_text('0 Ada\n1 Lin\n2 Mary Ann\n3 a,"b"\n')
     assert "|0.3|" in run("find-rank", ranks, 2)
-    assert "|3|0.4|\n+" in run("top-vertices", ranks)
+    assert "|3|0.4|\n1rows" in run("top-vertices", ranks)
     assert "|Lin|" in run("sql", ranks, names, "SELECT name FROM pageranks JOIN names USING (id) WHERE id = 1")
     assert "|edge_lines|3|2MaryAnn|too_many|" in run("check-text", tmp_path / "bad", "--edge-lines", names)
     run("export-ranks", ranks, names, tmp_path / "csv")
@@ -59,7 +84,20 @@ def test_a_streaming_job_catches_up_with_each_new_file(run, tmp_path):
 
 
 def test_a_ready_made_query_is_written_as_parquet(run, tmp_path):
-    assert "1rows" in run("query", "graph_profile", supplied_data("sf0.001"), "--output", tmp_path / "profile")
+    run("query", "graph_profile", supplied_data("sf0.001"), "--output", tmp_path / "profile")
+    assert pq.read_table(tmp_path / "profile").num_rows == 1
+
+
+def test_long_results_are_printed_and_written_whole_from_files_with_bare_returns(run, tmp_path):
+    ranks, names = tmp_path / "ranks.txt", tmp_path / "names.txt"
+    ranks.write_bytes("".join(f"{n} 0.5\r" for n in range(350)).encode())
+    names.write_text("0 Ada\n")
+    printed = run("top-vertices", ranks, "--count", 300, "--any-line-end")
+    assert printed.count("|0.5|") == 300 and "300rows" in printed
+    options = ("--any-line-end", "--output", tmp_path / "csv", "--format", "csv")
+    run("sql", ranks, names, "SELECT id FROM pageranks", *options)
+    [part] = tmp_path.glob("csv/part-*")
+    assert part.read_text().split() == ["id", *map(str, range(350))]
 
 
 def test_a_missing_input_ends_with_a_message_and_status_one(spark, tmp_path, capsys):
