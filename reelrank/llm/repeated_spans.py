@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -64,13 +64,30 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_rows: in
 def repeat_groups(docs: DataFrame, min_bytes: int = 200, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Every occurrence (``doc_id``, ``start``) of every repeat (``repeat_id``, ``n_bytes``), to show what is shared.
 
-    A repeat is maximal within the context of one anchor, so a long passage appears as a chain of overlapping repeats.
-    Together they cover just what ``remove_repeated_spans`` removes.
+    The scan finds repeats that are maximal within the context of one anchor. Those that continue each other at the
+    same occurrences are joined, so a passage is cut only where more texts share a part of it. Together the repeats
+    cover just what ``remove_repeated_spans`` removes.
     """
     sites = _shared_sites(docs, min_bytes)
     scan = _scan_with(_memberships, min_bytes, "repeat_id STRING, before INT, after INT")
     found = lookup(sites.drop("before", "after"), _search(docs, sites, scan, min_bytes, bucket_rows), SUFFIX_KEY)
-    return found.selectExpr("repeat_id", "before + after AS n_bytes", "doc_id", "position - before AS start")
+    extent = ["position - before AS start", "before + after AS n_bytes"]
+    occurrences = materialize(found.selectExpr("repeat_id", *DOCUMENT_KEY, *extent))
+    joined = lookup(occurrences.drop("n_bytes"), _chains(occurrences), "repeat_id")
+    return joined.select("repeat_id", "n_bytes", "doc_id", "start")
+
+
+def _chains(occurrences: DataFrame) -> DataFrame:
+    """The first ``repeat_id`` and whole ``n_bytes`` of each run of overlapping repeats that occur side by side."""
+    origins = occurrences.groupBy("repeat_id").agg(F.min("start").alias("origin"))
+    pattern = F.expr("sum(CAST(xxhash64(doc_id, text_hash, start - origin) AS DECIMAL(38))) AS pattern")
+    repeats = lookup(occurrences, origins, "repeat_id").groupBy("repeat_id", "origin", "n_bytes").agg(pattern)
+    # The repeats of one pattern all occur in one text, which bounds this window.
+    along = Window.partitionBy("pattern").orderBy("origin")
+    opens = F.col("origin") > F.lag(F.expr("origin + n_bytes"), default=-1).over(along)
+    numbered = repeats.withColumn("opens", opens).withColumn("chain", F.count_if("opens").over(along))
+    whole = [F.expr("min_by(repeat_id, origin) AS repeat_id"), F.expr("max(origin + n_bytes) - min(origin) AS n_bytes")]
+    return numbered.groupBy("pattern", "chain").agg(*whole).drop("pattern", "chain")
 
 
 @tidy
