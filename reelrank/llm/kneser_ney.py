@@ -13,7 +13,8 @@ import pandas as pd
 
 from reelrank.llm.arrays import token_hashes
 
-WORD = re.compile(r"\w+")
+# A long word counts as two, a stem of five letters and an ending, so that its rare forms share their evidence.
+WORD = re.compile(r"\b\w{1,5}|\w+")
 WORD_BITS = 32
 WORD_MASK = (1 << WORD_BITS) - 1
 
