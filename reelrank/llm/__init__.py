@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, decontamination and tokenising.
 
-A corpus is a DataFrame with ``doc_id`` and ``text``. Unless an operator says otherwise:
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text`` of valid UTF-8. Unless an operator says otherwise:
 
 * a null text counts as an empty one, and a text of any length is processed whole;
 * every input row gets its own result row, also when its ``doc_id`` is null or repeated;

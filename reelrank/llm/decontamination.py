@@ -37,7 +37,11 @@ def benchmark_quotes(
 
 @tidy
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, and its ``quotes`` in item order. No text is shuffled."""
+    """Each row's ``doc_id``, whether it is ``contaminated``, and its ``quotes`` in item order. No text is shuffled.
+
+    A null or empty text is clean. Each row is judged by its own whole text, whatever its length, id or repeats. Other
+    columns are ignored. No rows give no rows, and an empty benchmark contaminates nothing.
+    """
     listed = F.expr("sort_array(collect_list(struct(item_id, start, end, edits))) AS quotes")
     document = F.struct(*DOCUMENT_KEY).alias("document")
     quotes = materialize(benchmark_quotes(docs, benchmark, rule).groupBy(document).agg(listed))

@@ -42,7 +42,8 @@ def near_duplicate_groups(
 
     A text without words, or a null one, is a group of its own. Rows are grouped by their texts alone, so a repeated
     id may be in several groups and repeated rows get equal results. A row without id is kept only if its whole group
-    has none. Other columns are ignored. ``block_rows`` only bounds the work of a task.
+    has none. Texts of any length count whole, other columns are ignored, and no rows give no rows. ``block_rows`` only
+    bounds the work of a task.
     """
     return _grouped(docs, scheme, block_rows).select("doc_id", "n_shingles", "component_id", "kept")
 

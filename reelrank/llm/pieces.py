@@ -36,6 +36,9 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2) -> DataFra
     ``parity`` says that the ``sentencepiece`` library normalises the text and splits each of its words the same way.
     ``round_trip`` says that the ids decode to the very text; they do not if the model's normalisation loses something
     or the text holds the marker U+2581 itself. A null or empty text has no ids and passes both.
+
+    Each row is encoded whole and by itself, whatever its length, id or repeats. Other columns pass through unless they
+    have the name of an added one, and no rows give no rows.
     """
     spark = docs.sparkSession
     shared = _share_model(spark, model_file, threads)

@@ -51,7 +51,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``score``, the chance that the text is good, and ``predicted``. A null or blank text scores 0."""
+    """Add ``score``, the chance that the text is good, and ``predicted``, which is 1 from one half.
+
+    A null or blank text scores 0. Each row is measured whole and by itself, whatever its length, id or repeats. Other
+    columns pass through unless they have the name of an added one, and no rows give no rows.
+    """
     return with_prediction(docs, _score(docs, model))
 
 

@@ -19,7 +19,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
     Lines end at line feeds. They compare without the ASCII white space around them and with A-Z in lower case, and
     those left with fewer than ``min_chars`` characters always stay. ``dropped_lines`` lists positions from 0 among the
     ``n_lines`` that there were. Documents are counted by distinct ``doc_id``, so repeated rows count once, and so do
-    all rows without id together. A null or empty text is one empty line and stays as it is.
+    all rows without id together. A null or empty text is one empty line and stays as it is; a long one is processed
+    whole. Other columns pass through unless they have the name of an added one, and no rows give no rows.
 
     Only line hashes are shuffled for counting; texts move at most once, to meet their positions.
     """

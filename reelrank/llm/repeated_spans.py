@@ -39,7 +39,9 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_rows: in
 
     Every occurrence goes, also the first and those that overlap within one text. Spans are maximal runs of bytes, so
     one may end inside a character, which is why what is kept is binary. Every row is an occurrence whatever its id, so
-    repeated rows remove each other. A null text keeps no bytes. ``bucket_rows`` never changes the result.
+    repeated rows remove each other. A null or empty text keeps no bytes, and a long one is searched whole. Other
+    columns pass through unless they have the name of an added one, and no rows give no rows. ``bucket_rows`` never
+    changes the result.
     """
     sites = _shared_sites(docs, min_bytes)
     scan = _scan_with(_reaches, min_bytes, "before INT, after INT")

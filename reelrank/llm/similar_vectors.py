@@ -46,7 +46,7 @@ def similar_vector_groups(
 
     Vectors of different lengths are not linked, nor is one that is null or zero or has a null or non-finite component.
     Every row counts, whatever its id, so repeated rows are linked with each other. A row without id is kept only if
-    its whole group has none. Other columns are ignored.
+    its whole group has none. Other columns are ignored, and no rows give no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")

@@ -38,7 +38,10 @@ def count_tokens(
     cache_entries: int = 500_000,
     sample_docs: int = 10_000,
 ) -> DataFrame:
-    """Add ``n_tokens``, as the ``tokenizers`` file gives them with nothing added, padded or cut; 0 for a null text.
+    """Add ``n_tokens``, as the ``tokenizers`` file gives them with nothing added, padded or cut.
+
+    A null or empty text has 0, and a long one is counted whole. Each row counts by itself, whatever its id or repeats.
+    Other columns pass through unless they have the name of the added one, and no rows give no rows.
 
     The table is filled from about ``sample_docs`` documents. Like the sizes of the tiers, that only affects speed.
     """

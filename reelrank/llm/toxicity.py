@@ -70,7 +70,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio`` per word, ``score``, the chance that the text is toxic, and ``predicted``.
 
-    A text without words has no ratio and scores 0.
+    A null text, or one without words, has no ratio and scores 0. Each row is scored whole and by itself, whatever its
+    length, id or repeats. Other columns pass through unless they have the name of an added one, and no rows give none.
     """
     log_odds = model.intercept + model.slope * _strength()
     return with_prediction(_with_log_ratio(docs, model.class_models), F.zeroifnull(1 / (1 + F.exp(-log_odds))))

@@ -95,6 +95,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
 
     The verdict is the rule's, the first listed among equally long ones. Without a rule it is ``block`` from a score of
     one half, else ``allow``. A null URL, or one without ``://``, has an empty host and path and is judged like that.
+    Each row is judged whole and by itself, whatever its length or repeats. Other columns pass through unless they have
+    the name of an added one, and no rows give no rows.
     """
     host, path = F.col("host"), F.col("path")
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
