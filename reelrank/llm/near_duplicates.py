@@ -22,6 +22,7 @@ from reelrank.llm.minhash import SIGNATURE_TYPE, MinHashScheme
 from reelrank.llm.tiles import crowded_buckets, in_blocks, in_tiles, tile_sides
 from reelrank.llm.unions import components
 from reelrank.llm.workers import Columns, column_function, scan_groups
+from reelrank.operators.graph.labels import relabel
 from reelrank.operators.graph.structure import undirected_pairs
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
@@ -84,7 +85,7 @@ def _grouped(docs: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFra
 
 @tidy
 def _connect(docs: DataFrame, vertices: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
-    """The ``id`` and group ``label`` of the vertices that have a near duplicate."""
+    """The ``id`` and group ``label`` of the vertices that may have a near duplicate."""
     rivals = _with_rivals(vertices.withColumn("label", F.col("id")))
     members = _members(rivals.withColumn("shareable", F.col("n_shingles")))
     crowded = crowded_buckets(members, block_rows)
@@ -94,9 +95,9 @@ def _connect(docs: DataFrame, vertices: DataFrame, scheme: MinHashScheme, block_
     suspects = materialize(rivals.join(in_doubt.toDF("id"), "id"))
 
     sets = _shingle_sets(docs, suspects, scheme)
-    links = _confirm(proposals, sets, scheme)
-    unsettled = _with_rivals(_labelled(suspects, components(links))).join(sets.hint("merge"), "id")
-    return components(links.union(_settle(_with_shareable(materialize(unsettled), scheme), scheme, block_rows)))
+    grouped = _labelled(suspects, components(_confirm(proposals, sets, scheme)))
+    unsettled = _with_shareable(materialize(_with_rivals(grouped).join(sets.hint("merge"), "id")), scheme)
+    return relabel(grouped.select("id", "label"), components(_settle(unsettled, scheme, block_rows)))
 
 
 def _shingle_sets(docs: DataFrame, vertices: DataFrame, scheme: MinHashScheme) -> DataFrame:
@@ -181,13 +182,12 @@ def _confirm(proposals: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> Da
 
 @tidy
 def _settle(vertices: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
-    """A link for every challenge that succeeds. The challenged group is the bucket in which both sides meet."""
+    """Link the groups of every challenge that succeeds. The challenged group is the bucket in which they meet."""
     challenges = _challenges(vertices, scheme, block_rows)
-    challenged = challenges.select("bucket").distinct()
-    hosts = lookup(vertices.withColumnRenamed("label", "bucket"), challenged, "bucket", "semi")
+    hosts = lookup(vertices.selectExpr("*", "label AS bucket"), challenges.drop("id").distinct(), "bucket", "semi")
     sides = enumerate([hosts, lookup(challenges, vertices, "id")])
-    members = stack(side.selectExpr("bucket", "id", f"{label} AS label", "sketch", "shingles") for label, side in sides)
-    members = materialize(members)
+    carried = ["bucket", "id", "label AS own_group", "sketch", "shingles"]
+    members = materialize(stack(side.selectExpr(*carried, f"{label} AS label") for label, side in sides))
     crowded = crowded_buckets(members, block_rows, f"least(0.25 + size(shingles) / {SHINGLES_PER_ROW}, {block_rows})")
     first_links = partial(_first_links, scheme=scheme)
     return materialize(scan_groups(in_tiles(members, crowded), "tile", "side", first_links, "src BIGINT, dst BIGINT"))
@@ -210,7 +210,7 @@ def _challenges(vertices: DataFrame, scheme: MinHashScheme, block_rows: int) ->
 
 def _first_links(batch: pa.RecordBatch, tiles: list[slice], scheme: MinHashScheme) -> Iterator[Columns]:
     """For each challenger (label 1) in a tile, the first host (label 0) whose full set is similar enough."""
-    ids, labels, sketches = batch["id"].to_numpy(), batch["label"].to_numpy(), _sketches(batch, scheme)
+    groups, labels, sketches = batch["own_group"].to_numpy(), batch["label"].to_numpy(), _sketches(batch, scheme)
     sets = batch["shingles"].to_numpy(zero_copy_only=False)
     for sides in tile_sides(batch, tiles):
         for own, other in {sides, sides[::-1]}:
@@ -221,4 +221,4 @@ def _first_links(batch: pa.RecordBatch, tiles: list[slice], scheme: MinHashSchem
                     theirs, sizes = np.concatenate(sets[close]), np.array(list(map(len, sets[close])))
                     is_shared = sets[row].take(np.searchsorted(sets[row], theirs), mode="clip") == theirs
                     linked = close[scheme.is_enough(sums_of_runs(is_shared, sizes), sizes + len(sets[row]))][:1]
-                    yield np.full(len(linked), ids[row]), ids[linked]
+                    yield np.full(len(linked), groups[row]), groups[linked]

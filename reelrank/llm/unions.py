@@ -2,8 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,29 +12,32 @@ from reelrank.llm.arrays import mixed
 from reelrank.llm.workers import ship_library
 from reelrank.operators.graph.labels import label_ends, relabel
 from reelrank.operators.graph.structure import both_ways, undirected_pairs
-from reelrank.plans.lineage import materialize, tidy
+from reelrank.plans.lineage import materialize, snapshot, tidy
+from reelrank.plans.settings import partition_count
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_SMALL_TASK = 20_000
+LINKS_PER_LARGE_TASK = 1_000_000
 
 
 @tidy
-def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def components(links: DataFrame, links_per_task: int = LINKS_PER_LARGE_TASK) -> DataFrame:
     """Each ``id`` at an end of the stored ``links`` (``src``, ``dst``), with an id of its component as ``label``.
 
     Every task unites the ends of its share of the links, and the links between the united groups form the next,
     much smaller graph. Shares are ranges of (``src``, ``dst``), so a hub's links are split like any others.
     """
     ship_library(links.sparkSession)
-    merges = []
-    for seed in count():
-        tasks = ceil(links.count() / links_per_task)
-        shares = both_ways(links).repartitionByRange(2 * tasks, "src", "dst") if tasks > 1 else links.coalesce(1)
-        offers = shares.mapInArrow(partial(_unite, seed=seed), "id BIGINT, label BIGINT, lot BIGINT")
+    merges, size = [], links.count()
+    while size:
+        tasks = partition_count(links.sparkSession, 2 * size, LINKS_PER_SMALL_TASK, links_per_task)
+        shares = both_ways(links).repartitionByRange(tasks, "src", "dst")
+        offers = shares.mapInArrow(partial(_unite, seed=len(merges)), "id BIGINT, label BIGINT, lot BIGINT")
         merges.append(materialize(offers.groupBy("id").agg(F.min_by("label", "lot").alias("label"))))
-        if tasks <= 1:
-            return reduce(lambda later, earlier: materialize(relabel(earlier, later)), reversed(merges))
         between = label_ends(links, merges[-1]).selectExpr("src_label AS src", "dst_label AS dst").where("src != dst")
-        links = materialize(undirected_pairs(between))
+        left = snapshot(undirected_pairs(between))
+        links, size = left.rows, left.count
+    no_labels = links.toDF("id", "label")
+    return reduce(lambda later, earlier: materialize(relabel(earlier, later)), reversed(merges or [no_labels]))
 
 
 def roots(size: int, ends: np.ndarray) -> np.ndarray:

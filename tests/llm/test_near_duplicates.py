@@ -63,6 +63,12 @@ def test_groups_equal_those_of_all_pairs_with_crowded_buckets_and_odd_rows(spark
     assert_same_rows(rows_of(found), all_pairs_groups(rows))
 
 
+def test_two_tight_groups_unite_although_no_closest_partner_lies_in_the_other(spark):
+    versions = [counted_words(0, 200), counted_words(20, 220), counted_words(55, 255)]
+    rows = [(n, f"{versions[n // 30]} end{n}") for n in range(90)]
+    assert rows_of(near_duplicate_groups(docs_of(spark, rows)).groupBy("component_id").count()) == [(0, 60), (60, 30)]
+
+
 def test_the_threshold_is_inclusive_and_exact(spark):
     rows = [(1, counted_words(0, 404)), (2, counted_words(0, 304)), (3, counted_words(500, 904))]
     found = near_duplicate_groups(docs_of(spark, [*rows, (4, counted_words(500, 803))]))
