@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from reelrank.llm.arrays import sums_of_runs, token_hashes
-from reelrank.llm.workers import column_function, ship_library, use_threads
+from reelrank.llm.workers import column_function, prepare_workers, use_threads
 
 # The split pattern of the byte-level pre-tokenizer.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -121,7 +121,7 @@ def _is_well_known(pre_token: str) -> bool:
 
 def _frequent_pre_tokens(docs: DataFrame, sample_docs: int, per_task: int) -> list[str]:
     """The commonest pre-tokens of a sample, commonest first: at most ``per_task`` from each of a few tasks."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = docs.select("text").sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0).dropna()
     tally = partial(_tally, most=per_task)
     counted = sample.repartition(SAMPLE_TASKS).mapInArrow(tally, "pre_token STRING, seen BIGINT").toArrow()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import mixed
-from reelrank.llm.workers import ship_library
+from reelrank.llm.workers import prepare_workers
 from reelrank.operators.graph.labels import label_ends, relabel
 from reelrank.operators.graph.structure import both_ways, undirected_pairs
 from reelrank.plans.lineage import materialize, snapshot, tidy
@@ -26,7 +26,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_LARGE_TASK) ->
     Every task unites the ends of its share of the links, and the links between the united groups form the next,
     much smaller graph. Shares are ranges of (``src``, ``dst``), so a hub's links are split like any others.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     merges, size = [], links.count()
     while size:
         tasks = partition_count(links.sparkSession, 2 * size, LINKS_PER_SMALL_TASK, links_per_task)

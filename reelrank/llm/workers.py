@@ -1,8 +1,10 @@
 """Running NumPy and Arrow code inside tasks, a bounded amount of data at a time."""
 
+import ctypes
 import io
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import pairwise
 from pathlib import Path
 from zipfile import ZipFile
@@ -22,13 +24,24 @@ from reelrank.sources.filesystem import write_bytes
 SLICE_BYTES = 1 << 20
 OUTPUT_ROWS = 1 << 15
 
+# A batch is held several times outside the JVM's heap on its way to a worker, and Spark's own limit is far higher.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 << 20
+
 # Some rows, as one sequence per column.
 Columns = Sequence[Sequence]
 
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and give the session a size for Arrow batches unless it has one. That setting stays."""
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package although it is only installed beside the submitting process."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context.applicationId in _shipped_to or not package.is_dir():
@@ -52,13 +65,14 @@ def column_function(
     spark: SparkSession, convert: Callable[[list], Sequence], result: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function whose ``convert`` gets lists of about ``slice_bytes`` and gives a ``result`` for each value."""
-    ship_library(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for values in _slices(batch, slice_bytes):
                 yield pa.array(convert(values.to_pylist()), arrow_type)
+        _return_free_memory()
 
     # The mark only keeps Catalyst from repeating the call in every filter on its result.
     return F.arrow_udf(apply, result).asNondeterministic()
@@ -66,7 +80,7 @@ def column_function(
 
 def expand_column(rows: DataFrame, name: str, expand: Callable[..., Iterable[Columns]], result: str) -> DataFrame:
     """Replace a column by the ``result`` rows that ``expand`` makes of each value. A null makes none."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType([*rows.drop(name).schema, *StructType.fromDDL(result)])
     numbered_schema = to_arrow_schema(StructType.fromDDL(f"source_row INT, {result}"))
 
@@ -77,6 +91,7 @@ def expand_column(rows: DataFrame, name: str, expand: Callable[..., Iterable[Col
             for made in _bundles(parts, numbered_schema):
                 carried = [column.take(made[0]) for column in batch.drop_columns(name).columns]
                 yield pa.record_batch([*carried, *made.columns[1:]], schema.names)
+        _return_free_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -92,15 +107,23 @@ def scan_groups(
 
     Unlike ``applyInArrow`` it stays cheap for millions of tiny groups. The caller must bound the size of a group.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(result))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _bundles((part for whole in _whole_groups(batches, key) for part in scan(*whole)), schema)
+        yield from _bundles((part for whole in _whole_groups(batches, key) for part in scan(*whole)), schema)
+        _return_free_memory()
 
     return spread_by(rows, key).sortWithinPartitions(key, order).mapInArrow(apply, result)
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its allocators would each keep the most that any task ever needed."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _slices(values: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
     if len(values) > 1 and values.nbytes > most_bytes:
         yield from _slices(values[: len(values) // 2], most_bytes)
