@@ -1,28 +1,41 @@
 """The catalog records behind a movie collection, kept so that later deliveries can be merged with them."""
 
+from collections.abc import Sequence
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.operators.catalog.model import ENTITY_KEYS, FIELDS, RELATIONS, Catalog, Relation
+from reelrank.errors import EmptyInputError
+from reelrank.functions.text import strip
+from reelrank.operators.catalog.model import FIELDS, OPTIONAL_FIELDS, RELATIONS, Catalog, Relation
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import Snapshot, snapshot
+from reelrank.plans.lineage import snapshot
 from reelrank.sources.buckets import BUCKET_COLUMNS, bucketed, in_buckets, touched_buckets
 from reelrank.sources.versioned import Commit, Layout, VersionedTable
 
-ALL_FIELDS = list(dict.fromkeys(name for fields in FIELDS.values() for name in fields))
+# Fields are kept by position. The first is the id of an entity, or of a link's person or director; the second field
+# of a link is its movie.
+POSITIONS = ("first", "second", "third", "fourth")
 SCHEMA = (
-    f"table_name STRING, delivery INT, part BIGINT, serial BIGINT, {', '.join(f'{f} STRING' for f in ALL_FIELDS)}, "
-    "key STRING, shelf STRING, buckets INT, bucket INT"
+    f"table_name STRING, delivery INT, part BIGINT, serial BIGINT, {', '.join(f'{at} STRING' for at in POSITIONS)}, "
+    "shelf STRING, buckets INT, bucket INT"
 )
 
 # Movies and links are found by movie id, people by their own id, and the movies that someone is linked to by that too.
 BY_MOVIE, PEOPLE, APPEARANCES = "by_movie", "people", "appearances"
 
+IS_LINK = f"table_name IN {tuple(each.links for each in RELATIONS)}"
+KEY = f"if(shelf = '{BY_MOVIE}' AND {IS_LINK}, second, first)"
+
+# The table that the id in the first field belongs to.
+ID_TABLE = f"CASE table_name {' '.join(f'WHEN {r.links!r} THEN {r.people!r}' for r in RELATIONS)} ELSE table_name END"
+
 
 class RecordArchive:
-    """Every complete record ever delivered, on three shelves that are each bucketed by the ``key`` they are read by.
+    """Every complete record ever delivered, on three shelves that are each bucketed by the key they are read by.
 
     A link that is an orphan today may find its movie or person in the next delivery. A deletion is a record of just
     an id, which wins over the earlier records like any correction.
@@ -31,8 +44,15 @@ class RecordArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, SCHEMA, layout=Layout(("shelf", *BUCKET_COLUMNS)))
 
-    def replace(self, catalog: Catalog) -> None:
-        self.table.replace(_shelved(all_records(catalog), delivery=0))
+    def replace(self, catalog: Catalog, needs_movies: bool) -> None:
+        """Start afresh. If the catalog ``needs_movies`` and has none, raise and leave the archive as it was."""
+
+        def check(metrics: dict[str, int]) -> None:
+            if needs_movies and not metrics["movies"]:
+                raise EmptyInputError("the input holds no complete movie record")
+
+        records = _shelved(all_records(catalog), delivery=0)
+        self.table.replace(records, check=check, movies=F.expr("count_if(table_name = 'movies')"))
 
     def add(self, records: DataFrame, label: str, same_files: bool = False) -> None:
         """Append what ``all_records`` or ``deletions`` gives, unless ``label`` is already in.
@@ -43,78 +63,67 @@ class RecordArchive:
         self.table.add(_shelved(records, delivery), label)
 
     def everything(self) -> Catalog:
-        return _Archived(self.table.read().where(F.col("shelf") != APPEARANCES))
+        stored = self.table.read()
+        return _Archived(stored.where(F.col("shelf") == BY_MOVIE), stored.where(F.col("shelf") == PEOPLE))
 
-    def touched_by(self, commits: list[Commit]) -> Catalog:
+    def touched_by(self, commits: Sequence[Commit]) -> Catalog:
         """All records of the movies that these commits name, or whose people they name, and of their people.
 
         Each set of keys is written first. That tells which buckets to open, and lets Spark see if it can broadcast it.
         """
-        stored, new = self.table.read(), self.table.read_commits(commits)
+        derived = ("*", f"{KEY} AS key", f"{ID_TABLE} AS id_table")
+        stored, new = self.table.read().selectExpr(*derived), self.table.read_commits(commits).selectExpr(*derived)
 
-        def keys(rows: DataFrame) -> Snapshot:
-            return snapshot(rows.toDF("key").dropna().distinct(), buckets=touched_buckets("key"))
-
-        def fetch(shelf: str, wanted: Snapshot) -> DataFrame:
+        def fetch(shelf: str, keys: DataFrame) -> DataFrame:
+            wanted = snapshot(keys.distinct(), buckets=touched_buckets("key"))
             opened = stored.where((F.col("shelf") == shelf) & in_buckets(wanted.metrics["buckets"]))
-            return lookup(opened, wanted.rows, "key", "semi")
+            return lookup(opened, wanted.rows, keys.columns, "semi")
 
-        new_people = new.where(F.col("shelf") == PEOPLE).select("table_name", "key")
-        linked = lookup(fetch(APPEARANCES, keys(new_people.select("key"))), new_people, new_people.columns, "semi")
-        named = new.where(F.col("shelf") == BY_MOVIE)
-        of_movies = fetch(BY_MOVIE, keys(named.select("mid").union(linked.select("mid"))))
-        people = fetch(PEOPLE, keys(of_movies.select(F.coalesce("pid", "did"))))
-        return _Archived(of_movies.union(people))
+        linked = fetch(APPEARANCES, new.where(F.col("shelf") == PEOPLE).select("id_table", "key"))
+        of_movies = fetch(BY_MOVIE, new.where(F.col("shelf") == BY_MOVIE).select("key").union(linked.select("second")))
+        people = fetch(PEOPLE, of_movies.where(IS_LINK).selectExpr("id_table", "first AS key"))
+        return _Archived(of_movies, people)
 
 
 def all_records(catalog: Catalog) -> DataFrame:
-    """The complete records of all five tables in one, ordered by ``part`` and ``serial``."""
-
-    def records(table: str) -> DataFrame:
-        rows = catalog.records(table)
-        is_place = isinstance(rows.schema["line_no"].dataType, StructType)
-        order = ["line_no.*"] if is_place else ["0L AS part", "line_no AS serial"]
-        return rows.selectExpr(f"'{table}' AS table_name", *order, *FIELDS[table])
-
-    return stack(map(records, FIELDS))
+    """The complete records of all five tables in one, stripped, and ordered by ``part`` and ``serial``."""
+    rows = catalog.stacked()
+    is_place = isinstance(rows.schema["line_no"].dataType, StructType)
+    order = ["line_no.*"] if is_place else ["0L AS part", "line_no AS serial"]
+    fields = _positioned(*[f"get(fields, {index})" for index in range(len(POSITIONS))])
+    required = {table: POSITIONS[: len(set(names) - set(OPTIONAL_FIELDS))] for table, names in FIELDS.items()}
+    tests = [f"table_name = '{table}' AND {' IS NOT NULL AND '.join(at)} IS NOT NULL" for table, at in required.items()]
+    complete = rows.selectExpr("table_name", *order, *fields).where(" OR ".join(tests))
+    return complete.withColumns({position: strip(position) for position in POSITIONS})
 
 
 def deletions(**ids: DataFrame) -> DataFrame:
     """Records that delete the ids in the only column of each table, given under the name of its entity table."""
+    columns = ["0L AS part", "0L AS serial", *_positioned("id")]
+    records = (rows.toDF("id").dropna().selectExpr(f"'{table}' AS table_name", *columns) for table, rows in ids.items())
+    return stack(records).distinct()
 
-    def records(table: str) -> DataFrame:
-        fields = [f"string({'id' if name == ENTITY_KEYS[table] else 'NULL'}) AS {name}" for name in ALL_FIELDS]
-        order = ["0L AS part", "0L AS serial"]
-        return ids[table].toDF("id").dropna().distinct().selectExpr(f"'{table}' AS table_name", *order, *fields)
 
-    return stack(map(records, ids))
+def _positioned(*fields: str) -> list[str]:
+    return [f"string({field}) AS {position}" for position, field in zip_longest(POSITIONS, fields, fillvalue="NULL")]
 
 
 def _shelved(records: DataFrame, delivery: int) -> DataFrame:
-    """A link also goes among the appearances, under the table name and id of its person or director."""
-    people_of_links = " ".join(f"WHEN '{each.links}' THEN '{each.people}'" for each in RELATIONS)
-    shelves = f"""CASE WHEN mid IS NULL THEN array('{PEOPLE}')
-        WHEN table_name = 'movies' THEN array('{BY_MOVIE}') ELSE array('{BY_MOVIE}', '{APPEARANCES}') END"""
-    placed = records.withColumn("shelf", F.explode(F.expr(shelves))).withColumns(
-        {
-            "key": F.expr(f"if(shelf = '{BY_MOVIE}', mid, coalesce(pid, did))"),
-            "table_name": F.expr(f"if(shelf = '{APPEARANCES}', CASE table_name {people_of_links} END, table_name)"),
-            "role": F.expr(f"if(shelf = '{APPEARANCES}', NULL, role)"),
-            "delivery": F.lit(delivery),
-        }
-    )
-    return bucketed(placed, "key")
+    """A link also goes among the appearances, without its role."""
+    shelves = f"""CASE WHEN {IS_LINK} THEN array('{BY_MOVIE}', '{APPEARANCES}')
+        WHEN table_name = 'movies' THEN array('{BY_MOVIE}') ELSE array('{PEOPLE}') END"""
+    placed = records.selectExpr("*", f"{delivery} AS delivery", f"explode({shelves}) AS shelf")
+    return bucketed(placed.withColumn("third", F.expr(f"if(shelf = '{APPEARANCES}', NULL, third)")), F.expr(KEY))
 
 
 class _Archived(Catalog):
     """Archived rows as a catalog. A deleted movie has a null ``name``, and a deleted person is in no link."""
 
-    def __init__(self, rows: DataFrame):
-        order = "struct(delivery, part, serial) AS line_no"
-
+    def __init__(self, of_movies: DataFrame, people: DataFrame):
         def records(table: str) -> DataFrame:
-            shelf = BY_MOVIE if "mid" in FIELDS[table] else PEOPLE
-            return rows.where(f"shelf = '{shelf}' AND table_name = '{table}'").selectExpr(order, *FIELDS[table])
+            rows = (of_movies if "mid" in FIELDS[table] else people).where(f"table_name = '{table}'")
+            named = [f"{position} AS {name}" for position, name in zip(POSITIONS, FIELDS[table], strict=False)]
+            return rows.selectExpr("struct(delivery, part, serial) AS line_no", *named)
 
         super().__init__(records, already_clean=True)
 

@@ -48,9 +48,9 @@ class MovieCollection:
         in_bucket = self.table.read().where(F.col("bucket") == finest_bucket(F.lit(name)) % F.col("buckets"))
         return find_by_name(in_bucket.drop(*BUCKET_COLUMNS), name)
 
-    def load(self, catalog: Catalog) -> int:
+    def load(self, catalog: Catalog, needs_movies: bool = False) -> int:
         """Start afresh from ``catalog`` and return the number of documents."""
-        self.archive.replace(catalog)
+        self.archive.replace(catalog, needs_movies)
         return self.replace(self.archive.everything(), f"{MERGED}{self.archive.table.commits()[-1].number}")
 
     def replace(self, catalog: Catalog, label: str = "copy") -> int:
@@ -115,8 +115,7 @@ def load_collection(
 ) -> int:
     """Replace the collection by the documents of five delimited files and return their number."""
     catalog = read_catalog_folder(spark, input_folder, file_format)
-    require_movies(catalog)
-    count = MovieCollection(spark, collection_path).load(catalog)
+    count = MovieCollection(spark, collection_path).load(catalog, needs_movies=True)
     log.info("stored %d movie documents in %s", count, collection_path)
     return count
 

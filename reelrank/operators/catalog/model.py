@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import calendar_year, rating
 from reelrank.functions.text import strip
-from reelrank.operators.relational import keep_last
+from reelrank.operators.relational import keep_last, stack
 from reelrank.plans.joins import lookup
 
 # The fields of each table, by position. The first field of an entity table is its id.
@@ -83,6 +83,13 @@ class Catalog:
         """The complete records of a table, stripped."""
         return self._records(table)
 
+    def stacked(self) -> DataFrame:
+        """The raw records of all five tables, as (``table_name``, ``line_no``, ``fields``)."""
+        return stack(
+            self.raw(table).selectExpr(f"'{table}' AS table_name", "line_no", f"array({', '.join(fields)}) AS fields")
+            for table, fields in FIELDS.items()
+        )
+
     def entities(self, table: str) -> DataFrame:
         """One row per movie, person or director: its last complete record."""
         return keep_last(self.records(table), ENTITY_KEYS[table])

@@ -5,7 +5,7 @@ finds is appended. No state of all vertices exists, so the parts of the graph th
 nothing, however long a chain is still being walked.
 """
 
-from itertools import count
+from itertools import batched, count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from reelrank.sources.buckets import finest_bucket, touched_buckets
 
 # So many tables of findings are merged into one, and so many of those again, which keeps plans small at any depth.
 TABLES_PER_MERGE = 8
+RANGES_PER_FILTER = 16
 
 
 @tidy
@@ -74,8 +75,11 @@ def _merge_recent(findings: list[Snapshot], levels: int) -> None:
 
 
 def _among(buckets: list[int]) -> Column:
-    """A filter that Parquet checks against the statistics of each page."""
-    return F.expr(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+    """A few ranges around these buckets, which Parquet checks against the statistics of each page."""
+    ordered = sorted(buckets) or [-1]
+    widest_gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: RANGES_PER_FILTER - 1]
+    bounds = sorted([ordered[0], ordered[-1], *(bound for gap in widest_gaps for bound in gap)])
+    return F.expr(" OR ".join(f"bucket BETWEEN {low} AND {high}" for low, high in batched(bounds, 2)))
 
 
 def reach(links: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The number of buckets follows the size of the writing job and is stored beside e
 so one list of the finest buckets finds the rows of every commit, whatever number that was written with.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,12 @@ def bucketed(rows: DataFrame, key: Column | str) -> DataFrame:
     return rows.withColumns({"buckets": F.lit(count), "bucket": finest_bucket(key) % count})
 
 
-def in_buckets(finest: Iterable[int]) -> Column:
+def in_buckets(finest: Collection[int]) -> Column:
     """A filter on the ``BUCKET_COLUMNS`` that keeps what can lie in these finest buckets."""
-    listed = f"CAST(array({', '.join(map(str, finest))}) AS ARRAY<INT>)"
-    return F.expr(f"exists({listed}, finest -> finest % buckets = bucket)")
+    # Bucket b of n has the flag at position n + b. One string plans much faster than thousands of literals.
+    flags, count = ["0"] * (2 * FINEST_BUCKETS), FEWEST_BUCKETS
+    while count <= FINEST_BUCKETS:
+        for bucket in finest:
+            flags[count + bucket % count] = "1"
+        count *= 2
+    return F.expr(f"substring('{''.join(flags)}', buckets + bucket + 1, 1) = '1'")

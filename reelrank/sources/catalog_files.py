@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from reelrank.errors import AmbiguousInputError, MissingInputError
 from reelrank.functions.text import delimited_fields
 from reelrank.operators.catalog.model import FIELDS, Catalog
 from reelrank.plans.lineage import evaluated_once
-from reelrank.sources.filesystem import entry_names
+from reelrank.sources.filesystem import entry_names, full_url
 from reelrank.sources.lines import ORDER_TYPE, free_line_end, number_lines, order_lines, read_lines, write_lines
 from reelrank.sources.multiline import join_continued_lines
 from reelrank.sources.tables import SCHEMAS, empty_table, read_table
@@ -52,6 +52,17 @@ class CatalogFormat:
 STANDARD_FORMAT = CatalogFormat()
 
 
+class _ParsedCatalog(Catalog):
+    """A catalog whose five tables can also be parsed together, in one scan."""
+
+    def __init__(self, raw: Callable[[str], DataFrame], stacked: Callable[[], DataFrame]):
+        super().__init__(raw)
+        self._stacked = stacked
+
+    def stacked(self) -> DataFrame:
+        return self._stacked()
+
+
 def split_records(lines: DataFrame, separator: str = ",") -> DataFrame:
     """Replace ``line`` by ``fields``, an array as long as the record is.
 
@@ -108,7 +119,17 @@ def read_catalog_folder(
         lines = number_lines(lines) if numbered else order_lines(lines)
         return name_fields(file_format.records(lines), FIELDS[table])
 
-    return Catalog(read)
+    def read_all() -> DataFrame:
+        tables = {f"{full_url(spark, path)}/": table for table, found in paths.items() for path in found}
+        lines = read_lines(spark, [path for found in paths.values() for path in found], line_end=file_format.line_end)
+
+        def table_of(file: str) -> str:
+            return next(table for url, table in tables.items() if f"{file}/".startswith(url))
+
+        return file_format.records(order_lines(lines, table_name=table_of))
+
+    # Line numbers start again in each table, and a stray quote must not run on into the next.
+    return Catalog(read) if numbered or file_format.multiline else _ParsedCatalog(read, read_all)
 
 
 def write_catalog_folder(lines: DataFrame, folder: str) -> CatalogFormat:
@@ -120,8 +141,12 @@ def write_catalog_folder(lines: DataFrame, folder: str) -> CatalogFormat:
 
 def parse_catalog_lines(lines: DataFrame) -> Catalog:
     """Read a table of (``line_no``, ``file_name``, ``line``), where ``file_name`` names the catalog table."""
-    records = split_records(lines)
-    return Catalog(lambda table: name_fields(records.where(F.col("file_name") == table), FIELDS[table]))
+    records = split_records(lines).withColumnRenamed("file_name", "table_name")
+
+    def read(table: str) -> DataFrame:
+        return name_fields(records.where(F.col("table_name") == table), FIELDS[table])
+
+    return _ParsedCatalog(read, lambda: records)
 
 
 def read_catalog_tables(spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(FIELDS)) -> Catalog:

@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_url(spark: SparkSession, path: str) -> str:
+    """The absolute, escaped form in which Spark's file metadata spells a path."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = locate(spark, path)
     return filesystem.exists(location)

@@ -1,7 +1,7 @@
 """Text files as tables of lines, in file order, read and written in parallel."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,18 +54,23 @@ def read_lines(
     return decoded.withColumn("line", F.expr("value" if line_end else without_return)).drop("value")
 
 
-def order_lines(lines: DataFrame) -> DataFrame:
+def order_lines(lines: DataFrame, **of_file: Callable[[str], str]) -> DataFrame:
     """Turn ``place`` into a ``line_no`` of two integers that only orders the lines. It takes no pass over them.
 
-    The broadcast has one row per input file, which Spark has listed anyway.
+    ``of_file`` adds columns that follow from a file's URL. The broadcast has one row per input file, which Spark has
+    listed anyway.
     """
     # The metadata column spells a local path with one slash, and the listing with three.
     names = sorted(name.replace(":///", ":/", 1) for name in lines.inputFiles())
-    listed = [{"file": name, "first_part": number << OFFSET_BITS} for number, name in enumerate(names)]
-    files = F.broadcast(small_table(lines.sparkSession, listed, "file STRING, first_part BIGINT"))
+    listed = [
+        {"file": name, "first_part": number << OFFSET_BITS, **{column: tell(name) for column, tell in of_file.items()}}
+        for number, name in enumerate(names)
+    ]
+    schema = ", ".join(["first_part BIGINT", *(f"{column} STRING" for column in ("file", *of_file))])
+    files = F.broadcast(small_table(lines.sparkSession, listed, schema))
     part = "coalesce(first_part, raise_error('unlisted input file ' || place.file)) + place.split"
     joined = lines.join(files, F.expr("place.file = file"), "left")
-    return joined.selectExpr(f"struct({part} AS part, place.serial) AS line_no", *lines.drop("place").columns)
+    return joined.selectExpr(f"struct({part} AS part, place.serial) AS line_no", *of_file, *lines.drop("place").columns)
 
 
 def number_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ batch sees that its work is already done. One writer at a time; any number of re
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum, auto
 from functools import cached_property
@@ -24,6 +24,9 @@ from reelrank.sources.tables import empty_table
 # Readers pay a little for every upsert since the last whole copy, so this many are folded into a new one.
 UPSERTS_BEFORE_COMPACTION = 16
 
+Metrics = dict[str, Any]
+Check = Callable[[Metrics], None] | None
+
 
 class Kind(StrEnum):
     """A replacement and a compaction both hold the whole table, but only a replacement forgets earlier labels."""
@@ -109,9 +112,12 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[self._folder(commit.number) for commit in commits]).select(*self.columns, "commit")
 
-    def replace(self, rows: DataFrame, label: str = "load", **metrics: Column) -> dict[str, Any]:
-        """Make ``rows`` the whole table. Returns their ``count`` and the further aggregates asked for."""
-        return self._commit(rows, Kind.REPLACEMENT, label, **metrics)
+    def replace(self, rows: DataFrame, label: str = "load", check: Check = None, **metrics: Column) -> Metrics:
+        """Make ``rows`` the whole table. Returns their ``count`` and the further aggregates asked for.
+
+        ``check`` sees those before the write counts, and may raise to keep the table as it was.
+        """
+        return self._commit(rows, Kind.REPLACEMENT, label, check, **metrics)
 
     def add(self, rows: DataFrame, label: str) -> bool:
         """Append the rows, or upsert them if the table has a key. Returns False if ``label`` is already in.
@@ -157,12 +163,14 @@ class VersionedTable:
         found = (re.fullmatch("commit=([0-9]+)", name) for name in entry_names(self.spark, self.path))
         return sorted(int(match[1]) for match in found if match)
 
-    def _commit(self, rows: DataFrame, kind: Kind, label: str, **metrics: Column) -> dict[str, Any]:
+    def _commit(self, rows: DataFrame, kind: Kind, label: str, check: Check = None, **metrics: Column) -> Metrics:
         if not re.fullmatch("[A-Za-z0-9_.-]+", label):
             raise ValueError(f"{label!r} cannot be part of a file name")
         commit = Commit(max(self._folder_numbers(), default=0) + 1, kind, label)
         observed, observation = measured(self.layout.arrange(rows.select(*self.columns)), **metrics)
         observed.write.partitionBy(*self.layout.partition_by).parquet(self._folder(commit.number))
+        if check:
+            check(observation.get)
         create_marker(self.spark, self._marker(commit))
         self._own_commits.append(commit)
         return observation.get

@@ -259,7 +259,7 @@ def test_a_merge_never_opens_the_files_of_untouched_buckets(spark, tmp_path):
     entities = {"movies": [(n, "Title", "2000", None) for n in ids], "persons": [(n, "A", "Old", "") for n in ids]}
     collection.load(catalog_of(spark, **entities, cast_links=[(n, n, "") for n in ids]))
     files = list(tmp_path.glob("records/**/*.parquet"))
-    untouched = [file for file in files if "7" not in pq.ParquetFile(file).read()["key"].to_pylist()]
+    untouched = [file for file in files if "7" not in pq.ParquetFile(file).read()["first"].to_pylist()]
     for file in untouched:
         file.write_bytes(b"unreadable")
     collection.merge(catalog_of(spark, persons=[("7", "A", "New", "")]))
@@ -302,8 +302,9 @@ def test_part_files_are_read_in_name_order_with_any_line_end(spark, tmp_path, co
     parts.mkdir(parents=True)
     for name, numbers in {"a b": range(5), "b": range(5, 90), "c": range(90, 99)}.items():
         (parts / name).write_bytes("".join(f"{n},x,y" + ("\n", "\r\n", "\r")[n % 3] for n in numbers).encode())
-    records = read_catalog_folder(spark, str(parts.parent), CatalogFormat(line_end=ANY_LINE_END)).records("movies")
-    assert [int(row.mid) for row in records.orderBy("line_no").collect()] == list(range(99))
+    catalog = read_catalog_folder(spark, str(parts.parent), CatalogFormat(line_end=ANY_LINE_END))
+    for records in (catalog.records("movies"), catalog.stacked().selectExpr("line_no", "fields[0] AS mid")):
+        assert [int(row.mid) for row in records.orderBy("line_no").collect()] == list(range(99))
 
 
 def test_load_and_stream_agree_on_byte_order_marks(spark, tmp_path):
