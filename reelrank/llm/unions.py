@@ -32,9 +32,9 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_LARGE_TASK) ->
         tasks = partition_count(links.sparkSession, 2 * size, LINKS_PER_SMALL_TASK, links_per_task)
         shares = both_ways(links).repartitionByRange(tasks, "src", "dst")
         offers = shares.mapInArrow(partial(_unite, seed=len(merges)), "id BIGINT, label BIGINT, lot BIGINT")
-        merges.append(materialize(offers.groupBy("id").agg(F.min_by("label", "lot").alias("label"))))
+        merges.append(materialize(offers.groupBy("id").agg(F.min_by("label", "lot").alias("label")).coalesce(tasks)))
         between = label_ends(links, merges[-1]).selectExpr("src_label AS src", "dst_label AS dst").where("src != dst")
-        left = snapshot(undirected_pairs(between))
+        left = snapshot(undirected_pairs(between).coalesce(tasks))
         links, size = left.rows, left.count
     no_labels = links.toDF("id", "label")
     return reduce(lambda later, earlier: materialize(relabel(earlier, later)), reversed(merges or [no_labels]))
