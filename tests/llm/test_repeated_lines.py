@@ -25,7 +25,7 @@ def plain_result(rows, min_documents, min_chars):
 
 def test_lines_go_as_in_plain_python_also_from_odd_and_long_rows(spark, like_a_cluster):
     rng = random.Random(3)
-    pool = ["Menu", " MENU\r", "menu\u00a0", "É", "é", "éé", "", " ", "\x1cmenu", *(f"line {n}" for n in range(150))]
+    pool = ["Menu", " MENU\r", "menu\u00a0", "É", "é", "éé", "", " ", "\x1cmenu", *(f"row {n}" for n in range(150))]
     rows = [(n, "\n".join(rng.choices(pool[: rng.choice([9, 159])], k=rng.randrange(9)))) for n in range(150)]
     rows += [*ODD_ROWS, (None, "menu\nown"), (5, "other\nMenu"), (999, "\n".join(["menu", "mine"] * 50_000))]
     result = drop_repeated_lines(with_clashing_columns(docs_of(spark, rows)), min_documents=3, min_chars=2)
