@@ -121,8 +121,8 @@ def test_a_snapshot_lies_in_the_shared_folder_until_released(spark):
 
 def test_a_tidy_function_leaves_only_the_cuts_that_its_result_reads(spark):
     def cuts():
-        root = Path(urlparse(shared_folder(spark)).path)
-        return {*root.rglob("table-*"), *root.rglob("rdd-*")}
+        tables = Path(urlparse(scratch_path(spark, "any")).path).parent
+        return {*tables.glob("table-*"), *Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*")}
 
     @tidy
     def inner():
