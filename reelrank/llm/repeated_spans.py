@@ -45,11 +45,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200, bucket_rows: in
     """
     sites = _shared_sites(docs, min_bytes)
     scan = _scan_with(_reaches, min_bytes, "before INT, after INT")
-    reaches = _search(docs, sites, scan, min_bytes, bucket_rows)
-    # All repeats at a site hold its anchor, so together they cover one stretch, which is packed into an integer.
-    widest = reaches.groupBy(*SUFFIX_KEY).agg(F.expr("max(before) AS before"), F.expr("max(after) AS after"))
-    stretches = F.expr("collect_set(shiftleft(bigint(position - before), 32) + position + after) AS removed_spans")
-    covered = lookup(sites.drop("before", "after"), widest, SUFFIX_KEY).groupBy(*DOCUMENT_KEY).agg(stretches)
+    covered = _covered(sites, _search(docs, sites, scan, min_bytes, bucket_rows), min_bytes)
 
     result = "STRUCT<spans ARRAY<STRUCT<start BIGINT, end BIGINT>>, kept BINARY>"
     cut = column_function(docs.sparkSession, lambda rows: [row and _cut(**row) for row in rows], result)
@@ -79,6 +75,19 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 200, bucket_rows: int = BUCK
     return joined.select("repeat_id", "n_bytes", "doc_id", "start")
 
 
+def _covered(sites: DataFrame, reaches: DataFrame, min_bytes: int) -> DataFrame:
+    """Per document, the stretches that repeats cover, each packed into one integer of ``removed_spans``.
+
+    All repeats at a site hold its anchor, so they cover one stretch. Stretches that start within the same ``min_bytes``
+    overlap and are merged first, which keeps the list short even for a periodic text with a site at every byte.
+    """
+    widest = reaches.groupBy(*SUFFIX_KEY).agg(F.expr("max(before) AS before"), F.expr("max(after) AS after"))
+    reached = lookup(sites.drop("before", "after"), widest, SUFFIX_KEY)
+    stretch = F.expr("shiftleft(bigint(min(position - before)), 32) + max(position + after) AS stretch")
+    merged = reached.groupBy(*DOCUMENT_KEY, F.expr(f"(position - before) DIV {min_bytes}")).agg(stretch)
+    return merged.groupBy(*DOCUMENT_KEY).agg(F.collect_list("stretch").alias("removed_spans"))
+
+
 def _chains(occurrences: DataFrame) -> DataFrame:
     """The first ``repeat_id`` and whole ``n_bytes`` of each run of overlapping repeats that occur side by side."""
     origins = occurrences.groupBy("repeat_id").agg(F.min("start").alias("origin"))

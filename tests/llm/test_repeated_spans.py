@@ -50,6 +50,10 @@ def test_short_repeats_in_texts_of_two_letters(spark, size):
     assert_same_rows(removal(docs_of(spark, rows), size, 3), plain_removal(rows, size))
 
 
+def test_a_long_text_of_one_letter_goes_whole(spark):
+    assert removal(docs_of(spark, [(1, f"<{'a' * 1_000_000}>")])) == [(1, b"<>", [(1, 1_000_001)])]
+
+
 def test_other_columns_pass_through(spark):
     docs = with_clashing_columns(docs_of(spark, [(1, "ab" * 150), (2, "c")])).selectExpr("*", "1 AS removed_spans")
     assert keeps_clashing_columns(remove_repeated_spans(docs))
