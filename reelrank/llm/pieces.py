@@ -2,17 +2,17 @@
 
 Both directions work where the rows lie, without a shuffle. Texts are cut into words wherever no piece can span the
 cut. A batch's distinct words are encoded once, on several threads, and each is held against the ``sentencepiece``
-library, which costs a fraction of encoding all texts twice.
+library, which costs a fraction of encoding all texts twice. A worker remembers the first words that it meets.
 """
 
 import operator
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ ENCODING_TYPE = "STRUCT<token_ids ARRAY<INT>, parity BOOLEAN, round_trip BOOLEAN
 # The larger a batch, the smaller its share of distinct words.
 BATCH_BYTES = 8 << 20
 WORDS_PER_CALL = 1024
+REMEMBERED_BYTES = 16 << 20
 
 
 def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2) -> DataFrame:
@@ -71,6 +72,7 @@ class PieceCodec:
         self._prefix = MARKER * model.normalizer_spec.add_dummy_prefix
         self._original = SentencePieceProcessor(model_proto=content)
         self._original_segmenter = piece_models.original_segmenter(model)
+        self._remembered = self._encode_words(pa.array([], pa.large_string()))
 
     def encode(self, texts: Sequence[str | None]) -> pa.StructArray:
         """A value of ``ENCODING_TYPE`` for each text."""
@@ -80,9 +82,10 @@ class PieceCodec:
         same_form = list(map(operator.eq, forms, expected_forms))
         cut, sizes = self._words(forms)
         words = cut.indices.to_numpy()
-        word_ids, differs = self._encode_words(cut.dictionary.to_pylist())
+        encoded = self._look_up(cut.dictionary)
+        differs = encoded["differs"].to_numpy(zero_copy_only=False)
 
-        gathered = word_ids.take(words)
+        gathered = encoded["ids"].take(words)
         ids = gathered.flatten().to_numpy()
         ends = np.cumsum(sums_of_runs(gathered.value_lengths().to_numpy(), sizes))
         parity = np.array(same_form) & (sums_of_runs(differs[words], sizes) == 0)
@@ -105,16 +108,27 @@ class PieceCodec:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         return words.dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
 
-    def _encode_words(self, words: list[str]) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of each word, and whether the original library gives it others."""
+    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
+        """What ``_encode_words`` gives for these distinct words, of which only the new ones are encoded."""
+        # Searching from this side hashes the batch's words and not the larger memory.
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        new = self._encode_words(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        if self._remembered.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._remembered = pa.concat_batches([self._remembered, new])
+        both = pa.concat_batches([known, new])
+        return both.take(pc.index_in(words, both["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Each ``word`` with its ``ids``, and whether the original library ``differs`` from them."""
         id_lists = pa.list_(pa.int32())
         parts, differs = [pa.array([], id_lists)], []
-        for batch in map(list, batched(words, WORDS_PER_CALL)):
+        for start in range(0, len(words), WORDS_PER_CALL):
+            batch = words[start : start + WORDS_PER_CALL].to_pylist()
             ids = [encoding.ids for encoding in self._backend.encode_batch_fast(batch, add_special_tokens=False)]
-            expected = self._original_segmenter.encode(batch, num_threads=1)
-            differs += map(operator.ne, ids, expected)
+            differs += map(operator.ne, ids, self._original_segmenter.encode(batch, num_threads=1))
             parts.append(pa.array(ids, id_lists))
-        return pa.concat_arrays(parts), np.array(differs, bool)
+        columns = {"word": words, "ids": pa.concat_arrays(parts), "differs": pa.array(differs, pa.bool_())}
+        return pa.record_batch(columns)
 
 
 class _SharedModel:
