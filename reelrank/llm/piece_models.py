@@ -1,10 +1,14 @@
 """A SentencePiece model file rebuilt from parts of the ``tokenizers`` library."""
 
+from collections.abc import Callable
+
 import numpy as np
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from reelrank.llm.character_map import CharacterMap
+
 # The metaspace marker, which stands for a space inside pieces.
 MARKER = "▁"
 
@@ -20,16 +24,22 @@ def parse_model(content: bytes) -> ModelProto:
     return model
 
 
-def build_normalizer(model: ModelProto) -> normalizers.Normalizer:
+def build_normalizer(model: ModelProto) -> Callable[[str], str]:
     """The model's character map and white space rules."""
     rules, steps = model.normalizer_spec, []
-    if rules.precompiled_charsmap:
-        steps.append(normalizers.Precompiled(rules.precompiled_charsmap))
     if rules.remove_extra_whitespaces:
         steps.append(normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), ""))
     if rules.add_dummy_prefix:
         steps.append(normalizers.Prepend(" "))
-    return normalizers.Sequence(steps)
+    spaced = normalizers.Sequence(steps).normalize_str
+    if not rules.precompiled_charsmap:
+        return spaced
+    replacements = dict(SentencePieceNormalizer(model_proto=model.SerializeToString()).decompile())
+    untouched = {entry.piece: entry.piece for entry in model.pieces if entry.type == Kind.USER_DEFINED}
+    characters = CharacterMap(replacements | untouched)
+    # A text that the map erases keeps its prefix, unless that goes as trailing white space.
+    erased = " " if rules.add_dummy_prefix and not rules.remove_extra_whitespaces else ""
+    return lambda text: text and (spaced(characters.apply(text)) or erased)
 
 
 def safe_cuts(model: ModelProto) -> np.ndarray:

@@ -66,7 +66,7 @@ class PieceCodec:
 
     def __init__(self, content: bytes):
         model = piece_models.parse_model(content)
-        self._normalizer = piece_models.build_normalizer(model)
+        self._normalize = piece_models.build_normalizer(model)
         self._safe_cuts = piece_models.safe_cuts(model)
         self._backend = piece_models.build_backend(model)
         self._prefix = MARKER * model.normalizer_spec.add_dummy_prefix
@@ -77,7 +77,7 @@ class PieceCodec:
     def encode(self, texts: Sequence[str | None]) -> pa.StructArray:
         """A value of ``ENCODING_TYPE`` for each text."""
         texts = [text or "" for text in texts]
-        forms = [self._normalizer.normalize_str(text).replace(MARKER, " ") for text in texts]
+        forms = [self._normalize(text).replace(MARKER, " ") for text in texts]
         expected_forms = (self._original.normalize(text).replace(MARKER, " ") for text in texts)
         same_form = list(map(operator.eq, forms, expected_forms))
         cut, sizes = self._words(forms)

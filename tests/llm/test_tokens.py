@@ -6,7 +6,7 @@ import sys
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
@@ -106,6 +106,22 @@ def test_other_kinds_of_model_are_rebuilt_too(model_type, byte_fallback):
     assert all(row["parity"] for row in results)
 
 
+@pytest.mark.parametrize(("rule", "remove_extra_whitespaces"), [("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+def test_a_character_map_applies_its_longest_rule_and_spares_user_defined_pieces(rule, remove_extra_whitespaces):
+    """These variants of the public model are made up."""
+    model = ModelProto.FromString(Path(tokenizer_path(PIECE_MODEL)).read_bytes())
+    with_map = ModelProto.FromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = with_map.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = remove_extra_whitespaces
+    model.pieces.add(piece="<Ｋeep>", type=piece_models.Kind.USER_DEFINED)
+    clusters = ["a\u0323\u0302", "½\u0301", "\u1112\u1161\u11ab", "\uff76\uff9e", "\u0301\u0301", "\r\n", "\x01"]
+    texts = [*mixed_texts(1500), *clusters, "".join(clusters), "ﬁ Ｆｕｌｌ ① ¨", "Ｋ <Ｋeep> <Ｋee"]
+    results = PieceCodec(model.SerializeToString()).encode(texts).to_pylist()
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    assert [row["token_ids"] for row in results] == library.encode(texts)
+    assert all(row["parity"] for row in results)
+
+
 def test_a_wrongly_rebuilt_model_is_noticed(monkeypatch):
     monkeypatch.setattr(piece_models, "_merges", lambda model: [])
     codec = PieceCodec(Path(tokenizer_path(PIECE_MODEL)).read_bytes())
