@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from reelrank.errors import EmptyInputError
 from reelrank.functions.text import strip
-from reelrank.operators.catalog.model import FIELDS, OPTIONAL_FIELDS, RELATIONS, Catalog, Relation
+from reelrank.operators.catalog.model import FIELDS, OPTIONAL_FIELDS, RELATIONS, Catalog
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import snapshot
@@ -127,5 +127,6 @@ class _Archived(Catalog):
 
         super().__init__(records, already_clean=True)
 
-    def with_people(self, links: DataFrame, relation: Relation) -> DataFrame:
-        return super().with_people(links, relation).where("lname IS NOT NULL")
+    def entities(self, table: str) -> DataFrame:
+        latest = super().entities(table)
+        return latest if table == "movies" else latest.where("lname IS NOT NULL")

@@ -28,6 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Spark broadcasts ``table`` if it finds it small. To keep it from broadcasting ``rows`` just because they
     compress well, an inner join is written as a left join, which only broadcasts its right side, and a filter.
+    Filter ``table`` before the join: a later filter on its columns lets Catalyst make the join an inner one again.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_looked_up_{key}" for key in keys}

@@ -130,3 +130,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _sorted_rows(result: pa.Table) -> list[tuple]:
     return sorted(map(_plain, result.to_pylist()), key=_sort_key)
+
+
+def executed_plan(rows):
+    """The plan as it ran, after adaptive execution has changed it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -9,6 +9,7 @@ from reelrank.errors import AmbiguousInputError, EmptyInputError, MissingInputEr
 from reelrank.jobs.catalog_exports import export_documents_as_json, store_typed_movies
 from reelrank.jobs.collection import MovieCollection, load_collection, look_up_movie, merge_delivery
 from reelrank.jobs.validation import validate_catalog
+from reelrank.operators.catalog.documents import build_documents
 from reelrank.queries.collection import MOVIE_COLLECTION_UPSERT_SQL, movie_collection_load, movie_collection_upsert
 from reelrank.queries.streams import STREAM_MOVIE_COLLECTION_SQL, stream_movie_collection
 from reelrank.sources import versioned
@@ -17,6 +18,7 @@ from reelrank.sources.lines import ANY_LINE_END
 from tests.support import (
     assert_matches_sql,
     catalog_of,
+    executed_plan,
     numbered,
     rows_of,
     stop_before_commit,
@@ -267,6 +269,15 @@ def test_a_merge_never_opens_the_files_of_untouched_buckets(spark, tmp_path):
     assert rows_of(collection.documents().where("`cast`[0].lname = 'New'").select("_id")) == [("7",)]
 
 
+def test_archived_credits_are_not_broadcast_although_they_look_smaller_than_the_people(spark, tmp_path):
+    persons = [(str(n), f"First {n}", f"Last {n}", "") for n in range(3000)]
+    archive = MovieCollection(spark, str(tmp_path)).archive
+    catalog = catalog_of(spark, movies=[("1", "A", "1990", None)], persons=persons, cast_links=[("7", "1", "")] * 50)
+    archive.replace(catalog, needs_movies=True)
+    plan = executed_plan(build_documents(archive.everything()))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_the_order_of_deliveries_survives_compaction(spark, tmp_path, monkeypatch, deliveries):
     monkeypatch.setattr(versioned, "UPSERTS_BEFORE_COMPACTION", 1)
     collection = MovieCollection(spark, str(tmp_path))

@@ -1,7 +1,5 @@
 """The plan helpers: right results, and work that really is spread when one key is hot."""
 
-import contextlib
-import io
 import random
 from collections import Counter
 from itertools import combinations
@@ -18,14 +16,7 @@ from reelrank.plans.lineage import StateChain, checkpoint, materialize, snapshot
 from reelrank.plans.ordering import in_blocks, in_file_order, running_totals, top_per_group
 from reelrank.plans.settings import fixed_partitioning
 from reelrank.plans.workspace import scratch_path, shared_folder
-from tests.support import assert_same_rows, rows_of, table
-
-
-def executed_plan(rows):
-    rows.collect()
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+from tests.support import assert_same_rows, executed_plan, rows_of, table
 
 
 def largest_share(rows, column):
