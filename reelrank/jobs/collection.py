@@ -75,8 +75,9 @@ class MovieCollection:
         """
         self._require_documents()
         records = materialize(deletions(movies=movie_ids, persons=person_ids))
-        deliveries = {commit.label for commit in self.archive.table.commits() if not commit.label.startswith(DELETION)}
-        self._apply(records, f"{DELETION}{content_label(records)}-after-{len(deliveries)}")
+        changes = [commit for commit in self.archive.table.commits() if commit.kind != Kind.COMPACTION]
+        last_delivery = max((commit.number for commit in changes if not commit.label.startswith(DELETION)), default=0)
+        self._apply(records, f"{DELETION}{content_label(records)}-after-{last_delivery}")
 
     @tidy
     def _apply(self, records: DataFrame, label: str, same_files: bool = False) -> None:

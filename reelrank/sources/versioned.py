@@ -138,8 +138,11 @@ class VersionedTable:
             self._commit(self.read(), Kind.COMPACTION, live[-1].label)
 
     def discard_own_versions(self) -> None:
-        """Remove the old versions that this very object wrote, but for the latest, which may still have readers."""
-        starts = [commit.number for commit in self._own_commits if commit.kind == Kind.REPLACEMENT][-2:]
+        """Remove the old versions that this very object wrote, but for the latest, which may still have readers.
+
+        Their labels go with them. That suits a stream, which replays only its last batch, but not named deliveries.
+        """
+        starts = [commit.number for commit in self._own_commits if commit.kind != Kind.CHANGE][-2:]
         while len(starts) == 2 and self._own_commits[0].number < starts[0]:
             old = self._own_commits.pop(0)
             remove(self.spark, self._marker(old))

@@ -61,5 +61,7 @@ def maintain_collection(lines: DataFrame, collection_path: str) -> StreamJob:
 
     def merge(batch: DataFrame, label: str) -> None:
         collection.merge(parse_catalog_lines(batch), label, same_files=True)
+        collection.table.discard_own_versions()
+        collection.archive.table.discard_own_versions()
 
     return StreamJob(lines.sparkSession, [for_each_batch(lines, collection_path, merge)], collection.documents)

@@ -64,6 +64,8 @@ def count_daily_inlinks(edges: DataFrame, folder: str) -> StreamJob:
         sums = [F.sum(name).alias(name) for name in ("links", "referrers")]
         daily.add(stack([gains, so_far]).groupBy(*day).agg(*sums), label)
         sightings.compact_if_due()
+        sightings.discard_own_versions()
+        daily.discard_own_versions()
 
     utc_day = "date_from_unix_date(int(floor(unix_seconds(seen_at) / 86400))) AS link_date"
     links = usable_edges(edges).where("seen_at IS NOT NULL").selectExpr(utc_day, "dst", "src")
@@ -105,5 +107,6 @@ def refresh_ranks(
             ranks.replace(rank_links(links, iterations, weights), label)
             ranks.discard_own_versions()
         graph.compact_if_due()
+        graph.discard_own_versions()
 
     return StreamJob(spark, [for_each_batch(edges.select("src", "dst"), folder, refresh)], ranks.read)

@@ -72,5 +72,6 @@ def upsert_changes(
         if not table.add(batch, label):
             # The table has this batch already, but Spark commits the aggregate's state only by computing it.
             batch.write.format("noop").mode("append").save()
+        table.discard_own_versions()
 
     return for_each_batch(aggregated, folder, upsert).outputMode("update"), table.read

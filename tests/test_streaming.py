@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelrank.queries import streams
 from reelrank.queries.shared_sql import NAME_TEXT, RANK_TEXT
+from reelrank.sources import versioned
 from reelrank.sources.catalog_files import read_catalog_tables
 from reelrank.sources.tables import SCHEMAS
 from reelrank.streaming import catalog, graph
@@ -90,6 +91,22 @@ def test_a_batch_never_opens_the_files_of_other_days(spark, tmp_path):
     assert len(between) == 4 and rows_of(daily.drop("link_date")) == [(2, 2, 1), (2, 2, 1)]
 
 
+def test_a_long_running_stream_keeps_few_versions_and_spares_those_of_earlier_runs(spark, tmp_path, monkeypatch):
+    def arrive(sources):
+        for src in sources:
+            pq.write_table(arrow_table([(src, src, 0, None)], SCHEMAS["edges"]), tmp_path / "in" / f"{src}.parquet")
+        edges = spark.readStream.schema(SCHEMAS["edges"]).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+        return graph.track_degrees(edges, str(tmp_path)).catch_up(state_partitions=1)
+
+    monkeypatch.setattr(versioned, "UPSERTS_BEFORE_COMPACTION", 1)
+    (tmp_path / "in").mkdir()
+    arrive([1])
+    degrees = arrive(range(2, 7))
+    assert rows_of(degrees.select("id", "in_degree")) == [(0, 6), *[(src, 0) for src in range(1, 7)]]
+    assert {int(folder.name.removeprefix("commit=")) for folder in tmp_path.glob("degrees/commit=*")} == {1, 9, 10, 11}
+    assert len(list(tmp_path.glob("degrees/_commits/0*"))) == 4
+
+
 def test_every_edge_line_lands_once_in_the_table_or_the_quarantine(spark, tmp_path, data_folders):
     arrivals = Arrivals(spark, tmp_path, "edge_lines")
     job = arrivals.run_with_stops(lambda: graph.ingest_edges(*arrivals.streams(), arrivals.output))
