@@ -6,11 +6,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.errors import MissingInputError
-from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Weights, pagerank
+from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Weights, rank_links
 from reelrank.operators.ranks.lookups import join_names
 from reelrank.plans.lineage import tidy
 from reelrank.sources.filesystem import create_marker, exists
-from reelrank.sources.graph_files import read_edge_list, read_names, read_ranks
+from reelrank.sources.graph_files import read_names, read_ranks, read_weighted_links
 from reelrank.sources.sinks import read_csv, write_csv, write_rank_text
 from reelrank.sources.versioned import content_label
 
@@ -37,8 +37,8 @@ def rank_edge_list(
     Like every job here it is strict, and fails on a bad line, unless it is given a ``quarantine`` folder.
     Lines end in LF or CRLF, and with ``sources.lines.ANY_LINE_END`` as ``line_end`` also in a bare CR.
     """
-    edges = read_edge_list(spark, edges_path, quarantine and f"{quarantine}/edges", line_end)
-    write_rank_text(pagerank(edges, iterations, weights), output_path, parts)
+    links = read_weighted_links(spark, edges_path, quarantine and f"{quarantine}/edges", line_end)
+    write_rank_text(rank_links(links, iterations, weights), output_path, parts)
 
 
 def open_ranks(

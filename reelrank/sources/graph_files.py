@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.errors import MalformedLineError
 from reelrank.functions.numbers import finite_decimal, int32, unsigned_id
 from reelrank.functions.text import tokens
+from reelrank.plans.lineage import materialize, tidy
 from reelrank.plans.ordering import number_rows
 from reelrank.sources.lines import number_lines, order_lines, read_lines
 from reelrank.sources.sinks import write_parquet
@@ -64,6 +65,20 @@ def read_edge_list(
     return _screen(parse_edges(read_lines(spark, path, line_end=line_end)), quarantine_path).select("src", "dst")
 
 
+@tidy
+def read_weighted_links(
+    spark: SparkSession, path: str, quarantine_path: str | None = None, line_end: str | None = None
+) -> DataFrame:
+    """Like ``read_edge_list``, but with one row per pair and its number of lines as ``links``.
+
+    The text is read and tokenised once. Each bad line passes through the count as a group of its own.
+    """
+    parsed = parse_edges(read_lines(spark, path, line_end=line_end))
+    fault = F.expr("if(reason IS NULL, NULL, struct(place, line)) AS fault")
+    counted = materialize(parsed.groupBy("src", "dst", "reason", fault).agg(F.expr("count(*) AS links")))
+    return _screen(counted.select("*", "fault.*"), quarantine_path).select("src", "dst", "links")
+
+
 def read_ranks(
     spark: SparkSession, path: str, quarantine_path: str | None = None, line_end: str | None = None
 ) -> DataFrame:

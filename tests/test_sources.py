@@ -13,7 +13,7 @@ from reelrank.errors import MalformedLineError, MissingInputError
 from reelrank.sources import sinks, versioned
 from reelrank.sources.catalog_files import scan_records, split_records
 from reelrank.sources.filesystem import rename
-from reelrank.sources.graph_files import read_edge_list, read_names, read_rank_listing, read_ranks
+from reelrank.sources.graph_files import read_edge_list, read_names, read_rank_listing, read_ranks, read_weighted_links
 from reelrank.sources.lines import number_lines, read_lines
 from reelrank.sources.multiline import join_continued_lines
 from reelrank.sources.sinks import read_csv, write_csv, write_rank_text
@@ -69,6 +69,17 @@ def test_a_bad_line_fails_a_strict_read_and_is_quarantined_otherwise(spark, tmp_
     assert rows_of(spark.read.parquet(quarantine).select("line", "reason")) == [(line, reason)]
 
 
+def test_weighted_links_need_the_text_once_and_keep_every_repeat_of_a_bad_line(spark, tmp_path):
+    source, quarantine = tmp_path / "input.txt", str(tmp_path / "quarantine")
+    source.write_text("1 2\n1 2 3\n1\t2\n1 2 3\n\n01 2\n")
+    with pytest.raises(MalformedLineError):
+        read_weighted_links(spark, str(source))
+    links = read_weighted_links(spark, str(source), quarantine)
+    source.write_text("")
+    assert rows_of(links) == [("01", "2", 1), ("1", "2", 2)]
+    assert rows_of(spark.read.parquet(quarantine).drop("file")) == [("", "blank"), *[("1 2 3", "too_many")] * 2]
+
+
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_edge_list(spark, str(tmp_path / "absent.txt"))
