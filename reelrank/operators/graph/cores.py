@@ -3,31 +3,50 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.graph.frontier import spread
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.structure import both_ways, undirected_pairs, vertices
-from reelrank.plans.lineage import tidy
+from reelrank.plans.joins import lookup
+from reelrank.plans.lineage import materialize, tidy
 
 
 @tidy
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Every vertex's ``degree`` and ``core``, ignoring direction, repeats and self-loops.
 
-    ``core`` is the largest k for which the vertex is in a set whose members all have k neighbours inside it. Starting
-    from the degrees, each estimate falls to the largest k that k neighbours reach, until none changes (Montresor,
-    De Pellegrini and Miorandi, 2013). Neighbours are counted per estimate first, so even a hub has few rows to order.
+    ``core`` is the largest k for which the vertex is in a set whose members all have k neighbours inside it. Trees
+    and chains have core 1. They are cut off first, since each of their levels would cost a pass over all links.
     """
-    links = both_ways(undirected_pairs(edges).where("src != dst")).selectExpr("src", "dst", "1L AS links")
-    with LinkGraph(links) as graph:
+    links = materialize(both_ways(undirected_pairs(edges).where("src != dst")).select("src", "dst"))
+    degrees = materialize(links.groupBy(F.col("src").alias("id")).agg(F.expr("count(*) AS degree")))
+    inner = _lower_estimates(_without_trees(links, degrees))
+    return vertices(edges).join(degrees, "id", "left").join(inner, "id", "left").selectExpr(
+        "id", "zeroifnull(degree) AS degree", "int(coalesce(core, nvl2(degree, 1, 0))) AS core"
+    )
+
+
+def _without_trees(links: DataFrame, degrees: DataFrame) -> DataFrame:
+    """From the leaves inwards, a vertex goes once all its neighbours but one have gone."""
+    needs = lookup(links, degrees.selectExpr("id AS dst", "degree - 1 AS needed"), "dst")
+    gone = materialize(spread(needs, degrees.where("degree = 1")).select("id"))
+    for end in ("src", "dst"):
+        links = lookup(links, gone.toDF(end), end, "anti")
+    return links
+
+
+def _lower_estimates(links: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``core``, by the method of Montresor, De Pellegrini and Miorandi (2013).
+
+    Starting from the degrees, each estimate falls to the largest k that k neighbours reach, until none changes.
+    Neighbours are counted per estimate first, so even a hub has few rows to order.
+    """
+    with LinkGraph(links.selectExpr("src", "dst", "1L AS links")) as graph:
 
         def lower(state: DataFrame) -> DataFrame:
             offers = graph.deliver(state.selectExpr("id", "core AS offer")).groupBy("id", "offer").count()
             supporters = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("offer")))
             backed = offers.select("id", F.least("offer", supporters).alias("k"))
             reached = backed.groupBy("id").agg(F.max("k").alias("k"))
-            return state.join(reached, "id").selectExpr("id", "degree", "k AS core", "k < core AS fell")
+            return state.join(reached, "id").selectExpr("id", "k AS core", "k < core AS fell")
 
-        start = graph.vertices.selectExpr("id", "out_degree AS degree", "out_degree AS core")
-        settled = graph.states().settle(start, lower, "fell")
-    return vertices(edges).join(settled, "id", "left").selectExpr(
-        "id", "zeroifnull(degree) AS degree", "int(zeroifnull(core)) AS core"
-    )
+        return graph.states().settle(graph.vertices.selectExpr("id", "out_degree AS core"), lower, "fell")

@@ -9,6 +9,7 @@ import pytest
 from reelrank.operators.graph import components, frontier, messaging, sketches, traversal
 from reelrank.operators.graph.communities import find_communities
 from reelrank.operators.graph.cores import core_numbers
+from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.triangles import count_triangles
 from reelrank.operators.ranks.statistics import PERMILLES, estimate_quantiles
 from reelrank.plans.lineage import snapshot
@@ -86,6 +87,15 @@ def test_core_numbers_of_the_supplied_graph(spark):
     assert_same_rows(rows_of(core_numbers(edge_table(spark, stored))), brute_force.core_numbers(stored))
 
 
+@pytest.mark.parametrize("closing", [[(0, 2)], []], ids=["off a triangle", "by itself"])
+def test_core_numbers_take_no_pass_over_all_links_for_each_link_of_a_chain(spark, monkeypatch, closing):
+    passes, deliver = [], LinkGraph.deliver
+    monkeypatch.setattr(LinkGraph, "deliver", lambda graph, messages: passes.append(1) or deliver(graph, messages))
+    stored = [*pairwise(range(8)), *closing]
+    assert_same_rows(rows_of(core_numbers(edge_table(spark, stored))), brute_force.core_numbers(stored))
+    assert len(passes) == 1
+
+
 def test_a_self_loop_is_a_trap_and_a_dangling_vertex_is_not(spark):
     found = components.strong_components(edge_table(spark, ["aa", "bb", "bc"], "STRING"))
     assert rows_of(found) == [("a", "a", 1, True), ("b", "b", 1, False), ("c", "c", 1, False)]
