@@ -107,6 +107,19 @@ def test_a_long_running_stream_keeps_few_versions_and_spares_those_of_earlier_ru
     assert len(list(tmp_path.glob("degrees/_commits/0*"))) == 4
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (streams.stream_daily_inlinks, streams.STREAM_DAILY_INLINKS_SQL),
+        (streams.stream_movie_collection, streams.STREAM_MOVIE_COLLECTION_SQL),
+    ],
+    ids=["daily inlinks", "collection"],
+)
+def test_streams_that_read_their_tables_need_no_discarded_version(spark, monkeypatch, data_folders, query, statement):
+    monkeypatch.setattr(versioned, "UPSERTS_BEFORE_COMPACTION", 1)
+    assert_matches_sql(query(spark, data_folders["awkward"]), data_folders["awkward"], statement)
+
+
 def test_every_edge_line_lands_once_in_the_table_or_the_quarantine(spark, tmp_path, data_folders):
     arrivals = Arrivals(spark, tmp_path, "edge_lines")
     job = arrivals.run_with_stops(lambda: graph.ingest_edges(*arrivals.streams(), arrivals.output))
