@@ -7,7 +7,14 @@ from reelrank.operators.graph.frontier import spread
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.structure import both_ways, undirected_pairs, vertices
 from reelrank.plans.joins import lookup
-from reelrank.plans.lineage import materialize, tidy
+from reelrank.plans.lineage import materialize, snapshot, tidy
+from reelrank.plans.settings import UNSORTED_JOINS, fixed_partitioning, session_settings
+
+# Long chains run through vertices of few neighbours, and the links among those are a small part of a graph.
+THIN_DEGREE = 8
+
+# Recounting everyone is cheaper than finding out whom to recount while the fallen hold more than this share of links.
+BUSY_SHARE = 0.25
 
 
 @tidy
@@ -15,19 +22,22 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """Every vertex's ``degree`` and ``core``, ignoring direction, repeats and self-loops.
 
     ``core`` is the largest k for which the vertex is in a set whose members all have k neighbours inside it. Trees
-    and chains have core 1. They are cut off first, since each of their levels would cost a pass over all links.
+    and chains have core 1. Thin ones are cut off first, since each of their levels would cost a round of estimates.
     """
     links = materialize(both_ways(undirected_pairs(edges).where("src != dst")).select("src", "dst"))
     degrees = materialize(links.groupBy(F.col("src").alias("id")).agg(F.expr("count(*) AS degree")))
-    inner = _lower_estimates(_without_trees(links, degrees))
+    with session_settings(edges.sparkSession, UNSORTED_JOINS):
+        inner = _lower_estimates(_without_trees(links, degrees))
     return vertices(edges).join(degrees, "id", "left").join(inner, "id", "left").selectExpr(
         "id", "zeroifnull(degree) AS degree", "int(coalesce(core, nvl2(degree, 1, 0))) AS core"
     )
 
 
 def _without_trees(links: DataFrame, degrees: DataFrame) -> DataFrame:
-    """From the leaves inwards, a vertex goes once all its neighbours but one have gone."""
-    needs = lookup(links, degrees.selectExpr("id AS dst", "degree - 1 AS needed"), "dst")
+    """From the leaves inwards, a thin vertex goes once all its neighbours but one have gone."""
+    thin = degrees.where(F.col("degree") <= THIN_DEGREE)
+    of_thin = lookup(links, thin.selectExpr("id AS src"), "src", "semi")
+    needs = lookup(of_thin, thin.selectExpr("id AS dst", "degree - 1 AS needed"), "dst")
     gone = materialize(spread(needs, degrees.where("degree = 1")).select("id"))
     for end in ("src", "dst"):
         links = lookup(links, gone.toDF(end), end, "anti")
@@ -38,15 +48,52 @@ def _lower_estimates(links: DataFrame) -> DataFrame:
     """Each ``id`` with its ``core``, by the method of Montresor, De Pellegrini and Miorandi (2013).
 
     Starting from the degrees, each estimate falls to the largest k that k neighbours reach, until none changes.
-    Neighbours are counted per estimate first, so even a hub has few rows to order.
+    Those neighbours are a vertex's ``support``. After the first few rounds only the fallen tell their neighbours, and
+    only a vertex left with too little support counts again, so the many late rounds send over few links.
     """
     with LinkGraph(links.selectExpr("src", "dst", "1L AS links")) as graph:
 
-        def lower(state: DataFrame) -> DataFrame:
-            offers = graph.deliver(state.selectExpr("id", "core AS offer")).groupBy("id", "offer").count()
-            supporters = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("offer")))
-            backed = offers.select("id", F.least("offer", supporters).alias("k"))
-            reached = backed.groupBy("id").agg(F.max("k").alias("k"))
-            return state.join(reached, "id").selectExpr("id", "k AS core", "k < core AS fell")
+        def recount_all(state: DataFrame) -> DataFrame:
+            return graph.receive(graph.deliver(state.selectExpr("id", "core AS offer")), state, _recount)
+
+        states, fallen = graph.states(), F.expr("zeroifnull(sum(if(core < before, degree, 0)))")
+        start = graph.vertices.selectExpr("id", "out_degree AS degree", "out_degree AS core")
+        rounds = states.iterate(start, recount_all, fallen=fallen)
+        state = recounted = next(done for done in rounds if done.metrics["fallen"] <= BUSY_SHARE * graph.edge_count)
+        while recounted.metrics["fallen"]:
+            state = states.advance(_withdraw_support(graph, state.rows, recounted.rows.where("core < before")))
+            recounted.release()
+            asked = graph.deliver(state.rows.where("support < core").select("id", "degree", "core"))
+            offers = state.rows.selectExpr("id", "core AS offer")
+            answers = graph.receive(asked, offers, lambda rows: rows.selectExpr("src AS id", "degree", "core", "offer"))
+            with fixed_partitioning(links.sparkSession, graph.partitions):
+                recounted = snapshot(_recount(answers), fallen=fallen)
+        return state.rows.select("id", "core")
+
+
+def _recount(offers: DataFrame) -> DataFrame:
+    """A vertex's new ``core`` and ``support``, from a row for each neighbour with its estimate as ``offer``.
 
-        return graph.states().settle(graph.vertices.selectExpr("id", "out_degree AS core"), lower, "fell")
+    Neighbours are counted per estimate first, so even a hub has few rows to order.
+    """
+    vertex = ["id", "degree", "before"]
+    capped = offers.selectExpr("id", "degree", "core AS before", "least(offer, core) AS offer")
+    support = F.sum("count").over(Window.partitionBy(*vertex).orderBy(F.desc("offer")))
+    backed = capped.groupBy(*vertex, "offer").count().withColumn("support", support)
+    reached = F.expr("max(struct(least(offer, support) AS core, support)) AS reached")
+    return backed.groupBy(*vertex).agg(reached).select(*vertex, "reached.*")
+
+
+def _withdraw_support(graph: LinkGraph, state: DataFrame, fallen: DataFrame) -> DataFrame:
+    """Enter the estimates of the ``fallen``, and take their support from the neighbours that they no longer reach."""
+    news = fallen.selectExpr("id", "core AS new_core", "support AS new_support")
+    entered = state.join(news.hint("shuffle_hash"), "id", "left").selectExpr(
+        "id", "degree", "coalesce(new_core, core) AS core", "coalesce(new_support, support) AS support"
+    )
+    losses = graph.receive(
+        graph.deliver(fallen.selectExpr("id", "before", "core AS offer")),
+        entered,
+        lambda told: told.where("offer < core AND core <= before").groupBy("id").agg(F.count("*").alias("lost")),
+    )
+    weakened = entered.join(losses.hint("shuffle_hash"), "id", "left")
+    return weakened.selectExpr("id", "degree", "core", "support - zeroifnull(lost) AS support")

@@ -11,6 +11,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Without this, the shuffle files of a finished step stay on disk until a garbage collection.
 SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Once every partition of a join's smaller side has proved to be this small, it is hashed and neither side is sorted.
+UNSORTED_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 def partition_count(spark: SparkSession, rows: float, small_task: int, large_task: int) -> int:
     """The session's shuffle parallelism, lowered so no task is tiny and raised so none is oversized."""

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from reelrank.operators.graph import messaging
 from reelrank.operators.graph.communities import find_communities
+from reelrank.operators.graph.cores import core_numbers
+from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.plans import lineage
 from reelrank.sources import versioned
-from tests.support import edge_table, rows_of
+from tests import brute_force
+from tests.support import assert_same_rows, edge_table, rows_of
 
 
 @pytest.fixture
@@ -30,3 +34,20 @@ def test_a_community_sweep_leaves_the_links_in_place(spark, plans):
     sweeps = [plan for plan in plans if "option_volume" in plan]
     assert sweeps and all("InMemoryTableScan" in plan for plan in sweeps)
     assert not any(re.search("Exchange hashpartitioning.*option", plan) for plan in sweeps)
+
+
+def test_late_core_rounds_send_only_over_the_links_of_falling_vertices(spark, monkeypatch):
+    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 60)
+    sent, deliver = [], LinkGraph.deliver
+
+    def counting(graph, messages):
+        delivered = deliver(graph, messages)
+        sent.append(delivered.count())
+        return delivered
+
+    monkeypatch.setattr(LinkGraph, "deliver", counting)
+    wheel = [edge for v in range(200) for edge in ((v, (v + 1) % 200), (v, -1))]
+    strip = [(v, v + step) for v in range(1000, 1010) for step in (1, 2)]
+    stored = [*wheel, *strip, (1005, -1)]
+    assert_same_rows(rows_of(core_numbers(edge_table(spark, stored))), brute_force.core_numbers(stored))
+    assert sum(sent) < 2.5 * 2 * len(stored)
