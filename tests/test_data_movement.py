@@ -1,9 +1,12 @@
 """Long jobs move their largest tables no more often than they have to."""
 
 import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from reelrank.models.embeddings import embed_vertices
 from reelrank.operators.graph import messaging
 from reelrank.operators.graph.communities import find_communities
 from reelrank.operators.graph.cores import core_numbers
@@ -51,3 +54,21 @@ def test_late_core_rounds_send_only_over_the_links_of_falling_vertices(spark, mo
     stored = [*wheel, *strip, (1005, -1)]
     assert_same_rows(rows_of(core_numbers(edge_table(spark, stored))), brute_force.core_numbers(stored))
     assert sum(sent) < 2.5 * 2 * len(stored)
+
+
+def test_start_vectors_are_mixed_without_being_sent(spark, monkeypatch):
+    stored = [(0, vertex) for vertex in range(1, 60)] + [(1, 2), (2, 3)]
+    starts = dict(rows_of(embed_vertices(edge_table(spark, stored), 4, iterations=0)))
+    around = defaultdict(set)
+    for edge in stored:
+        for end in edge:
+            around[end].update(edge)
+    sent, deliver = [], LinkGraph.deliver
+    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 10)
+    monkeypatch.setattr(LinkGraph, "deliver", lambda graph, rows: sent.append(rows.columns) or deliver(graph, rows))
+    vectors = dict(rows_of(embed_vertices(edge_table(spark, stored), 4, iterations=1)))
+    assert vectors.keys() == around.keys()
+    for vertex, vector in vectors.items():
+        mixed = sum(np.array(starts[other]) / np.sqrt(len(around[other])) for other in around[vertex])
+        assert vector == pytest.approx(mixed / np.linalg.norm(mixed), abs=1e-6)
+    assert sent == [["id", "voice"]]
