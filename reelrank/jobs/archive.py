@@ -13,7 +13,7 @@ from reelrank.operators.catalog.model import FIELDS, OPTIONAL_FIELDS, RELATIONS,
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import snapshot
-from reelrank.sources.buckets import BUCKET_COLUMNS, bucketed, in_buckets, touched_buckets
+from reelrank.sources.buckets import BUCKET_COLUMNS, bucket_count, bucketed, in_buckets, touched_buckets
 from reelrank.sources.versioned import Commit, Layout, VersionedTable
 
 # Fields are kept by position. The first is the id of an entity, or of a link's person or director; the second field
@@ -33,6 +33,9 @@ KEY = f"if(shelf = '{BY_MOVIE}' AND {IS_LINK}, second, first)"
 # The table that the id in the first field belongs to.
 ID_TABLE = f"CASE table_name {' '.join(f'WHEN {r.links!r} THEN {r.people!r}' for r in RELATIONS)} ELSE table_name END"
 
+# Up to this many buckets, a task's share of each still makes a file of fair size.
+FEW_BUCKETS = 32
+
 
 class RecordArchive:
     """Every complete record ever delivered, on three shelves that are each bucketed by the key they are read by.
@@ -42,7 +45,8 @@ class RecordArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, SCHEMA, layout=Layout(("shelf", *BUCKET_COLUMNS)))
+        layout = Layout(("shelf", *BUCKET_COLUMNS), few_folders=bucket_count(spark) <= FEW_BUCKETS)
+        self.table = VersionedTable(spark, path, SCHEMA, layout=layout)
 
     def replace(self, catalog: Catalog, needs_movies: bool) -> None:
         """Start afresh. If the catalog ``needs_movies`` and has none, raise and leave the archive as it was."""

@@ -10,6 +10,7 @@ from reelrank.jobs.archive import RecordArchive, all_records, deletions
 from reelrank.operators.catalog.documents import MOVIE_DOCUMENT_SCHEMA, build_documents, find_by_name, summarize
 from reelrank.operators.catalog.model import Catalog
 from reelrank.plans.lineage import materialize, tidy
+from reelrank.plans.settings import COMPACT_FILES, ORDERED_AGGREGATES, UNSORTED_JOINS, session_settings
 from reelrank.sources.buckets import BUCKET_COLUMNS, bucketed, finest_bucket
 from reelrank.sources.catalog_files import STANDARD_FORMAT, CatalogFormat, read_catalog_folder
 from reelrank.sources.tables import small_table
@@ -23,6 +24,9 @@ MERGED, DELETION = "merged-", "deletion-"
 # With the id in the order, even a name that most movies share is spread over several tasks.
 BY_NAME = Layout(partition_by=BUCKET_COLUMNS, order_by=("name", "_id"))
 
+# Credits are sorted once, by movie, on their way into the documents. Every further sort could spill them again.
+WRITE_SETTINGS = UNSORTED_JOINS | ORDERED_AGGREGATES | COMPACT_FILES
+
 
 class MovieCollection:
     """Nested movie documents in Parquet, laid out for lookup by name, with an archive of the records behind them.
@@ -50,12 +54,14 @@ class MovieCollection:
 
     def load(self, catalog: Catalog, needs_movies: bool = False) -> int:
         """Start afresh from ``catalog`` and return the number of documents."""
-        self.archive.replace(catalog, needs_movies)
+        with session_settings(self.table.spark, WRITE_SETTINGS):
+            self.archive.replace(catalog, needs_movies)
         return self.replace(self.archive.everything(), f"{MERGED}{self.archive.table.commits()[-1].number}")
 
     def replace(self, catalog: Catalog, label: str = "copy") -> int:
         """Like ``load``, but without the archive: a cheaper copy for reading, which takes no changes."""
-        return self.table.replace(bucketed(build_documents(catalog), "name"), label)["count"]
+        with session_settings(self.table.spark, WRITE_SETTINGS):
+            return self.table.replace(bucketed(build_documents(catalog), "name"), label)["count"]
 
     def merge(self, delivery: Catalog, label: str | None = None, same_files: bool = False) -> None:
         """Add a delivery, with the same result as loading all deliveries so far one after another.
@@ -65,7 +71,8 @@ class MovieCollection:
         files, arriving in any order, so that ``line_no`` alone tells which record is later.
         """
         records = all_records(delivery)
-        self._apply(records, label or content_label(records), same_files)
+        with session_settings(self.table.spark, WRITE_SETTINGS):
+            self._apply(records, label or content_label(records), same_files)
 
     @tidy
     def delete(self, movie_ids: DataFrame, person_ids: DataFrame) -> None:
@@ -77,7 +84,8 @@ class MovieCollection:
         records = materialize(deletions(movies=movie_ids, persons=person_ids))
         changes = [commit for commit in self.archive.table.commits() if commit.kind != Kind.COMPACTION]
         last_delivery = max((commit.number for commit in changes if not commit.label.startswith(DELETION)), default=0)
-        self._apply(records, f"{DELETION}{content_label(records)}-after-{last_delivery}")
+        with session_settings(self.table.spark, WRITE_SETTINGS):
+            self._apply(records, f"{DELETION}{content_label(records)}-after-{last_delivery}")
 
     @tidy
     def _apply(self, records: DataFrame, label: str, same_files: bool = False) -> None:

@@ -37,7 +37,8 @@ def build_documents(catalog: Catalog) -> DataFrame:
     """
     documents = catalog.entities("movies").drop("line_no")
     for relation in RELATIONS:
-        credits = catalog.with_people(catalog.records(relation.links), relation)
+        # Partial arrays are larger than their rows, so the rows are shuffled first.
+        credits = catalog.with_people(catalog.records(relation.links), relation).repartition("mid")
         documents = embed(documents, nest(credits, "mid", relation.element, relation.array), "mid")
     return documents.withColumnRenamed("mid", "_id")
 

@@ -14,6 +14,11 @@ SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled
 # Once every partition of a join's smaller side has proved to be this small, it is hashed and neither side is sorted.
 UNSORTED_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
+# Lists and sketches are built in key order. Hashing them gives up after a few keys and sorts even rows that are sorted.
+ORDERED_AGGREGATES = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def partition_count(spark: SparkSession, rows: float, small_task: int, large_task: int) -> int:
     """The session's shuffle parallelism, lowered so no task is tiny and raised so none is oversized."""

@@ -6,7 +6,7 @@ so one list of the finest buckets finds the rows of every commit, whatever numbe
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.plans.settings import SHUFFLE_PARTITIONS
@@ -25,10 +25,15 @@ def touched_buckets(key: Column | str) -> Column:
     return F.collect_set(finest_bucket(key))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """How many buckets this session writes."""
+    wanted = int(spark.conf.get(SHUFFLE_PARTITIONS)) // TASKS_PER_BUCKET
+    return min(max(1 << wanted.bit_length() >> 1, FEWEST_BUCKETS), FINEST_BUCKETS)
+
+
 def bucketed(rows: DataFrame, key: Column | str) -> DataFrame:
     """Add the ``BUCKET_COLUMNS``."""
-    wanted = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)) // TASKS_PER_BUCKET
-    count = min(max(1 << wanted.bit_length() >> 1, FEWEST_BUCKETS), FINEST_BUCKETS)
+    count = bucket_count(rows.sparkSession)
     return rows.withColumns({"buckets": F.lit(count), "bucket": finest_bucket(key) % count})
 
 

@@ -44,16 +44,22 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """The subfolders of each commit, and the order of the rows across the files in them."""
+    """The subfolders of each commit, and the order of the rows across the files in them.
+
+    With ``few_folders``, every task may write into each of them, which spares unordered rows a shuffle.
+    """
 
     partition_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
+    few_folders: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each subfolder's rows together, so that not every task writes a file into every one."""
         if self.order_by:
             return in_file_order(rows, [*self.partition_by, *self.order_by])
-        return rows.hint("rebalance", *map(F.col, self.partition_by)) if self.partition_by else rows
+        if self.few_folders or not self.partition_by:
+            return rows
+        return rows.hint("rebalance", *map(F.col, self.partition_by))
 
 
 def content_label(rows: DataFrame) -> str:
@@ -101,7 +107,10 @@ class VersionedTable:
             newest = upserted.groupBy(*self.key).agg(F.max("commit").alias("commit"))
             same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
             replaced = F.expr(f"{same_key} AND stored.commit < newest.commit")
-            rows = rows.alias("stored").join(newest.alias("newest"), replaced, "anti")
+            # Nothing replaces the rows of the last commit, so they go round the join.
+            is_last = F.col("commit") == live[-1].number
+            kept = rows.where(~is_last).alias("stored").join(newest.alias("newest"), replaced, "anti")
+            rows = kept.union(rows.where(is_last))
         return rows.drop("commit")
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from reelrank.jobs.collection import MovieCollection
 from reelrank.models.embeddings import embed_vertices
 from reelrank.operators.graph import messaging
 from reelrank.operators.graph.communities import find_communities
@@ -14,7 +15,7 @@ from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.plans import lineage
 from reelrank.sources import versioned
 from tests import brute_force
-from tests.support import assert_same_rows, edge_table, rows_of
+from tests.support import assert_same_rows, catalog_of, edge_table, rows_of
 
 
 @pytest.fixture
@@ -72,3 +73,12 @@ def test_start_vectors_are_mixed_without_being_sent(spark, monkeypatch):
         mixed = sum(np.array(starts[other]) / np.sqrt(len(around[other])) for other in around[vertex])
         assert vector == pytest.approx(mixed / np.linalg.norm(mixed), abs=1e-6)
     assert sent == [["id", "voice"]]
+
+
+def test_a_collection_archives_without_a_shuffle_and_shuffles_no_partial_casts(spark, tmp_path, plans):
+    collection = MovieCollection(spark, str(tmp_path))
+    collection.load(catalog_of(spark, movies=[("m", "Title", "2000", "7")], cast_links=[("p", "m", "lead")]))
+    collection.merge(catalog_of(spark, persons=[("p", "First", "Last", "F")]), "people")
+    assert rows_of(collection.documents()) == [("m", "Title", "2000", "7", [("p", "First", "Last", "F", "lead")], [])]
+    assert sum("Exchange" not in plan for plan in plans) == 2
+    assert not any(re.search(r"Exchange.*\n.*partial_collect_list", plan) for plan in plans)
