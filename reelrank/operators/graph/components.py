@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.graph.frontier import peel, reach
 from reelrank.operators.graph.labels import follow_pointers, label_ends, name_groups, relabel
-from reelrank.operators.graph.messaging import LinkGraph
+from reelrank.operators.graph.messaging import LINKS_PER_BULKY_TASK, LinkGraph
 from reelrank.operators.graph.structure import both_ways, degrees, undirected_pairs, usable_edges, weighted_links
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup
@@ -50,7 +50,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     links = whole.where("src != dst")
     passes = [_central_component(links, vertices)]
     while not (links := _trimmed(_without(links, passes[-1].where("upstream = downstream")))).isEmpty():
-        with LinkGraph(both_ways(links)) as rest:
+        with LinkGraph(both_ways(links), LINKS_PER_BULKY_TASK) as rest:
             passes.append(_spread_ids(rest, seed=len(passes)))
         labelled = label_ends(links, passes[-1].selectExpr("id", "struct(upstream, downstream) AS label"))
         links = labelled.where("src_label = dst_label").select(*links.columns)

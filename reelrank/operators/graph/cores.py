@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.graph.frontier import spread
-from reelrank.operators.graph.messaging import LinkGraph
+from reelrank.operators.graph.messaging import LINKS_PER_BULKY_TASK, LinkGraph
 from reelrank.operators.graph.structure import both_ways, undirected_pairs, vertices
 from reelrank.plans.joins import lookup
 from reelrank.plans.lineage import materialize, snapshot, tidy
@@ -51,7 +51,7 @@ def _lower_estimates(links: DataFrame) -> DataFrame:
     Those neighbours are a vertex's ``support``. After the first few rounds only the fallen tell their neighbours, and
     only a vertex left with too little support counts again, so the many late rounds send over few links.
     """
-    with LinkGraph(links.selectExpr("src", "dst", "1L AS links")) as graph:
+    with LinkGraph(links.selectExpr("src", "dst", "1L AS links"), LINKS_PER_BULKY_TASK) as graph:
 
         def recount_all(state: DataFrame) -> DataFrame:
             return graph.receive(graph.deliver(state.selectExpr("id", "core AS offer")), state, _recount)

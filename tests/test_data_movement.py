@@ -12,6 +12,7 @@ from reelrank.operators.graph import messaging
 from reelrank.operators.graph.communities import find_communities
 from reelrank.operators.graph.cores import core_numbers
 from reelrank.operators.graph.messaging import LinkGraph
+from reelrank.operators.graph.structure import weighted_links
 from reelrank.plans import lineage
 from reelrank.sources import versioned
 from tests import brute_force
@@ -82,3 +83,14 @@ def test_a_collection_archives_without_a_shuffle_and_shuffles_no_partial_casts(s
     assert rows_of(collection.documents()) == [("m", "Title", "2000", "7", [("p", "First", "Last", "F", "lead")], [])]
     assert sum("Exchange" not in plan for plan in plans) == 2
     assert not any(re.search(r"Exchange.*\n.*partial_collect_list", plan) for plan in plans)
+
+
+def test_links_are_cut_into_no_more_partitions_than_cores_and_memory_ask_for(spark, configure, monkeypatch):
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    configure({"spark.sql.shuffle.partitions": str(5 * cores)})
+    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 1)
+    links = weighted_links(edge_table(spark, [(vertex, vertex % 3) for vertex in range(20 * cores)]))
+    with LinkGraph(links) as graph:
+        assert graph.partitions == cores
+    with LinkGraph(links, task_links=10) as graph:
+        assert graph.partitions == 2 * cores
