@@ -1,6 +1,7 @@
 """A graph laid out once for the many passes of an iterative job."""
 
 from collections.abc import Callable
+from functools import reduce
 from math import ceil
 from typing import Any, Self
 
@@ -85,12 +86,16 @@ class LinkGraph:
 
     def deliver(self, messages: DataFrame) -> DataFrame:
         """Every link beside its source's row of ``messages``, with the target as ``id``."""
+        return reduce(DataFrame.union, self.deliver_in_order(messages))
+
+    def deliver_in_order(self, messages: DataFrame) -> list[DataFrame]:
+        """The rows of ``deliver`` in one or two parts, whose partitions Spark knows to be sorted by ``id``."""
         outgoing = messages.withColumnRenamed("id", "src")
-        delivered = self._by_source.join(outgoing.hint("shuffle_hash"), "src")
+        parts = [self._by_source.join(outgoing.hint("shuffle_hash"), "src")]
         if self._of_hubs is not None:
             from_hubs = F.broadcast(outgoing.join(self.hubs, "src", "semi"))
-            delivered = delivered.union(self._of_hubs.join(from_hubs, "src"))
-        return delivered.withColumnRenamed("dst", "id")
+            parts.append(self._of_hubs.join(from_hubs, "src"))
+        return [part.withColumnRenamed("dst", "id") for part in parts]
 
     def send(self, messages: DataFrame, *combined: Column, along: str = "") -> DataFrame:
         """Aggregate by ``id`` what ``deliver`` brings; with ``along``, only over links that meet this condition."""

@@ -2,16 +2,22 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.graph.messaging import LINKS_PER_LARGE_TASK, LinkGraph
 from reelrank.operators.graph.structure import usable_edges, vertices
-from reelrank.plans.joins import lookup
+from reelrank.operators.relational import stack
 from reelrank.plans.lineage import materialize, snapshot, tidy
+from reelrank.plans.settings import COMPACT_FILES, ORDERED_AGGREGATES, fixed_partitioning, session_settings
 
 # With this many buckets for each vertex that could be heavy, an average bucket stays far below the threshold.
 BUCKETS_PER_HEAVY_TARGET = 16
 
+# The bytes that a task's links carry if all sketches are full. A sender streams them, and a receiver sorts them.
+BYTES_PER_SENDER = 1536 << 20
+BYTES_PER_RECEIVER = 192 << 20
+
 
 def estimate_referrers(edges: DataFrame, precision: int = 13) -> DataFrame:
     """Per linked vertex, its exact number of ``links`` and an estimate of its distinct ``referrers``.
@@ -51,10 +57,21 @@ def estimate_reach(edges: DataFrame, hops: int = 3, precision: int = 9) -> DataF
     """
     if hops < 1:
         raise ValueError("at least one hop is needed")
-    pairs = usable_edges(edges).select("src", "dst")
-    steps = materialize(pairs.where("src != dst").distinct().union(vertices(edges).selectExpr("id", "id")))
-    sketches = steps.groupBy("src").agg(F.hll_sketch_agg("dst", precision).alias("sketch"))
-    for _ in range(hops - 1):
-        of_targets = lookup(steps, sketches.withColumnRenamed("src", "dst"), "dst")
-        sketches = of_targets.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return sketches.selectExpr("src AS id", "greatest(hll_sketch_estimate(sketch), 1) AS reach")
+    spark = edges.sparkSession
+    backwards = usable_edges(edges).where("src != dst").selectExpr("dst AS src", "src AS dst").distinct()
+    steps = backwards.union(vertices(edges).selectExpr("id", "id")).withColumn("links", F.lit(1))
+    with LinkGraph(steps, min(BYTES_PER_SENDER >> precision, LINKS_PER_LARGE_TASK)) as graph:
+        receivers = max(graph.partitions, ceil((graph.edge_count << precision) / BYTES_PER_RECEIVER))
+        messages, combined = graph.vertices.select("id"), F.hll_sketch_agg("src", precision).alias("sketch")
+        united = F.hll_union_agg("sketch").alias("sketch")
+        with fixed_partitioning(spark, receivers), session_settings(spark, ORDERED_AGGREGATES | COMPACT_FILES):
+            for _ in range(hops - 1):
+                messages, combined = materialize(_pass_back(graph, messages, combined)), united
+            sketches = _pass_back(graph, messages, combined)
+            return materialize(sketches.selectExpr("id", "greatest(hll_sketch_estimate(sketch), 1) AS reach"))
+
+
+def _pass_back(graph: LinkGraph, messages: DataFrame, sketch: Column) -> DataFrame:
+    """Each vertex's ``sketch`` of what it is sent. The links lie in target order, so no copy per link is sorted."""
+    parts = [part.groupBy("id").agg(sketch) for part in graph.deliver_in_order(messages)]
+    return stack(parts).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch")) if parts[1:] else parts[0]

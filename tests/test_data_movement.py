@@ -12,6 +12,7 @@ from reelrank.operators.graph import messaging
 from reelrank.operators.graph.communities import find_communities
 from reelrank.operators.graph.cores import core_numbers
 from reelrank.operators.graph.messaging import LinkGraph
+from reelrank.operators.graph.sketches import estimate_reach
 from reelrank.operators.graph.structure import weighted_links
 from reelrank.plans import lineage
 from reelrank.sources import versioned
@@ -94,3 +95,12 @@ def test_links_are_cut_into_no_more_partitions_than_cores_and_memory_ask_for(spa
         assert graph.partitions == cores
     with LinkGraph(links, task_links=10) as graph:
         assert graph.partitions == 2 * cores
+
+
+def test_reach_sketches_are_combined_without_sorting_a_copy_per_link(spark, plans, monkeypatch):
+    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 10)
+    stored = [*[(vertex, 0) for vertex in range(4, 60)], (0, 1), (1, 2), (2, 3)]
+    expected = dict.fromkeys(range(60), 4) | {1: 3, 2: 2, 3: 1}
+    assert dict(rows_of(estimate_reach(edge_table(spark, stored)))) == expected
+    inputs = re.findall(r"Exchange.*\n.*SortAggregate.*partial_hll.*\n(.*)", "\n".join(plans))
+    assert len(inputs) >= 3 and not any("Sort " in step for step in inputs)
