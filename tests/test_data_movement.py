@@ -16,6 +16,8 @@ from reelrank.operators.graph.sketches import estimate_reach
 from reelrank.operators.graph.structure import weighted_links
 from reelrank.plans import lineage
 from reelrank.sources import versioned
+from reelrank.streaming.graph import refresh_ranks
+from reelrank.streaming.sources import replay
 from tests import brute_force
 from tests.support import assert_same_rows, catalog_of, edge_table, rows_of
 
@@ -104,3 +106,14 @@ def test_reach_sketches_are_combined_without_sorting_a_copy_per_link(spark, plan
     assert dict(rows_of(estimate_reach(edge_table(spark, stored)))) == expected
     inputs = re.findall(r"Exchange.*\n.*SortAggregate.*partial_hll.*\n(.*)", "\n".join(plans))
     assert len(inputs) >= 3 and not any("Sort " in step for step in inputs)
+
+
+def test_a_rank_refresh_combines_its_messages_in_one_task_per_core(spark, tmp_path, configure, plans, monkeypatch):
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    configure({"spark.sql.shuffle.partitions": str(3 * cores)})
+    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 1)
+    stored = [(vertex, vertex % 3) for vertex in range(20 * cores)]
+    arriving = replay(edge_table(spark, stored), str(tmp_path / "arriving"), batches=1)
+    ranks = refresh_ranks(arriving, str(tmp_path / "job"), iterations=1).catch_up()
+    assert_same_rows(rows_of(ranks), brute_force.pagerank(stored, 1).items())
+    assert set(re.findall(r"hashpartitioning\(src#\w+, (\d+)\), REPARTITION", "".join(plans))) == {str(cores)}
