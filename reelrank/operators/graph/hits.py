@@ -22,9 +22,10 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
         ids = graph.vertices.select("id")
         scores = ids.withColumn("hub", F.lit(1.0))
         for _ in range(iterations):
-            authorities = graph.send(scores, F.expr("sum(links * hub) AS authority"), along="forward")
-            halfway = ids.join(authorities.hint("shuffle_hash"), "id", "left")
-            both = graph.exchange(halfway, authorities, F.expr("sum(links * authority) AS hub"), along="NOT forward")
+            authorities = graph.exchange(ids, scores, F.expr("sum(links * hub) AS authority"), along="forward")
+            # Saved, because they are both sent on and kept, and would otherwise be summed for each use.
+            halfway = states.advance(authorities).rows
+            both = graph.exchange(halfway, halfway, F.expr("sum(links * authority) AS hub"), along="NOT forward")
             raw = states.advance(both, hub=F.sum("hub"), authority=F.sum("authority"))
             scaled = [f"zeroifnull({name}) / {raw.metrics[name] or 1}D AS {name}" for name in ("hub", "authority")]
             scores = raw.rows.selectExpr("id", *scaled)

@@ -11,6 +11,7 @@ from reelrank.models.embeddings import embed_vertices
 from reelrank.operators.graph import messaging
 from reelrank.operators.graph.communities import find_communities
 from reelrank.operators.graph.cores import core_numbers
+from reelrank.operators.graph.hits import hubs_and_authorities
 from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.sketches import estimate_reach
 from reelrank.operators.graph.structure import weighted_links
@@ -117,3 +118,9 @@ def test_a_rank_refresh_combines_its_messages_in_one_task_per_core(spark, tmp_pa
     ranks = refresh_ranks(arriving, str(tmp_path / "job"), iterations=1).catch_up()
     assert_same_rows(rows_of(ranks), brute_force.pagerank(stored, 1).items())
     assert set(re.findall(r"hashpartitioning\(src#\w+, (\d+)\), REPARTITION", "".join(plans))) == {str(cores)}
+
+
+def test_a_round_of_hubs_and_authorities_passes_once_each_way(spark, plans):
+    scores = hubs_and_authorities(edge_table(spark, [(1, 2), (1, 3), (2, 3)]), iterations=1)
+    assert_same_rows(rows_of(scores), [(1, 0.6, 0.0), (2, 0.4, 1 / 3), (3, 0.0, 2 / 3)])
+    assert "".join(plans).count("InMemoryTableScan") == 2
