@@ -12,6 +12,7 @@ from reelrank.operators.catalog.model import ACTING, DIRECTING, Catalog
 from reelrank.operators.relational import stack
 from reelrank.plans.joins import lookup, tiled_join
 from reelrank.plans.lineage import materialize, tidy
+from reelrank.plans.settings import UNSORTED_JOINS, session_settings
 
 HOLD_OUT_EVERY = 5
 
@@ -64,14 +65,21 @@ def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 3) ->
     For someone of the director's circle, ``score`` is the number of directors there who have cast them. For everyone,
     it includes a fraction below 1 that grows with the person's overall popularity.
     """
+    with session_settings(catalog.raw("movies").sparkSession, UNSORTED_JOINS):
+        return _recommend(catalog, count, sweeps)
+
+
+def _recommend(catalog: Catalog, count: int, sweeps: int) -> Recommendations:
     movies = catalog.entities("movies").selectExpr("mid", f"line_no % {HOLD_OUT_EVERY} = 0 AS held_out")
     cast = materialize(catalog.memberships(ACTING))
     with_cast = movies.join(cast.select("mid").distinct(), "mid")
     directed = materialize(lookup(catalog.memberships(DIRECTING), with_cast, "mid"))
     earlier, later = (directed.where(f"held_out = {flag}").drop("held_out") for flag in (False, True))
-    known = Acquaintance(earlier, cast)
+    dated = materialize(lookup(cast, directed.select("mid", "held_out").distinct(), "mid"))
+    earlier_cast, later_cast = (dated.where(f"held_out = {flag}").drop("held_out") for flag in (False, True))
+    known = Acquaintance(earlier, earlier_cast)
 
-    director_circles, person_circles = _learn_circles(earlier, cast, sweeps)
+    director_circles, person_circles = _learn_circles(earlier, earlier_cast, sweeps)
     counted = known.directors.join(known.own.groupBy("did").agg(F.count("*").alias("knows")), "did", "left").fillna(0)
     directors = materialize(counted.join(director_circles, "did", "left"))
     persons = materialize(catalog.ids("persons").join(person_circles, "pid", "left"))
@@ -94,15 +102,15 @@ def recommend_performers(catalog: Catalog, count: int = 10, sweeps: int = 3) ->
         known.own.drop("troupe"),
     )
     eligible = offered.groupBy("did", "pid").agg(F.max("merit").alias("score"), F.max("popularity").alias("popularity"))
-    return shortlister.pick_and_evaluate(Acquaintance(later, cast).with_hits(eligible))
+    return shortlister.pick_and_evaluate(Acquaintance(later, later_cast).with_hits(eligible))
 
 
 def _learn_circles(directed: DataFrame, cast: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
     """The ``circle`` of directors and of persons, by majority votes from director to movie to person and back.
 
-    Votes pass through the movies, so every movie counts and none costs more than its own links.
+    Votes pass through the movies, so every movie counts and none costs more than its own links. ``cast`` holds
+    only the movies that are in ``directed``.
     """
-    cast = materialize(lookup(cast, directed.select("mid").distinct(), "mid", "semi"))
     # Someone with a single movie could only echo that movie's own circle.
     voters = materialize(lookup(cast, cast.groupBy("pid").count().where("count > 1"), "pid", "semi"))
     of_directors = directed.selectExpr("did", "xxhash64(did) AS circle").distinct()

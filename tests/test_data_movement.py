@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from reelrank.jobs.collection import MovieCollection
+from reelrank.models import casting
 from reelrank.models.embeddings import embed_vertices
 from reelrank.operators.graph import messaging
 from reelrank.operators.graph.communities import find_communities
@@ -124,3 +125,24 @@ def test_a_round_of_hubs_and_authorities_passes_once_each_way(spark, plans):
     scores = hubs_and_authorities(edge_table(spark, [(1, 2), (1, 3), (2, 3)]), iterations=1)
     assert_same_rows(rows_of(scores), [(1, 0.6, 0.0), (2, 0.4, 1 / 3), (3, 0.0, 2 / 3)])
     assert "".join(plans).count("InMemoryTableScan") == 2
+
+
+def test_each_credit_is_paired_with_its_directors_only_once(spark, monkeypatch):
+    paired, tiled_join = [], casting.tiled_join
+
+    def recording(leaders, cast, key):
+        paired.append(rows_of(cast.select("pid")))
+        return tiled_join(leaders, cast, key)
+
+    monkeypatch.setattr(casting, "tiled_join", recording)
+    catalog = catalog_of(
+        spark,
+        movies=[(mid, "", "", "") for mid in "12345"],
+        persons=[(pid, "", "", "") for pid in "abc"],
+        directors=[("d", "", "")],
+        cast_links=[("a", "1", ""), ("b", "5", ""), ("c", "2", "")],
+        director_links=[("d", "1"), ("d", "5")],
+    )
+    found = casting.recommend_performers(catalog, sweeps=0)
+    assert [row[2] for row in rows_of(found.rows)] == ["b", "c"] and found.hits == 1
+    assert paired == [[("a",)], [("b",)]]
