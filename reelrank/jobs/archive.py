@@ -55,7 +55,8 @@ class RecordArchive:
             if needs_movies and not metrics["movies"]:
                 raise EmptyInputError("the input holds no complete movie record")
 
-        records = _shelved(all_records(catalog), delivery=0)
+        # Every later merge reads a load, so each of its buckets is brought together, however few they are.
+        records = Layout(self.table.layout.partition_by).arrange(_shelved(all_records(catalog), delivery=0))
         self.table.replace(records, check=check, movies=F.expr("count_if(table_name = 'movies')"))
 
     def add(self, records: DataFrame, label: str, same_files: bool = False) -> None:
