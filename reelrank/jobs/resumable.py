@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from reelrank.errors import StateMismatchError
 from reelrank.jobs.ranking import run_label
-from reelrank.operators.graph.messaging import LinkGraph
 from reelrank.operators.graph.pagerank import ITERATIONS, STANDARD_WEIGHTS, Walk, Weights, normalize
+from reelrank.operators.graph.parcels import ParcelGraph
 from reelrank.operators.graph.structure import vertex_type, weighted_links
 from reelrank.plans.lineage import Snapshot, tidy
 from reelrank.plans.settings import fixed_partitioning
@@ -33,7 +33,7 @@ def rank_resumably(
     spark = edges.sparkSession
     vertex = f"id {vertex_type(edges)}"
     progress = VersionedTable(spark, progress_path, f"{vertex}, out_degree BIGINT, rank DOUBLE")
-    with LinkGraph(weighted_links(edges)) as graph:
+    with ParcelGraph(weighted_links(edges)) as graph:
         run = run_label(graph.links, iterations, weights)
         walk = Walk(graph, rank=weights)
         done, state = _last_saved(progress, run, walk)

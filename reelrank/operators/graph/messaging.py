@@ -5,7 +5,7 @@ from functools import reduce
 from math import ceil
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.graph.structure import edge_ends
@@ -22,6 +22,17 @@ LINKS_PER_BULKY_TASK = 1_500_000
 FEWEST_CORES = 8
 
 
+def link_partitions(spark: SparkSession, links: int, task_links: int = LINKS_PER_LARGE_TASK) -> int:
+    """At most one partition per core, until one would hold more than ``task_links`` links."""
+    enough = max(spark.sparkContext.defaultParallelism, FEWEST_CORES, ceil(links / task_links))
+    return min(partition_count(spark, links, LINKS_PER_SMALL_TASK, task_links), enough)
+
+
+def hub_threshold(links: int, partitions: int) -> int:
+    """A source with more links than this is a hub."""
+    return max(links // partitions, LINKS_PER_SMALL_TASK) // 2
+
+
 class LinkGraph:
     """Links cached by source, so that one pass costs one shuffle, of messages already combined per task.
 
@@ -39,9 +50,8 @@ class LinkGraph:
         spark = links.sparkSession
         self._table = snapshot(links)
         self.links = self._table.rows
-        enough = max(spark.sparkContext.defaultParallelism, FEWEST_CORES, ceil(self._table.count / task_links))
-        self.partitions = min(partition_count(spark, self._table.count, LINKS_PER_SMALL_TASK, task_links), enough)
-        hub_size = max(self._table.count // self.partitions, LINKS_PER_SMALL_TASK) // 2
+        self.partitions = link_partitions(spark, self._table.count, task_links)
+        hub_size = hub_threshold(self._table.count, self.partitions)
         counted = edge_ends(self.links).groupBy("id").agg(
             F.expr("sum(if(outgoing, links, 0)) AS out_degree"),
             F.expr("sum(if(outgoing, 0, links)) AS in_degree"),
@@ -80,10 +90,6 @@ class LinkGraph:
         """A chain of vertex states that stay partitioned like the links."""
         return StateChain(self.partitions)
 
-    def most_linked(self, count: int) -> list[Any]:
-        """The ids of the ``count`` vertices with the most incoming edges, smaller ids first on ties."""
-        return [row.id for row in self.vertices.orderBy(F.desc("in_degree"), "id").take(count)]
-
     def deliver(self, messages: DataFrame) -> DataFrame:
         """Every link beside its source's row of ``messages``, with the target as ``id``."""
         return reduce(DataFrame.union, self.deliver_in_order(messages))

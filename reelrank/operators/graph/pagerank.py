@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.graph.messaging import LinkGraph
+from reelrank.operators.graph.parcels import ParcelGraph
 from reelrank.operators.graph.structure import vertices, weighted_links
 from reelrank.plans.lineage import Snapshot, checkpoint, tidy
 from reelrank.sources.tables import small_table
@@ -50,10 +51,10 @@ class Walk:
     """The iteration itself, for one or several settings of the weights that share each pass over the links.
 
     A state has ``id``, ``out_degree``, one rank column per setting and, unless it is 1 for all, ``home``: the vertex's
-    share of teleports. Its metrics hold each column's total over the dangling vertices.
+    share of teleports. It keeps the graph's ``lane``. Its metrics hold each column's total over the dangling vertices.
     """
 
-    def __init__(self, graph: LinkGraph, **weights_by_column: Weights):
+    def __init__(self, graph: ParcelGraph | LinkGraph, **weights_by_column: Weights):
         self.graph = graph
         self._weights = weights_by_column
         self.dangling_totals = {
@@ -64,23 +65,24 @@ class Walk:
         """Every vertex at rank 1, and all equally at home."""
         ones = [f"1D AS {name}" for name in self._weights]
         totals = dict.fromkeys(self.dangling_totals, float(self.graph.dangling_count))
-        return Snapshot(self.graph.vertices.selectExpr("id", "out_degree", *ones), totals)
+        return Snapshot(self.graph.vertices.selectExpr(*_fixed_columns(self.graph.vertices), *ones), totals)
 
     def step(self, state: Snapshot, with_previous: bool = False) -> DataFrame:
         """The rows of the next state; on request with the ranks they came from, as ``previous_*``."""
         shares = state.rows.where("out_degree > 0").selectExpr(
-            "id", *[f"{rank} / out_degree AS {rank}" for rank in self._weights]
+            *_fixed_columns(state.rows), *[f"{rank} / out_degree AS {rank}" for rank in self._weights]
         )
         inflows = [F.expr(f"sum(links * {rank}) AS inflow_{rank}") for rank in self._weights]
+        arrived = self.graph.exchange(state.rows, shares, *inflows)
         others = max(self.graph.vertex_count - 1, 1)
-        columns = [name for name in ("id", "out_degree", "home") if name in state.rows.columns]
+        columns = _fixed_columns(arrived)
         home = "home" if "home" in columns else 1
         for rank, weights in self._weights.items():
             spread = f"({state.metrics[f'dangling_{rank}']}D - if(out_degree = 0, {rank}, 0)) / {others}"
             inflow = f"coalesce(inflow_{rank}, 0) + {spread}"
             updated = f"{weights.teleport}D * {home} + {weights.stay}D * {rank} + {weights.follow}D * ({inflow})"
             columns += [f"{rank} AS previous_{rank}"] * with_previous + [f"{updated} AS {rank}"]
-        return self.graph.exchange(state.rows, shares, *inflows).selectExpr(*columns)
+        return arrived.selectExpr(*columns)
 
     def iterate(self, state: Snapshot, **metrics: Column) -> Iterator[Snapshot]:
         """The states after each further iteration. The next discards the last. Metrics may use ``previous_*``."""
@@ -97,6 +99,10 @@ class Walk:
         return next(islice(states, iterations if self.graph.vertex_count else 0, None)).rows
 
 
+def _fixed_columns(state: DataFrame) -> list[str]:
+    return [name for name in ("lane", "id", "out_degree", "home") if name in state.columns]
+
+
 def starting_ranks(edges: DataFrame) -> DataFrame:
     """Every vertex's (``id``, ``rank``) before the first iteration: 1 each, so N in all."""
     return vertices(edges).withColumn("rank", F.lit(1.0))
@@ -105,7 +111,7 @@ def starting_ranks(edges: DataFrame) -> DataFrame:
 @tidy
 def undivided_ranks(edges: DataFrame, iterations: int, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Every vertex's (``id``, ``rank``) after some iterations and before ``normalize``. They still sum to N."""
-    with LinkGraph(weighted_links(edges)) as graph:
+    with ParcelGraph(weighted_links(edges)) as graph:
         walk = Walk(graph, rank=weights)
         return walk.run(walk.uniform_start(), iterations).select("id", "rank")
 
@@ -116,9 +122,11 @@ def normalize(state: DataFrame, vertex_count: int) -> DataFrame:
 
 
 @tidy
-def rank_links(links: DataFrame, iterations: int = ITERATIONS, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
-    """``pagerank`` for a graph whose repeated edges are already counted in a ``links`` column."""
-    with LinkGraph(links) as graph:
+def rank_links(
+    links: DataFrame, iterations: int = ITERATIONS, weights: Weights = STANDARD_WEIGHTS, stored: bool = False
+) -> DataFrame:
+    """``pagerank`` for rows that each stand for so many ``links``. Those of a ``stored`` table are not copied first."""
+    with ParcelGraph(links, stored) as graph:
         walk = Walk(graph, rank=weights)
         return normalize(walk.run(walk.uniform_start(), iterations), graph.vertex_count)
 
@@ -133,7 +141,7 @@ def pagerank_until_settled(
     edges: DataFrame, tolerance: float = 1e-4, max_iterations: int = 100, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Iterate until the ranks move by less than ``tolerance`` in all; ``rounds`` says how long that took."""
-    with LinkGraph(weighted_links(edges)) as graph:
+    with ParcelGraph(weighted_links(edges)) as graph:
         walk = Walk(graph, rank=weights)
         states = walk.iterate(walk.uniform_start(), change=F.expr("zeroifnull(sum(abs(rank - previous_rank)))"))
         done, settled = next(
@@ -153,7 +161,7 @@ def pagerank_trace(edges: DataFrame, iterations: int = ITERATIONS, weights: Weig
         "max_rank": F.max("rank"),
         "rank_sum": F.sum("rank"),
     }
-    with LinkGraph(weighted_links(edges)) as graph:
+    with ParcelGraph(weighted_links(edges)) as graph:
         walk = Walk(graph, rank=weights)
         states = islice(walk.iterate(walk.uniform_start(), **measures), iterations if graph.vertex_count else 0)
         trace = [
@@ -168,7 +176,7 @@ def pagerank_from(
     edges: DataFrame, ranks: DataFrame, iterations: int = ITERATIONS, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Start from earlier ``ranks``, one per id, rescaled to this graph. Without a positive one, a vertex has 1/N."""
-    with LinkGraph(weighted_links(edges)) as graph:
+    with ParcelGraph(weighted_links(edges)) as graph:
         size = max(graph.vertex_count, 1)
         walk = Walk(graph, rank=weights)
         earlier = graph.vertices.join(ranks.where("page_rank > 0"), "id", "left").selectExpr(
@@ -191,7 +199,7 @@ def personalized_pagerank(
 
     ``home`` lists ids, or is a number that stands for so many of the most linked vertices.
     """
-    with LinkGraph(weighted_links(edges)) as graph:
+    with ParcelGraph(weighted_links(edges)) as graph:
         is_home = F.col("id").isin(graph.most_linked(home) if isinstance(home, int) else list(home))
         found, dangling = graph.vertices.where(is_home).selectExpr("count(*)", "count_if(out_degree = 0)").first()
         if graph.vertex_count and not found:
@@ -208,7 +216,7 @@ def pagerank_sweep(edges: DataFrame, settings: Mapping[str, Weights], iterations
     if not settings:
         raise ValueError("at least one setting is needed")
     columns = {name: f"rank_{index}" for index, name in enumerate(settings)}
-    with LinkGraph(weighted_links(edges)) as graph:
+    with ParcelGraph(weighted_links(edges)) as graph:
         walk = Walk(graph, **{columns[name]: weights for name, weights in settings.items()})
         ranked = walk.run(walk.uniform_start(), iterations)
         results = [

@@ -17,6 +17,13 @@ UNSORTED_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64
 # Lists and sketches are built in key order. Hashing them gives up after a few keys and sorts even rows that are sorted.
 ORDERED_AGGREGATES = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
+# Rows that are partitioned by one of a join's keys are not shuffled for it, and sorted rows are aggregated as they come.
+IN_PLACE = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    **ORDERED_AGGREGATES,
+}
+
 COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 

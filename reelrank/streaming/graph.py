@@ -103,8 +103,7 @@ def refresh_ranks(
     def refresh(batch: DataFrame, label: str) -> None:
         graph.add(weighted_links(batch), label)
         if not ranks.has(label):
-            links = graph.read().groupBy("src", "dst").agg(F.sum("links").alias("links"))
-            ranks.replace(rank_links(links, iterations, weights), label)
+            ranks.replace(rank_links(graph.read(), iterations, weights, stored=True), label)
             ranks.discard_own_versions()
         graph.compact_if_due()
         graph.discard_own_versions()

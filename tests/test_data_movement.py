@@ -121,6 +121,17 @@ def test_a_rank_refresh_combines_its_messages_in_one_task_per_core(spark, tmp_pa
     assert set(re.findall(r"hashpartitioning\(src#\w+, (\d+)\), REPARTITION", "".join(plans))) == {str(cores)}
 
 
+def test_rank_refreshes_copy_no_stored_graph_and_send_sums_without_ids(spark, tmp_path, plans, monkeypatch):
+    monkeypatch.setattr(messaging, "LINKS_PER_SMALL_TASK", 10)
+    stored = [(vertex, vertex * step % 90) for vertex in range(80) for step in (2, 7, 7, 11)]
+    arriving = replay(edge_table(spark, stored), str(tmp_path / "arriving"), batches=2)
+    ranks = refresh_ranks(arriving, str(tmp_path / "job"), iterations=2).catch_up()
+    assert_same_rows(rows_of(ranks), brute_force.pagerank(stored, 2).items())
+    rounds = [plan for plan in plans if "inflow_rank" in plan]
+    assert len(rounds) == 4 and not any("Exchange hashpartitioning(id#" in plan for plan in plans)
+    assert sum(bool(re.search(r"hashpartitioning\(src#\w+, dst#", plan)) for plan in plans) == 2
+
+
 def test_a_round_of_hubs_and_authorities_passes_once_each_way(spark, plans):
     scores = hubs_and_authorities(edge_table(spark, [(1, 2), (1, 3), (2, 3)]), iterations=1)
     assert_same_rows(rows_of(scores), [(1, 0.6, 0.0), (2, 0.4, 1 / 3), (3, 0.0, 2 / 3)])
